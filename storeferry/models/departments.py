@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeferry.operators.joins import skew_join
 from storeferry.sources.backoffice import SourceLike, open_source
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 from storeferry.views.products import product_categories
 
 _SMOOTHING = 0.3
@@ -29,7 +29,7 @@ def classify_departments(
     named = source.table("cik").select(F.col("id").alias("cik_id"), _words("nev").alias("words"))
     held_out = F.isnotnull("label") & (F.col("cik_id") % hold_out_every == 0)
     examples = named.join(labels, "cik_id", "left").withColumn("held_out", held_out)
-    examples = materialize(examples, scratch(spark, "examples"))
+    examples = Snapshot(examples, "examples").rows
     training = examples.where("label IS NOT NULL AND NOT held_out")
     predictions = naive_bayes(training, examples, "cik_id")
     return examples.join(predictions, "cik_id").select("cik_id", "label", "held_out", "predicted")

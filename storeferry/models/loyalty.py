@@ -13,7 +13,7 @@ from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import top_rows, with_row_numbers
 from storeferry.reports.baskets import product_pair_affinity
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 from storeferry.views.products import products_by_code
 from storeferry.views.receipts import current_lines
 
@@ -39,7 +39,7 @@ def loyalty_segments(
             total_or_zero("bteny_ert").alias("gross"),
         )
     )
-    cards = materialize(cards, scratch(spark, "cards"))
+    cards = Snapshot(cards, "cards").rows
     logs = [F.log1p(F.greatest(figure, F.lit(0))) for figure in cards.columns[1:]]
     moments = [F.struct(F.mean(log), F.stddev_pop(log)) for log in logs]
     count, *scales = cards.agg(F.count("*"), *moments).first()
@@ -72,7 +72,7 @@ def recommend_products(
     source = open_source(spark, source)
     sold = current_lines(source).where(loyalty_card().isNotNull() & (F.col("menny") > 0))
     bought = sold.where("arukod IS NOT NULL").select("tvr_azon", "arukod").distinct()
-    bought = materialize(bought, scratch(spark, "bought"))
+    bought = Snapshot(bought, "bought").rows
     cards = bought.groupBy("tvr_azon").agg(F.count("*").alias("products"))
 
     banned = source.table("cikuzf").select("cik_id").distinct()
@@ -84,7 +84,7 @@ def recommend_products(
         .select("arukod", "cik_id", share)
     )
     on_offer = with_row_numbers(on_offer, "place", [F.desc("share"), "arukod"])
-    on_offer = materialize(on_offer, scratch(spark, "on-offer"))
+    on_offer = Snapshot(on_offer, "on-offer").rows
 
     # No product further down than this can be among a card's best without a rule behind it.
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count))

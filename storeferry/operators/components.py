@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.operators.joins import skew_join
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,20 +18,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The roots themselves get no row. Every pass is written out, which cuts the lineage.
     """
-    spark = edges.sparkSession
     one, other = edges.columns
     links = (
         edges.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    folder = scratch(spark, "links")
-    links = materialize(links, folder)
-    while not _only_stars(links):
-        previous, folder = folder, scratch(spark, "links")
-        links = materialize(_small_star(_large_star(links)), folder)
-        previous.discard()
-    return links.selectExpr("high AS node", "low AS root")
+    graph = Snapshot(links, "links")
+    while not _only_stars(graph.rows):
+        with graph as previous:
+            graph = Snapshot(_small_star(_large_star(previous.rows)), "links")
+    return graph.rows.selectExpr("high AS node", "low AS root")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.dates import hour_start
 from storeferry.operators.joins import skew_join
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 
 
 def version_history(
@@ -27,14 +27,13 @@ def version_history(
     tracked = [column for column in rows.columns if column not in (*keys, time)]
     states = rows.select(*keys, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"))
     sizes = rows.groupBy(*keys).count()
-    busy = sizes.where(F.col("count") > busy_rows).select(*keys)
-    busy = materialize(busy, scratch(rows.sparkSession, "busy-keys"))
-    if busy.isEmpty():
-        versions = _versions(states, keys)
-    else:
-        versions = _versions(skew_join(states, busy, keys, "left_anti"), keys).unionByName(
-            _versions_by_hour(skew_join(states, busy, keys, "left_semi").distinct(), keys)
+    busy = Snapshot(sizes.where(F.col("count") > busy_rows).select(*keys), "busy-keys")
+    if busy.count:
+        versions = _versions(skew_join(states, busy.rows, keys, "left_anti"), keys).unionByName(
+            _versions_by_hour(skew_join(states, busy.rows, keys, "left_semi").distinct(), keys)
         )
+    else:
+        versions = _versions(states, keys)
     return versions.select(*keys, "version_no", "valid_from", "valid_to", "state.*")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import top_rows
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 
 _PAIR = ["item_a", "item_b"]
 
@@ -25,22 +25,20 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = 256) ->
       frequent pair still meets in another. What they sat out is then looked up per pair.
     * What remains of a long basket is cut into tiles, which meet in separate tasks.
     """
-    spark = items.sparkSession
     common = items.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    long_baskets = materialize(sizes.where(F.col("size") > tile_items), scratch(spark, "baskets"))
+    long_baskets = Snapshot(sizes.where(F.col("size") > tile_items), "long-baskets")
     items = skew_join(items, common, "item", "left_semi")
 
-    if long_baskets.isEmpty():
+    if not long_baskets.count:
         counts = _count(_whole_basket_pairs(items))
     else:
-        in_short = skew_join(items, long_baskets, "basket", "left_anti")
-        in_long = materialize(skew_join(items, long_baskets, "basket"), scratch(spark, "items"))
+        in_short = skew_join(items, long_baskets.rows, "basket", "left_anti")
+        in_long = Snapshot(skew_join(items, long_baskets.rows, "basket"), "long-items").rows
         sat_out = top_rows(in_long, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
         taking_part = in_long.join(sat_out, ["basket", "item"], "left_anti")
         met = _whole_basket_pairs(in_short).unionByName(_tiled_pairs(taking_part, tile_items))
-        met = materialize(_count(met), scratch(spark, "pairs"))
-        counts = _add_sat_out(met, sat_out, in_long, min_baskets)
+        counts = _add_sat_out(Snapshot(_count(met), "pairs").rows, sat_out, in_long, min_baskets)
     return counts.where(F.col("baskets") >= min_baskets)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 
 
 def top_rows(
@@ -41,7 +41,7 @@ def with_running_totals(
     ranges are written out, because Spark samples their bounds anew for every computation.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, scratch(rows.sparkSession, "ranges"))
+    ranged = Snapshot(ranged, "ranges").rows
 
     # One row per shuffle partition, whatever the size of the table.
     sums = ranged.groupBy("_range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))

@@ -15,7 +15,7 @@ from storeferry.functions.dates import DEFAULT_PERIOD, LOOKBACK_DAYS, ONE_DAY, D
 from storeferry.plans.feeds import LOGISTICS, receipt_feed
 from storeferry.schemas import DAY, TOTAL
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import TableSpec, publish_table
 from storeferry.sources.warehouse import ParquetWarehouse, Target
 from storeferry.views import documents
@@ -47,7 +47,7 @@ def daily_cursors(rows: DataFrame, period: DateWindow) -> DataFrame:
         F.lag("cursor_after", default=0).over(in_order).alias("cursor_before"),
         "cursor_after",
     )
-    return materialize(cursors, scratch(rows.sparkSession, "cursors"))
+    return Snapshot(cursors, "cursors").rows
 
 
 def catch_up_receipts(

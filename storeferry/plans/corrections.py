@@ -24,7 +24,7 @@ from storeferry.operators.joins import within_bounds_of
 from storeferry.operators.ranking import latest_rows
 from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TIME, TOTAL, struct
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.sources.files import Folder, materialize, scratch
+from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.tables import VersionedTable, output_folder, publish_table
 from storeferry.views import documents
 from storeferry.views.documents import LOGISTICS_MEASURES, LOGISTICS_SUMS_SQL, LOGISTICS_VALUES_SQL
@@ -98,10 +98,8 @@ class DailyTurnover:
         old = within_bounds_of(rows.where(counted), new, ["trx_id"])
         added = self._effect(new, 1)
         taken_back = self._effect(old, -1).join(added, list(LINE_KEY), "left_semi")
-        folder = scratch(source.spark, "changes")
-        changes = materialize(self._add_up(added.unionByName(taken_back)), folder)
-        self.table.merge(changes, lambda groups: self._add_up(groups).where("line_count > 0"))
-        folder.discard()
+        with Snapshot(self._add_up(added.unionByName(taken_back)), "changes") as changes:
+            self.table.merge(changes.rows, lambda rows: self._add_up(rows).where("line_count > 0"))
 
     @staticmethod
     def _effect(rows: DataFrame, sign: int) -> DataFrame:
@@ -230,7 +228,7 @@ def receipt_line_history(
     """Store every version of every line with its validity period; unchanged resends add none."""
     versions = version_history(open_source(spark, source).table("blokk_tet"), LINE_KEY, "recorded_at")
     history = versions.select(
-        *LINE_KEY, "version_no", "valid_from", "valid_to", "datum", "menny", "bteny_ert"
+        "site", "trx_id", "version_no", "valid_from", "valid_to", "datum", "menny", "bteny_ert"
     )
     return publish_table(history, "receipt_line_history", output_dir)
 

@@ -43,7 +43,9 @@ def missed_receipt_lines(
         .when(receipts.lag_days() < 0, "dated_ahead")
         .otherwise("below_cursor")
     )
-    return lines.where("loaded_rows = 0").drop("loaded_rows").withColumn("reason", reason)
+    return lines.where("loaded_rows = 0").select(
+        "site", "trx_id", "datum", "recorded_at", "bteny_ert", reason.alias("reason")
+    )
 
 
 def reconcile_receipts(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
 from storeferry.operators.joins import skew_join
-from storeferry.schemas import DAY, DELIVERY_KEY, LONG, MONEY, SITE_RECEIPTS, TEXT, TOTAL
+from storeferry.schemas import DAY, LONG, MONEY, SITE_RECEIPTS, TEXT, TOTAL
 from storeferry.sources.backoffice import SourceLike, open_source
 from storeferry.sources.tables import VersionedTable, output_folder
 from storeferry.views.receipts import lag_days
@@ -56,7 +56,7 @@ def validate_receipt_lines(
     folder = output_folder(spark, output_dir) / "checked_receipts"
     table = VersionedTable(folder, checked.schema, verdict)
     table.replace(checked)
-    return table.read([QUARANTINED]).select(*DELIVERY_KEY, *FAULTS)
+    return table.read([QUARANTINED]).select("site", "trx_id", "recorded_at", *FAULTS)
 
 
 def receipt_column_profile(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeferry.operators.itemsets import frequent_sets
 from storeferry.operators.joins import skew_join
 from storeferry.operators.pairs import frequent_pairs
 from storeferry.schemas import RECEIPT_KEY
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.sources.files import materialize, scratch
+from storeferry.sources.files import Snapshot
 from storeferry.views.receipts import CURRENT_LINES_SQL, current_lines
 
 
@@ -40,27 +40,13 @@ def frequent_product_sets(
     min_receipts: int = 10,
     min_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
-    """Every set of products, of any size, that is on enough receipts; by parallel FP-growth.
-
-    Rare products are removed before baskets are gathered. At most the mean basket size divided
-    by ``min_share`` products remain, which bounds even the longest basket.
-    """
+    """Every set of products, of any size, on at least ``min_receipts`` and ``min_share`` of all."""
     items, receipts = _basket_items(open_source(spark, source))
-    needed = max(min_receipts, math.ceil(receipts * min_share))
-    common = items.groupBy("item").count().where(F.col("count") >= needed)
-    baskets = skew_join(items, common, "item", "left_semi").groupBy("basket")
-    baskets = baskets.agg(F.collect_list("item").alias("items")).select("items")
-    baskets = materialize(baskets, scratch(spark, "baskets"))
-
-    # The miner takes a share and turns it back into a count; aim between two whole numbers.
-    share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("products"),
+    return frequent_sets(items, max(min_receipts, math.ceil(receipts * min_share))).select(
+        F.col("items").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("receipt_count"),
-        (F.col("freq") / receipts).alias("support"),
+        F.col("baskets").alias("receipt_count"),
+        (F.col("baskets") / receipts).alias("support"),
     )
 
 
@@ -69,7 +55,7 @@ def _basket_items(source: Source) -> tuple[DataFrame, int]:
     sold = current_lines(source).where("menny > 0").dropna(subset=[*RECEIPT_KEY, "arukod"])
     items = sold.select(*RECEIPT_KEY, "arukod").distinct()
     items = items.select(F.struct(*RECEIPT_KEY).alias("basket"), F.col("arukod").alias("item"))
-    items = materialize(items, scratch(source.spark, "basket-items"))
+    items = Snapshot(items, "basket-items").rows
     return items, items.select("basket.*").distinct().count()
 
 

@@ -9,7 +9,7 @@ from storeferry.functions.amounts import total, total_or_zero
 from storeferry.functions.codes import ancestor_code, loyalty_card
 from storeferry.functions.dates import DEFAULT_PERIOD, DateWindow, month_start, week_start
 from storeferry.operators.joins import skew_join
-from storeferry.schemas import CATEGORY_LEVELS, LINE_KEY, RECEIPT_KEY, STORE_KEY, TOTAL
+from storeferry.schemas import CATEGORY_LEVELS, RECEIPT_KEY, STORE_KEY, TOTAL
 from storeferry.sources.backoffice import SourceLike, open_source
 from storeferry.sources.tables import publish_table
 from storeferry.views import products
@@ -28,8 +28,7 @@ def enrich_receipt_lines(
     banned = source.table("cikuzf").selectExpr("cik_id", "true AS banned").distinct()
     codes = products.categorized_codes(source).join(banned, "cik_id", "left")
     facts = skew_join(current_lines(source), codes, "arukod", "left").selectExpr(
-        *LINE_KEY,
-        *("datum", "egyseg", "arukod", "menny", "bteny_ert"),
+        *("site", "trx_id", "datum", "egyseg", "arukod", "menny", "bteny_ert"),
         *("cik_id", "product_nev", "ccs_id", "category_kod"),
         "banned IS NOT NULL AS banned",
     )

@@ -80,7 +80,8 @@ SALE_COLUMNS = dict(
 SITE_RECEIPTS = struct(trx_id=LONG, **SALE_COLUMNS)
 RECEIPTS = struct(site=TEXT, trx_id=LONG, **SALE_COLUMNS, recorded_at=TIME)
 
-LINE_KEY = ("site", "trx_id")
+# The id leads because Spark's sorts are fast only as far as the first column tells rows apart.
+LINE_KEY = ("trx_id", "site")
 DELIVERY_KEY = (*LINE_KEY, "recorded_at")
 STORE_KEY = ("site", "egyseg")
 TILL_KEY = (*STORE_KEY, "pt_gep")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -35,6 +37,16 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(n.removeprefix(prefix)) for n in self.names() if n.startswith(prefix))
 
+    def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Create the folder from ``rows``, and return their count without a second pass."""
+        if partition_by:
+            # Gathers each partition into few files, yet splits a large one over many tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        return written.get["rows"]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)
         try:
@@ -80,7 +92,23 @@ def scratch(spark: SparkSession, label: str) -> Draft:
     return Draft(Folder(spark, f"{root.rstrip('/')}/storeferry-{context.applicationId}"), label)
 
 
-def materialize(rows: DataFrame, folder: Draft) -> DataFrame:
-    """Compute ``rows`` once and read them back, so that they outlive any executor."""
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+class Snapshot:
+    """Rows computed once into the scratch space, where they outlive any executor.
+
+    Used in a ``with`` block, the files are removed at its end. Otherwise they stay, since a
+    result that is yet to be computed may depend on them.
+    """
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._folder = scratch(rows.sparkSession, label)
+        self.count = self._folder.write_parquet(rows)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
+
+    def __enter__(self) -> Snapshot:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard()
+
+    def discard(self) -> None:
+        self._folder.discard()

@@ -9,13 +9,12 @@ Structured Streaming checkpoint does, and one writer per table.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from storeferry.schemas import INT, conform
@@ -91,7 +90,7 @@ class AppendTable:
         """Stage and publish ``rows``, and return their count. No rows leave no load."""
         run_no = run_no or self.last_run() + 1
         draft = Draft(self.folder, _STAGED)
-        count = _write(conform(rows, self.spec.schema), draft, self.spec.partition_by)
+        count = draft.write_parquet(conform(rows, self.spec.schema), self.spec.partition_by)
         if count:
             draft.publish_as(self.folder / f"{RUN_NO}={run_no}")
         else:
@@ -151,9 +150,9 @@ class VersionedTable:
         draft = Draft(self.folder, _STAGED)
         rows = conform(rows, self.schema)
         if self._partition is None:
-            _write(rows, draft / f"{_PART}=0")
+            (draft / f"{_PART}=0").write_parquet(rows)
         else:
-            _write(rows.withColumn(_PART, self._partition), draft, [_PART])
+            draft.write_parquet(rows.withColumn(_PART, self._partition), [_PART])
         written = dict.fromkeys(draft.numbers(_PART), version)
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows belong in partitions that are not replaced: {sorted(strays)}")
@@ -205,20 +204,13 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     return table.read()
 
 
-def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> int:
-    if partition_by:
-        # Gathers each partition into few files, yet splits a large one over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    written = Observation()
-    rows = rows.observe(written, F.count("*").alias("rows"))
-    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-    return written.get["rows"]
-
-
 @lru_cache(maxsize=1)
 def _footer_session(spark: SparkSession) -> SparkSession:
     """A session that pushes aggregates into Parquet, leaving the caller's settings as they are."""
     session = spark.newSession()
     session.conf.set("spark.sql.sources.useV1SourceList", "")
     session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    # By default every folder of a table is listed by a task of its own.
+    tasks = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
     return session

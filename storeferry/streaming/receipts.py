@@ -9,7 +9,7 @@ from storeferry.functions.ids import id_block
 from storeferry.operators.joins import skew_join
 from storeferry.schemas import DAY, DELIVERY_KEY, LINE_KEY, LONG, MONEY, RECEIPTS, TEXT, TIME, struct
 from storeferry.sources.backoffice import Source
-from storeferry.sources.files import Folder, materialize, scratch
+from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.tables import AppendTable, TableSpec, VersionedTable
 from storeferry.streaming.arrivals import Landing, append_unseen, fold_in
 from storeferry.views.products import bans_by_code
@@ -52,15 +52,13 @@ def raise_ban_alerts(landing: Landing, master_data: Source, output: Folder) -> D
     Resends raise no second alert and corrections withdraw none. Bans are read once per run.
     """
     table = AppendTable(output, TableSpec("ban_alerts", ALERTS))
-    snapshot = scratch(output.spark, "bans")
-    bans = materialize(bans_by_code(master_data), snapshot)
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        breaches = skew_join(rows.where("menny > 0"), bans, "arukod")
+        breaches = skew_join(rows.where("menny > 0"), bans.rows, "arukod")
         append_unseen(table, breaches, [*LINE_KEY, "cik_id", "uzf_id"], batch_no)
 
-    landing.drain(RECEIPTS, output, apply)
-    snapshot.discard()
+    with Snapshot(bans_by_code(master_data), "bans") as bans:
+        landing.drain(RECEIPTS, output, apply)
     return table.read()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storeferry.operators.components import component_roots
 from storeferry.operators.history import version_history
+from storeferry.operators.itemsets import frequent_sets
 from storeferry.operators.joins import missing_copies, within_bounds_of, without_keys_of
 from storeferry.operators.pairs import frequent_pairs
 from storeferry.operators.ranking import with_row_numbers, with_running_totals
@@ -123,6 +124,22 @@ def test_pair_counts_are_exact_for_baskets_of_every_size(spark, min_baskets, til
     assert rows_of(frequent_pairs(items, min_baskets, tile_items)) == expected
 
 
+@pytest.mark.parametrize("min_baskets", [4, 100])
+def test_frequent_sets_of_every_size(spark, min_baskets):
+    rng = random.Random(8)
+    baskets = [sorted(rng.sample(range(12), rng.randint(1, 8))) for _ in range(50)] + [[0, 1]] * 5
+    contained = Counter(
+        subset
+        for basket in baskets
+        for size in range(1, len(basket) + 1)
+        for subset in itertools.combinations(basket, size)
+    )
+    expected = sorted((list(s), count) for s, count in contained.items() if count >= min_baskets)
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    items = small_frame(spark, rows, struct(basket=LONG, item=LONG))
+    assert rows_of(frequent_sets(items, min_baskets)) == expected
+
+
 def test_a_giant_basket_is_counted_without_being_paired_up(spark):
     # Its 60,000 items would make 1.8 billion pairs.
     giant = spark.range(60_000).selectExpr("-1L AS basket", "id AS item")
