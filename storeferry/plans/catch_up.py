@@ -14,10 +14,11 @@ from storeferry.functions.amounts import total
 from storeferry.functions.dates import DEFAULT_PERIOD, LOOKBACK_DAYS, ONE_DAY, DateWindow, day_of
 from storeferry.plans.feeds import LOGISTICS, receipt_feed
 from storeferry.schemas import DAY, TOTAL
+from storeferry.session import JobPool
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.files import Snapshot
-from storeferry.sources.tables import TableSpec, publish_table
-from storeferry.sources.warehouse import ParquetWarehouse, Target
+from storeferry.sources.tables import TableSpec, Target, publish_table
+from storeferry.sources.warehouse import ParquetWarehouse
 from storeferry.views import documents
 from storeferry.views.documents import LOGISTICS_SUMS_SQL, LOGISTICS_VALUES_SQL
 
@@ -65,8 +66,12 @@ def catch_up_receipts(
 
     sites = cursors.agg(F.collect_set("site")).first()[0]
     targets = {site: _unloaded(warehouse.table(receipt_feed(site).target)) for site in sites}
-    for site, target in targets.items():
-        target.append(loaded.where(F.col("site") == site).withColumnRenamed("trx_id", "id"))
+
+    def fill(site: str) -> None:
+        targets[site].append(loaded.where(F.col("site") == site).withColumnRenamed("trx_id", "id"))
+
+    with JobPool(spark) as pool:
+        list(pool.map(fill, sites))
 
     volumes = loaded.groupBy("site", "run_day").agg(
         F.count("*").alias("rows_appended"), total("bteny_ert").alias("gross")

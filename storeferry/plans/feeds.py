@@ -34,8 +34,7 @@ from storeferry.schemas import (
     struct,
 )
 from storeferry.sources.backoffice import Source
-from storeferry.sources.tables import TableSpec, TableState
-from storeferry.sources.warehouse import Target
+from storeferry.sources.tables import TableSpec, TableState, Target
 from storeferry.views import documents, products, receipts
 
 

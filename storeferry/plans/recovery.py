@@ -15,8 +15,8 @@ from storeferry.plans.feeds import RECEIPT_FEEDS, Feed
 from storeferry.plans.sync import RunReport, sync
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder
-from storeferry.sources.tables import AppendTable, TableSpec, TableState
-from storeferry.sources.warehouse import Target, Warehouse
+from storeferry.sources.tables import AppendTable, TableSpec, TableState, Target
+from storeferry.sources.warehouse import Warehouse
 
 
 def backfill(
@@ -34,7 +34,7 @@ def backfill(
 
 
 def check_backfill_requests(requests: DataFrame, source: Source) -> DataFrame:
-    """Judge the windows ``start_text`` to ``end_text`` and count the rows that each would read.
+    """Check the windows ``start_text`` to ``end_text`` and count the rows that each would read.
 
     A request's ``status`` is ``ok``, ``bad_date`` or ``reversed``; only the first has a count.
     """

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
+from itertools import islice
 
-from pyspark import inheritable_thread_target
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from storeferry.plans.cursors import Cursor, Position, Run
 from storeferry.plans.feeds import ALL_FEEDS, Feed, Load
 from storeferry.schemas import DAY, DOUBLE, LONG, TEXT, struct
-from storeferry.session import small_frame
+from storeferry.session import JobPool, small_frame
 from storeferry.sources.backoffice import Source
-from storeferry.sources.tables import TableSpec
+from storeferry.sources.tables import StagedLoad, TableSpec
 from storeferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DEFAULT_WORKERS = 6
+
 SYNC_LOG = TableSpec(
     "sync_log",
     struct(
@@ -39,7 +44,6 @@ SYNC_LOG = TableSpec(
 )
 
 _STATUS = struct(feed=TEXT, hwm_id=LONG, hi_id=LONG, hwm_date=DAY, hi_date=DAY, state=TEXT)
-_PROBE_THREADS = 8
 _MAX_ERROR_LENGTH = 4000
 
 
@@ -60,6 +64,17 @@ class FeedResult:
         """None if the target could not be reached."""
         return None if self.rows_before is None else self.rows_before + self.rows_appended
 
+    @contextmanager
+    def recording(self) -> Iterator[None]:
+        """Add a step's duration, and keep its error for the report instead of raising it."""
+        started = time.monotonic()
+        try:
+            yield
+        except Exception as error:
+            self.error = error
+        finally:
+            self.seconds += time.monotonic() - started
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -69,7 +84,7 @@ class RunReport:
 
     @property
     def failure(self) -> FeedResult | None:
-        return next((result for result in self.results if result.error), None)
+        return next((result for result in self.results if result.status == "failed"), None)
 
 
 class SyncFailed(RuntimeError):
@@ -82,12 +97,20 @@ class SyncFailed(RuntimeError):
 
 
 def sync(
-    source: Source, warehouse: Warehouse, run: Run, feeds: Sequence[Feed] = ALL_FEEDS
+    source: Source,
+    warehouse: Warehouse,
+    run: Run,
+    feeds: Sequence[Feed] = ALL_FEEDS,
+    workers: int = DEFAULT_WORKERS,
 ) -> RunReport:
     """Append to each feed's target what it lacks, and record the run in the table ``sync_log``.
 
-    Every load is staged and becomes visible whole or not at all. The first failure stops the
-    run and raises ``SyncFailed``; running again carries on from the targets as they are.
+    Every delta is staged and then published whole, in the order of ``feeds``. The first failure
+    stops the run and raises ``SyncFailed``: earlier feeds stay loaded, later targets are left
+    untouched, and running again carries on from there.
+
+    Up to ``workers`` deltas are staged at a time, so that small feeds do not leave the cluster
+    idle. With one worker, a feed starts only when the one before it is published.
     """
     _check_order(feeds)
     source = run.view(source)
@@ -96,25 +119,21 @@ def sync(
     probes = _Probes(source, warehouse, run, feeds)
     report = RunReport(run_no, run, [FeedResult(feed.name, probes.rows(feed)) for feed in feeds])
 
-    for feed, result in zip(feeds, report.results):
-        started = time.monotonic()
-        try:
+    def stage(feed: Feed, result: FeedResult) -> StagedLoad:
+        with result.recording():
             load = probes.load(feed)
             result.position = load.position
-            delta = feed.delta(source, load)
-            if delta is not None:
-                result.rows_appended = load.target.append(delta, run_no)
-            result.status = "loaded" if result.rows_appended else "empty"
-        except Exception as error:
-            result.status, result.error = "failed", error
-        result.seconds = time.monotonic() - started
-        log.info("run %d: %s %s, %d rows", run_no, feed.name, result.status, result.rows_appended)
-        if result.error:
-            break
+            if (delta := feed.delta(source, load)) is not None:
+                return load.target.stage(delta, run_no)
+        return StagedLoad()
+
+    with JobPool(source.spark, workers) as pool:
+        stages = (pool.submit(stage, *step) for step in zip(feeds, report.results))
+        _publish_in_order(stages, report, workers)
 
     entries = small_frame(source.spark, (_log_row(run, r) for r in report.results), SYNC_LOG.schema)
     try:
-        warehouse.table(SYNC_LOG).append(entries, run_no)
+        warehouse.table(SYNC_LOG).append(entries.coalesce(1), run_no)
     finally:
         # What failed a feed may also fail the log, and the feed's error is the one to raise.
         if report.failure:
@@ -156,14 +175,13 @@ class _Probes:
         self._warehouse, self._run = warehouse, run
         cursors = dict.fromkeys(feed.cursor for feed in feeds)
         specs = dict.fromkeys(owner.target for owner in (*feeds, *cursors))
-        in_session = inheritable_thread_target(source.spark)
 
         def locate(cursor: Cursor) -> Position:
             return cursor.locate(source, run, self._states[cursor.target].result())
 
-        with ThreadPoolExecutor(_PROBE_THREADS) as pool:
-            self._states = {s: pool.submit(in_session(warehouse.table(s).state)) for s in specs}
-            self._positions = {c: pool.submit(in_session(locate), c) for c in cursors}
+        with JobPool(source.spark) as pool:
+            self._states = {s: pool.submit(warehouse.table(s).state) for s in specs}
+            self._positions = {c: pool.submit(locate, c) for c in cursors}
 
     def rows(self, feed: Feed) -> int | None:
         state = self._states[feed.target]
@@ -174,6 +192,25 @@ class _Probes:
         return Load(self._run, position, self._warehouse.table(feed.target), stored)
 
 
+def _publish_in_order(stages: Iterator[Future[StagedLoad]], report: RunReport, ahead: int) -> None:
+    """Drawing from ``stages`` starts the next feed's staging; ``ahead`` of them are under way."""
+    under_way = deque(islice(stages, ahead))
+    for result in report.results:
+        staged = under_way.popleft().result()
+        with result.recording():
+            staged.publish()
+        if result.error:
+            result.status = "failed"
+            log.error("run %d: %s failed", report.run_no, result.feed)
+            break
+        result.status, result.rows_appended = "loaded" if staged.count else "empty", staged.count
+        log.info("run %d: %s appended %d rows", report.run_no, result.feed, staged.count)
+        under_way.extend(islice(stages, 1))
+    for unwanted in under_way:
+        with suppress(Py4JJavaError):
+            unwanted.result().discard()
+
+
 def _check_order(feeds: Sequence[Feed]) -> None:
     for place, feed in enumerate(feeds):
         if any(earlier.target is feed.cursor.target for earlier in feeds[:place]):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles a few hundred small plans, and the next run or batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -35,6 +38,17 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
+class JobPool(ThreadPoolExecutor):
+    """Threads that submit Spark jobs side by side, in the job group and pool of their caller."""
+
+    def __init__(self, spark: SparkSession, workers: int = 8):
+        super().__init__(workers)
+        self._spark = spark
+
+    def submit(self, action: Callable, /, *args, **kwargs) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *args, **kwargs)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows held in Python, such as a run report, sent without starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql.types import StructType
 from storeferry.functions.ids import IdRange
 from storeferry.schemas import LONG, conform
 from storeferry.session import small_frame
-from storeferry.sources.tables import RUN_NO, TableSpec, TableState
+from storeferry.sources.files import Snapshot
+from storeferry.sources.tables import RUN_NO, StagedLoad, TableSpec, TableState, Target
 
 log = logging.getLogger(__name__)
 
@@ -122,8 +124,8 @@ class Database:
             connection.close()
 
 
-class DatabaseTable:
-    """An append-only target table in a database, with columns bound by position.
+class DatabaseTable(Target):
+    """A target in a database, with columns bound by position.
 
     If ``keeps_runs`` is set, the table has a last column for the run that appended each row.
     """
@@ -140,9 +142,6 @@ class DatabaseTable:
         probe = f"SELECT MAX({RUN_NO}) AS last_run FROM {self.spec.name}"
         return self.database.first_row(probe)[0] or 0
 
-    def read(self) -> DataFrame:
-        return self._scan().drop(RUN_NO)
-
     def read_with_runs(self) -> DataFrame:
         """The run numbers are null unless the table keeps them."""
         rows = self._scan()
@@ -156,24 +155,16 @@ class DatabaseTable:
         rows, *largest = self.database.first_row(probe)
         return TableState(int(rows), dict(zip(self.spec.tracked, largest)))
 
-    def append(self, rows: DataFrame, run_no: int | None = None) -> int:
-        """Load ``rows`` whole or not at all, and return their count.
-
-        Tasks commit one by one, so they fill a staging table, and a single statement moves
-        its rows into the target. The staging table is dropped only after that has succeeded.
-        """
-        if self.keeps_runs:
-            rows = rows.withColumn(RUN_NO, F.lit(run_no or self.last_run() + 1))
-        rows = conform(rows, self._stored_schema).persist()
-        try:
-            count = rows.count()
-            if count:
-                self._publish(self._stage(rows, count))
-            return count
-        finally:
-            rows.unpersist()
+    def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
+        """Tasks commit one by one, so they fill a staging table; one statement then publishes it."""
+        rows = conform(rows.withColumn(RUN_NO, F.lit(run_no)), self._stored_schema)
+        with Snapshot(rows, "delta") as delta:
+            if not delta.count:
+                return StagedLoad()
+            stage = self._fill_stage(delta.rows, delta.count)
+        return StagedLoad(delta.count, partial(self._publish, stage), partial(self._drop, stage))
 
-    def _stage(self, rows: DataFrame, count: int) -> str:
+    def _fill_stage(self, rows: DataFrame, count: int) -> str:
         # A task whose executor is lost just after it committed runs again and inserts twice.
         for _ in range(_STAGING_ATTEMPTS):
             stage = f"stage_{uuid.uuid4().hex[:20]}"
@@ -181,13 +172,16 @@ class DatabaseTable:
             self.database.insert(rows, stage)
             if self.database.first_row(f"SELECT COUNT(*) AS staged FROM {stage}")[0] == count:
                 return stage
-            self.database.execute(f"DROP TABLE {stage}")
+            self._drop(stage)
         raise RuntimeError(f"could not stage exactly {count} rows for {self.spec.name}")
 
     def _publish(self, stage: str) -> None:
         if not self.database.has_table(self.spec.name):
             self.database.insert(self._no_rows(), self.spec.name)
         self.database.execute(f"INSERT INTO {self.spec.name} SELECT * FROM {stage}")
+        self._drop(stage)
+
+    def _drop(self, stage: str) -> None:
         self.database.execute(f"DROP TABLE {stage}")
 
     def _scan(self) -> DataFrame:

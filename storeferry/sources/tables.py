@@ -9,12 +9,14 @@ Structured Streaming checkpoint does, and one writer per table.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from storeferry.schemas import INT, conform
@@ -56,8 +58,48 @@ class TableState:
     largest: Mapping[str, int | date | None] = field(default_factory=dict)
 
 
-class AppendTable:
-    """An append-only table with one ``run_no=<n>`` folder per load; any Parquet reader opens it."""
+@dataclass(frozen=True)
+class StagedLoad:
+    """Rows that are written but not yet visible. The default stands for an empty delta."""
+
+    count: int = 0
+    publish: Callable[[], None] = lambda: None
+    discard: Callable[[], None] = lambda: None
+
+
+class Target(ABC):
+    """An append-only table. One that has not been created yet reads as empty."""
+
+    spec: TableSpec
+
+    @abstractmethod
+    def last_run(self) -> int:
+        """The number of the latest run that appended rows, or 0."""
+
+    @abstractmethod
+    def read_with_runs(self) -> DataFrame:
+        """The stored rows, each with the number of the run that appended it."""
+
+    @abstractmethod
+    def state(self) -> TableState:
+        """The figures that cursors are derived from, found without moving any rows."""
+
+    @abstractmethod
+    def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
+        """Write ``rows`` out of sight. If this or the publishing fails, the stage is kept."""
+
+    def read(self) -> DataFrame:
+        return self.read_with_runs().drop(RUN_NO)
+
+    def append(self, rows: DataFrame, run_no: int | None = None) -> int:
+        """Load ``rows`` whole or not at all, and return their count."""
+        staged = self.stage(rows, run_no or self.last_run() + 1)
+        staged.publish()
+        return staged.count
+
+
+class AppendTable(Target):
+    """A target with one ``run_no=<n>`` folder per load, which any Parquet reader can open."""
 
     def __init__(self, folder: Folder, spec: TableSpec):
         self.folder = folder
@@ -66,19 +108,14 @@ class AppendTable:
     def last_run(self) -> int:
         return max(self.folder.numbers(RUN_NO), default=0)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; later loads do not show. A table not yet created is empty."""
-        return self.read_with_runs().drop(RUN_NO)
-
     def read_with_runs(self) -> DataFrame:
-        """The same, with the number of the run that appended each row."""
         return self._scan(self.folder, self.spec.schema_with_runs)
 
     def read_run(self, run_no: int) -> DataFrame:
         return self._scan(self.folder / f"{RUN_NO}={run_no}", self.spec.schema)
 
     def state(self) -> TableState:
-        """Answered from the statistics in the Parquet footers, without reading a row."""
+        """Answered from the statistics in the Parquet footers."""
         if not self.last_run():
             return TableState()
         reader = _footer_session(self.folder.spark).read.schema(self.spec.schema)
@@ -86,16 +123,14 @@ class AppendTable:
         rows, *largest = reader.parquet(self.folder.path).selectExpr("count(*)", *maxima).first()
         return TableState(rows, dict(zip(self.spec.tracked, largest)))
 
-    def append(self, rows: DataFrame, run_no: int | None = None) -> int:
-        """Stage and publish ``rows``, and return their count. No rows leave no load."""
-        run_no = run_no or self.last_run() + 1
+    def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         draft = Draft(self.folder, _STAGED)
         count = draft.write_parquet(conform(rows, self.spec.schema), self.spec.partition_by)
-        if count:
-            draft.publish_as(self.folder / f"{RUN_NO}={run_no}")
-        else:
+        if not count:
             draft.discard()
-        return count
+            return StagedLoad()
+        publish = partial(draft.publish_as, self.folder / f"{RUN_NO}={run_no}")
+        return StagedLoad(count, publish, draft.discard)
 
     @staticmethod
     def _scan(folder: Folder, schema: StructType) -> DataFrame:

@@ -38,4 +38,3 @@ class DatabaseWarehouse:
 
 
 Warehouse = ParquetWarehouse | DatabaseWarehouse
-Target = AppendTable | DatabaseTable

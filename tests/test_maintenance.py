@@ -29,7 +29,7 @@ def test_a_backfill_keeps_the_sites_apart(source_of, warehouse):
     assert [(r.rows_appended, r.rows_total) for r in report.results] == [(0, 1), (1, 1)]
 
 
-def test_backfill_requests_are_judged_and_sized(spark, source_of):
+def test_backfill_requests_are_checked_and_sized(spark, source_of):
     old = line(3, "03-01", datum=day("03-01").replace(year=2000))
     source = source_of(blokk_tet=[line(1, "02-09"), line(1, "02-09"), line(2, "02-11"), old])
     windows = [

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def test_a_failure_stops_the_run_and_a_restart_completes_it(spark, messy_dir, wa
     assert contents(warehouse) == contents(undisturbed)
 
 
+@pytest.mark.parametrize(("workers", "extracts"), [(1, 0), (2, 1)])
+def test_a_feed_staged_ahead_of_a_failure_leaves_nothing(source_of, warehouse, workers, extracts):
+    extract = Mock(wraps=feeds.CATEGORY_LINKS.extract)
+    chosen = [failing(feeds.BANS), replace(feeds.CATEGORY_LINKS, extract=extract)]
+    with pytest.raises(SyncFailed, match="stopped at tiltas"):
+        sync(source_of(cikuzf=[(1, 1, 1)], ccscik=[(1, 1, 1)]), warehouse, TODAY, chosen, workers)
+    assert extract.call_count == extracts
+    assert warehouse.table(feeds.CATEGORY_LINKS.target).folder.names() == []
+
+
 def test_a_source_that_cannot_be_probed_fails_at_its_own_feed(spark, tmp_path, warehouse):
     write_table(tmp_path / "ccscik.parquet", "ccscik", [(1, 1, 1)])
     chosen = [feeds.CATEGORY_LINKS, *feeds.RECEIPT_FEEDS]
@@ -69,7 +80,8 @@ def test_rows_that_appear_during_a_run_wait_for_the_next(source_of, warehouse):
         return feeds.BARCODES.extract(pending)
 
     racing = [feeds.ALT_CODES, replace(feeds.BARCODES, extract=extract_after_growth)]
-    assert [result.rows_total for result in sync(source, warehouse, TODAY, racing).results] == [1, 1]
+    report = sync(source, warehouse, TODAY, racing, workers=1)
+    assert [result.rows_total for result in report.results] == [1, 1]
     sync(source, warehouse, TODAY, feeds.UNIT_CODE_FEEDS)
     assert values_of(warehouse.table(feeds.ALT_CODES.target).read(), "kod") == ["1/10", "2/10"]
 
