@@ -109,7 +109,8 @@ def _job(name: str) -> Callable[..., DataFrame]:
         job = getattr(importlib.import_module(module), function, None)
     except ModuleNotFoundError:
         job = None
-    if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
+    parameters = list(inspect.signature(job).parameters) if inspect.isfunction(job) else []
+    if parameters[:2] == ["spark", "source"] and not function.startswith("_"):
         return job
     raise argparse.ArgumentTypeError(f"there is no job named {name!r}")
 

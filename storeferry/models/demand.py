@@ -63,7 +63,7 @@ def forecast_store_turnover(
 
 
 def price_elasticity(spark: SparkSession, source: SourceLike, min_days: int = 10) -> DataFrame:
-    """Per product, the least-squares line of log daily quantity on the log of the day's top price."""
+    """Per product, the least-squares line of log daily quantity on log top price of the day."""
     points = (
         current_lines(open_source(spark, source))
         .dropna(subset=["arukod", "datum"])

@@ -56,7 +56,7 @@ def naive_bayes(training: DataFrame, cases: DataFrame, key: str) -> DataFrame:
 
     known_words = max(vocabulary.count(), 1)
     evidence = (
-        skew_join(cases.select(key, F.explode_outer("words").alias("word")), vocabulary, "word", "left")
+        skew_join(cases.withColumn("word", F.explode_outer("words")), vocabulary, "word", "left")
         .groupBy(key)
         .agg(F.collect_list("lifts").alias("lifts"))
     )

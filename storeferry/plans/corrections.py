@@ -226,7 +226,8 @@ def receipt_line_history(
     spark: SparkSession, source: SourceLike, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of every line with its validity period; unchanged resends add none."""
-    versions = version_history(open_source(spark, source).table("blokk_tet"), LINE_KEY, "recorded_at")
+    rows = open_source(spark, source).table("blokk_tet")
+    versions = version_history(rows, LINE_KEY, "recorded_at")
     history = versions.select(
         "site", "trx_id", "version_no", "valid_from", "valid_to", "datum", "menny", "bteny_ert"
     )

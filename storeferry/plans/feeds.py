@@ -1,4 +1,4 @@
-"""The ten feeds. Each is a target table, a cursor, and a view that turns source rows into its rows."""
+"""The ten feeds. Each is a target table, a cursor, and a view that yields the target's rows."""
 
 from __future__ import annotations
 

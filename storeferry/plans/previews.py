@@ -70,7 +70,8 @@ def receipts_in_window(
     spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
 ) -> DataFrame:
     """The receipt rows dated in a period."""
-    return open_source(spark, source).where("blokk_tet", period.contains("datum")).table("blokk_tet")
+    dated = open_source(spark, source).where("blokk_tet", period.contains("datum"))
+    return dated.table("blokk_tet")
 
 
 def receipts_after(
@@ -102,7 +103,8 @@ def document_days(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def flattened_documents(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every value that the logistics feed reads, with its line, document and document type."""
-    return documents.logistics_values(open_source(spark, source)).select(*_VALUE_COLUMNS, "type_kod")
+    values = documents.logistics_values(open_source(spark, source))
+    return values.select(*_VALUE_COLUMNS, "type_kod")
 
 
 def logistics_contributions(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -145,7 +147,7 @@ def grill_purchases_in_order(spark: SparkSession, source: SourceLike) -> DataFra
 
 
 def numbered_grill_purchases(spark: SparkSession, source: SourceLike, after: int = 0) -> DataFrame:
-    """All grill purchases with the ``new_id`` that they would get in a target ending at ``after``."""
+    """All grill purchases, with the ``new_id`` they would get in a target ending at ``after``."""
     purchases = documents.grill_purchases(open_source(spark, source))
     return with_row_numbers(purchases, "new_id", purchases.columns, after)
 

@@ -28,7 +28,7 @@ def missing_store_days(
     Such a day is likely lost data, unless the store is ``usually_closed`` on that weekday or
     few of the site's other stores traded.
     """
-    rows = open_source(spark, source).where("blokk_tet", period.contains("datum")).table("blokk_tet")
+    rows = open_source(spark, source).table("blokk_tet").where(period.contains("datum"))
     traded = rows.where("egyseg IS NOT NULL").select(*STORE_KEY, "datum").distinct()
     # A store's list of days is no longer than the period.
     stores = traded.groupBy(*STORE_KEY).agg(F.collect_list("datum").alias("days"))

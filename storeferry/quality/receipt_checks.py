@@ -83,7 +83,8 @@ def receipt_column_profile(spark: SparkSession, source: SourceLike) -> DataFrame
 
 def _cell(column: StructField) -> Column:
     kind = column.dataType
-    own = "amount" if isinstance(kind, DecimalType) else {DAY: "day", TEXT: "text"}.get(kind, "whole")
+    number_slot = "amount" if isinstance(kind, DecimalType) else "whole"
+    own = {DAY: "day", TEXT: "text"}.get(kind, number_slot)
     slots = (
         f"CAST({column.name if slot == own else 'NULL'} AS {slot_type.simpleString()}) AS {slot}"
         for slot, slot_type in _SLOTS.items()

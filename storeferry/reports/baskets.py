@@ -25,7 +25,8 @@ def product_pair_affinity(
     pairs = frequent_pairs(items, min_receipts).toDF("arukod_a", "arukod_b", "pair_receipts")
     singles = items.groupBy("item").count()
     for side in ("a", "b"):
-        pairs = skew_join(pairs, singles.toDF(f"arukod_{side}", f"receipts_{side}"), f"arukod_{side}")
+        code = f"arukod_{side}"
+        pairs = skew_join(pairs, singles.toDF(code, f"receipts_{side}"), code)
     confidence = F.col("pair_receipts") / F.col("receipts_a")
     return pairs.select(
         *("arukod_a", "arukod_b", "pair_receipts", "receipts_a", "receipts_b"),

@@ -63,7 +63,8 @@ def store_turnover_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
         "gross_month_to_date": month,
         "gross_week_before": store.rangeBetween(-7, -7),
     }
-    return days.withColumns({n: F.sum("gross").over(frame).cast(TOTAL) for n, frame in frames.items()})
+    sums = {name: F.sum("gross").over(frame).cast(TOTAL) for name, frame in frames.items()}
+    return days.withColumns(sums)
 
 
 def vat_summary(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -95,7 +95,7 @@ def stock_value_balance(spark: SparkSession, source: SourceLike) -> DataFrame:
 def grill_share_of_turnover(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each store's weekly grill purchases against its net turnover at the main site."""
     source = open_source(spark, source)
-    purchases = documents.grill_purchases(source).selectExpr("egyseg_kod AS egyseg", "datum", "ertek")
+    purchases = documents.grill_purchases(source).withColumnRenamed("egyseg_kod", "egyseg")
     sales = current_lines(source.at_site(MAIN_SITE)).select("egyseg", "datum", "nteny_ert")
     return (
         purchases.unionByName(sales, allowMissingColumns=True)

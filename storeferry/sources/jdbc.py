@@ -156,7 +156,7 @@ class DatabaseTable(Target):
         return TableState(int(rows), dict(zip(self.spec.tracked, largest)))
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
-        """Tasks commit one by one, so they fill a staging table; one statement then publishes it."""
+        """Tasks commit one by one, so they fill a staging table, which one statement publishes."""
         rows = conform(rows.withColumn(RUN_NO, F.lit(run_no)), self._stored_schema)
         with Snapshot(rows, "delta") as delta:
             if not delta.count:

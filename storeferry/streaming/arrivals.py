@@ -53,7 +53,8 @@ def append_unseen(
     if table.last_run() < batch_no:
         unseen = rows.dropDuplicates(list(keys))
         if table.last_run():
-            unseen = unseen.join(within_bounds_of(table.read(), rows, keys), list(keys), "left_anti")
+            stored = within_bounds_of(table.read(), rows, keys)
+            unseen = unseen.join(stored, list(keys), "left_anti")
         table.append(unseen, batch_no)
     return table.read_run(batch_no)
 

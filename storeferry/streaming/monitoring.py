@@ -31,7 +31,13 @@ from storeferry.streaming.arrivals import Landing, append_unseen, fold_in
 from storeferry.views.receipts import is_late
 
 HOURLY_INTAKE = struct(
-    site=TEXT, egyseg=TEXT, hour_start=TIME, row_count=LONG, late_rows=LONG, max_id=LONG, gross=TOTAL
+    site=TEXT,
+    egyseg=TEXT,
+    hour_start=TIME,
+    row_count=LONG,
+    late_rows=LONG,
+    max_id=LONG,
+    gross=TOTAL,
 )
 TILL_SESSIONS = struct(
     site=TEXT,

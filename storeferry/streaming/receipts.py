@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.ids import id_block
 from storeferry.operators.joins import skew_join
-from storeferry.schemas import DAY, DELIVERY_KEY, LINE_KEY, LONG, MONEY, RECEIPTS, TEXT, TIME, struct
+from storeferry.schemas import (
+    DAY,
+    DELIVERY_KEY,
+    LINE_KEY,
+    LONG,
+    MONEY,
+    RECEIPTS,
+    TEXT,
+    TIME,
+    struct,
+)
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.tables import AppendTable, TableSpec, VersionedTable

@@ -69,7 +69,8 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> N
 
 
 def write_extracts(folder: Path, **tables: Iterable[Mapping | Sequence]) -> Path:
-    for name, rows in (dict.fromkeys(SOURCE_TABLES, ()) | {"code_lists": CODE_LISTS} | tables).items():
+    defaults = dict.fromkeys(SOURCE_TABLES, ()) | {"code_lists": CODE_LISTS}
+    for name, rows in (defaults | tables).items():
         write_table(folder / f"{name}.parquet", name, rows)
     return folder
 
@@ -175,7 +176,8 @@ def _messy_master_data(rng: random.Random) -> dict[str, list]:
         return _maybe(rng, rng.choice([rng.choice(shared)] + [f"{rng.randrange(900):013}"] * 4))
 
     branches = ["0101010101", "0101010202", "0102030405", "0201010101"]
-    tree = [branch[:length] for branch in branches for length in (2, 4, 7, 8, 10)] + [None, "", "03"]
+    tree = [branch[:length] for branch in branches for length in (2, 4, 7, 8, 10)]
+    tree += [None, "", "03"]
     return {
         "cik": [
             (n, _maybe(rng, rng.choice([*"ABCDEFGHIJKLMNOPQ", ""])), AWKWARD_TEXTS[n % 22])
@@ -187,7 +189,10 @@ def _messy_master_data(rng: random.Random) -> dict[str, list]:
             for n in range(-1, 110)
         ],
         "cikkod": [
-            *((rng.randrange(-2, 100), rng.choice([1, 3, 3, 10, None]), code()) for _ in range(200)),
+            *(
+                (rng.randrange(-2, 100), rng.choice([1, 3, 3, 10, None]), code())
+                for _ in range(200)
+            ),
             *((unit, 10, text) for unit in range(104, 112) for text in (None, "X", "X")),
         ],
         "cikuzf": [

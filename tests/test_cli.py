@@ -56,7 +56,7 @@ def test_a_job_writes_its_result(spark, command, tmp_path):
         ("run plans.sync.sync", "no job named"),
     ],
 )
-def test_bad_arguments_are_refused_before_any_write(command, warehouse, capsys, arguments, complaint):
+def test_bad_arguments_write_nothing(command, warehouse, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stopped:
         command(*arguments.split())
     assert stopped.value.code == 2 and complaint in capsys.readouterr().err
@@ -89,7 +89,12 @@ def test_database_settings_take_passwords_from_the_environment(spark, config_fil
 
 @pytest.mark.parametrize(
     "text",
-    ["warehouse.path = 'x'", "source.path = 'x'", "source.sites.main = {}\nwarehouse.path = 'x'", "["],
+    [
+        "warehouse.path = 'x'",
+        "source.path = 'x'",
+        "source.sites.main = {}\nwarehouse.path = 'x'",
+        "[",
+    ],
 )
 def test_incomplete_settings_are_refused(config_file, text):
     with pytest.raises(ValueError):

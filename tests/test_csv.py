@@ -67,7 +67,8 @@ def test_plain_files_equal_those_of_the_standard_library(spark, folder):
     expected = io.StringIO(newline="")
     csv.writer(expected).writerows(rows)
     stage = CsvStage(folder)
-    stage.write(small_frame(spark, rows, struct(id=LONG, text=TEXT, sum=MONEY, day=DAY)).coalesce(1))
+    schema = struct(id=LONG, text=TEXT, amount=MONEY, day=DAY)
+    stage.write(small_frame(spark, rows, schema).coalesce(1))
     (file,) = Path(stage.content().path).glob("part-*")
     assert file.read_bytes() == expected.getvalue().encode()
 
@@ -82,7 +83,8 @@ def test_a_stage_holds_only_its_last_write(spark, folder):
 
 @pytest.mark.parametrize("line_ending", [CRLF, LF])
 def test_plain_csv_turns_only_empty_text_into_null(spark, folder, line_ending):
-    csv_files.write_plain(small_frame(spark, enumerate(AWKWARD_TEXTS), NAMED), folder.path, line_ending)
+    names = small_frame(spark, enumerate(AWKWARD_TEXTS), NAMED)
+    csv_files.write_plain(names, folder.path, line_ending)
     read = csv_files.read_plain(spark, folder.path, NAMED, line_ending=line_ending)
     assert rows_of(read) == [(n, text or None) for n, text in enumerate(AWKWARD_TEXTS)]
 

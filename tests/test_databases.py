@@ -88,11 +88,13 @@ def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
 
 def test_a_password_is_not_shown(spark):
     # A made-up password.
-    assert "hunter2" not in repr(Database(spark, "jdbc:x?password=hunter2", {"password": "hunter2"}))
+    database = Database(spark, "jdbc:x?password=hunter2", {"password": "hunter2"})
+    assert "hunter2" not in repr(database)
 
 
 def test_sites_are_read_as_one_table_wherever_they_are(spark, new_database, source_of, folder):
-    rows = source_of(blokk_tet=[line(1, "01-01")] * 2).table("blokk_tet").select(SITE_RECEIPTS.names)
+    source = source_of(blokk_tet=[line(1, "01-01")] * 2)
+    rows = source.table("blokk_tet").select(SITE_RECEIPTS.names)
     database = new_database()
     database.insert(rows, "blokk_tet")
     rows.limit(1).write.parquet(folder.path)
@@ -109,7 +111,8 @@ def test_a_sync_between_databases_equals_one_between_folders(
     extracts = extracts.where("blokk_tet", "site IN ('main', 'trafik')")
     sites = {"main": new_database(), "trafik": new_database()}
     for site, database in sites.items():
-        database.insert(extracts.at_site(site).table("blokk_tet").select(SITE_RECEIPTS.names), "blokk_tet")
+        own = extracts.at_site(site).table("blokk_tet")
+        database.insert(own.select(SITE_RECEIPTS.names), "blokk_tet")
     for name in SOURCE_TABLES.keys() - {"blokk_tet", "code_lists"}:
         sites["main"].insert(extracts.table(name).drop("recorded_at"), name)
     for name in CODE_LISTS:

@@ -18,7 +18,8 @@ def source(request, spark, data_dir, messy_dir):
 
 def test_small_distinct_counts_are_exact_at_every_grain(spark, source):
     groups = defaultdict(list)
-    for store, sold, *row in rows_of(source.table("blokk_tet"), "egyseg", "datum", "tvr_azon", "arukod"):
+    delivered = rows_of(source.table("blokk_tet"), "egyseg", "datum", "tvr_azon", "arukod")
+    for store, sold, *row in delivered:
         if store is not None and sold is not None:
             month = sold.replace(day=1)
             grains = [("month_store", month, store), ("month", month, None), ("store", None, store)]
@@ -42,7 +43,7 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
         estimates.combine_sketches(estimates.daily_sketches(some))
         for some in (rows, rows.union(rows).repartition(7))
     )
-    for cards, estimate, products in rows_of(once, "row_count", "card_estimate", "product_estimate"):
+    for *_, cards, estimate, products in rows_of(once):
         assert estimate == pytest.approx(cards, rel=0.04) and products == 0
     assert rows_of(once.drop("row_count")) == rows_of(repeated.drop("row_count"))
 
@@ -53,7 +54,7 @@ def test_quantiles_are_receipt_values_of_the_right_rank(spark, source):
     for site, store, value in rows_of(receipts, "site", "egyseg", "gross"):
         stores[site, store].append(value)
     result = rows_of(estimates.receipt_quantiles(spark, source))
-    assert [row[:3] for row in result] == [(*store, len(values)) for store, values in stores.items()]
+    assert [row[:3] for row in result] == [(*key, len(values)) for key, values in stores.items()]
     for site, store, count, *quantiles in result:
         values = stores[site, store]
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
@@ -69,7 +70,8 @@ def assert_dominant_products(spark, source):
     for (site, code), count in counts.items():
         if (site, code) in reported:
             assert count >= 0.004 * sizes[site]
-            assert reported[site, code] == (sizes[site], pytest.approx(count, abs=sizes[site] / 1000))
+            close_enough = pytest.approx(count, abs=sizes[site] / 1000)
+            assert reported[site, code] == (sizes[site], close_enough)
         else:
             assert count < 0.005 * sizes[site]
 
@@ -81,7 +83,8 @@ def test_dominant_products(spark, source):
 def test_dominant_products_among_more_codes_than_the_sketch_holds(spark, source_of):
     leaders = [f"leader {n}" for n in range(40) for _ in range(random.Random(n).randint(330, 480))]
     codes = leaders + [f"rare {n}" for n in range(90_000 - len(leaders))]
-    assert_dominant_products(spark, source_of(blokk_tet=[line(1, "01-01", arukod=c) for c in codes]))
+    rows = [line(1, "01-01", arukod=code) for code in codes]
+    assert_dominant_products(spark, source_of(blokk_tet=rows))
 
 
 @pytest.mark.parametrize(

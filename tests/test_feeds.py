@@ -47,7 +47,10 @@ def test_only_ids_above_the_cursor_load(source_of, warehouse):
     derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-@given(st.sets(st.integers(-3, 30), min_size=5), st.lists(st.integers(-3, 30), min_size=2, max_size=3))
+@given(
+    ids=st.sets(st.integers(-3, 30), min_size=5),
+    sizes=st.lists(st.integers(-3, 30), min_size=2, max_size=3),
+)
 def test_any_sequence_of_increments_equals_one_full_load(spark, source_of, ids, sizes):
     source, warehouse = source_of(ccscik=links(*ids)), ParquetWarehouse.at(spark)
     for size in sizes:
@@ -125,10 +128,13 @@ def test_a_dated_run_and_a_gap_below_the_cursor(source_of, warehouse, legacy, id
 def test_every_site_has_a_target_of_its_own_with_a_safe_name():
     sites = ["main", "Main", "main ", "trafik", "", "../up", "_2e_", "."]
     names = {feeds.receipt_feed(site).name for site in sites}
-    assert len(names) == len(sites) and all(name.isidentifier() and name.islower() for name in names)
+    assert len(names) == len(sites)
+    assert all(name.isidentifier() and name.islower() for name in names)
 
 
-@pytest.mark.parametrize(("legacy", "values"), [(False, [10, 20, 30, 40, 50, 60]), (True, [10, 20, 30, 60])])
+@pytest.mark.parametrize(
+    ("legacy", "values"), [(False, [10, 20, 30, 40, 50, 60]), (True, [10, 20, 30, 60])]
+)
 def test_grill_purchases_around_midnight(source_of, warehouse, legacy, values):
     source = source_of(**AROUND_MIDNIGHT)
     for today in ("03-03", "03-04"):
@@ -136,7 +142,9 @@ def test_grill_purchases_around_midnight(source_of, warehouse, legacy, values):
     assert rows_of(target, "new_id", "ertek") == list(enumerate(values, 1))
 
 
-@pytest.mark.parametrize(("legacy", "second_day"), [(False, (150, 100, None, 2)), (True, (None,) * 4)])
+@pytest.mark.parametrize(
+    ("legacy", "second_day"), [(False, (150, 100, None, 2)), (True, (None, None, None, None))]
+)
 def test_logistics_around_midnight(source_of, warehouse, legacy, second_day):
     run = Run(day("03-03"), legacy=legacy)
     assert rows_of(load(source_of(**AROUND_MIDNIGHT), warehouse, feeds.LOGISTICS, run)) == [
@@ -161,7 +169,10 @@ def test_catching_up_equals_running_every_day(spark, source_of, warehouse, tmp_p
 
     hours = ["00:00", "23:59:59", "23:59:59.5"]
     source = source_of(
-        blokk_tet=[line(rng.randrange(-2, 25) + 3 * n, when()[:5], f"03-{1 + n // 5:02} 08:00") for n in range(60)],
+        blokk_tet=[
+            line(rng.randrange(-2, 25) + 3 * n, when()[:5], f"03-{1 + n // 5:02} 08:00")
+            for n in range(60)
+        ],
         **documents(*((when(rng.choice(hours)), GOODS_IN, when()) for _ in range(40))),
     )
     period = DateWindow(day("03-03"), day("03-10"))

@@ -25,7 +25,10 @@ def sample(spark, data_dir):
 def test_models_are_repeatable_and_cope_with_no_rows(spark, data_dir, empty_dir, configure, job):
     first = rows_of(job(spark, data_dir / "sf0.001"))
     configure(
-        {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )
     assert rows_of(job(spark, data_dir / "sf0.001")) == first != []
     assert job(spark, empty_dir).isEmpty()
@@ -64,9 +67,9 @@ def test_departments_of_held_out_products(spark, sample):
 
 
 def test_departments_ignore_case_and_held_out_labels(spark, source_of):
-    names = {1: "Fresh milk", 2: "milk 1 l", 3: "Sajt", 4: "Rye bread", 5: "RYE", 6: None, 7: "BREAD!"}
+    names = ["Fresh milk", "milk 1 l", "Sajt", "Rye bread", "RYE", None, "BREAD!"]
     source = source_of(
-        cik=[(number, "", name) for number, name in names.items()],
+        cik=[(number, "", name) for number, name in enumerate(names, 1)],
         ccs=[(1, "0101", "", 2), (2, "0201", "", 2), (3, "0301", "", 2), (4, None, "", 2)],
         ccscik=[(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 4), (5, 3, 5), (6, 4, 4)],
     )
@@ -111,7 +114,7 @@ def test_offers_follow_baskets_and_avoid_banned_unknown_and_owned_products(spark
         cikuzf=[(1, 2, None)],
     )
     offers = defaultdict(list)
-    for card, _, code in rows_of(recommend_products(spark, source, 2), "tvr_azon", "rank_no", "arukod"):
+    for card, _, code, *_ in rows_of(recommend_products(spark, source, count=2)):
         offers[card].append(code)
     assert offers["newcomer"] == ["sauce", "milk"]
     assert offers["other 0"] == ["pasta", "sauce"]

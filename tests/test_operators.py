@@ -38,7 +38,8 @@ def test_missing_copies_is_a_difference_of_multisets(spark):
 
 def test_bounds_of_no_rows_admit_nothing(spark):
     stored = spark.range(10)
-    assert values_of(within_bounds_of(stored, spark.range(3, 8, 4), ["id"]), "id") == [3, 4, 5, 6, 7]
+    three_and_seven = spark.range(3, 8, 4)
+    assert values_of(within_bounds_of(stored, three_and_seven, ["id"]), "id") == [3, 4, 5, 6, 7]
     assert within_bounds_of(stored, spark.range(0), ["id"]).isEmpty()
 
 
@@ -107,7 +108,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
         (9000, 9000),
         (9001, None),
     ]
-    expected = [(node, min(part)) for part in (chain, hub, ring) for node in part if node > min(part)]
+    expected = [(node, min(part)) for part in (chain, hub, ring) for node in sorted(part)[1:]]
     roots = component_roots(small_frame(spark, edges, struct(one=LONG, other=LONG)))
     assert rows_of(roots) == sorted(expected)
 

@@ -29,7 +29,7 @@ def plan_of(rows) -> str:
 
 
 def scan_of(rows, table: str) -> str:
-    (scan,) = (line for line in plan_of(rows).splitlines() if re.search(rf"FileScan.*/{table}\b", line))
+    (scan,) = re.findall(rf"FileScan.*/{table}\b.*", plan_of(rows))
     return scan
 
 
@@ -53,7 +53,8 @@ def test_an_id_range_reaches_every_joined_table(source):
 
 def test_a_receipt_delta_is_a_single_filtered_scan(source):
     delta = daily_delta(source, feeds.TOBACCO_RECEIPTS, id=41)
-    for condition in ("EqualTo(site,trafik)", "(datum,2024-04-25)", "GreaterThanOrEqual(trx_id,42)"):
+    wanted = ["EqualTo(site,trafik)", "(datum,2024-04-25)", "GreaterThanOrEqual(trx_id,42)"]
+    for condition in wanted:
         assert condition in pushed_to(delta, "blokk_tet")
     assert "Exchange" not in plan_of(delta)
 
@@ -100,7 +101,8 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, configure):
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         }
     )
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id)")
+    ids = spark.range(0, 90_000, numPartitions=8)
+    facts = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id)")
     lookup = spark.range(180_000).groupBy(F.expr("id DIV 2 AS key")).count()
     plain, split = facts.join(lookup, "key"), skew_join(facts, lookup, "key")
     assert len(plain.collect()) == len(split.collect()) == 90_000

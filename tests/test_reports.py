@@ -25,7 +25,8 @@ def test_accepted_and_quarantined_rows_together_are_the_source(spark, messy_dir,
 def test_a_value_may_be_off_by_exactly_one(spark, source_of):
     prices = [Decimal("99"), Decimal("98.9999"), None]
     rows = [line(n, "03-01", bteny_ar=price) for n, price in enumerate(prices)]
-    faults = receipt_checks.validate_receipt_lines(spark, source_of(blokk_tet=rows, cik=[(1, "A", "")]))
+    source = source_of(blokk_tet=rows, cik=[(1, "A", "")])
+    faults = receipt_checks.validate_receipt_lines(spark, source)
     assert rows_of(faults, "trx_id", "bad_value") == [(1, True)]
 
 
@@ -53,7 +54,11 @@ def test_abc_classes_change_exactly_at_the_borders(spark, source_of):
     turnover = {"a": 80, "b": 15, "c": 5, "returned": -1}
     rows = [line(n, "03-01", arukod=c, bteny_ert=v) for n, (c, v) in enumerate(turnover.items())]
     classes = assortment.product_abc_classes(spark, source_of(blokk_tet=rows))
-    assert rows_of(classes) == [("a", 80, 1, 0.8, "A"), ("b", 15, 2, 0.95, "B"), ("c", 5, 3, 1, "C")]
+    assert rows_of(classes) == [
+        ("a", 80, 1, 0.8, "A"),
+        ("b", 15, 2, 0.95, "B"),
+        ("c", 5, 3, 1.0, "C"),
+    ]
 
 
 def test_constant_revenue_has_an_elasticity_of_minus_one(spark, source_of):

@@ -81,7 +81,8 @@ def test_an_older_row_never_replaces_the_latest_state(stream):
     for key, rows in grouped(DELIVERIES, "site", "trx_id"):
         first, last = rows[0], rows[-1]
         latest = (last[column] for column in ("datum", "arukod", "menny", "bteny_ert"))
-        expected.append((*key, first["recorded_at"], last["recorded_at"], *latest, first["bteny_ert"]))
+        seen = first["recorded_at"], last["recorded_at"]
+        expected.append((*key, *seen, *latest, first["bteny_ert"]))
     assert_rows(stream(receipts.track_line_states), expected)
 
 
@@ -115,7 +116,8 @@ def test_a_late_row_bridges_two_sessions_across_the_end_of_a_month(tmp_path, fol
     landing.mkdir()
     waves = [["01-31 23:00", "02-01 01:00", "02-01 02:00:00.000001"], ["02-01 00:00"]]
     for number, times in enumerate(waves):
-        write_table(landing / f"{number}.parquet", "blokk_tet", [line(1, "01-31", t) for t in times])
+        rows = [line(1, "01-31", recorded) for recorded in times]
+        write_table(landing / f"{number}.parquet", "blokk_tet", rows)
         sessions = monitoring.track_till_sessions(Landing(str(landing)), folder)
     assert rows_of(sessions, "first_seen", "last_seen", "row_count", "oldest_datum") == [
         (moment("01-31 23:00"), moment("02-01 01:00"), 3, day("01-31")),
@@ -131,7 +133,8 @@ def test_each_breach_raises_one_alert(spark, stream, messy_dir):
         (row["site"], row["trx_id"], product, kind, ban, names[kind])
         for row in DELIVERIES
         for (product, kind), ban in first_bans.items()
-        if (row["menny"] or 0) > 0 and kind in names and product == product_of.get(row["arukod"], "")
+        if (row["menny"] or 0) > 0 and kind in names
+        if row["arukod"] in product_of and product == product_of[row["arukod"]]
     }
     source = open_source(spark, messy_dir)
     alerts = stream(lambda landing, output: receipts.raise_ban_alerts(landing, source, output))

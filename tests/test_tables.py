@@ -34,7 +34,11 @@ def test_loads_keep_their_column_order_and_run_number(spark, folder):
     table = AppendTable(folder, SPEC)
     assert table.append(dated(spark, (day("01-01"), 5), (None, 9)).select("id", "datum")) == 2
     assert table.append(dated(spark, (day("01-01"), 7)), run_no=12) == 1
-    assert rows_of(table.read_with_runs()) == [(None, 9, 1), (day("01-01"), 5, 1), (day("01-01"), 7, 12)]
+    assert rows_of(table.read_with_runs()) == [
+        (None, 9, 1),
+        (day("01-01"), 5, 1),
+        (day("01-01"), 7, 12),
+    ]
     assert table.state() == TableState(3, {"id": 9})
     assert values_of(spark.read.parquet(folder.path), "id") == [5, 7, 9]
 
