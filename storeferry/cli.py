@@ -1,4 +1,4 @@
-"""The command line: ``sync``, ``status`` and ``run``."""
+"""The command line: ``sync``, ``status``, ``drift`` and ``run``."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from storeferry.config import Config
 from storeferry.functions.dates import parse_day
 from storeferry.plans.cursors import Run
 from storeferry.plans.sync import SyncFailed, run_log, sync, sync_status
+from storeferry.quality.drift import target_drift
 from storeferry.session import build_session
 
 _SHOWN_ROWS = 50
@@ -43,21 +44,23 @@ def _sync(spark: SparkSession, config: Config, run: Run, args: argparse.Namespac
         print(failed, file=sys.stderr)
         return 1
     entries = run_log(warehouse).where(F.col("run_no") == report.run_no)
-    _show(entries.select("run_no", "feed", "status", "rows_appended", "rows_total").sort("feed"))
+    _deliver(entries.select("run_no", "feed", "status", "rows_appended", "rows_total").sort("feed"))
     return 0
 
 
 def _status(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    _show(sync_status(config.open_source(spark), config.open_warehouse(spark), run))
+    _deliver(sync_status(config.open_source(spark), config.open_warehouse(spark), run))
+    return 0
+
+
+def _drift(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
+    drift = target_drift(run.view(config.open_source(spark)), config.open_warehouse(spark))
+    _deliver(drift.sort("feed", F.desc("datum")), args.output)
     return 0
 
 
 def _run_job(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    result = args.job(spark, run.view(config.open_source(spark)))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(args.job(spark, run.view(config.open_source(spark))), args.output)
     return 0
 
 
@@ -80,10 +83,15 @@ def _parser() -> argparse.ArgumentParser:
     status = commands.add_parser("status", parents=[shared], help="show which feeds are behind")
     status.set_defaults(command=_status)
 
+    drift = commands.add_parser("drift", parents=[shared], help="compare targets with the source")
+    drift.set_defaults(command=_drift)
+
     run_job = commands.add_parser("run", parents=[shared], help="run a report, audit or model")
     run_job.add_argument("job", type=_job, help="for example reports.sales.receipt_totals")
-    run_job.add_argument("--output", help="a new folder for the result, as Parquet")
     run_job.set_defaults(command=_run_job)
+
+    for command in (drift, run_job):
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -115,5 +123,8 @@ def _job(name: str) -> Callable[..., DataFrame]:
     raise argparse.ArgumentTypeError(f"there is no job named {name!r}")
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)

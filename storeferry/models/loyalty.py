@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from storeferry.functions.amounts import total_or_zero
 from storeferry.functions.codes import loyalty_card
 from storeferry.operators.joins import skew_join
+from storeferry.operators.pairs import frequent_pairs
 from storeferry.operators.ranking import top_rows, with_row_numbers
-from storeferry.reports.baskets import product_pair_affinity
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.files import Snapshot
 from storeferry.views.products import products_by_code
-from storeferry.views.receipts import current_lines
+from storeferry.views.receipts import basket_items, current_lines
 
 _CARDS_PER_TASK = 200_000
+_MIN_RULE_RECEIPTS = 5
 # Scores are added up as decimals, so that the order of addition cannot change a ranking.
 _SCORE = "decimal(8,7)"
 
@@ -107,12 +108,12 @@ def recommend_products(
 
 def _rules(source: Source, min_confidence: float) -> DataFrame:
     """Both directions of every frequent pair, as ``cause``, ``arukod`` and ``confidence``."""
-    rules = product_pair_affinity(source.spark, source).selectExpr(
-        "stack(2, arukod_a, arukod_b, receipts_a, arukod_b, arukod_a, receipts_b)"
-        " AS (cause, arukod, receipts)",
-        "pair_receipts",
+    items = Snapshot(basket_items(source), "basket-items").rows
+    rules = frequent_pairs(items, _MIN_RULE_RECEIPTS).selectExpr(
+        "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (cause, arukod, tries)",
+        "baskets",
     )
-    confidence = F.col("pair_receipts") / F.col("receipts")
+    confidence = F.col("baskets") / F.col("tries")
     return rules.where(confidence >= min_confidence).select(
         "cause", "arukod", confidence.cast(_SCORE).alias("confidence")
     )

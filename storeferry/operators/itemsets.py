@@ -13,14 +13,19 @@ from storeferry.operators.joins import skew_join
 from storeferry.sources.files import Snapshot
 
 
+def frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` in enough ``baskets``, written out so that joins with it know its size."""
+    counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
+    return Snapshot(counts.where(F.col("baskets") >= min_baskets), "items").rows
+
+
 def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     """Each sorted set of ``items`` that at least ``min_baskets`` contain, with that count.
 
     The input holds distinct rows of ``basket`` and ``item``. Rare items are removed before a
     basket is gathered, so none is longer than the input's rows divided by ``min_baskets``.
     """
-    counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
-    singles = Snapshot(counts.where(F.col("baskets") >= min_baskets), "items").rows
+    singles = frequent_items(items, min_baskets)
     found = singles.select(F.array("item").alias("items"), "baskets")
 
     # With the rarest item first, the common ones end a set and never root a large projection.

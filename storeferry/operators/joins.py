@@ -45,14 +45,18 @@ def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
     tally = rows.withColumn("_copies", F.lit(1)).unionByName(
         stored.select(*columns, F.lit(-1).alias("_copies"))
     )
-    short = tally.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
-    remaining = F.sequence(F.col("_copies"), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
-    chunks = short.select(*columns, F.explode(remaining).alias("_remaining"))
-    # A fixed partition count: chunks are small, so sizing by bytes would put them all together.
+    short = tally.groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
+    copies, chunk = F.col("_copies"), F.lit(_COPIES_PER_CHUNK)
+    # A fixed partition count: chunks are tiny, so sizing by bytes would put them all together.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = chunks.repartition(tasks, *chunks.columns)
-    size = F.least(F.col("_remaining"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), size))).select(*columns)
+    chunks = (
+        short.where(copies > chunk)
+        .withColumn("_copies", F.explode(F.sequence(copies, F.lit(1), -chunk)))
+        .repartition(tasks, *short.columns)
+        .union(short.where(copies.between(1, chunk)))
+    )
+    repeats = F.array_repeat(F.lit(0), F.least(copies, chunk).cast("int"))
+    return chunks.withColumn("_copies", F.explode(repeats)).drop("_copies")
 
 
 def within_bounds_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeferry.operators.itemsets import frequent_items
 from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import top_rows
 from storeferry.sources.files import Snapshot
@@ -13,7 +14,7 @@ _PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = 256) -> DataFrame:
-    """Each ``item_a`` < ``item_b`` that share at least ``min_baskets``, with that count.
+    """Each ``item_a`` < ``item_b`` that share enough ``baskets``, and in how many each one is.
 
     ``items`` holds distinct rows of ``basket`` and ``item`` and is read several times. Three
     things keep the work from growing with the square of the largest basket, and none of them
@@ -25,10 +26,10 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = 256) ->
       frequent pair still meets in another. What they sat out is then looked up per pair.
     * What remains of a long basket is cut into tiles, which meet in separate tasks.
     """
-    common = items.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    singles = frequent_items(items, min_baskets)
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     long_baskets = Snapshot(sizes.where(F.col("size") > tile_items), "long-baskets")
-    items = skew_join(items, common, "item", "left_semi")
+    items = skew_join(items, singles, "item", "left_semi")
 
     if not long_baskets.count:
         counts = _count(_whole_basket_pairs(items))
@@ -39,7 +40,11 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_items: int = 256) ->
         taking_part = in_long.join(sat_out, ["basket", "item"], "left_anti")
         met = _whole_basket_pairs(in_short).unionByName(_tiled_pairs(taking_part, tile_items))
         counts = _add_sat_out(Snapshot(_count(met), "pairs").rows, sat_out, in_long, min_baskets)
-    return counts.where(F.col("baskets") >= min_baskets)
+
+    pairs = counts.where(F.col("baskets") >= min_baskets)
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, singles.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return pairs.select(*_PAIR, "baskets", "baskets_a", "baskets_b")
 
 
 def _count(pairs: DataFrame) -> DataFrame:

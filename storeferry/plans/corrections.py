@@ -157,9 +157,9 @@ class RestatedLogistics:
 
 def _any_of_days(column: str, days: Sequence[date]) -> str:
     """A condition with one range for each run of consecutive days."""
-    wanted = set(days)
-    starts = [day for day in days if day - ONE_DAY not in wanted]
-    ends = [day for day in days if day + ONE_DAY not in wanted]
+    wanted = {day.toordinal() for day in days}
+    starts = [day for day in days if day.toordinal() - 1 not in wanted]
+    ends = [day for day in days if day.toordinal() + 1 not in wanted]
     return " OR ".join(DateWindow(*run).contains_time(column) for run in zip(starts, ends))
 
 

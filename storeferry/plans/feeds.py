@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import time
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,7 +113,8 @@ def receipt_feed(site: str) -> Feed:
     safe = re.sub("[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", site)
     name = {MAIN_SITE: "blokk", TOBACCO_SITE: "trafik_blokk"}.get(site, f"blokk_{safe}")
     spec = TableSpec(name, RECEIPT_TARGET, tracked=("id",), partition_by=("datum",))
-    return Feed(spec, LookbackCursor(spec, site), receipts.receipt_rows, skip_stored_lines)
+    extract = partial(receipts.site_receipts, site=site)
+    return Feed(spec, LookbackCursor(spec, site), extract, skip_stored_lines)
 
 
 RECEIPT_TARGET = struct(id=LONG, **SALE_COLUMNS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from storeferry.functions.amounts import total
 from storeferry.functions.dates import format_dotted, parse_dotted
 from storeferry.operators.joins import missing_copies
 from storeferry.plans.cursors import Run
-from storeferry.plans.feeds import RECEIPT_FEEDS, Feed
+from storeferry.plans.feeds import Feed, receipt_feed
 from storeferry.plans.sync import RunReport, sync
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder
@@ -19,18 +17,13 @@ from storeferry.sources.tables import AppendTable, TableSpec, TableState, Target
 from storeferry.sources.warehouse import Warehouse
 
 
-def backfill(
-    source: Source,
-    warehouse: Warehouse,
-    start: str,
-    end: str,
-    feeds: Sequence[Feed] = RECEIPT_FEEDS,
-) -> RunReport:
-    """Append the receipt lines between two dotted dates that the targets lack, whatever their id.
+def backfill(source: Source, warehouse: Warehouse, start: str, end: str) -> RunReport:
+    """Append the lines between two dotted dates that each site's target lacks, whatever their id.
 
     Lines already stored are left as they are. Bad dates raise before anything is written.
     """
-    return sync(source, warehouse, Run.dated(start, end), feeds)
+    run = Run.dated(start, end)
+    return sync(source, warehouse, run, [receipt_feed(site) for site in source.sites()])
 
 
 def check_backfill_requests(requests: DataFrame, source: Source) -> DataFrame:

@@ -29,7 +29,9 @@ def missing_store_days(
     few of the site's other stores traded.
     """
     rows = open_source(spark, source).table("blokk_tet").where(period.contains("datum"))
-    traded = rows.where("egyseg IS NOT NULL").select(*STORE_KEY, "datum").distinct()
+    # The join would add the test of the site to one side only, and they could not share a scan.
+    rows = rows.where("site IS NOT NULL AND egyseg IS NOT NULL")
+    traded = rows.select(*STORE_KEY, "datum").distinct()
     # A store's list of days is no longer than the period.
     stores = traded.groupBy(*STORE_KEY).agg(F.collect_list("datum").alias("days"))
     days, datum = F.col("days"), F.col("datum")

@@ -55,7 +55,7 @@ def validate_receipt_lines(
     verdict = F.when(F.greatest(*FAULTS), QUARANTINED).otherwise(ACCEPTED)
     folder = output_folder(spark, output_dir) / "checked_receipts"
     table = VersionedTable(folder, checked.schema, verdict)
-    table.replace(checked)
+    table.replace(checked, [ACCEPTED, QUARANTINED])
     return table.read([QUARANTINED]).select("site", "trx_id", "recorded_at", *FAULTS)
 
 

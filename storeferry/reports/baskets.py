@@ -9,29 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.operators.itemsets import frequent_sets
-from storeferry.operators.joins import skew_join
 from storeferry.operators.pairs import frequent_pairs
-from storeferry.schemas import RECEIPT_KEY
-from storeferry.sources.backoffice import Source, SourceLike, open_source
+from storeferry.sources.backoffice import SourceLike, open_source
 from storeferry.sources.files import Snapshot
-from storeferry.views.receipts import CURRENT_LINES_SQL, current_lines
+from storeferry.views.receipts import CURRENT_LINES_SQL, basket_items
 
 
 def product_pair_affinity(
     spark: SparkSession, source: SourceLike, min_receipts: int = 5
 ) -> DataFrame:
     """Every pair of products that share at least ``min_receipts``, with confidence and lift."""
-    items, receipts = _basket_items(open_source(spark, source))
-    pairs = frequent_pairs(items, min_receipts).toDF("arukod_a", "arukod_b", "pair_receipts")
-    singles = items.groupBy("item").count()
-    for side in ("a", "b"):
-        code = f"arukod_{side}"
-        pairs = skew_join(pairs, singles.toDF(code, f"receipts_{side}"), code)
-    confidence = F.col("pair_receipts") / F.col("receipts_a")
-    return pairs.select(
-        *("arukod_a", "arukod_b", "pair_receipts", "receipts_a", "receipts_b"),
+    items = Snapshot(basket_items(open_source(spark, source)), "basket-items").rows
+    confidence = F.col("baskets") / F.col("baskets_a")
+    return frequent_pairs(items, min_receipts).select(
+        F.col("item_a").alias("arukod_a"),
+        F.col("item_b").alias("arukod_b"),
+        F.col("baskets").alias("pair_receipts"),
+        F.col("baskets_a").alias("receipts_a"),
+        F.col("baskets_b").alias("receipts_b"),
         confidence.alias("confidence"),
-        (confidence * receipts / F.col("receipts_b")).alias("lift"),
+        (confidence * _count_baskets(items) / F.col("baskets_b")).alias("lift"),
     )
 
 
@@ -42,7 +39,8 @@ def frequent_product_sets(
     min_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
     """Every set of products, of any size, on at least ``min_receipts`` and ``min_share`` of all."""
-    items, receipts = _basket_items(open_source(spark, source))
+    items = Snapshot(basket_items(open_source(spark, source)), "basket-items").rows
+    receipts = _count_baskets(items)
     return frequent_sets(items, max(min_receipts, math.ceil(receipts * min_share))).select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),
@@ -51,13 +49,8 @@ def frequent_product_sets(
     )
 
 
-def _basket_items(source: Source) -> tuple[DataFrame, int]:
-    """Each product sold once per receipt, and the number of receipts."""
-    sold = current_lines(source).where("menny > 0").dropna(subset=[*RECEIPT_KEY, "arukod"])
-    items = sold.select(*RECEIPT_KEY, "arukod").distinct()
-    items = items.select(F.struct(*RECEIPT_KEY).alias("basket"), F.col("arukod").alias("item"))
-    items = Snapshot(items, "basket-items").rows
-    return items, items.select("basket.*").distinct().count()
+def _count_baskets(items: DataFrame) -> int:
+    return items.select("basket").distinct().count()
 
 
 # The same results in DuckDB's SQL, which the tests compare the jobs with.

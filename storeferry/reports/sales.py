@@ -38,7 +38,8 @@ def enrich_receipt_lines(
 def receipt_totals(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One row per receipt, with its size, value, discount and loyalty card."""
     lines = current_lines(open_source(spark, source)).dropna(subset=RECEIPT_KEY)
-    return lines.groupBy(*RECEIPT_KEY).agg(
+    # The card makes this aggregation sort its rows, which is fastest by receipt number first.
+    receipts = lines.groupBy(*reversed(RECEIPT_KEY)).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("arukod").alias("product_count"),
         F.count_if(F.col("menny") < 0).alias("return_lines"),
@@ -47,6 +48,7 @@ def receipt_totals(spark: SparkSession, source: SourceLike) -> DataFrame:
         total("beng_ert").alias("discount"),
         F.max(loyalty_card()).alias("tvr_azon"),
     )
+    return receipts.select(*RECEIPT_KEY, *receipts.columns[len(RECEIPT_KEY) :])
 
 
 def store_turnover_trend(spark: SparkSession, source: SourceLike) -> DataFrame:

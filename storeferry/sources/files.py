@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():
@@ -39,9 +42,6 @@ class Folder:
 
     def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the folder from ``rows``, and return their count without a second pass."""
-        if partition_by:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
@@ -75,6 +75,7 @@ class Draft(Folder):
             raise FileExistsError(f"{destination.path} was written by another job")
         if not self._system.rename(self._location, destination._location):
             raise OSError(f"could not rename {self.path} to {destination.path}")
+        self.path, self._location = destination.path, destination._location
 
     def discard(self) -> None:
         self._system.delete(self._location, True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import IdRange
-from storeferry.schemas import LONG, conform
+from storeferry.schemas import LONG, conform, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import RUN_NO, StagedLoad, TableSpec, TableState, Target
@@ -45,10 +45,8 @@ class Database:
         return self._reader(query).load().first()
 
     def id_range(self, query: str, column: str) -> IdRange:
-        bounds = self.first_row(
-            f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM ({query}) ids"
-        )
-        return IdRange(*(None if bound is None else int(bound) for bound in bounds))
+        probe = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM ({query}) ids"
+        return IdRange(*self.scan(probe, struct(low=LONG, high=LONG)).first())
 
     def scan(
         self,
@@ -152,8 +150,9 @@ class DatabaseTable(Target):
             return TableState()
         figures = ["COUNT(*) AS stored_rows", *(f"MAX({c}) AS max_{c}" for c in self.spec.tracked)]
         probe = f"SELECT {', '.join(figures)} FROM {self.spec.name}"
-        rows, *largest = self.database.first_row(probe)
-        return TableState(int(rows), dict(zip(self.spec.tracked, largest)))
+        kinds = {column: self.spec.schema[column].dataType for column in self.spec.tracked}
+        rows, *largest = self.database.scan(probe, struct(stored_rows=LONG, **kinds)).first()
+        return TableState(rows, dict(zip(self.spec.tracked, largest)))
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         """Tasks commit one by one, so they fill a staging table, which one statement publishes."""

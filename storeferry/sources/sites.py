@@ -7,24 +7,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeferry.schemas import SITE_RECEIPTS
+from storeferry.session import small_frame
 from storeferry.sources.jdbc import Database
 
 
 def read_sites(
     spark: SparkSession, locations: Mapping[str, str | Database], condition: str = "1 = 1"
 ) -> DataFrame:
-    """The receipt lines of the named sites as one table, each row labelled with its ``site``.
+    """The receipt lines of the named sites as one table; a location is a path or a database."""
+    tables = {site: _read_site(spark, place, condition) for site, place in locations.items()}
+    return stack_sites(spark, tables, SITE_RECEIPTS)
 
-    A location is a Parquet path or a database. Nothing is merged: the sites count their ids
-    separately. The label is a literal, so a filter on it skips the other sites' scans.
+
+def stack_sites(
+    spark: SparkSession, tables: Mapping[str, DataFrame], schema: StructType
+) -> DataFrame:
+    """One table of ``schema`` per site, put together with each row labelled with its ``site``.
+
+    Nothing is merged, since the sites count their ids separately. The label is a literal, so a
+    filter on it skips the other sites' scans.
     """
-    if not locations:
-        raise ValueError("name at least one site")
     parts = [
-        _read_site(spark, location, condition).select(F.lit(site).alias("site"), "*")
-        for site, location in locations.items()
+        rows.select(F.lit(site).alias("site"), "*")
+        for site, rows in (tables or {"": small_frame(spark, [], schema)}).items()
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import lru_cache, partial
@@ -29,6 +29,8 @@ _STAGED = "_staged"
 _VERSION = "version"
 _PART = "part"
 _INDEX = "_parts.json"
+# So few that every task can write a file for each, which saves a shuffle.
+_FEW_PARTITIONS = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -125,7 +127,8 @@ class AppendTable(Target):
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         draft = Draft(self.folder, _STAGED)
-        count = draft.write_parquet(conform(rows, self.spec.schema), self.spec.partition_by)
+        layout = self.spec.partition_by
+        count = draft.write_parquet(_gathered(conform(rows, self.spec.schema), layout), layout)
         if not count:
             draft.discard()
             return StagedLoad()
@@ -187,7 +190,9 @@ class VersionedTable:
         if self._partition is None:
             (draft / f"{_PART}=0").write_parquet(rows)
         else:
-            draft.write_parquet(rows.withColumn(_PART, self._partition), [_PART])
+            rows = rows.withColumn(_PART, self._partition)
+            few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
+            draft.write_parquet(rows if few else _gathered(rows, [_PART]), [_PART])
         written = dict.fromkeys(draft.numbers(_PART), version)
         if strays := written.keys() & kept.keys():
             raise ValueError(f"rows belong in partitions that are not replaced: {sorted(strays)}")
@@ -239,6 +244,11 @@ def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) ->
     return table.read()
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition together into few files, yet split a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 @lru_cache(maxsize=1)
 def _footer_session(spark: SparkSession) -> SparkSession:
     """A session that pushes aggregates into Parquet, leaving the caller's settings as they are."""

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.dates import LOOKBACK_DAYS, day_of
 from storeferry.operators.ranking import earliest_rows, latest_rows
-from storeferry.schemas import LINE_KEY, SALE_COLUMNS
+from storeferry.schemas import LINE_KEY, RECEIPT_KEY, SALE_COLUMNS, STORE_KEY
 from storeferry.sources.backoffice import Source
 
 
-def receipt_rows(source: Source) -> DataFrame:
-    """Every delivery, with the line id under the name that the targets give it."""
-    return source.table("blokk_tet").withColumnRenamed("trx_id", "id")
+def site_receipts(source: Source, site: str) -> DataFrame:
+    """Every delivery of one site, with the line id under the name that the targets give it."""
+    return source.at_site(site).table("blokk_tet").withColumnRenamed("trx_id", "id")
 
 
 def current_lines(source: Source) -> DataFrame:
@@ -26,6 +26,14 @@ def first_deliveries(source: Source) -> DataFrame:
     return earliest_rows(source.table("blokk_tet"), LINE_KEY, "recorded_at")
 
 
+def basket_items(source: Source) -> DataFrame:
+    """Each product sold, as ``item``, once for each receipt that it is on, as ``basket``."""
+    sold = current_lines(source).where("menny > 0").dropna(subset=[*RECEIPT_KEY, "arukod"])
+    # Text groups and sorts much faster than a struct. The length keeps site and store apart.
+    key = F.concat_ws("/", "sorszam", "pt_gep", F.unix_date("datum"), F.length("site"), *STORE_KEY)
+    return sold.select(key.alias("basket"), F.col("arukod").alias("item")).distinct()
+
+
 def lag_days() -> Column:
     """Calendar days from a sale to the arrival of its row; negative if it is dated ahead."""
     return F.datediff(day_of("recorded_at"), "datum")

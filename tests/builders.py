@@ -36,8 +36,8 @@ AWKWARD_TEXTS = [
     "carriage\rreturn",
     "both\r\nends\r\n",
     "nul\0byte",
-    "﻿mark",
-    "é árvíztűrő \U0001f6d2",
+    "\N{BYTE ORDER MARK}first",
+    "e\N{COMBINING ACUTE ACCENT} árvíztűrő \U0001f6d2",
     "long " * 2000,
 ]
 

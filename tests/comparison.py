@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storeferry.schemas import SOURCE_TABLES
+from storeferry.session import JobPool
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
@@ -19,14 +21,19 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_job_matches_sql(
+    spark: SparkSession, job: Callable[..., DataFrame], sql: str, folders: Sequence[Path]
+) -> None:
     """The same columns, types and rows in any order; floating point to nine digits."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
-    for row, wanted in zip(_ordered_rows(actual), _ordered_rows(expected)):
-        if row != wanted:
-            assert row == tuple(_tolerant(value) for value in wanted)
+    with JobPool(spark) as pool:
+        results = list(pool.map(lambda folder: job(spark, str(folder)).toArrow(), folders))
+    for folder, actual in zip(folders, results):
+        expected = run_sql(sql, folder)
+        assert _columns(actual) == _columns(expected), folder.name
+        assert actual.num_rows == expected.num_rows, folder.name
+        for row, wanted in zip(_ordered_rows(actual), _ordered_rows(expected)):
+            if row != wanted:
+                assert row == tuple(_tolerant(value) for value in wanted), folder.name
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

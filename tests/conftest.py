@@ -45,6 +45,11 @@ def empty_dir(tmp_path_factory) -> Path:
     return write_extracts(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def table_sets(data_dir, messy_dir, empty_dir) -> list[Path]:
+    return [data_dir / "sf0.001", messy_dir, empty_dir]
+
+
 @pytest.fixture
 def source_of(spark, tmp_path_factory) -> Callable[..., Source]:
     """Builds a source from lists of rows; the tables not named are empty."""

@@ -38,6 +38,14 @@ def test_status_changes_nothing(command, warehouse, capsys):
     assert "behind" in capsys.readouterr().out and not warehouse.folder.exists()
 
 
+def test_drift_names_the_day_that_a_daily_run_missed(command, capsys):
+    command("sync", "--as-of", "2024.3.10")
+    capsys.readouterr()
+    assert command("drift") == 0
+    shown = capsys.readouterr().out
+    assert "2024-03-01" in shown and "2024-03-10" not in shown
+
+
 def test_a_job_writes_its_result(spark, command, tmp_path):
     output = str(tmp_path / "totals")
     assert command("run", "reports.sales.receipt_totals", "--output", output) == 0

@@ -3,6 +3,7 @@ import io
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -29,11 +30,16 @@ def target(folder):
     return AppendTable(folder / "target", TableSpec("target", SCHEMA))
 
 
-def test_a_staged_load_changes_no_value_and_clears_its_stage(spark, folder, target):
+@pytest.fixture
+def stage(folder):
+    return CsvStage(folder / "stage")
+
+
+def test_a_staged_load_changes_no_value_and_clears_its_stage(spark, stage, target):
     delta = small_frame(spark, ROWS, SCHEMA)
-    assert load_through_stage(delta.repartition(len(ROWS)), folder / "stage", target) == len(ROWS)
+    assert load_through_stage(delta.repartition(len(ROWS)), stage, target) == len(ROWS)
     assert rows_of(target.read()) == rows_of(delta)
-    assert (folder / "stage").names() == []
+    assert stage.folder.names() == []
 
 
 def test_a_single_text_column_loses_no_blank_row(spark, folder):
@@ -42,39 +48,33 @@ def test_a_single_text_column_loses_no_blank_row(spark, folder):
     assert rows_of(csv_files.read_exact(spark, folder.path, texts.schema)) == rows_of(texts)
 
 
-def test_an_empty_delta_is_not_staged(spark, folder, target):
-    assert load_through_stage(small_frame(spark, [], SCHEMA), folder / "stage", target) == 0
+def test_an_empty_delta_is_not_staged(spark, folder, stage, target):
+    assert load_through_stage(small_frame(spark, [], SCHEMA), stage, target) == 0
     assert not folder.exists()
 
 
-def test_the_stage_of_a_failed_load_is_kept_and_never_loaded(spark, folder, target, monkeypatch):
-    def refuse(rows):
-        raise OSError("the target is full")
-
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(target, "append", refuse)
-        load_through_stage(small_frame(spark, ROWS[:2], SCHEMA), folder / "stage", target)
-    (kept,) = (folder / "stage").names()
-    staged = csv_files.read_exact(spark, (folder / "stage" / kept).path, SCHEMA)
-    assert values_of(staged, "id") == [0, 1]
+def test_the_stage_of_a_failed_load_is_kept_until_the_next_replaces_it(spark, stage, target):
+    with patch.object(target, "append", side_effect=OSError("full")), pytest.raises(OSError):
+        load_through_stage(small_frame(spark, ROWS[:2], SCHEMA), stage, target)
+    leftovers = stage.content()
+    assert values_of(csv_files.read_exact(spark, leftovers.path, SCHEMA), "id") == [0, 1]
 
-    load_through_stage(small_frame(spark, ROWS[2:3], SCHEMA), folder / "stage", target)
+    load_through_stage(small_frame(spark, ROWS[2:3], SCHEMA), CsvStage(stage.folder), target)
     assert values_of(target.read(), "id") == [2]
+    assert stage.content().names() == [] and leftovers.exists()
 
 
-def test_plain_files_equal_those_of_the_standard_library(spark, folder):
+def test_plain_files_equal_those_of_the_standard_library(spark, stage):
     rows = [(n, text, amount, day) for text, n, amount, day, *_ in ROWS]
     expected = io.StringIO(newline="")
     csv.writer(expected).writerows(rows)
-    stage = CsvStage(folder)
     schema = struct(id=LONG, text=TEXT, amount=MONEY, day=DAY)
     stage.write(small_frame(spark, rows, schema).coalesce(1))
     (file,) = Path(stage.content().path).glob("part-*")
     assert file.read_bytes() == expected.getvalue().encode()
 
 
-def test_a_stage_holds_only_its_last_write(spark, folder):
-    stage = CsvStage(folder)
+def test_a_stage_holds_only_its_last_write(spark, stage):
     stage.write(small_frame(spark, [(1, "old")], NAMED))
     stage.write(small_frame(spark, [(2, "new\r\n3,trap")], NAMED))
     records = csv_files.read_plain_records(spark, stage.content().path)

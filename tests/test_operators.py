@@ -119,7 +119,12 @@ def test_pair_counts_are_exact_for_baskets_of_every_size(spark, min_baskets, til
     sizes = [1, 2, 3, 4, 6] * 12 + [7, 15, 15, 15, 30, 45, 60]
     baskets = [sorted(rng.sample(range(60), size)) for size in sizes]
     together = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    expected = sorted((*pair, count) for pair, count in together.items() if count >= min_baskets)
+    alone = Counter(itertools.chain(*baskets))
+    expected = sorted(
+        (a, b, count, alone[a], alone[b])
+        for (a, b), count in together.items()
+        if count >= min_baskets
+    )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     items = small_frame(spark, rows, struct(basket=LONG, item=LONG))
     assert rows_of(frequent_pairs(items, min_baskets, tile_items)) == expected
@@ -146,4 +151,4 @@ def test_a_giant_basket_is_counted_without_being_paired_up(spark):
     giant = spark.range(60_000).selectExpr("-1L AS basket", "id AS item")
     couples = spark.range(120_000).selectExpr("id DIV 2 AS basket", "id % 60000 AS item")
     pairs = frequent_pairs(giant.union(couples), min_baskets=3)
-    assert rows_of(pairs) == [(item, item + 1, 3) for item in range(0, 60_000, 2)]
+    assert rows_of(pairs) == [(item, item + 1, 3, 3, 3) for item in range(0, 60_000, 2)]
