@@ -68,15 +68,14 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--config", required=True, help="the settings file")
     shared.add_argument("--as-of", type=_day, metavar="DAY", help="act as on this day, YYYY.MM.DD")
-    shared.set_defaults(window=[], legacy=False)
+    shared.set_defaults(start=None, end=None, legacy=False)
 
     parser = argparse.ArgumentParser(prog="storeferry")
     commands = parser.add_subparsers(required=True)
 
     run_sync = commands.add_parser("sync", parents=[shared], help="load what the warehouse lacks")
-    run_sync.add_argument(
-        "window", nargs="*", metavar="START END", help="recover the receipts between these dates"
-    )
+    run_sync.add_argument("start", nargs="?", help="recover the receipts from this day, YYYY.MM.DD")
+    run_sync.add_argument("end", nargs="?", help="up to and including this day")
     run_sync.add_argument("--legacy", action="store_true", help="use the previous loader's rules")
     run_sync.set_defaults(command=_sync)
 
@@ -96,11 +95,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _requested_run(args: argparse.Namespace) -> Run:
-    if not args.window:
+    if args.start is None:
         return Run(args.as_of, legacy=args.legacy)
-    if len(args.window) != 2:
+    if args.end is None:
         raise ValueError("give both a start and an end date, or neither")
-    return Run.dated(*args.window, as_of=args.as_of, legacy=args.legacy)
+    return Run.dated(args.start, args.end, args.as_of, args.legacy)
 
 
 def _day(text: str) -> date:

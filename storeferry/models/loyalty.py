@@ -62,7 +62,7 @@ def loyalty_segments(
 
 
 def recommend_products(
-    spark: SparkSession, source: SourceLike, count: int = 10, min_confidence: float = 0.02
+    spark: SparkSession, source: SourceLike, count: int = 10, min_confidence: float = 0.05
 ) -> DataFrame:
     """For each card, the ``count`` best unbanned products that it has not bought yet.
 

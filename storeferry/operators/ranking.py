@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeferry.session import small_frame
 from storeferry.sources.files import Snapshot
 
 
@@ -44,22 +45,18 @@ def with_running_totals(
     ranged = Snapshot(ranged, "ranges").rows
 
     # One row per shuffle partition, whatever the size of the table.
-    sums = ranged.groupBy("_range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sums.select(
-        "_range",
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(every).alias(f"final_{name}") for name in amounts),
-    )
+    sums = [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
+    per_range = ranged.groupBy("_range").agg(*sums)
+    starts, reached = [], [0] * len(amounts)
+    for number, *own in sorted(per_range.collect()):
+        starts.append((number, *reached))
+        reached = [before + added for before, added in zip(reached, own)]
+    offsets = F.broadcast(small_frame(rows.sparkSession, starts, per_range.schema))
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [
-        (F.col(f"_{name}_before") + F.zeroifnull(F.sum(amount).over(so_far))).alias(name)
-        for name, amount in amounts.items()
-    ]
-    finals = [f"final_{name}" for name in amounts]
-    return ranged.join(F.broadcast(offsets), "_range").select(*rows.columns, *totals, *finals)
+    totals = {n: F.col(n) + F.zeroifnull(F.sum(a).over(so_far)) for n, a in amounts.items()}
+    finals = {f"final_{name}": F.lit(overall) for name, overall in zip(amounts, reached)}
+    return ranged.join(offsets, "_range").withColumns(totals | finals).drop("_range")
 
 
 def with_row_numbers(

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
 from storeferry.functions.dates import DEFAULT_PERIOD, LOOKBACK_DAYS, ONE_DAY, DateWindow, day_of
+from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.feeds import LOGISTICS, receipt_feed
-from storeferry.schemas import DAY, TOTAL
-from storeferry.session import JobPool
+from storeferry.schemas import DAY, TOTAL, struct
+from storeferry.session import JobPool, small_frame
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import TableSpec, Target, publish_table
@@ -105,18 +106,20 @@ def catch_up_logistics_legacy(
         .groupBy("run_day", "datum")
         .agg(*documents.logistics_sums())
     )
+    offers = Snapshot(offers, "offers").rows
+
+    # One row per run; a run's cursor is the latest day that any run before it was offered.
+    cursors, latest = [], None
+    for run_day, newest in sorted(offers.groupBy("run_day").agg(F.max("datum")).collect()):
+        cursors.append((run_day, latest))
+        latest = max(newest, latest or newest)
+    cursors = small_frame(spark, cursors, struct(run_day=DAY, cursor=DAY))
+    days = offers.join(cursors, "run_day").where("cursor IS NULL OR datum > cursor")
 
-    # At most one row per pair of days is left, so the calendar bounds both sorts.
-    earlier = Window.orderBy(F.unix_date("run_day")).rangeBetween(Window.unboundedPreceding, -1)
-    days = (
-        offers.withColumn("cursor", F.max("datum").over(earlier))
-        .where("cursor IS NULL OR datum > cursor")
-        .withColumn("new_id", F.row_number().over(Window.orderBy("datum")))
-    )
     usual = LOGISTICS.target
     spec = TableSpec(usual.name, usual.schema[:].add("run_day", DAY), usual.tracked)
     target = _unloaded(ParquetWarehouse.at(spark, output_dir).table(spec))
-    target.append(days)
+    target.append(with_row_numbers(days, "new_id", ["datum"]))
     return target.read()
 
 

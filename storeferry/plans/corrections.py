@@ -94,11 +94,10 @@ class DailyTurnover:
             return
         cursor = self.table.read().agg(F.max("recorded_at").cast("string")).first()[0]
         counted = F.lit(False) if cursor is None else F.col("recorded_at") <= cursor
-        new = rows.where(~counted)
-        old = within_bounds_of(rows.where(counted), new, ["trx_id"])
-        added = self._effect(new, 1)
-        taken_back = self._effect(old, -1).join(added, list(LINE_KEY), "left_semi")
-        with Snapshot(self._add_up(added.unionByName(taken_back)), "changes") as changes:
+        nearby = within_bounds_of(rows, rows.where(~counted), ["trx_id"])
+        added = self._effect(nearby.where(~counted), 1)
+        replaced = self._effect(nearby.where(counted), -1).join(added, list(LINE_KEY), "left_semi")
+        with Snapshot(self._add_up(added.unionByName(replaced)), "changes") as changes:
             self.table.merge(changes.rows, lambda rows: self._add_up(rows).where("line_count > 0"))
 
     @staticmethod

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from datetime import time
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from storeferry.functions.ids import IdRange
 from storeferry.operators.joins import without_keys_of
@@ -87,17 +86,8 @@ def skip_stored_lines(rows: DataFrame, load: Load) -> DataFrame:
 
 def number_rows(rows: DataFrame, load: Load) -> DataFrame:
     """Continue the target's ``new_id`` in the order of the columns, of which the day is first."""
-    return with_row_numbers(rows, "new_id", rows.columns, after=_last_number(load))
-
-
-def number_days(rows: DataFrame, load: Load) -> DataFrame:
-    """The same for one row per day, where the calendar keeps a single sort small."""
-    position = F.row_number().over(Window.orderBy("datum")).cast("long")
-    return rows.withColumn("new_id", position + _last_number(load))
-
-
-def _last_number(load: Load) -> int:
-    return load.stored.largest.get("new_id") or 0
+    last = load.stored.largest.get("new_id") or 0
+    return with_row_numbers(rows, "new_id", rows.columns, after=last)
 
 
 def copy_feed(table: str, id_column: str, target: str, bounded_by: str | None = None) -> Feed:
@@ -159,7 +149,7 @@ LOGISTICS = Feed(
     _LOGISZTIKA,
     ClosedDayCursor(_LOGISZTIKA, time(23, 59, 59)),
     documents.logistics_days,
-    number_days,
+    number_rows,
 )
 
 # The barcodes move the cursor that both share, so they load last: a stop in between then

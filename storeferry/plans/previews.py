@@ -12,7 +12,7 @@ from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.feeds import RECEIPT_TARGET
 from storeferry.schemas import BARCODE, BOOK_VALUE, conform
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.views import documents, products, receipts
+from storeferry.views import documents, products
 from storeferry.views.documents import (
     DOCUMENT_VALUES_SQL,
     GRILL_VALUES_SQL,
@@ -63,7 +63,8 @@ def codes_with_kinds(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def receipts_as_target(spark: SparkSession, source: SourceLike) -> DataFrame:
     """All receipt rows with the names, types and column order of the receipt targets."""
-    return conform(receipts.receipt_rows(open_source(spark, source)), RECEIPT_TARGET)
+    rows = open_source(spark, source).table("blokk_tet")
+    return conform(rows.withColumnRenamed("trx_id", "id"), RECEIPT_TARGET)
 
 
 def receipts_in_window(

@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. They give the same results in any other session."""
+"""A Spark session tuned for these jobs, which also run in one with Spark's defaults."""
 
 from __future__ import annotations
 
