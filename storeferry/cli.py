@@ -1,125 +1,180 @@
-"""The command line: ``sync``, ``status``, ``drift`` and ``run``."""
+"""The command line. It exits with 0 on success, 1 on failure, and 2 for bad arguments."""
 
 from __future__ import annotations
 
-import argparse
-import importlib
-import inspect
 import logging
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeferry import jobs
 from storeferry.config import Config
-from storeferry.functions.dates import parse_day
+from storeferry.functions.dates import DateWindow, parse_day
+from storeferry.plans.corrections import CurrentLines, apply_corrections
 from storeferry.plans.cursors import Run
-from storeferry.plans.sync import SyncFailed, run_log, sync, sync_status
+from storeferry.plans.sync import DEFAULT_WORKERS, SyncFailed, sync, sync_status
 from storeferry.quality.drift import target_drift
 from storeferry.session import build_session
+from storeferry.sources.files import Folder
+from storeferry.streaming.arrivals import Landing
 
 _SHOWN_ROWS = 50
 
+# A command checks its arguments and returns its work, so that a mistake costs no Spark session.
+Work = Callable[[SparkSession], object]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Exit with 0 on success, 1 if a feed failed, and 2 for bad arguments or settings."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        config, run = Config.load(args.config), _requested_run(args)
-    except (OSError, ValueError) as error:
+        work = args.command(args)
+    except ValueError as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("storeferry").setLevel(logging.INFO)
-    return args.command(build_session(), config, run, args)
+    if work:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        try:
+            work(build_session())
+        except SyncFailed as failed:
+            print(failed, file=sys.stderr)
+            return 1
+    return 0
 
 
-def _sync(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    warehouse = config.open_warehouse(spark)
-    try:
-        report = sync(config.open_source(spark), warehouse, run)
-    except SyncFailed as failed:
-        print(failed, file=sys.stderr)
-        return 1
-    entries = run_log(warehouse).where(F.col("run_no") == report.run_no)
-    _deliver(entries.select("run_no", "feed", "status", "rows_appended", "rows_total").sort("feed"))
-    return 0
+def _sync(args: Namespace) -> Work:
+    """Load what the warehouse lacks; with two dates, also recover the receipts between them."""
+    if args.start is None:
+        run = Run(args.as_of, legacy=args.legacy)
+    elif args.end is None:
+        raise ValueError("give both a start and an end date, or neither")
+    else:
+        run = Run.dated(args.start, args.end, args.as_of, args.legacy)
+    return lambda spark: sync(*args.config.open(spark), run, workers=args.workers)
 
 
-def _status(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    _deliver(sync_status(config.open_source(spark), config.open_warehouse(spark), run))
-    return 0
+def _status(args: Namespace) -> Work:
+    """Show which feeds are behind their source."""
+    return lambda spark: _deliver(sync_status(*args.config.open(spark), Run(args.as_of)))
 
 
-def _drift(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    drift = target_drift(run.view(config.open_source(spark)), config.open_warehouse(spark))
-    _deliver(drift.sort("feed", F.desc("datum")), args.output)
-    return 0
+def _drift(args: Namespace) -> Work:
+    """Show the feeds and days on which a target differs from the source."""
 
+    def work(spark: SparkSession) -> None:
+        source, warehouse = args.config.open(spark)
+        drift = target_drift(Run(args.as_of).view(source), warehouse)
+        _deliver(drift.sort("feed", F.desc("datum")), args.output)
 
-def _run_job(spark: SparkSession, config: Config, run: Run, args: argparse.Namespace) -> int:
-    _deliver(args.job(spark, run.view(config.open_source(spark))), args.output)
-    return 0
+    return work
+
+
+def _correct(args: Namespace) -> Work:
+    """Update the latest line states, the daily turnover and the restated logistics totals."""
+    return lambda spark: apply_corrections(
+        args.config.open_source(spark), Folder(spark, args.tables), Run(args.as_of).day
+    )
+
+
+def _run(args: Namespace) -> Work:
+    """Run a report, audit or model."""
+    job = _named(args.job, jobs.batch_jobs())
+    options = {"period": DateWindow(*args.period)} if args.period else {}
+    if options.keys() - jobs.parameters(job):
+        raise ValueError(f"{args.job} takes no period")
+    if "output_dir" in jobs.parameters(job):
+        options["output_dir"] = args.tables
 
+    def work(spark: SparkSession) -> None:
+        source = args.config.open_source(spark)
+        if args.corrected:
+            source = source.with_current_lines(CurrentLines(Folder(spark, args.corrected)).read())
+        _deliver(job(spark, Run(args.as_of).view(source), **options), args.output)
 
-def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--config", required=True, help="the settings file")
-    shared.add_argument("--as-of", type=_day, metavar="DAY", help="act as on this day, YYYY.MM.DD")
-    shared.set_defaults(start=None, end=None, legacy=False)
+    return work
 
-    parser = argparse.ArgumentParser(prog="storeferry")
+
+def _stream(args: Namespace) -> Work:
+    """Apply the files that have arrived in a landing folder to a table, and stop."""
+    job = _named(args.job, jobs.stream_jobs())
+
+    def work(spark: SparkSession) -> None:
+        lookups = [args.config.open_source(spark)] if "source" in jobs.parameters(job) else []
+        job(Landing(args.landing, args.files_per_batch), Folder(spark, args.table), *lookups)
+
+    return work
+
+
+def _jobs(args: Namespace) -> None:
+    """List the jobs for run and stream, and what each does."""
+    for name, job in (jobs.batch_jobs() | jobs.stream_jobs()).items():
+        print(f"{name}\n    {jobs.summary(job)}")
+
+
+def _parser() -> ArgumentParser:
+    day = {"type": _checked(parse_day), "metavar": "YYYY.MM.DD"}
+    configured = ArgumentParser(add_help=False)
+    configured.add_argument("--config", required=True, type=_checked(Config.load), metavar="FILE")
+    dated = ArgumentParser(add_help=False, parents=[configured])
+    dated.add_argument("--as-of", **day, help="act as on this day")
+    answering = ArgumentParser(add_help=False, parents=[dated])
+    answering.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    parser = ArgumentParser(prog=__package__)
     commands = parser.add_subparsers(required=True)
 
-    run_sync = commands.add_parser("sync", parents=[shared], help="load what the warehouse lacks")
-    run_sync.add_argument("start", nargs="?", help="recover the receipts from this day, YYYY.MM.DD")
-    run_sync.add_argument("end", nargs="?", help="up to and including this day")
-    run_sync.add_argument("--legacy", action="store_true", help="use the previous loader's rules")
-    run_sync.set_defaults(command=_sync)
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    status = commands.add_parser("status", parents=[shared], help="show which feeds are behind")
-    status.set_defaults(command=_status)
+    command = add("sync", _sync, dated)
+    command.add_argument("start", nargs="?", help="the first day to recover, YYYY.MM.DD")
+    command.add_argument("end", nargs="?", help="the last day to recover")
+    command.add_argument("--legacy", action="store_true", help="use the previous loader's rules")
+    command.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="feeds at a time")
 
-    drift = commands.add_parser("drift", parents=[shared], help="compare targets with the source")
-    drift.set_defaults(command=_drift)
+    add("status", _status, dated)
+    add("drift", _drift, answering)
 
-    run_job = commands.add_parser("run", parents=[shared], help="run a report, audit or model")
-    run_job.add_argument("job", type=_job, help="for example reports.sales.receipt_totals")
-    run_job.set_defaults(command=_run_job)
+    command = add("correct", _correct, dated)
+    command.add_argument("tables", help="the folder of the corrected tables")
 
-    for command in (drift, run_job):
-        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    command = add("run", _run, answering)
+    command.add_argument("job", help="for example reports.sales.receipt_totals")
+    command.add_argument("--period", nargs=2, **day, help="the first and last day to cover")
+    command.add_argument("--tables", help="the folder for the tables that the job stores")
+    command.add_argument("--corrected", help="take the latest line states from this folder")
+
+    command = add("stream", _stream, configured)
+    command.add_argument("job", help="for example streaming.receipts.append_deliveries")
+    command.add_argument("landing", help="the folder in which files arrive")
+    command.add_argument("table", help="the folder of the job's table and checkpoint")
+    command.add_argument("--files-per-batch", type=int)
+
+    add("jobs", _jobs)
     return parser
 
 
-def _requested_run(args: argparse.Namespace) -> Run:
-    if args.start is None:
-        return Run(args.as_of, legacy=args.legacy)
-    if args.end is None:
-        raise ValueError("give both a start and an end date, or neither")
-    return Run.dated(args.start, args.end, args.as_of, args.legacy)
+def _checked(parse: Callable[[str], object]) -> Callable[[str], object]:
+    """Have argparse show a parser's own complaint instead of a general one."""
 
+    def convert(text: str) -> object:
+        try:
+            return parse(text)
+        except (OSError, ValueError) as error:
+            raise ArgumentTypeError(str(error)) from None
 
-def _day(text: str) -> date:
-    try:
-        return parse_day(text)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from None
+    return convert
 
 
-def _job(name: str) -> Callable[..., DataFrame]:
-    """A job is any function of this package that takes a session and a source."""
-    module, _, function = f"{__package__}.{name}".rpartition(".")
-    try:
-        job = getattr(importlib.import_module(module), function, None)
-    except ModuleNotFoundError:
-        job = None
-    parameters = list(inspect.signature(job).parameters) if inspect.isfunction(job) else []
-    if parameters[:2] == ["spark", "source"] and not function.startswith("_"):
-        return job
-    raise argparse.ArgumentTypeError(f"there is no job named {name!r}")
+def _named(name: str, known: dict[str, jobs.Job]) -> jobs.Job:
+    if name not in known:
+        raise ValueError(f"this command has no job named {name!r}; see '{__package__} jobs'")
+    return known[name]
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:

@@ -42,6 +42,9 @@ class Config:
             raise ValueError("[warehouse] needs a path or a url")
         return cls(source, warehouse)
 
+    def open(self, spark: SparkSession) -> tuple[Source, Warehouse]:
+        return self.open_source(spark), self.open_warehouse(spark)
+
     def open_source(self, spark: SparkSession) -> Source:
         if path := self.source.get("path"):
             return ExtractSource(spark, path)

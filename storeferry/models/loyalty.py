@@ -18,6 +18,7 @@ from storeferry.views.products import products_by_code
 from storeferry.views.receipts import basket_items, current_lines
 
 _CARDS_PER_TASK = 200_000
+_MIN_TASKS = 8
 _MIN_RULE_RECEIPTS = 5
 # Scores are added up as decimals, so that the order of addition cannot change a ranking.
 _SCORE = "decimal(8,7)"
@@ -52,7 +53,7 @@ def loyalty_segments(
     ]
     points = cards.withColumn("features", array_to_vector(F.array(*standardized)))
     # The seeding samples partition by partition, so a fixed layout makes the result repeatable.
-    laid_out = points.repartition(count // _CARDS_PER_TASK + 1, "tvr_azon")
+    laid_out = points.repartition(max(count // _CARDS_PER_TASK, _MIN_TASKS), "tvr_azon")
     model = KMeans(k=segments, seed=seed, tol=0.01).fit(laid_out.sortWithinPartitions("tvr_azon"))
 
     weights = [centre.sum() for centre in model.clusterCenters()]

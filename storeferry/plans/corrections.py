@@ -1,11 +1,14 @@
-"""Tables that follow corrections, which the append-only feeds by design do not."""
+"""Tables that follow corrections, which the append-only feeds by design do not.
+
+They go by ``recorded_at``, so their source must be extracts: a live database has no history.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
@@ -23,7 +26,7 @@ from storeferry.operators.history import version_history
 from storeferry.operators.joins import within_bounds_of
 from storeferry.operators.ranking import latest_rows
 from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TIME, TOTAL, struct
-from storeferry.sources.backoffice import Source, SourceLike, open_source
+from storeferry.sources.backoffice import ExtractSource, Source, SourceLike, open_source
 from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.tables import VersionedTable, output_folder, publish_table
 from storeferry.views import documents
@@ -49,7 +52,17 @@ class CurrentLines:
     """
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, RECEIPTS, id_block("trx_id"))
+        self.table = VersionedTable(folder / "current_lines", RECEIPTS, id_block("trx_id"))
+
+    def read(self) -> DataFrame:
+        """For ``Source.with_current_lines``, where a wrong path must not pass for no sales."""
+        if not self.table.version():
+            raise FileNotFoundError(f"there is no table in {self.table.folder.path}")
+        return self.table.read()
+
+    def refresh(self, source: Source) -> None:
+        """Merge the rows recorded since the newest one in the table."""
+        self.merge(source.table("blokk_tet").where(~_recorded_in(self.table)))
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new lines and replace older states. A batch with no news writes nothing."""
@@ -84,7 +97,7 @@ class DailyTurnover:
     )
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, self.SCHEMA, month_number("datum"))
+        self.table = VersionedTable(folder / "daily_turnover", self.SCHEMA, month_number("datum"))
 
     def refresh(self, source: Source) -> None:
         """Add the rows recorded since the last refresh, and take back the states they replace."""
@@ -92,8 +105,7 @@ class DailyTurnover:
         if not self.table.version():
             self.table.replace(self._add_up(self._effect(rows, 1)))
             return
-        cursor = self.table.read().agg(F.max("recorded_at").cast("string")).first()[0]
-        counted = F.lit(False) if cursor is None else F.col("recorded_at") <= cursor
+        counted = _recorded_in(self.table)
         nearby = within_bounds_of(rows, rows.where(~counted), ["trx_id"])
         added = self._effect(nearby.where(~counted), 1)
         replaced = self._effect(nearby.where(counted), -1).join(added, list(LINE_KEY), "left_semi")
@@ -130,7 +142,7 @@ class RestatedLogistics:
     SCHEMA = struct(datum=DAY, **dict.fromkeys(LOGISTICS_MEASURES, TOTAL), as_of=DAY)
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, self.SCHEMA)
+        self.table = VersionedTable(folder / "logisztika_restated", self.SCHEMA)
 
     def restate(self, source: Source, day: date) -> None:
         """Recompute the closed days that are new, or have gained documents, since the last time."""
@@ -154,6 +166,22 @@ class RestatedLogistics:
         return sorted(news.agg(F.collect_set(day_of("bizonylat_datum"))).first()[0])
 
 
+def apply_corrections(source: Source, folder: Folder, day: date) -> None:
+    """The daily upkeep of all three tables in ``folder``. Repeating it changes nothing."""
+    if not isinstance(source, ExtractSource):
+        raise ValueError("corrections can only be followed in extracts")
+    source = source.recorded_by(day)
+    CurrentLines(folder).refresh(source)
+    DailyTurnover(folder).refresh(source)
+    RestatedLogistics(folder).restate(source, day)
+
+
+def _recorded_in(table: VersionedTable) -> Column:
+    """True for the source rows that are no newer than the newest one that ``table`` has seen."""
+    cursor = table.read().agg(F.max("recorded_at").cast("string")).first()[0]
+    return F.lit(False) if cursor is None else F.col("recorded_at") <= cursor
+
+
 def _any_of_days(column: str, days: Sequence[date]) -> str:
     """A condition with one range for each run of consecutive days."""
     wanted = {day.toordinal() for day in days}
@@ -170,7 +198,7 @@ def merge_receipt_batches(
 ) -> DataFrame:
     """Merge batches of new, resent and corrected lines, in any order, into their latest state."""
     rows = open_source(spark, source).table("blokk_tet")
-    lines = CurrentLines(output_folder(spark, output_dir) / "current_lines")
+    lines = CurrentLines(output_folder(spark, output_dir))
     for first, last in batches:
         batch = rows.where(from_day("recorded_at", first)) if first else rows
         lines.merge(batch.where(before_day("recorded_at", last + ONE_DAY)) if last else batch)
@@ -185,7 +213,7 @@ def refresh_daily_turnover(
 ) -> DataFrame:
     """Build the turnover summary as of a day, refresh it with all since, and show the change."""
     source = open_source(spark, source)
-    summary = DailyTurnover(output_folder(spark, output_dir) / "daily_turnover")
+    summary = DailyTurnover(output_folder(spark, output_dir))
     summary.refresh(source.recorded_by(built_on))
     before = summary.table.read().alias("before")
     summary.refresh(source)
@@ -207,7 +235,7 @@ def restate_closed_days(
 ) -> DataFrame:
     """Load the logistics totals on one day, restate them on a later one, and mark each outcome."""
     source = open_source(spark, source)
-    totals = RestatedLogistics(output_folder(spark, output_dir) / "logisztika_restated")
+    totals = RestatedLogistics(output_folder(spark, output_dir))
     measures = F.struct(*LOGISTICS_MEASURES)
     totals.restate(source, loaded_on)
     before = totals.table.read().select("datum", measures.alias("before"))

@@ -44,6 +44,7 @@ class Source(ABC):
     spark: SparkSession
     conditions: tuple[tuple[str, str], ...] = field(default=(), kw_only=True)
     site: str | None = field(default=None, kw_only=True)
+    current_lines: DataFrame | None = field(default=None, kw_only=True, compare=False)
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
@@ -67,11 +68,22 @@ class Source(ABC):
 
     def where(self, name: str, condition: str) -> Source:
         """The source with one of its tables limited to the rows that meet ``condition``."""
-        return replace(self, conditions=(*self.conditions, (name, condition)))
+        # Among fewer deliveries, other rows may be the latest ones.
+        current = None if name == "blokk_tet" else self.current_lines
+        conditions = (*self.conditions, (name, condition))
+        return replace(self, conditions=conditions, current_lines=current)
 
     def at_site(self, site: str) -> Source:
         """The source with the receipts of one site only."""
-        return replace(self, site=site)
+        current = self.current_lines and self.current_lines.where(F.col("site") == site)
+        return replace(self, site=site, current_lines=current)
+
+    def with_current_lines(self, lines: DataFrame) -> Source:
+        """The source with a stored table of each line's latest state, for reports to read.
+
+        That saves each of them its largest shuffle, the one that finds those states.
+        """
+        return replace(self, current_lines=lines)
 
     def _condition(self, name: str) -> str:
         own = [f"({condition})" for table, condition in self.conditions if table == name]

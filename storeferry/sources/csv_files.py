@@ -18,7 +18,7 @@ LF = "\n"
 CRLF = "\r\n"
 
 # Quoted line breaks make a plain file unsplittable, so files are kept small instead.
-_RECORDS_PER_FILE = 200_000
+_RECORDS_PER_FILE = 100_000
 
 _STRICT_READING = {
     "escape": '"',

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -181,7 +182,11 @@ class DatabaseTable(Target):
         self._drop(stage)
 
     def _drop(self, stage: str) -> None:
-        self.database.execute(f"DROP TABLE {stage}")
+        try:
+            self.database.execute(f"DROP TABLE {stage}")
+        except Py4JJavaError as error:
+            # The load has been decided either way, and must not be reported as failed for this.
+            log.warning("could not drop the staging table %s: %s", stage, error)
 
     def _scan(self) -> DataFrame:
         if not self.database.has_table(self.spec.name):

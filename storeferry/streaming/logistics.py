@@ -15,7 +15,7 @@ from storeferry.views import documents
 LOGISTICS_DAYS = struct(datum=DAY, **dict.fromkeys(documents.LOGISTICS_MEASURES, TOTAL))
 
 
-def track_logistics(landing: Landing, source: Source, output: Folder) -> DataFrame:
+def track_logistics(landing: Landing, output: Folder, source: Source) -> DataFrame:
     """Add arriving ``bzntetart`` rows to their day, however far back; no day ever closes.
 
     Lines and documents are looked up in ``source``, the lines only within the batch's id range.

@@ -56,10 +56,10 @@ def track_line_states(landing: Landing, output: Folder) -> DataFrame:
     return table.read()
 
 
-def raise_ban_alerts(landing: Landing, master_data: Source, output: Folder) -> DataFrame:
+def raise_ban_alerts(landing: Landing, output: Folder, source: Source) -> DataFrame:
     """Append one alert per line, product and kind of ban that a sale breaks; return all alerts.
 
-    Resends raise no second alert and corrections withdraw none. Bans are read once per run.
+    Resends raise no second alert and corrections withdraw none. The bans are read once per run.
     """
     table = AppendTable(output, TableSpec("ban_alerts", ALERTS))
 
@@ -67,7 +67,7 @@ def raise_ban_alerts(landing: Landing, master_data: Source, output: Folder) -> D
         breaches = skew_join(rows.where("menny > 0"), bans.rows, "arukod")
         append_unseen(table, breaches, [*LINE_KEY, "cik_id", "uzf_id"], batch_no)
 
-    with Snapshot(bans_by_code(master_data), "bans") as bans:
+    with Snapshot(bans_by_code(source), "bans") as bans:
         landing.drain(RECEIPTS, output, apply)
     return table.read()
 

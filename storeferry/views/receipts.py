@@ -18,6 +18,8 @@ def site_receipts(source: Source, site: str) -> DataFrame:
 
 def current_lines(source: Source) -> DataFrame:
     """Each line once, in its latest state."""
+    if source.current_lines is not None:
+        return source.current_lines
     return latest_rows(source.table("blokk_tet"), LINE_KEY, "recorded_at")
 
 

@@ -20,11 +20,14 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    # A zone with daylight saving, because no result may depend on the session's zone.
-    session = build_session(
-        local_settings(4)
-        | {"spark.sql.session.timeZone": "Europe/Budapest", "spark.log.level": "OFF"}
-    )
+    settings = {
+        # Failed tasks get a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
+        # A zone with daylight saving, because no result may depend on the session's zone.
+        "spark.sql.session.timeZone": "Europe/Budapest",
+        "spark.log.level": "OFF",
+    }
+    session = build_session(local_settings(4) | settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

@@ -3,7 +3,7 @@ import pytest
 from storeferry.cli import main
 from storeferry.config import Config
 from storeferry.plans import feeds
-from tests.builders import line, values_of
+from tests.builders import day, line, values_of, write_table
 
 
 @pytest.fixture
@@ -24,13 +24,13 @@ def command(source_of, warehouse, config_file):
     return lambda *arguments: main([*arguments, "--config", config])
 
 
-def test_a_daily_run_and_then_a_dated_one(command, warehouse, capsys):
+def test_a_daily_run_and_then_a_dated_one(command, warehouse, caplog):
     target = warehouse.table(feeds.MAIN_RECEIPTS.target)
     assert command("sync", "--as-of", "2024.3.10") == 0
     assert values_of(target.read(), "id") == [2]
     assert command("sync", "2024.3.1", "2024.03.05") == 0
     assert values_of(target.read(), "id") == [1, 2]
-    assert "loaded" in capsys.readouterr().out
+    assert "run 2: blokk appended 1 rows" in caplog.text
 
 
 def test_status_changes_nothing(command, warehouse, capsys):
@@ -52,6 +52,38 @@ def test_a_job_writes_its_result(spark, command, tmp_path):
     assert values_of(spark.read.parquet(output), "gross") == [100, 100]
 
 
+def test_a_job_covers_the_period_given(command, capsys):
+    job = "plans.previews.receipts_in_window"
+    assert command("run", job, "--period", "2024.3.10", "2024.3.31") == 0
+    shown = capsys.readouterr().out
+    assert "2024-03-10" in shown and "2024-03-01" not in shown
+
+
+def test_a_report_on_the_corrected_tables(spark, command, tmp_path):
+    tables, output = str(tmp_path / "corrected"), str(tmp_path / "totals")
+    report = ("run", "reports.sales.receipt_totals", "--corrected", tables, "--output", output)
+    with pytest.raises(FileNotFoundError):
+        command(*report)
+    assert command("correct", tables, "--as-of", "2024.3.9") == 0
+    assert command(*report) == 0
+    assert values_of(spark.read.parquet(output), "datum") == [day("03-01")]
+
+
+def test_a_stream_takes_the_files_at_hand(spark, command, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "deliveries")
+    landing.mkdir()
+    write_table(landing / "first.parquet", "blokk_tet", [line(7, "03-01")] * 2)
+    assert command("stream", "streaming.receipts.append_deliveries", str(landing), table) == 0
+    assert values_of(spark.read.parquet(table), "trx_id") == [7]
+
+
+def test_every_job_is_listed_with_what_it_does(capsys):
+    assert main(["jobs"]) == 0
+    listed = capsys.readouterr().out
+    assert "reports.sales.receipt_totals\n    One row per receipt" in listed
+    assert "streaming.logistics.track_logistics" in listed and "open_source" not in listed
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
@@ -62,6 +94,9 @@ def test_a_job_writes_its_result(spark, command, tmp_path):
         ("status --as-of today", "YYYY.MM.DD"),
         ("run reports.sales.nothing", "no job named"),
         ("run plans.sync.sync", "no job named"),
+        ("run reports.sales.vat_summary --period 2024.1.1 2024.1.31", "takes no period"),
+        ("run reports.sales.loyalty_cohorts --period 2024.2.1 2024.1.31", "after its end"),
+        ("stream reports.sales.vat_summary in out", "no job named"),
     ],
 )
 def test_bad_arguments_write_nothing(command, warehouse, capsys, arguments, complaint):

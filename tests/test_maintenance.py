@@ -6,11 +6,17 @@ from pathlib import Path
 import pytest
 
 from storeferry.plans import feeds, recovery
-from storeferry.plans.corrections import CurrentLines, DailyTurnover, RestatedLogistics
+from storeferry.plans.corrections import (
+    CurrentLines,
+    DailyTurnover,
+    RestatedLogistics,
+    apply_corrections,
+)
 from storeferry.plans.cursors import Run
 from storeferry.plans.sync import sync
 from storeferry.schemas import INT, RECEIPTS, TEXT, struct
 from storeferry.session import small_frame
+from storeferry.sources.backoffice import DatabaseSource, open_source
 from storeferry.sources.tables import AppendTable, TableSpec
 from tests.builders import day, documents, line, rows_of, values_of
 
@@ -150,3 +156,21 @@ def test_a_restatement_recomputes_only_the_touched_days(source_of, folder):
         (day("03-02"), 60, day("03-03")),
         (day("03-04"), 120, day("03-06")),
     ]
+
+
+def test_corrections_applied_now_and_then_equal_one_build(spark, messy_dir, folder):
+    source = open_source(spark, messy_dir)
+    for today in ("02-29", "04-20", "06-30"):
+        apply_corrections(source, folder / "stepwise", day(today))
+    apply_corrections(source, folder / "at_once", day("06-30"))
+    for kind in (CurrentLines, DailyTurnover, RestatedLogistics):
+        stepwise, at_once = (
+            rows_of(kind(folder / name).table.read().drop("recorded_at", "as_of"))
+            for name in ("stepwise", "at_once")
+        )
+        assert stepwise == at_once != []
+
+
+def test_a_source_without_history_is_refused(spark, folder):
+    with pytest.raises(ValueError, match="extracts"):
+        apply_corrections(DatabaseSource(spark, {}), folder, day("03-01"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from storeferry.operators.joins import skew_join
 from storeferry.plans import feeds, previews
+from storeferry.plans.corrections import CurrentLines
 from storeferry.plans.cursors import Run
 from storeferry.plans.sync import sync
-from storeferry.reports import assortment, sales
+from storeferry.reports import assortment, sales, stock
 from storeferry.sources.backoffice import open_source
 from storeferry.sources.sites import read_sites
 from storeferry.sources.tables import TableState
-from tests.builders import day
+from tests.builders import day, rows_of
 
 TODAY = Run(day("04-30"))
 
@@ -86,6 +87,16 @@ def test_reports_read_only_their_columns_and_drop_copies_before_the_shuffle(spar
     assert re.search(r"Exchange.*trx_id.*\n.*WindowGroupLimit.*1, Partial", plan_of(report))
 
 
+@pytest.mark.parametrize("report", [sales.vat_summary, stock.grill_share_of_turnover])
+def test_stored_line_states_spare_reports_the_shuffle_by_line(spark, source, folder, report):
+    lines = CurrentLines(folder)
+    lines.refresh(source)
+    prepared = source.with_current_lines(lines.read())
+    assert "trx_id" not in plan_of(report(spark, prepared))
+    assert rows_of(report(spark, prepared)) == rows_of(report(spark, source))
+    assert "trx_id" in plan_of(report(spark, prepared.recorded_by(day("03-01"))))
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(spark, source):
     report = assortment.top_products_by_margin(spark, source)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*10, Partial", plan_of(report))

@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -137,16 +138,12 @@ def test_each_breach_raises_one_alert(spark, stream, messy_dir):
         if row["arukod"] in product_of and product == product_of[row["arukod"]]
     }
     source = open_source(spark, messy_dir)
-    alerts = stream(lambda landing, output: receipts.raise_ban_alerts(landing, source, output))
+    alerts = stream(partial(receipts.raise_ban_alerts, source=source))
     assert expected
     assert_rows(alerts, expected)
 
 
 def test_streamed_logistics_equal_the_batch_totals(spark, stream, messy_dir):
     source = open_source(spark, messy_dir)
-    totals = stream(
-        lambda landing, output: logistics.track_logistics(landing, source, output),
-        table="bzntetart",
-        resend=False,
-    )
+    totals = stream(partial(logistics.track_logistics, source=source), "bzntetart", resend=False)
     assert rows_of(totals) == rows_of(logistics_days(source))

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -63,6 +64,19 @@ def test_a_failed_load_shows_no_row(spark, folder):
     assert table.state() == TableState(1, {"id": 1})
 
 
+def test_tasks_that_die_halfway_and_run_again_repeat_no_row(spark, folder):
+    def die_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    rows = spark.range(0, 90_000, numPartitions=2).selectExpr("date(NULL) AS datum", "id")
+    table = AppendTable(folder, TableSpec("sales", SCHEMA, tracked=("id",)))
+    assert table.append(rows.mapInArrow(die_once, SCHEMA)) == 90_000
+    assert table.state() == TableState(90_000, {"id": 89_999})
+
+
 def test_of_two_writers_with_one_run_number_the_second_fails(spark, folder):
     table = AppendTable(folder, SPEC)
     table.append(dated(spark, (None, 1)), run_no=1)
