@@ -1,4 +1,4 @@
-"""Joins and differences in which one key may hold a large share of all rows."""
+"""Joins in which one key, or one side, holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
-_COPIES_PER_CHUNK = 1000
 
 
 def skew_join(
@@ -28,37 +27,6 @@ def skew_join(
     return left.coalesce(count).join(right.coalesce(count), on, how)
 
 
-def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is nowhere in ``stored``. Null equals null, and repeats stay."""
-    held = stored.select(*(F.col(key).alias(f"_held_{key}") for key in keys)).distinct()
-    same_key = [F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys]
-    return skew_join(rows, held, same_key, "left_anti")
-
-
-def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each of ``rows`` as many times as ``stored`` is short of it. Null equals null.
-
-    This is ``exceptAll``, except that the copies of a much repeated row are produced in chunks
-    by many tasks, where ``exceptAll`` builds them all in the memory of one.
-    """
-    columns = rows.columns
-    tally = rows.withColumn("_copies", F.lit(1)).unionByName(
-        stored.select(*columns, F.lit(-1).alias("_copies"))
-    )
-    short = tally.groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
-    copies, chunk = F.col("_copies"), F.lit(_COPIES_PER_CHUNK)
-    # A fixed partition count: chunks are tiny, so sizing by bytes would put them all together.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        short.where(copies > chunk)
-        .withColumn("_copies", F.explode(F.sequence(copies, F.lit(1), -chunk)))
-        .repartition(tasks, *short.columns)
-        .union(short.where(copies.between(1, chunk)))
-    )
-    repeats = F.array_repeat(F.lit(0), F.least(copies, chunk).cast("int"))
-    return chunks.withColumn("_copies", F.explode(repeats)).drop("_copies")
-
-
 def within_bounds_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``stored``, cut to the smallest and largest value that ``rows`` have in each column.
 

@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from storeferry.functions.ids import IdRange
-from storeferry.operators.joins import without_keys_of
+from storeferry.operators.differences import missing_keys, without_keys_of
+from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.cursors import (
     ClosedDayCursor,
@@ -34,6 +35,7 @@ from storeferry.schemas import (
     struct,
 )
 from storeferry.sources.backoffice import Source
+from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import TableSpec, TableState, Target
 from storeferry.views import documents, products, receipts
 
@@ -77,11 +79,15 @@ def skip_stored_rows(rows: DataFrame, load: Load) -> DataFrame:
 
 
 def skip_stored_lines(rows: DataFrame, load: Load) -> DataFrame:
-    """When recovering, keep the lines that the target has under no date at all."""
+    """When recovering, keep the lines that the target has under no date at all.
+
+    The missing ids are found first. They are usually few, and the wide rows then need no shuffle.
+    """
     if not load.run.recover:
         return rows
     ids = IdRange(load.position.lo, load.position.hi)
-    return without_keys_of(rows, load.target.read().where(ids.contains("id")), ["id"])
+    missing = missing_keys(rows, load.target.read().where(ids.contains("id")), ["id"])
+    return skew_join(rows, Snapshot(missing, "missing-ids").rows, "id", "left_semi")
 
 
 def number_rows(rows: DataFrame, load: Load) -> DataFrame:

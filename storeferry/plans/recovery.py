@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
 from storeferry.functions.dates import format_dotted, parse_dotted
-from storeferry.operators.joins import missing_copies
+from storeferry.operators.differences import differing_groups, missing_copies
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed, receipt_feed
 from storeferry.plans.sync import RunReport, sync
+from storeferry.schemas import conform
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder
 from storeferry.sources.tables import AppendTable, TableSpec, TableState, Target
@@ -61,11 +62,17 @@ def repair(target: Target, expected: DataFrame) -> DataFrame:
     """Append each of the ``expected`` rows as many times as the target is short of it.
 
     No cursor is consulted, so this also mends a load of which only a part became visible.
+    In a dated table, only the days whose fingerprints differ are compared row by row.
     Returns the repaired target, with ``restored`` set on the rows that this call appended.
     """
     run_no = target.last_run() + 1
     stored = target.read()
-    target.append(missing_copies(expected.select(*stored.columns), stored), run_no)
+    expected = conform(expected, target.spec.schema)
+    if "datum" in stored.columns:
+        days = [row.group for row in differing_groups(expected, stored, F.col("datum")).collect()]
+        damaged = F.col("datum").isin(days) | (F.isnull("datum") & F.lit(None in days))
+        expected, stored = expected.where(damaged), stored.where(damaged)
+    target.append(missing_copies(expected, stored), run_no)
     return target.read_with_runs().withColumn("restored", F.col("run_no") == run_no).drop("run_no")
 
 

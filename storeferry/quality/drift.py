@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeferry.operators.differences import differing_groups
 from storeferry.plans import feeds
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed
@@ -60,36 +61,12 @@ def legacy_differences(
 
 
 def _differing_days(sides: dict[Feed, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """The row counts of both sides, for each feed and day on which their rows are not the same.
-
-    A day is compared by the sum of its rows' 64-bit hashes. That is added up where the rows
-    lie, so neither side is shuffled.
-    """
-    prints = [
-        _fingerprints(feed, rows).withColumn("sign", F.lit(sign))
-        for feed, pair in sides.items()
-        for rows, sign in zip(pair, (1, -1))
-    ]
-    return (
-        reduce(DataFrame.unionByName, prints)
-        .groupBy("feed", "datum")
-        .agg(
-            F.count_if(F.col("sign") > 0),
-            F.count_if(F.col("sign") < 0),
-            F.sum(F.col("fingerprint") * F.col("sign")).alias("imbalance"),
-        )
-        .where("imbalance <> 0")
-        .drop("imbalance")
-    )
-
-
-def _fingerprints(feed: Feed, rows: DataFrame) -> DataFrame:
-    # A surrogate key depends on the order of loading and says nothing about the content.
-    content = [name for name in feed.target.schema.names if name != "new_id"]
-    # The hash skips nulls, so it is told where they are.
-    digest = F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in content)})")
-    return rows.select(
-        F.lit(feed.name).alias("feed"),
-        (F.col("datum") if "datum" in content else F.lit(None).cast(DAY)).alias("datum"),
-        digest.cast("decimal(19,0)").alias("fingerprint"),
-    )
+    """The row counts of both sides, for each feed and day on which their rows are not the same."""
+    parts = []
+    for feed, pair in sides.items():
+        # A surrogate key depends on the order of loading and says nothing about the content.
+        content = [name for name in feed.target.schema.names if name != "new_id"]
+        day = F.col("datum") if "datum" in content else F.lit(None).cast(DAY)
+        days = differing_groups(*(side.selectExpr(*content) for side in pair), day)
+        parts.append(days.select(F.lit(feed.name), "*"))
+    return reduce(DataFrame.union, parts)

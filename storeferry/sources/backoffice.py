@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from storeferry.functions.dates import ONE_DAY, before_day
 from storeferry.functions.ids import IdRange
 from storeferry.schemas import MAIN_SITE, SOURCE_TABLES, conform
+from storeferry.sources.files import Folder
 from storeferry.sources.jdbc import Database
 from storeferry.sources.sites import read_sites
 
@@ -29,6 +30,9 @@ CODE_LISTS = {
     "bzntpshis": ("id", "kod"),
 }
 
+# A list has so few keys that shuffling facts to join it would be all skew. It is broadcast up
+# to these sizes, in an extract and in a database, and joined like any other table beyond them.
+_MAX_BROADCAST_BYTES = 2 * 1024 * 1024
 _MAX_BROADCAST_ENTRIES = 100_000
 
 
@@ -97,13 +101,15 @@ class ExtractSource(Source):
     path: str
 
     def table(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SOURCE_TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        rows = self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._path(name))
         if name == "blokk_tet" and self.site is not None:
             rows = rows.where(F.col("site") == self.site)
         return rows.where(self._condition(name))
 
     def code_list(self, name: str) -> DataFrame:
-        return self.table("code_lists").where(F.col("list_name") == name).select(*CODE_LISTS[name])
+        size = Folder(self.spark, self._path("code_lists")).size_in_bytes()
+        own = self.table("code_lists").where(F.col("list_name") == name).select(*CODE_LISTS[name])
+        return F.broadcast(own) if size <= _MAX_BROADCAST_BYTES else own
 
     def id_range(self, name: str, column: str) -> IdRange:
         return IdRange.of(self.table(name), column)
@@ -115,6 +121,9 @@ class ExtractSource(Source):
         visible = before_day("recorded_at", day + ONE_DAY)
         return self.where("blokk_tet", visible).where("bzn", visible)
 
+    def _path(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
 
 @dataclass(frozen=True)
 class DatabaseSource(Source):
@@ -140,7 +149,6 @@ class DatabaseSource(Source):
         return conform(rows.withColumn("recorded_at", F.lit(str(self.extracted_at))), schema)
 
     def code_list(self, name: str) -> DataFrame:
-        # Spark knows no sizes for database tables, so it would shuffle the facts to join a list.
         size = self.databases[MAIN_SITE].first_row(self._select(name, "COUNT(*) AS entries"))[0]
         entries = self._entries(name)
         return F.broadcast(entries) if size <= _MAX_BROADCAST_ENTRIES else entries

@@ -26,6 +26,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def size_in_bytes(self) -> int:
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeferry.operators.components import component_roots
+from storeferry.operators.differences import missing_copies, missing_keys, without_keys_of
 from storeferry.operators.history import version_history
 from storeferry.operators.itemsets import frequent_sets
-from storeferry.operators.joins import missing_copies, within_bounds_of, without_keys_of
+from storeferry.operators.joins import within_bounds_of
 from storeferry.operators.pairs import frequent_pairs
 from storeferry.operators.ranking import with_row_numbers, with_running_totals
 from storeferry.operators.sequences import number_gaps
@@ -27,6 +28,7 @@ def test_rows_with_a_stored_key_are_left_out(spark):
     stored = small_frame(spark, [("a", 2), (None, None), (None, None)], KEYED)
     kept = without_keys_of(rows, stored, ["key", "number"])
     assert rows_of(kept) == [(None, 2), ("a", 1), ("a", 1), ("a ", 2)]
+    assert rows_of(missing_keys(rows, stored, ["key", "number"])) == rows_of(kept.distinct())
 
 
 def test_missing_copies_is_a_difference_of_multisets(spark):
