@@ -18,7 +18,7 @@ from storeferry.plans.cursors import Run
 from storeferry.plans.sync import DEFAULT_WORKERS, SyncFailed, sync, sync_status
 from storeferry.quality.drift import target_drift
 from storeferry.session import build_session
-from storeferry.sources.files import Folder
+from storeferry.sources.files import Folder, scratch_scope
 from storeferry.streaming.arrivals import Landing
 
 _SHOWN_ROWS = 50
@@ -38,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
         logging.getLogger(__package__).setLevel(logging.INFO)
         try:
-            work(build_session())
+            with scratch_scope():
+                work(build_session())
         except SyncFailed as failed:
             print(failed, file=sys.stderr)
             return 1

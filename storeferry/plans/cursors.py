@@ -53,12 +53,12 @@ class Run:
 
 @dataclass(frozen=True)
 class Position:
-    """The target's high-water mark, and the extent of the source when the run started."""
+    """The extent of the source when the run started, and the target's high-water mark."""
 
-    hwm: int | date | None
     hi: int | date | None
     lo: int | None = None
     window: DateWindow | None = None
+    hwm: int | date | None = None
 
     @property
     def state(self) -> str:
@@ -76,8 +76,11 @@ class Cursor(Protocol):
 
     target: TableSpec
 
-    def locate(self, source: Source, run: Run, stored: TableState) -> Position:
-        """Probe the source. Rows that appear after this wait for the next run."""
+    def mark(self, stored: TableState) -> int | date | None:
+        """The high-water mark of a target in this state."""
+
+    def probe(self, source: Source, run: Run) -> Position:
+        """How far the source reaches. Rows that appear after this wait for the next run."""
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         """The source narrowed to what this run loads, or None if there is nothing."""
@@ -98,12 +101,15 @@ class IdCursor:
     bounded_by: str | None = None
     initial: int = 0
 
-    def locate(self, source: Source, run: Run, stored: TableState) -> Position:
+    def mark(self, stored: TableState) -> int:
+        largest = stored.largest.get(self.target_column)
+        return self.initial if largest is None else largest
+
+    def probe(self, source: Source, run: Run) -> Position:
         if self.bounded_by:
             source = source.where(self.table, self.bounded_by)
         ids = source.id_range(self.table, self.column)
-        hwm = stored.largest.get(self.target_column)
-        return Position(self.initial if hwm is None else hwm, ids.high, ids.low)
+        return Position(ids.high, ids.low)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if not position.is_behind:
@@ -119,9 +125,12 @@ class LookbackCursor:
     target: TableSpec
     site: str
 
-    def locate(self, source: Source, run: Run, stored: TableState) -> Position:
+    def mark(self, stored: TableState) -> int:
+        return stored.largest.get("id") or 0
+
+    def probe(self, source: Source, run: Run) -> Position:
         ids = self.in_window(source, run).id_range("blokk_tet", "trx_id")
-        return Position(stored.largest.get("id") or 0, ids.high, ids.low, run.receipt_window)
+        return Position(ids.high, ids.low, run.receipt_window)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if position.hi is None:
@@ -152,8 +161,11 @@ class ClosedDayCursor:
     target: TableSpec
     legacy_cutoff: time = time.max
 
-    def locate(self, source: Source, run: Run, stored: TableState) -> Position:
-        return Position(stored.largest.get("datum"), run.day - ONE_DAY)
+    def mark(self, stored: TableState) -> date | None:
+        return stored.largest.get("datum")
+
+    def probe(self, source: Source, run: Run) -> Position:
+        return Position(run.day - ONE_DAY)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if not position.is_behind:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
 from storeferry.functions.dates import format_dotted, parse_dotted
+from storeferry.functions.ids import IdRange
 from storeferry.operators.differences import differing_groups, missing_copies
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed, receipt_feed
@@ -14,7 +15,7 @@ from storeferry.plans.sync import RunReport, sync
 from storeferry.schemas import conform
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder
-from storeferry.sources.tables import AppendTable, TableSpec, TableState, Target
+from storeferry.sources.tables import AppendTable, TableSpec, Target
 from storeferry.sources.warehouse import Warehouse
 
 
@@ -83,9 +84,9 @@ def resync(source: Source, warehouse: Warehouse, feed: Feed) -> DataFrame:
     base unit of a product that the cursor has passed.
     """
     cursor = feed.cursor
-    everything = cursor.pending(source, Run(), cursor.locate(source, Run(), TableState()))
-    expected = feed.extract(everything or source.where(cursor.table, "1 = 0"))
-    return repair(warehouse.table(feed.target), expected)
+    ids = IdRange(cursor.initial + 1, cursor.probe(source, Run()).hi)
+    loadable = source.where(cursor.table, ids.contains(cursor.column))
+    return repair(warehouse.table(feed.target), feed.extract(loadable))
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:

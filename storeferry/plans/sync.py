@@ -8,13 +8,13 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from storeferry.plans.cursors import Cursor, Position, Run
+from storeferry.plans.cursors import Position, Run
 from storeferry.plans.feeds import ALL_FEEDS, Feed, Load
 from storeferry.schemas import DAY, DOUBLE, LONG, TEXT, struct
 from storeferry.session import JobPool, small_frame
@@ -174,20 +174,18 @@ class _Probes:
         self._warehouse, self._run = warehouse, run
         cursors = dict.fromkeys(feed.cursor for feed in feeds)
         specs = dict.fromkeys(owner.target for owner in (*feeds, *cursors))
-
-        def locate(cursor: Cursor) -> Position:
-            return cursor.locate(source, run, self._states[cursor.target].result())
-
         with JobPool(source.spark) as pool:
             self._states = {s: pool.submit(warehouse.table(s).state) for s in specs}
-            self._positions = {c: pool.submit(locate, c) for c in cursors}
+            self._extents = {c: pool.submit(c.probe, source, run) for c in cursors}
 
     def rows(self, feed: Feed) -> int | None:
         state = self._states[feed.target]
         return None if state.exception() else state.result().rows
 
     def load(self, feed: Feed) -> Load:
-        position, stored = self._positions[feed.cursor].result(), self._states[feed.target].result()
+        hwm = feed.cursor.mark(self._states[feed.cursor.target].result())
+        position = replace(self._extents[feed.cursor].result(), hwm=hwm)
+        stored = self._states[feed.target].result()
         return Load(self._run, position, self._warehouse.table(feed.target), stored)
 
 

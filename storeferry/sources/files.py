@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_open_scopes: list[list[Draft]] = []
+
 
 class Folder:
     """A folder addressed through Hadoop's file system layer; it need not exist yet."""
@@ -93,7 +96,24 @@ def scratch(spark: SparkSession, label: str) -> Draft:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="storeferry-"))
         root = context.getCheckpointDir()
-    return Draft(Folder(spark, f"{root.rstrip('/')}/storeferry-{context.applicationId}"), label)
+    draft = Draft(Folder(spark, root) / f"storeferry-{context.applicationId}", label)
+    if _open_scopes:
+        _open_scopes[-1].append(draft)
+    return draft
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this process made meanwhile, in any thread.
+
+    Results that are still to be computed may need them, so finish those inside the scope.
+    """
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for draft in _open_scopes.pop():
+            draft.discard()
 
 
 class Snapshot:

@@ -118,7 +118,10 @@ class AppendTable(Target):
 
     def state(self) -> TableState:
         """Answered from the statistics in the Parquet footers."""
-        if not self.last_run():
+        visible = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        if foreign := [name for name in visible if not name.startswith(f"{RUN_NO}=")]:
+            raise ValueError(f"{self.folder.path}/{foreign[0]} is not in a {RUN_NO}=<n> folder")
+        if not visible:
             return TableState()
         reader = _footer_session(self.folder.spark).read.schema(self.spec.schema)
         maxima = [f"max({column})" for column in self.spec.tracked]

@@ -1,6 +1,7 @@
 """The properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from storeferry.plans.sync import sync
 from storeferry.reports import assortment, sales, stock
 from storeferry.sources.backoffice import open_source
 from storeferry.sources.sites import read_sites
-from storeferry.sources.tables import TableState
 from tests.builders import day, rows_of
 
 TODAY = Run(day("04-30"))
@@ -38,22 +38,22 @@ def pushed_to(rows, table: str) -> str:
     return scan_of(rows, table).partition("PushedFilters:")[2]
 
 
-def daily_delta(source, feed, **largest):
-    position = feed.cursor.locate(source, TODAY, TableState(1, largest))
+def daily_delta(source, feed, hwm):
+    position = replace(feed.cursor.probe(source, TODAY), hwm=hwm)
     return feed.extract(feed.cursor.pending(source, TODAY, position))
 
 
 def test_an_id_range_reaches_every_joined_table(source):
-    delta = daily_delta(source, feeds.PRODUCTS, cikk_id=900)
+    delta = daily_delta(source, feeds.PRODUCTS, hwm=900)
     assert "GreaterThanOrEqual(id,901)" in pushed_to(delta, "cik")
     assert "GreaterThanOrEqual(cik_id,901)" in pushed_to(delta, "cikadt")
     assert "GreaterThanOrEqual(cik_id,901)" in pushed_to(delta, "cikmny")
-    codes = daily_delta(source, feeds.BARCODES, cikmny_id=900)
+    codes = daily_delta(source, feeds.BARCODES, hwm=900)
     assert "GreaterThanOrEqual(cikmny_id,901)" in pushed_to(codes, "cikkod")
 
 
 def test_a_receipt_delta_is_a_single_filtered_scan(source):
-    delta = daily_delta(source, feeds.TOBACCO_RECEIPTS, id=41)
+    delta = daily_delta(source, feeds.TOBACCO_RECEIPTS, hwm=41)
     wanted = ["EqualTo(site,trafik)", "(datum,2024-04-25)", "GreaterThanOrEqual(trx_id,42)"]
     for condition in wanted:
         assert condition in pushed_to(delta, "blokk_tet")
@@ -61,7 +61,7 @@ def test_a_receipt_delta_is_a_single_filtered_scan(source):
 
 
 def test_a_closed_day_narrows_the_lines_and_values_too(source):
-    delta = daily_delta(source, feeds.GRILL_PURCHASES, datum=day("04-28"))
+    delta = daily_delta(source, feeds.GRILL_PURCHASES, hwm=day("04-28"))
     assert "GreaterThanOrEqual(bizonylat_datum,2024-04-29" in pushed_to(delta, "bzn")
     assert "GreaterThanOrEqual(bzn_id," in pushed_to(delta, "bzntet")
     assert "GreaterThanOrEqual(bzntet_id," in pushed_to(delta, "bzntetart")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storeferry.schemas import DAY, LONG, struct
 from storeferry.session import small_frame
-from storeferry.sources.files import scratch
+from storeferry.sources.files import Snapshot, scratch, scratch_scope
 from storeferry.sources.tables import AppendTable, TableSpec, TableState, VersionedTable
 from tests.builders import day, rows_of, values_of
 
@@ -50,6 +50,12 @@ def test_an_empty_load_leaves_no_file(spark, folder):
     assert folder.names() == [] and table.read().isEmpty()
 
 
+def test_files_that_belong_to_no_load_are_not_taken_for_an_empty_table(spark, folder):
+    dated(spark, (None, 1)).write.parquet(folder.path)
+    with pytest.raises(ValueError, match="run_no"):
+        AppendTable(folder, SPEC).state()
+
+
 def test_a_missing_column_is_not_filled_with_nulls(spark, folder):
     with pytest.raises(AnalysisException):
         AppendTable(folder, SPEC).append(spark.range(3))
@@ -123,3 +129,11 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     one, other = scratch(spark, "work"), scratch(spark, "work")
     assert one.path != other.path and one.path.startswith(shared)
+
+
+def test_a_scope_clears_only_the_scratch_folders_made_inside_it(spark):
+    earlier = Snapshot(spark.range(3), "earlier")
+    with scratch_scope():
+        inside = scratch(spark, "inside")
+        inside.write_parquet(earlier.rows)
+    assert not inside.exists() and earlier.rows.count() == 3
