@@ -90,7 +90,21 @@ def _without_noise(coefficient: Column) -> Column:
     return F.when(F.abs(coefficient) < _NEGLIGIBLE, 0.0).otherwise(coefficient)
 
 
-# The same result in DuckDB's SQL, which the tests compare the job with.
+# The same results in DuckDB's SQL, which the tests compare the jobs with.
+
+WEEKDAY_FORECAST_SQL = f"""
+WITH sold AS (
+    SELECT site, egyseg, datum, sum(bteny_ert) AS gross FROM ({CURRENT_LINES_SQL})
+    WHERE egyseg IS NOT NULL AND datum >= DATE '2024-01-01' GROUP BY ALL),
+calendar AS (
+    SELECT site, egyseg,
+           unnest(generate_series(min(datum), DATE '2024-04-30', INTERVAL 1 DAY))::DATE AS datum
+    FROM sold WHERE sold.datum <= DATE '2024-04-16' GROUP BY site, egyseg)
+SELECT site, egyseg, datum, coalesce(gross, 0)::DECIMAL(28,4) AS actual,
+       greatest(0, median(actual::DOUBLE) FILTER (datum <= DATE '2024-04-16')
+                   OVER (PARTITION BY site, egyseg, isodow(datum))) AS forecast
+FROM calendar LEFT JOIN sold USING (site, egyseg, datum) QUALIFY datum > DATE '2024-04-16'
+"""
 
 PRICE_ELASTICITY_SQL = f"""
 WITH points AS (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import IdRange
-from storeferry.schemas import LONG, conform, struct
+from storeferry.schemas import LONG, TIME, conform, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import RUN_NO, StagedLoad, TableSpec, TableState, Target
@@ -63,6 +63,11 @@ class Database:
         cuts: rows outside them, and rows where the column is null, are read too.
         """
         reader = self._reader(query)
+        if any(column.dataType == TIME for column in schema):
+            # Spark shifts a zone-less timestamp by the JVM's offset from UTC, but not its text.
+            stored = zip(reader.load().columns, schema)
+            texts = [f"`{name}` string" for name, column in stored if column.dataType == TIME]
+            reader = reader.option("customSchema", ", ".join(texts))
         if split_by and not (ids := bounds or self.id_range(query, split_by)).is_empty:
             reader = reader.options(
                 partitionColumn=split_by,
@@ -74,9 +79,14 @@ class Database:
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Insert in batches, creating the table if need be. Every task commits on its own."""
+        # JDBC stores the time that an instant shows in the JVM's zone, so send that instant.
+        zone = self.spark._jvm.java.util.TimeZone.getDefault().getID()
+        times = [column.name for column in rows.schema if column.dataType == TIME]
+        instants = {name: F.expr(f"timestamp(string(`{name}`) || ' {zone}')") for name in times}
         # Spark quotes the names it creates; in upper case they also answer to unquoted SQL.
         (
-            rows.toDF(*(name.upper() for name in rows.columns))
+            rows.withColumns(instants)
+            .toDF(*(name.upper() for name in rows.columns))
             .write.format("jdbc")
             .options(**self.options)
             .options(url=self.url, dbtable=table)
@@ -104,7 +114,7 @@ class Database:
     def _reader(self, query: str) -> DataFrameReader:
         return (
             self.spark.read.format("jdbc")
-            .options(fetchsize=_FETCH_SIZE, preferTimestampNTZ=True)
+            .options(fetchsize=_FETCH_SIZE)
             .options(**self.options)
             .options(url=self.url, dbtable=f"({query}) scanned")
         )

@@ -38,6 +38,23 @@ def test_values_survive_a_split_read(spark, new_database):
         assert rows_of(scanned) == rows_of(frame)
 
 
+@pytest.fixture
+def jvm_in_tokyo(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    yield
+    zones.setDefault(usual)
+
+
+def test_midnight_stays_midnight_outside_utc(spark, new_database, jvm_in_tokyo):
+    database, schema, midnight = new_database(), struct(seen=TIME), datetime(2024, 3, 1)
+    database.insert(small_frame(spark, [(midnight,), (None,)], schema), "times")
+    database.execute(f"INSERT INTO times VALUES ('{midnight}')")
+    stored = database.scan("SELECT * FROM times", schema)
+    assert values_of(stored, "seen") == [None, midnight, midnight]
+
+
 def test_probes_of_an_empty_table(spark, new_database):
     database = new_database()
     database.insert(spark.range(0), "nothing")
