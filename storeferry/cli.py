@@ -15,6 +15,8 @@ from storeferry.config import Config
 from storeferry.functions.dates import DateWindow, parse_day
 from storeferry.plans.corrections import CurrentLines, apply_corrections
 from storeferry.plans.cursors import Run
+from storeferry.plans.feeds import MASTER_FEEDS
+from storeferry.plans.recovery import resync
 from storeferry.plans.sync import DEFAULT_WORKERS, SyncFailed, sync, sync_status
 from storeferry.quality.drift import target_drift
 from storeferry.session import build_session
@@ -73,6 +75,16 @@ def _drift(args: Namespace) -> Work:
     return work
 
 
+def _resync(args: Namespace) -> Work:
+    """Append the master data rows that the cursors have passed without loading."""
+
+    def work(spark: SparkSession) -> None:
+        for feed in MASTER_FEEDS:
+            resync(*args.config.open(spark), feed)
+
+    return work
+
+
 def _correct(args: Namespace) -> Work:
     """Update the latest line states, the daily turnover and the restated logistics totals."""
     return lambda spark: apply_corrections(
@@ -140,6 +152,7 @@ def _parser() -> ArgumentParser:
 
     add("status", _status, dated)
     add("drift", _drift, answering)
+    add("resync", _resync, configured)
 
     command = add("correct", _correct, dated)
     command.add_argument("tables", help="the folder of the corrected tables")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import time
 from functools import partial
 
@@ -36,7 +36,7 @@ from storeferry.schemas import (
 )
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Snapshot
-from storeferry.sources.tables import TableSpec, TableState, Target
+from storeferry.sources.tables import StagedLoad, TableSpec, TableState, Target
 from storeferry.views import documents, products, receipts
 
 
@@ -49,6 +49,20 @@ class Load:
     target: Target
     stored: TableState
 
+    def stage(self, delta: DataFrame, run_no: int) -> StagedLoad:
+        """Stage a delta that may be published only while the target is still as it was found.
+
+        A run that overlaps another would otherwise append the same rows a second time.
+        """
+        staged = self.target.stage(delta, run_no)
+
+        def publish() -> None:
+            if staged.count and self.target.changed_since(self.stored):
+                raise RuntimeError(f"another job has loaded {self.target.spec.name} meanwhile")
+            staged.publish()
+
+        return replace(staged, publish=publish)
+
 
 def as_extracted(rows: DataFrame, load: Load) -> DataFrame:
     return rows
@@ -73,9 +87,14 @@ class Feed:
         return None if pending is None else self.prepare(self.extract(pending), load)
 
 
-def skip_stored_rows(rows: DataFrame, load: Load) -> DataFrame:
-    """For a feed on another's cursor, which may hand it the same source rows again."""
-    return rows if load.run.legacy else without_keys_of(rows, load.target.read(), rows.columns)
+def skip_stored_codes(rows: DataFrame, load: Load) -> DataFrame:
+    """The cursor is the barcodes', so it offers the units after the last barcode again."""
+    if load.run.legacy or not load.stored.rows:
+        return rows
+    # Written out, a small delta is known to be small, and picks its products without a shuffle.
+    rows = Snapshot(rows, "codes").rows
+    stored = skew_join(load.target.read(), rows.select("cik_id").distinct(), "cik_id", "left_semi")
+    return without_keys_of(rows, stored, rows.columns)
 
 
 def skip_stored_lines(rows: DataFrame, load: Load) -> DataFrame:
@@ -141,7 +160,7 @@ _LOGISZTIKA = TableSpec(
 _NEW_UNITS = IdCursor(_EAN, "cikmny_id", "cikmny")
 
 PRODUCTS = Feed(_CIKK, IdCursor(_CIKK, "cikk_id", "cik"), products.product_rows)
-ALT_CODES = Feed(_TALTOS, _NEW_UNITS, products.alt_code_rows, skip_stored_rows)
+ALT_CODES = Feed(_TALTOS, _NEW_UNITS, products.alt_code_rows, skip_stored_codes)
 BARCODES = Feed(_EAN, _NEW_UNITS, products.barcode_rows)
 BANS = Feed(_TILTAS, IdCursor(_TILTAS, "tiltas_id", "cikuzf"), products.ban_rows)
 CATEGORIES = copy_feed("ccs", "id", "nomenklatura", f"hierarchia_szint = {CATEGORY_LEVELS}")

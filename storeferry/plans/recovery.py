@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from storeferry.sources.files import Folder
 from storeferry.sources.tables import AppendTable, TableSpec, Target
 from storeferry.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def backfill(source: Source, warehouse: Warehouse, start: str, end: str) -> RunReport:
     """Append the lines between two dotted dates that each site's target lacks, whatever their id.
@@ -73,7 +77,8 @@ def repair(target: Target, expected: DataFrame) -> DataFrame:
         days = [row.group for row in differing_groups(expected, stored, F.col("datum")).collect()]
         damaged = F.col("datum").isin(days) | (F.isnull("datum") & F.lit(None in days))
         expected, stored = expected.where(damaged), stored.where(damaged)
-    target.append(missing_copies(expected, stored), run_no)
+    restored = target.append(missing_copies(expected, stored), run_no)
+    log.info("restored %d rows of %s", restored, target.spec.name)
     return target.read_with_runs().withColumn("restored", F.col("run_no") == run_no).drop("run_no")
 
 

@@ -123,7 +123,7 @@ def sync(
             load = probes.load(feed)
             result.position = load.position
             if (delta := feed.delta(source, load)) is not None:
-                return load.target.stage(delta, run_no)
+                return load.stage(delta, run_no)
         return StagedLoad()
 
     with JobPool(source.spark, workers) as pool:

@@ -54,10 +54,11 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's row count and the largest value of each tracked column."""
+    """A table's row count, the largest value of each tracked column, and its loads, if known."""
 
     rows: int = 0
     largest: Mapping[str, int | date | None] = field(default_factory=dict)
+    loads: int = field(default=0, compare=False)
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,9 @@ class Target(ABC):
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         """Write ``rows`` out of sight. If this or the publishing fails, the stage is kept."""
 
+    def changed_since(self, earlier: TableState) -> bool:
+        return self.state() != earlier
+
     def read(self) -> DataFrame:
         return self.read_with_runs().drop(RUN_NO)
 
@@ -126,7 +130,10 @@ class AppendTable(Target):
         reader = _footer_session(self.folder.spark).read.schema(self.spec.schema)
         maxima = [f"max({column})" for column in self.spec.tracked]
         rows, *largest = reader.parquet(self.folder.path).selectExpr("count(*)", *maxima).first()
-        return TableState(rows, dict(zip(self.spec.tracked, largest)))
+        return TableState(rows, dict(zip(self.spec.tracked, largest)), len(visible))
+
+    def changed_since(self, earlier: TableState) -> bool:
+        return len(self.folder.numbers(RUN_NO)) != earlier.loads
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         draft = Draft(self.folder, _STAGED)

@@ -19,7 +19,7 @@ def config_file(tmp_path):
 @pytest.fixture
 def command(source_of, warehouse, config_file):
     rows = [line(1, "03-01", "03-09 08:00"), line(2, "03-10")]
-    path = source_of(blokk_tet=rows).path
+    path = source_of(blokk_tet=rows, ccscik=[(1, 1, 1), (2, 1, 1)]).path
     config = config_file(f"source.path = '{path}'\nwarehouse.path = '{warehouse.folder.path}'")
     return lambda *arguments: main([*arguments, "--config", config])
 
@@ -46,6 +46,13 @@ def test_drift_names_the_day_that_a_daily_run_missed(command, capsys):
     assert "2024-03-01" in shown and "2024-03-10" not in shown
 
 
+def test_resync_fills_a_gap_below_the_cursor(spark, command, warehouse):
+    links = warehouse.table(feeds.CATEGORY_LINKS.target)
+    links.append(spark.sql("SELECT 2 AS id, 1 AS ccs_id, 1 AS cik_id"))
+    assert command("resync") == 0
+    assert values_of(links.read(), "id") == [1, 2]
+
+
 def test_a_job_writes_its_result(spark, command, tmp_path):
     output = str(tmp_path / "totals")
     assert command("run", "reports.sales.receipt_totals", "--output", output) == 0

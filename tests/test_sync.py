@@ -9,7 +9,7 @@ from storeferry.plans import feeds
 from storeferry.plans.cursors import Run
 from storeferry.plans.sync import SyncFailed, run_log, sync, sync_status
 from storeferry.sources.backoffice import open_source
-from storeferry.sources.warehouse import ParquetWarehouse
+from storeferry.sources.warehouse import DatabaseWarehouse, ParquetWarehouse
 from tests.builders import day, documents, line, rows_of, values_of, write_table
 
 TODAY = Run(day("04-30"))
@@ -86,6 +86,20 @@ def test_rows_that_appear_during_a_run_wait_for_the_next(source_of, warehouse):
     assert values_of(warehouse.table(feeds.ALT_CODES.target).read(), "kod") == ["1/10", "2/10"]
 
 
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_a_run_that_another_overtakes_loads_nothing(source_of, warehouse, new_database, kind):
+    source, feed = source_of(ccscik=[(1, 1, 1)]), feeds.CATEGORY_LINKS
+    warehouse = warehouse if kind == "folder" else DatabaseWarehouse(new_database())
+
+    def let_another_run_finish(rows, load):
+        load.target.append(rows, run_no=2)
+        return rows
+
+    with pytest.raises(SyncFailed, match="another job"):
+        sync(source, warehouse, TODAY, [replace(feed, prepare=let_another_run_finish)])
+    assert values_of(warehouse.table(feed.target).read(), "id") == [1]
+
+
 def test_the_feed_that_moves_a_shared_cursor_must_come_last(source_of, warehouse):
     with pytest.raises(ValueError, match="taltos must load before ean"):
         sync(source_of(), warehouse, TODAY, [feeds.BARCODES, feeds.ALT_CODES])
