@@ -29,8 +29,13 @@ from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TIME, TOTAL,
 from storeferry.sources.backoffice import ExtractSource, Source, SourceLike, open_source
 from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.tables import VersionedTable, output_folder, publish_table
-from storeferry.views import documents
-from storeferry.views.documents import LOGISTICS_MEASURES, LOGISTICS_SUMS_SQL, LOGISTICS_VALUES_SQL
+from storeferry.views.documents import (
+    LOGISTICS_MEASURES,
+    LOGISTICS_SUMS_SQL,
+    LOGISTICS_VALUES_SQL,
+    documents_where,
+    logistics_days,
+)
 from storeferry.views.receipts import CURRENT_LINES_SQL, SALE_COLUMNS_SQL
 
 _STORE_DAY = ("site", "egyseg", "datum")
@@ -136,10 +141,13 @@ class DailyTurnover:
 class RestatedLogistics:
     """The daily logistics totals, corrected when backdated documents arrive.
 
-    Each day carries the day ``as_of`` which it was computed; the latest of these is the cursor.
+    Each day carries the day ``as_of`` which it was computed and the newest ``recorded_at`` seen
+    then. The latest of each tell the next restatement which days and documents are new.
     """
 
-    SCHEMA = struct(datum=DAY, **dict.fromkeys(LOGISTICS_MEASURES, TOTAL), as_of=DAY)
+    SCHEMA = struct(
+        datum=DAY, **dict.fromkeys(LOGISTICS_MEASURES, TOTAL), as_of=DAY, recorded_at=TIME
+    )
 
     def __init__(self, folder: Folder):
         self.table = VersionedTable(folder / "logisztika_restated", self.SCHEMA)
@@ -147,23 +155,21 @@ class RestatedLogistics:
     def restate(self, source: Source, day: date) -> None:
         """Recompute the closed days that are new, or have gained documents, since the last time."""
         source = source.recorded_by(day).where("bzn", before_day("bizonylat_datum", day))
-        touched = self._touched_days(source)
-        if not touched:
+        news = source.table("bzn").where(self._is_news())
+        touched, newest = news.agg(F.collect_set(day_of("bizonylat_datum")), _newest()).first()
+        affected = touched and documents_where(source, _any_of_days("bizonylat_datum", touched))
+        if not affected:
             return
-        affected = documents.documents_where(source, _any_of_days("bizonylat_datum", touched))
-        if affected is None:
-            return
-        fresh = documents.logistics_days(affected).withColumn("as_of", F.lit(day))
-        self.table.merge(fresh, lambda days: latest_rows(days, ["datum"], "as_of"))
+        stamps = {"as_of": F.lit(day), "recorded_at": F.lit(newest).cast(TIME)}
+        fresh = logistics_days(affected).withColumns(stamps)
+        untouched = self.table.read().where(~F.col("datum").isin(touched))
+        self.table.replace(untouched.union(fresh).hint("rebalance"))
 
-    def _touched_days(self, source: Source) -> list[date]:
-        if self.table.version() and (cursor := self.table.read().agg(F.max("as_of")).first()[0]):
-            recorded_since = from_day("recorded_at", cursor + ONE_DAY)
-            closed_since = from_day("bizonylat_datum", cursor)
-            news = source.table("bzn").where(f"{recorded_since} OR {closed_since}")
-        else:
-            news = source.table("bzn")
-        return sorted(news.agg(F.collect_set(day_of("bizonylat_datum"))).first()[0])
+    def _is_news(self) -> Column:
+        as_of, seen = self.table.read().agg(F.max("as_of"), _newest()).first()
+        if as_of is None:
+            return F.lit(True)
+        return (F.col("recorded_at") > seen) | F.expr(from_day("bizonylat_datum", as_of))
 
 
 def apply_corrections(source: Source, folder: Folder, day: date) -> None:
@@ -176,17 +182,22 @@ def apply_corrections(source: Source, folder: Folder, day: date) -> None:
     RestatedLogistics(folder).restate(source, day)
 
 
+def _newest() -> Column:
+    """As text, which passes through Python without being given a time zone."""
+    return F.max("recorded_at").cast("string")
+
+
 def _recorded_in(table: VersionedTable) -> Column:
     """True for the source rows that are no newer than the newest one that ``table`` has seen."""
-    cursor = table.read().agg(F.max("recorded_at").cast("string")).first()[0]
+    cursor = table.read().agg(_newest()).first()[0]
     return F.lit(False) if cursor is None else F.col("recorded_at") <= cursor
 
 
 def _any_of_days(column: str, days: Sequence[date]) -> str:
     """A condition with one range for each run of consecutive days."""
     wanted = {day.toordinal() for day in days}
-    starts = [day for day in days if day.toordinal() - 1 not in wanted]
-    ends = [day for day in days if day.toordinal() + 1 not in wanted]
+    starts = sorted(day for day in days if day.toordinal() - 1 not in wanted)
+    ends = sorted(day for day in days if day.toordinal() + 1 not in wanted)
     return " OR ".join(DateWindow(*run).contains_time(column) for run in zip(starts, ends))
 
 

@@ -10,8 +10,9 @@ from storeferry.functions.dates import DEFAULT_PERIOD, DateWindow, day_of
 from storeferry.functions.ids import IdRange
 from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.feeds import RECEIPT_TARGET
-from storeferry.schemas import BARCODE, BOOK_VALUE, conform
+from storeferry.schemas import BARCODE, BOOK_VALUE, LONG, MONEY, TEXT, TIME, conform, struct
 from storeferry.sources.backoffice import Source, SourceLike, open_source
+from storeferry.sources.jdbc import Database
 from storeferry.views import documents, products
 from storeferry.views.documents import (
     DOCUMENT_VALUES_SQL,
@@ -33,6 +34,20 @@ _VALUE_COLUMNS = (
     "ertek",
 )
 
+DOCUMENT_LINES_SQL = """
+SELECT l.id, l.bzn_id, d.bizonylat_datum, d.egyseg_kod, l.mozgas_minosito_kod, l.mennyiseg
+FROM bzntet l JOIN bzn d ON d.id = l.bzn_id
+"""
+
+_DOCUMENT_LINES = struct(
+    id=LONG,
+    bzn_id=LONG,
+    bizonylat_datum=TIME,
+    egyseg_kod=TEXT,
+    mozgas_minosito_kod=TEXT,
+    mennyiseg=MONEY,
+)
+
 
 def products_after(spark: SparkSession, source: SourceLike, cursor: int = 0) -> DataFrame:
     """The products that lie between a cursor and the newest id."""
@@ -102,6 +117,16 @@ def document_days(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def live_document_lines(database: Database) -> DataFrame:
+    """The lines in a source database with their document's time and store, joined there.
+
+    The newest line is probed first, so the parallel reads agree on where the table ends.
+    """
+    ids = database.id_range("SELECT id FROM bzntet", "id")
+    query = f"{DOCUMENT_LINES_SQL} WHERE {ids.contains('l.id')}"
+    return database.scan(query, _DOCUMENT_LINES, split_by="id", bounds=ids)
+
+
 def flattened_documents(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every value that the logistics feed reads, with its line, document and document type."""
     values = documents.logistics_values(open_source(spark, source))

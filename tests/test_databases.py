@@ -6,6 +6,7 @@ import pytest
 from storeferry.functions.ids import IdRange
 from storeferry.plans import feeds
 from storeferry.plans.cursors import Run
+from storeferry.plans.previews import live_document_lines
 from storeferry.plans.sync import run_log, sync
 from storeferry.quality.master_checks import orphan_audit
 from storeferry.schemas import DAY, LONG, MONEY, SITE_RECEIPTS, SOURCE_TABLES, TEXT, TIME, struct
@@ -15,7 +16,7 @@ from storeferry.sources.jdbc import Database, DatabaseTable
 from storeferry.sources.sites import read_sites
 from storeferry.sources.tables import TableSpec, TableState
 from storeferry.sources.warehouse import DatabaseWarehouse
-from tests.builders import AWKWARD_TEXTS, day, line, rows_of, values_of
+from tests.builders import AWKWARD_TEXTS, day, documents, line, rows_of, values_of
 
 IDS = TableSpec("loaded_ids", struct(id=LONG), tracked=("id",))
 
@@ -109,6 +110,15 @@ def test_a_password_is_not_shown(spark):
     assert "hunter2" not in repr(database)
 
 
+def test_lines_added_after_the_probe_are_not_extracted(new_database, source_of):
+    source, database = source_of(**documents(*[("03-01 09:00", 1)] * 5)), new_database()
+    database.insert(source.table("bzn").where("id <> 2"), "bzn")
+    database.insert(source.table("bzntet").where("id < 5"), "bzntet")
+    lines = live_document_lines(database)
+    database.insert(source.table("bzntet").where("id = 5"), "bzntet")
+    assert values_of(lines, "id") == [1, 3, 4]
+
+
 def test_sites_are_read_as_one_table_wherever_they_are(spark, new_database, source_of, folder):
     source = source_of(blokk_tet=[line(1, "01-01")] * 2)
     rows = source.table("blokk_tet").select(SITE_RECEIPTS.names)

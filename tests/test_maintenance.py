@@ -158,6 +158,14 @@ def test_a_restatement_recomputes_only_the_touched_days(source_of, folder):
     ]
 
 
+def test_a_document_recorded_after_the_days_restatement_is_not_lost(source_of, folder):
+    source = source_of(**documents(("03-01 09:00", 1), ("03-01 10:00", 1, "03-03 15:00")))
+    totals = RestatedLogistics(folder)
+    totals.restate(source.where("bzn", "recorded_at < '2024-03-03 06:00:00'"), day("03-03"))
+    totals.restate(source, day("03-04"))
+    assert values_of(totals.table.read(), "forg_brutto") == [90]
+
+
 def test_corrections_applied_now_and_then_equal_one_build(spark, messy_dir, folder):
     source = open_source(spark, messy_dir)
     for today in ("02-29", "04-20", "06-30"):
