@@ -32,7 +32,7 @@ def enrich_receipt_lines(
         *("cik_id", "product_nev", "ccs_id", "category_kod"),
         "banned IS NOT NULL AS banned",
     )
-    return publish_table(facts, "receipt_facts", output_dir)
+    return publish_table(facts, "receipt_facts", output_dir, partition_by=["datum"])
 
 
 def receipt_totals(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -46,6 +46,10 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(n.removeprefix(prefix)) for n in self.names() if n.startswith(prefix))
 
+    def latest(self, label: str) -> int:
+        """The highest of those numbers, or 0."""
+        return max(self.numbers(label), default=0)
+
     def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the folder from ``rows``, and return their count without a second pass."""
         written = Observation()

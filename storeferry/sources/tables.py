@@ -112,13 +112,13 @@ class AppendTable(Target):
         self.spec = spec
 
     def last_run(self) -> int:
-        return max(self.folder.numbers(RUN_NO), default=0)
+        return self.folder.latest(RUN_NO)
 
     def read_with_runs(self) -> DataFrame:
-        return self._scan(self.folder, self.spec.schema_with_runs)
+        return _scan(self.folder, self.spec.schema_with_runs)
 
     def read_run(self, run_no: int) -> DataFrame:
-        return self._scan(self.folder / f"{RUN_NO}={run_no}", self.spec.schema)
+        return _scan(self.folder / f"{RUN_NO}={run_no}", self.spec.schema)
 
     def state(self) -> TableState:
         """Answered from the statistics in the Parquet footers."""
@@ -145,12 +145,6 @@ class AppendTable(Target):
         publish = partial(draft.publish_as, self.folder / f"{RUN_NO}={run_no}")
         return StagedLoad(count, publish, draft.discard)
 
-    @staticmethod
-    def _scan(folder: Folder, schema: StructType) -> DataFrame:
-        if not folder.exists():
-            return small_frame(folder.spark, [], schema)
-        return folder.spark.read.schema(schema).parquet(folder.path).selectExpr(*schema.names)
-
 
 class VersionedTable:
     """A table that is updated by rewriting only the partitions that change.
@@ -166,7 +160,7 @@ class VersionedTable:
         self._partition = partition
 
     def version(self) -> int:
-        return max(self.folder.numbers(_VERSION), default=0)
+        return self.folder.latest(_VERSION)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those named."""
@@ -247,11 +241,25 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path or scratch(spark, "output").path)
 
 
-def publish_table(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
-    """Store ``rows`` as the next version of the table ``name``, and return them as stored."""
-    table = VersionedTable(output_folder(rows.sparkSession, output_dir) / name, rows.schema)
-    table.replace(rows)
-    return table.read()
+def publish_table(
+    rows: DataFrame, name: str, output_dir: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Store ``rows`` as the next version of the table ``name``, and return them as stored.
+
+    Each ``version=<n>`` folder is a whole, plain Parquet table; readers take the newest.
+    """
+    folder = output_folder(rows.sparkSession, output_dir) / name
+    draft = Draft(folder, _STAGED)
+    draft.write_parquet(_gathered(rows, partition_by), partition_by)
+    draft.publish_as(folder / f"{_VERSION}={folder.latest(_VERSION) + 1}")
+    return _scan(draft, rows.schema)
+
+
+def _scan(folder: Folder, schema: StructType) -> DataFrame:
+    """Spark moves partition columns to the end; this puts them back in their place."""
+    if not folder.exists():
+        return small_frame(folder.spark, [], schema)
+    return folder.spark.read.schema(schema).parquet(folder.path).selectExpr(*schema.names)
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
