@@ -31,6 +31,10 @@ class Landing:
         After a crash the last batch comes again, with the same number and rows. The checkpoint
         lies inside ``output``, so that the progress and its result cannot be parted by mistake.
         """
+        checkpoint = output / "_checkpoint"
+        if output.names() and not checkpoint.exists():
+            # Batch numbers would start again, and new rows would be skipped as already applied.
+            raise FileExistsError(f"{output.path} has content but no checkpoint")
         reader = output.spark.readStream.schema(schema).options(
             recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE
         )
@@ -39,7 +43,7 @@ class Landing:
         query = (
             reader.parquet(self.path)
             .writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id + 1))
-            .option("checkpointLocation", (output / "_checkpoint").path)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(availableNow=True)
             .start()
         )

@@ -77,6 +77,12 @@ def test_every_delivery_is_appended_once(stream):
     assert_rows(result, [tuple(row[column] for column in result.columns) for row in DELIVERIES])
 
 
+def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, tmp_path, folder):
+    (folder / "run_no=1").write_parquet(spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        receipts.append_deliveries(Landing(str(tmp_path / "landing")), folder)
+
+
 def test_an_older_row_never_replaces_the_latest_state(stream):
     expected = []
     for key, rows in grouped(DELIVERIES, "site", "trx_id"):
