@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _sync(args: Namespace) -> Work:
     """Load what the warehouse lacks; with two dates, also recover the receipts between them."""
     if args.start is None:
-        run = Run(args.as_of, legacy=args.legacy)
+        run = Run(args.as_of, recover=args.recover, legacy=args.legacy)
     elif args.end is None:
         raise ValueError("give both a start and an end date, or neither")
     else:
@@ -147,7 +147,9 @@ def _parser() -> ArgumentParser:
     command = add("sync", _sync, dated)
     command.add_argument("start", nargs="?", help="the first day to recover, YYYY.MM.DD")
     command.add_argument("end", nargs="?", help="the last day to recover")
-    command.add_argument("--legacy", action="store_true", help="use the previous loader's rules")
+    rules = command.add_mutually_exclusive_group()
+    rules.add_argument("--recover", action="store_true", help="fill gaps in the daily window too")
+    rules.add_argument("--legacy", action="store_true", help="use the previous loader's rules")
     command.add_argument("--workers", type=int, default=DEFAULT_WORKERS, help="feeds at a time")
 
     add("status", _status, dated)

@@ -32,16 +32,14 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
     baskets = skew_join(items, singles, "item").groupBy("basket").agg(rarest_first.alias("rest"))
     baskets = baskets.selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1 AS baskets")
+    projected = Snapshot(_project(baskets), "projected")
     while True:
-        projected = Snapshot(_project(baskets), "projected").rows
-        grown = Snapshot(_frequent_extensions(projected, min_baskets), "sets")
-        if not grown.count:
-            return found
+        with projected as current:
+            grown = Snapshot(_frequent_extensions(current.rows, min_baskets), "sets")
+            if not grown.count:
+                return found
+            projected = Snapshot(_project(_pruned(current.rows, grown.rows)), "projected")
         found = found.union(grown.rows.selectExpr("sort_array(prefix || array(item))", "baskets"))
-        extensions = grown.rows.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-        baskets = skew_join(projected, extensions.where("size(frequent) > 1"), "prefix").selectExpr(
-            "prefix", "array_intersect(rest, frequent) AS rest", "baskets"
-        )
 
 
 def _project(baskets: DataFrame) -> DataFrame:
@@ -56,3 +54,11 @@ def _project(baskets: DataFrame) -> DataFrame:
 def _frequent_extensions(projected: DataFrame, min_baskets: int) -> DataFrame:
     extended = projected.withColumn("item", F.explode("rest")).groupBy("prefix", "item")
     return extended.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
+
+
+def _pruned(projected: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Keep behind each prefix only the items that are frequent with it."""
+    frequent = extensions.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
+    return skew_join(projected, frequent.where("size(frequent) > 1"), "prefix").selectExpr(
+        "prefix", "array_intersect(rest, frequent) AS rest", "baskets"
+    )

@@ -44,6 +44,6 @@ def number_gaps(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     )
     return (
         inside.unionByName(between)
-        .where("CASE WHEN low < high THEN low + 1 < high END")
+        .where("try_add(low, 1) < high")
         .selectExpr(*keys, "low + 1 AS first_missing", "high - 1 AS last_missing")
     )

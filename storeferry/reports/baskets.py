@@ -39,9 +39,10 @@ def frequent_product_sets(
     min_share: Fraction = Fraction(1, 1000),
 ) -> DataFrame:
     """Every set of products, of any size, on at least ``min_receipts`` and ``min_share`` of all."""
-    items = Snapshot(basket_items(open_source(spark, source)), "basket-items").rows
-    receipts = _count_baskets(items)
-    return frequent_sets(items, max(min_receipts, math.ceil(receipts * min_share))).select(
+    with Snapshot(basket_items(open_source(spark, source)), "basket-items") as items:
+        receipts = _count_baskets(items.rows)
+        found = frequent_sets(items.rows, max(min_receipts, math.ceil(receipts * min_share)))
+    return found.select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("receipt_count"),

@@ -37,6 +37,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # The plan is rendered after every stage, which here can take longer than the stage.
+        "spark.sql.ui.explainMode": "simple",
     }
 
 

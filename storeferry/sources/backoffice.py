@@ -64,7 +64,7 @@ class Source(ABC):
 
     @abstractmethod
     def sites(self) -> list[str]:
-        """The names of the sites that keep receipts."""
+        """The names of the sites that keep receipts. Each is a database, so there are few."""
 
     @abstractmethod
     def recorded_by(self, day: date) -> Source:

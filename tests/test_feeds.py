@@ -125,6 +125,14 @@ def test_a_dated_run_and_a_gap_below_the_cursor(source_of, warehouse, legacy, id
         assert values_of(load(source, warehouse, feeds.MAIN_RECEIPTS, dated), "id") == ids
 
 
+@pytest.mark.parametrize(("recover", "ids"), [(False, [2]), (True, [1, 2])])
+def test_a_line_that_shows_after_a_higher_id(source_of, warehouse, recover, ids):
+    source = source_of(blokk_tet=[line(1, "03-01", "03-02 08:00"), line(2, "03-01")])
+    for today in ("03-01", "03-02"):
+        target = load(source, warehouse, feeds.MAIN_RECEIPTS, Run(day(today), recover=recover))
+    assert values_of(target, "id") == ids
+
+
 def test_every_site_has_a_target_of_its_own_with_a_safe_name():
     sites = ["main", "Main", "main ", "trafik", "", "../up", "_2e_", "."]
     names = {feeds.receipt_feed(site).name for site in sites}
