@@ -23,7 +23,7 @@ from storeferry.functions.dates import (
 )
 from storeferry.functions.ids import id_block
 from storeferry.operators.history import version_history
-from storeferry.operators.joins import within_bounds_of
+from storeferry.operators.joins import skew_join, within_bounds_of
 from storeferry.operators.ranking import latest_rows
 from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TIME, TOTAL, struct
 from storeferry.sources.backoffice import ExtractSource, Source, SourceLike, open_source
@@ -67,7 +67,12 @@ class CurrentLines:
 
     def refresh(self, source: Source) -> None:
         """Merge the rows recorded since the newest one in the table."""
-        self.merge(source.table("blokk_tet").where(~_recorded_in(self.table)))
+        rows = source.table("blokk_tet")
+        if not self.table.version():
+            self.merge(rows)
+            return
+        with Snapshot(rows.where(~_recorded_in(self.table)), "batch") as batch:
+            self.merge(batch.rows)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new lines and replace older states. A batch with no news writes nothing."""
@@ -111,10 +116,15 @@ class DailyTurnover:
             self.table.replace(self._add_up(self._effect(rows, 1)))
             return
         counted = _recorded_in(self.table)
-        nearby = within_bounds_of(rows, rows.where(~counted), ["trx_id"])
-        added = self._effect(nearby.where(~counted), 1)
-        replaced = self._effect(nearby.where(counted), -1).join(added, list(LINE_KEY), "left_semi")
-        with Snapshot(self._add_up(added.unionByName(replaced)), "changes") as changes:
+        with Snapshot(self._effect(rows.where(~counted), 1), "added") as added:
+            if not added.count:
+                return
+            nearby = within_bounds_of(rows.where(counted), added.rows, ["trx_id"])
+            replaced = skew_join(nearby, added.rows, list(LINE_KEY), "left_semi")
+            self._apply(added.rows.unionByName(self._effect(replaced, -1)))
+
+    def _apply(self, effects: DataFrame) -> None:
+        with Snapshot(self._add_up(effects), "changes") as changes:
             self.table.merge(changes.rows, lambda rows: self._add_up(rows).where("line_count > 0"))
 
     @staticmethod
