@@ -45,6 +45,9 @@ class Database:
         """Have the database answer a probe."""
         return self._reader(query).load().first()
 
+    def column_names(self, query: str) -> list[str]:
+        return self._reader(query).load().columns
+
     def id_range(self, query: str, column: str) -> IdRange:
         probe = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM ({query}) ids"
         return IdRange(*self.scan(probe, struct(low=LONG, high=LONG)).first())
@@ -65,7 +68,7 @@ class Database:
         reader = self._reader(query)
         if any(column.dataType == TIME for column in schema):
             # Spark shifts a zone-less timestamp by the JVM's offset from UTC, but not its text.
-            stored = zip(reader.load().columns, schema)
+            stored = zip(self.column_names(query), schema)
             texts = [f"`{name}` string" for name, column in stored if column.dataType == TIME]
             reader = reader.option("customSchema", ", ".join(texts))
         if split_by and not (ids := bounds or self.id_range(query, split_by)).is_empty:
@@ -159,8 +162,9 @@ class DatabaseTable(Target):
     def state(self) -> TableState:
         if not self.database.has_table(self.spec.name):
             return TableState()
-        figures = ["COUNT(*) AS stored_rows", *(f"MAX({c}) AS max_{c}" for c in self.spec.tracked)]
-        probe = f"SELECT {', '.join(figures)} FROM {self.spec.name}"
+        names = self._stored_names()
+        maxima = "".join(f", MAX({names[c]}) AS max_{c}" for c in self.spec.tracked)
+        probe = f"SELECT COUNT(*) AS stored_rows{maxima} FROM {self.spec.name}"
         kinds = {column: self.spec.schema[column].dataType for column in self.spec.tracked}
         rows, *largest = self.database.scan(probe, struct(stored_rows=LONG, **kinds)).first()
         return TableState(rows, dict(zip(self.spec.tracked, largest)))
@@ -201,9 +205,17 @@ class DatabaseTable(Target):
     def _scan(self) -> DataFrame:
         if not self.database.has_table(self.spec.name):
             return self._no_rows()
-        ids = (c for c in self.spec.tracked if self.spec.schema[c].dataType == LONG)
+        names = self._stored_names()
+        ids = (names[c] for c in self.spec.tracked if self.spec.schema[c].dataType == LONG)
         query = f"SELECT * FROM {self.spec.name}"
         return self.database.scan(query, self._stored_schema, split_by=next(ids, None))
 
+    def _stored_names(self) -> dict[str, str]:
+        """What the table calls each column; one that predates the sync may have its own names."""
+        stored = self.database.column_names(f"SELECT * FROM {self.spec.name}")
+        if len(stored) != len(self._stored_schema):
+            raise ValueError(f"{self.spec.name} must have the columns {self._stored_schema.names}")
+        return dict(zip(self._stored_schema.names, stored))
+
     def _no_rows(self) -> DataFrame:
         return small_frame(self.database.spark, [], self._stored_schema)

@@ -81,6 +81,22 @@ def test_a_load_that_the_database_refuses_halfway_leaves_no_row(spark, new_datab
     assert table.state() == TableState(5, {"id": 4})
 
 
+def test_an_existing_table_is_continued_under_its_own_names_and_types(new_database, source_of):
+    database = new_database()
+    database.execute(
+        "CREATE TABLE grill_besz (id INT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,"
+        " nap DATE, bolt VARCHAR(10), osszeg DOUBLE, mozgas VARCHAR(3))"
+    )
+    database.execute("INSERT INTO grill_besz VALUES (40, '2024-03-01', '001', 10, '103')")
+    warehouse, feed = DatabaseWarehouse(database), feeds.GRILL_PURCHASES
+    source = source_of(**documents(("03-01 09:00", 1), ("03-02 09:00", 1)))
+    sync(source, warehouse, Run(day("03-03")), [feed])
+    assert rows_of(warehouse.table(feed.target).read()) == [
+        (40, day("03-01"), "001", 10, "103"),
+        (41, day("03-02"), "001", 20, "103"),
+    ]
+
+
 def test_a_task_that_commits_twice_repeats_no_row(spark, new_database, monkeypatch):
     insert, repeats = Database.insert, [spark.range(3)]
 
