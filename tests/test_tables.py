@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -131,6 +132,13 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert one.path != other.path and one.path.startswith(shared)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch(Mock(sparkContext=context, conf={}), "work")
+
+
 def test_a_scope_clears_only_the_scratch_folders_made_inside_it(spark):
     earlier = Snapshot(spark.range(3), "earlier")
     with scratch_scope():
