@@ -132,6 +132,7 @@ def receipt_feed(site: str) -> Feed:
     return Feed(spec, LookbackCursor(spec, site), extract, skip_stored_lines)
 
 
+# The BI tables, with their columns in the order in which loads bind them.
 RECEIPT_TARGET = struct(id=LONG, **SALE_COLUMNS)
 
 _CIKK = TableSpec(
@@ -168,11 +169,14 @@ CATEGORY_LINKS = copy_feed("ccscik", "id", "cikk_csoport")
 MAIN_RECEIPTS = receipt_feed(MAIN_SITE)
 TOBACCO_RECEIPTS = receipt_feed(TOBACCO_SITE)
 GRILL_PURCHASES = Feed(
-    _GRILL, ClosedDayCursor(_GRILL, time(0, 0, 0)), documents.grill_purchases, number_rows
+    _GRILL,
+    ClosedDayCursor(_GRILL, legacy_cutoff=time(0, 0, 0)),
+    documents.grill_purchases,
+    number_rows,
 )
 LOGISTICS = Feed(
     _LOGISZTIKA,
-    ClosedDayCursor(_LOGISZTIKA, time(23, 59, 59)),
+    ClosedDayCursor(_LOGISZTIKA, legacy_cutoff=time(23, 59, 59)),
     documents.logistics_days,
     number_rows,
 )

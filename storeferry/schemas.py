@@ -53,6 +53,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+# What a receipt line says about its sale, in the order in which source and targets keep it.
 SALE_COLUMNS = dict(
     egyseg=TEXT,
     pt_gep=INT,

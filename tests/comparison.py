@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -26,7 +27,7 @@ def assert_job_matches_sql(
 ) -> None:
     """The same columns, types and rows in any order; floating point to nine digits."""
     with JobPool(spark) as pool:
-        results = list(pool.map(lambda folder: job(spark, str(folder)).toArrow(), folders))
+        results = list(pool.map(lambda folder: _computed(job(spark, str(folder))), folders))
     for folder, actual in zip(folders, results):
         expected = run_sql(sql, folder)
         assert _columns(actual) == _columns(expected), folder.name
@@ -36,6 +37,15 @@ def assert_job_matches_sql(
                 assert row == tuple(_tolerant(value) for value in wanted), folder.name
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _computed(result: DataFrame) -> pa.Table:
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    return result.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, _type_name(column.type)) for column in table.schema]
 

@@ -15,6 +15,7 @@ from storeferry.reports import assortment, sales, stock
 from storeferry.sources.backoffice import open_source
 from storeferry.sources.sites import read_sites
 from tests.builders import day, rows_of
+from tests.comparison import plan_of
 
 TODAY = Run(day("04-30"))
 
@@ -25,10 +26,6 @@ def source(spark, data_dir, configure):
     return open_source(spark, data_dir / "sf0.01")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def scan_of(rows, table: str) -> str:
     (scan,) = re.findall(rf"FileScan.*/{table}\b.*", plan_of(rows))
     return scan
