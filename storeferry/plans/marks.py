@@ -37,10 +37,17 @@ def newest_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
-def newest_leaf_category(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The newest category of the last level, which is as far as the category feed goes."""
-    cursor = feeds.CATEGORIES.cursor
-    return _newest(open_source(spark, source).table(cursor.table).where(cursor.bounded_by))
+def newest_bounding_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The same for the feeds that only a part of their table bounds.
+
+    For the categories that is their last level, and for the receipts their own site.
+    """
+    source, cursor = open_source(spark, source), feeds.CATEGORIES.cursor
+    parts = {feed.name: feed.extract(source) for feed in feeds.RECEIPT_FEEDS}
+    parts[feeds.CATEGORIES.name] = source.table(cursor.table).where(cursor.bounded_by)
+    return _stack(
+        _newest(rows).select(F.lit(name).alias("feed"), "id") for name, rows in parts.items()
+    )
 
 
 def final_id_cursors(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -180,8 +187,12 @@ SELECT source_table, max(id) AS id FROM (
 GROUP BY source_table
 """
 
-NEWEST_LEAF_CATEGORY_SQL = """
-SELECT * FROM ccs WHERE id = (SELECT max(id) FROM ccs WHERE hierarchia_szint = 5)
+NEWEST_BOUNDING_IDS_SQL = """
+SELECT feed, max(id) AS id FROM (
+    SELECT 'nomenklatura' AS feed, id FROM ccs WHERE hierarchia_szint = 5
+    UNION ALL SELECT 'blokk', trx_id FROM blokk_tet WHERE site = 'main'
+    UNION ALL SELECT 'trafik_blokk', trx_id FROM blokk_tet WHERE site = 'trafik')
+GROUP BY feed
 """
 
 FINAL_ID_CURSORS_SQL = f"""
@@ -208,7 +219,7 @@ UNION ALL SELECT 'ean', count(*) FROM ({UNIT_CODES_SQL}) WHERE cikmny_id > 0 AND
 UNION ALL SELECT 'taltos', count(*) FROM ({UNIT_CODES_SQL}) WHERE cikmny_id > 0 AND kpc_id = 10
 UNION ALL SELECT 'tiltas', count(*) FROM ({BAN_ROWS_SQL}) WHERE tiltas_id > 0
 UNION ALL SELECT 'nomenklatura', count(*) FROM ccs
-WHERE id BETWEEN 1 AND (SELECT id FROM ({NEWEST_LEAF_CATEGORY_SQL}))
+WHERE id BETWEEN 1 AND (SELECT max(id) FROM ccs WHERE hierarchia_szint = 5)
 UNION ALL SELECT 'cikk_csoport', count(*) FROM ccscik WHERE id > 0
 UNION ALL SELECT unnest(['blokk', 'trafik_blokk', 'grill_besz', 'logisztika']), 0
 """

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from storeferry.session import build_session, local_settings
 from storeferry.sources.backoffice import Source, open_source
-from storeferry.sources.files import Folder
+from storeferry.sources.files import Folder, scratch_scope
 from storeferry.sources.jdbc import Database
 from storeferry.sources.warehouse import ParquetWarehouse
 from tests.builders import messy_tables, write_extracts
@@ -19,7 +19,7 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         # Failed tasks get a second attempt, as on a cluster.
         "spark.master": "local[4,2]",
@@ -30,7 +30,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(local_settings(4) | settings)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    with scratch_scope():
+        yield session
 
 
 @pytest.fixture(scope="session")
