@@ -100,13 +100,18 @@ def skip_stored_codes(rows: DataFrame, load: Load) -> DataFrame:
 def skip_stored_lines(rows: DataFrame, load: Load) -> DataFrame:
     """When recovering, keep the lines that the target has under no date at all.
 
-    The missing ids are found first. They are usually few, and the wide rows then need no shuffle.
+    Only ids up to the cursor need looking up. The missing ones among them are found first; they
+    are usually few, and the wide rows then need no shuffle.
     """
     if not load.run.recover:
         return rows
-    ids = IdRange(load.position.lo, load.position.hi)
-    missing = missing_keys(rows, load.target.read().where(ids.contains("id")), ["id"])
-    return skew_join(rows, Snapshot(missing, "missing-ids").rows, "id", "left_semi")
+    passed = IdRange(load.position.lo, min(load.position.hi, load.position.hwm))
+    if passed.is_empty:
+        return rows
+    doubtful, stored = (side.where(passed.contains("id")) for side in (rows, load.target.read()))
+    missing = Snapshot(missing_keys(doubtful, stored, ["id"]), "missing-ids").rows
+    beyond = rows.where(f"id > {passed.high}")
+    return skew_join(doubtful, missing, "id", "left_semi").unionByName(beyond)
 
 
 def number_rows(rows: DataFrame, load: Load) -> DataFrame:
