@@ -22,7 +22,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         # Failed tasks get a second attempt, as on a cluster.
-        "spark.master": "local[4,2]",
+        "spark.master": "local[*,2]",
         # A zone with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Europe/Budapest",
         "spark.log.level": "OFF",
