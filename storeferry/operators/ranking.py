@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from storeferry.session import small_frame
 from storeferry.sources.files import Snapshot
 
 
@@ -47,16 +48,19 @@ def with_running_totals(
     # One row per shuffle partition, whatever the size of the table.
     sums = [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
     per_range = ranged.groupBy("_range").agg(*sums)
-    starts, reached = [], [0] * len(amounts)
-    for number, *own in sorted(per_range.collect()):
-        starts.append((number, *reached))
-        reached = [before + added for before, added in zip(reached, own)]
-    offsets = F.broadcast(small_frame(rows.sparkSession, starts, per_range.schema))
+    found = {row["_range"]: row for row in per_range.collect()}
+    numbers = range(max(found, default=0) + 1)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {n: F.col(n) + F.zeroifnull(F.sum(a).over(so_far)) for n, a in amounts.items()}
-    finals = {f"final_{name}": F.lit(overall) for name, overall in zip(amounts, reached)}
-    return ranged.join(offsets, "_range").withColumns(totals | finals).drop("_range")
+    totals, finals = {}, {}
+    for name, amount in amounts.items():
+        kind = per_range.schema[name].dataType
+        own = (found[number][name] if number in found else 0 for number in numbers)
+        *starts, final = accumulate(own, initial=0)
+        start = F.split(F.lit(",".join(map(str, starts))), ",").cast(ArrayType(kind))
+        totals[name] = start[F.col("_range")] + F.zeroifnull(F.sum(amount).over(so_far))
+        finals[f"final_{name}"] = F.lit(final)
+    return ranged.withColumns(totals | finals).drop("_range")
 
 
 def with_row_numbers(

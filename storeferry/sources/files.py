@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 << 20
+
 _open_scopes: list[list[Draft]] = []
 
 
@@ -26,6 +30,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which means the same to any process."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -65,10 +74,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file; an existing one is an error."""
         stream = self._system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -91,16 +103,25 @@ class Draft(Folder):
         self._system.delete(self._location, True)
 
 
-def scratch(spark: SparkSession, label: str) -> Draft:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach."""
+def scratch_root(spark: SparkSession) -> Folder:
+    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="storeferry-"))
-        root = context.getCheckpointDir()
-    draft = Draft(Folder(spark, root) / f"storeferry-{context.applicationId}", label)
+        root = _single_machine_root()
+    return Folder(spark, f"{root}/storeferry-{context.applicationId}")
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='storeferry-')}"
+
+
+def scratch(spark: SparkSession, label: str) -> Draft:
+    """A new folder in the scratch space."""
+    draft = Draft(scratch_root(spark), label)
     if _open_scopes:
         _open_scopes[-1].append(draft)
     return draft
@@ -127,11 +148,19 @@ class Snapshot:
     result that is yet to be computed may depend on them.
     """
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()):
         self._folder = scratch(rows.sparkSession, label)
-        self.count = self._folder.write_parquet(rows)
+        self.count = self._folder.write_parquet(rows, partition_by)
         self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder.path)
 
+    @property
+    def is_small(self) -> bool:
+        return self.count <= BROADCAST_ROWS and self._folder.size_in_bytes() <= BROADCAST_BYTES
+
+    def lookup(self) -> DataFrame:
+        """The rows as a side of a join: broadcast if they are small, and otherwise shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def __enter__(self) -> Snapshot:
         return self
 
