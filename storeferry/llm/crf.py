@@ -12,6 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+# Stronger edges would let a loop of tokens confirm itself, whatever their features say.
+_STRONGEST_COUPLING = 1.0
+# A feature of fewer groups of nodes could only learn those by heart.
+_FEWEST_GROUPS = 4
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -49,12 +54,14 @@ class SkipChainCRF:
         return _normalised(beliefs)
 
     def fit(
-        self, graph: Graph, labels: np.ndarray, updates: int = 60, penalty: float = 0.3
+        self, graph: Graph, labels: np.ndarray, updates: int = 80, penalty: float = 0.2
     ) -> None:
         """Maximise the L2-penalised likelihood by Adam, with beliefs in place of marginals."""
         count = len(self.transitions)
-        keys, uses = np.unique_counts(np.append(graph.features, graph.shared_features))
-        self._known = pd.Index(keys[uses > 1])
+        own = {"key": graph.features.ravel(), "group": np.resize(graph.groups, graph.features.size)}
+        once_per_group = pd.DataFrame(own).drop_duplicates()["key"]
+        keys, uses = np.unique_counts(np.append(once_per_group, graph.shared_features))
+        self._known = pd.Index(keys[uses >= _FEWEST_GROUPS])
         self.weights = np.zeros((count, len(self._known) + 1))
         own, shared = self._look_up(graph)
         truth = np.eye(count)[:, labels]
@@ -75,9 +82,11 @@ class SkipChainCRF:
             gradients = [by_feature, chain, np.trace(skip)]
             for values, gradient, (mean, square) in zip(parameters, gradients, moments):
                 gradient = gradient - penalty * values
-                mean += 0.3 * (gradient - mean)
-                square += 0.2 * (gradient**2 - square)
-                values += 0.4 * (1 - update / updates) * mean / (np.sqrt(square) + 0.5)
+                mean += 0.2 * (gradient - mean)
+                square += 0.1 * (gradient**2 - square)
+                values += 0.2 * (1 - update / updates) * mean / (np.sqrt(square) + 0.5)
+            for couplings in (self.transitions, self.agreement):
+                couplings.clip(-_STRONGEST_COUPLING, _STRONGEST_COUPLING, out=couplings)
 
     def _look_up(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         own, shared = (

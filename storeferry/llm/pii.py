@@ -26,14 +26,14 @@ KINDS = PATTERN_KINDS + LABELS[1:]
 Example = tuple[str, Sequence[Span]]
 
 _UPPER, _LOWER, _DIGIT, _CAPITAL, _ASSIGNS = 1, 2, 4, 8, 16
-_BYTE_TRAITS = np.array(
+# The traits of all characters that UTF-8 writes in one or two bytes.
+_TRAITS = np.array(
     [
-        _UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdigit() + _ASSIGNS * (c in b"=:")
-        for c in (bytes([byte]) for byte in range(256))
+        _UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdecimal() + _ASSIGNS * (c in "=:")
+        for c in map(chr, range(0x800))
     ],
     np.uint8,
 )
-_IS_CAPITAL = np.array([chr(code).isupper() for code in range(0x800)])
 _LENGTH_STEPS = [2, 3, 6, 10, 16]
 _LONGEST_GAP = 4
 
@@ -65,9 +65,11 @@ class Mentions:
         shape = combine(case, np.searchsorted(_LENGTH_STEPS, self.ends - self.starts, "right"))
         before, after = self._gaps()
         previous = combine(self._nearby(self._hashes, -1), before)
+        # Behind a capitalised word, such as a given name, the cue lies one further back.
+        between = np.where(self.continues(), self._nearby(cases, -1), previous)
         contexts = [
             previous,
-            combine(self._nearby(self._hashes, -2), previous),
+            combine(self._nearby(self._hashes, -2), between),
             combine(self._nearby(self._hashes, 1), after),
         ]
         prefix = self.words.hash_spans(self.starts, np.minimum(self.starts + 4, self.ends))
@@ -160,7 +162,7 @@ class Tagger:
         return found
 
 
-def train_tagger(examples: Sequence[Example], confidence: float = 0.6) -> Tagger:
+def train_tagger(examples: Sequence[Example], confidence: float = 0.7) -> Tagger:
     """Fit the CRF on a sample of texts with their ``name`` and ``secret`` spans."""
     mentions = Mentions([text.encode() for text, _ in examples])
     starts = mentions.words.code_points(mentions.owners, mentions.starts)
@@ -217,10 +219,11 @@ def _traits(words: Words) -> np.ndarray:
     """Per token, the kinds of characters in it and in the gap after it, as bits."""
     if not len(words):
         return np.zeros(0, np.uint8)
-    lead, following = (words.original[words.starts + n].astype(np.int16) for n in (0, 1))
-    first = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | following & 0x3F, lead * (lead < 0x80))
-    traits = np.bitwise_or.reduceat(_BYTE_TRAITS[words.original], words.starts)
-    return traits | _IS_CAPITAL[first] * np.uint8(_CAPITAL | _UPPER)
+    data = words.original
+    own = np.frombuffer(bytearray(data).translate(_TRAITS[:0x80].tobytes() + bytes(0x80)), np.uint8)
+    wide = np.flatnonzero(data >> 5 == 0b110)
+    own[wide] = _TRAITS[(data[wide].astype(np.int16) & 0x1F) << 6 | data[wide + 1] & 0x3F]
+    return np.bitwise_or.reduceat(own, words.starts) | (own[words.starts] & _UPPER) * _CAPITAL
 
 
 def _skips(groups: np.ndarray) -> np.ndarray:

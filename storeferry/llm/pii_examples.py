@@ -7,7 +7,9 @@ Everything inserted is made up by a seeded random generator.
 
 from __future__ import annotations
 
+import re
 import string
+from itertools import pairwise
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -24,99 +26,119 @@ _GIVEN_NAMES = """
     María Maria Carmen Laura
 """.split()
 
-# Sentences that introduce a person, name something else, mention either again, or hold a secret.
+# Phrases that introduce a person, name something else, or hold a secret, parted by bars.
 _PEOPLE = """
-    We wrote to Mr. {last} about it. | Mrs. {last} called twice. | Ask Ms. {first} {last} today.
-    Dr. {last} will see you. | It was signed by Dr. {first} {last}. | Prof. {last} disagrees.
-    Mr {last} was late. | My name is {first} {last}. | Hello, my name is {last} and I am new.
-    Dear {last}, | Dear {first} {last}, thank you. | Kind regards, {first} {last}
-    Name: {first} {last} | Patient: {first} {last} | Written by {first} {last}
-    Herr {last} kommt morgen. | Das hat Frau {first} {last} gesagt. | Ich heiße {first} {last}.
-    Mein Name ist {first} {last}. | Monsieur {last} est absent. | Merci à Madame {first} {last}.
-    Mme {last} arrive. | Je m'appelle {first} {last}. | El señor {last} no está.
-    La Sra. {last} llamó. | Vino el Sr. {first} {last}. | Me llamo {first} {last}.
-"""
-_FULL_NAMES = """
-    {given} {last} joined later. | I met {given} {last} there. | Please contact {given} {last}.
-    Gestern kam {given} {last} vorbei. | Selon {given} {last}, oui. | Habló {given} {last} ayer.
+    Mr. | Mr | Mrs. | Ms. | Dr. | Dr. | Prof. | my name is | My name is | Dear | Kind regards,
+    Name: | Patient: | written by | Herr | Frau | ich heiße | Mein Name ist | Monsieur | Madame
+    Mme | je m'appelle | señor | señora | Sr. | Sra. | me llamo
 """
 _THINGS = """
-    We drove to {place} in May. | The office in {place} is closed. | They live on {place} Street.
-    {place} Inc. raised its prices. | It runs on {place} Server. | New {place} is far away.
-    The {place} River is wide. | Title: {place} | Er wohnt in {place}. | Das Haus der {place} AG.
-    Elle habite à {place}. | Vive en {place}. | Note: see the Annual Report on Monday.
-    Set width=120px or mode = "fast" first. | See commit {code} for details. | Version: v2beta
-    The checksum is {code}. | sha256={code} | The password is too short. | The token has expired.
-"""
-_MENTIONS = """
-    {again} was mentioned again. | Nobody had heard of {again}. | That is why {again} matters.
-    All agreed that {again} is well known. | {again} war bekannt. | On parle de {again}.
-    Nadie conoce {again}. | {again} came first. | Later, {again} changed. | It was {again}'s turn.
+    {place} | {place} {other} | {other} {place} | {other} {other} {place} | {place} {place} {place}
+    {place} Street | {place} Inc. | New {place} | the {other} {place} | in {place} | Title: {place}
+    the {acronym} {other} {other} {other} | {other} {other} {other} {other} | {acronym} {acronym}
+    das {place} | à {place} | width=120px | mode = "fast" | commit {code} | sha256={code} | {code}
+    Version: v2beta | the password | the token | Note: see | {acronym} | {acronym} | {place:upper}
 """
 _SECRETS = """
     password={secret} | Password: {secret} | passwd = "{secret}" | token = "{secret}"
     token={secret} | api_key={secret} | API key: {secret} | secret = '{secret}'
-    "secret": "{secret}" | Authorization: Bearer {secret} | Passwort: {secret}
-    Mot de passe : {secret} | Contraseña: {secret} | use {access_key} here | {access_key}
+    "secret": "{secret}" | Bearer {secret} | Passwort: {secret} | mot de passe : {secret}
+    contraseña: {secret} | {access_key} | {access_key}
+"""
+
+# What may stand before and after any phrase, so that it tells the tagger nothing.
+_OPENINGS = """
+    | | | | Yesterday | Later, | We wrote to | I met | That is why | Please contact | All agreed that
+    It was | Nobody had heard of | Gestern kam | Das hat | Selon | On parle de | Vino | Nadie conoce
 """
-_KINDS = {"first": "name", "given": "name", "last": "name"}
-_KINDS |= {"secret": "secret", "access_key": "secret"}
+_ENDINGS = (".", ",", "!", "", "'s turn.", " came first.", " was there.", " and others.", " today.")
+_ENDINGS += (" is known.", " has left.", " war bekannt.", " est absent.", " llamó ayer.")
+
+_ACCESS_KEY_PREFIX = "AKIA"
+_KINDS = {"first": "name", "last": "name", "secret": "secret", "access_key": "secret"}
 
 
 def planted_examples(
-    docs: DataFrame, examples: int = 900, sample: int = 300, longest: int = 2000, seed: int = 0
+    docs: DataFrame, examples: int = 1400, sample: int = 200, longest: int = 2000, seed: int = 0
 ) -> list[Example]:
-    """Annotated texts, of which up to ``sample`` are built on documents of ``longest`` bytes or less.
+    """Annotated texts; up to ``sample`` are built on documents of at most ``longest`` bytes.
 
     The others hold inserted sentences only, so an empty corpus gives a working tagger too.
     """
     short = docs.select("text").where(F.octet_length("text").between(1, longest))
     drawn = short.orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample)
-    backgrounds = [row.text for row in drawn.collect()]
+    backgrounds = [row.text for row in drawn.collect() if not _has_cue(row.text)]
     backgrounds += [""] * (examples - len(backgrounds))
     random = Random(seed)
     return [_plant(background, random) for background in backgrounds]
 
 
+def _has_cue(text: str) -> bool:
+    """Such a document may hold real personal data, which must not be taught as ordinary text."""
+    cues = [option.partition("{")[0] for option in _options(_PEOPLE) + _options(_SECRETS)]
+    return any(cue in text for cue in (*cues, *_GIVEN_NAMES, _ACCESS_KEY_PREFIX) if cue)
+
+
 def _plant(background: str, random: Random) -> Example:
     values = {name: _invented_word(random) for name in ("first", "last", "place")}
-    alphabet = random.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
-    values |= {
-        "given": random.choice(_GIVEN_NAMES),
-        "secret": "".join(random.choices(alphabet, k=random.randint(8, 40))),
-        "code": "".join(random.choices(string.hexdigits[:16], k=random.randint(8, 40))),
-        "access_key": "AKIA" + "".join(random.choices(string.ascii_uppercase + "234567", k=16)),
-    }
-
-    def sentences(templates: str, count: int, again: str = "") -> list[list[tuple[str, str | None]]]:
-        options = [t.strip() for line in templates.strip().splitlines() for t in line.split("|")]
-        chosen = (t.replace("again}", again + "}") for t in random.choices(options, k=count))
-        return [_filled(template, values) for template in chosen]
-
-    inserted = sentences(_THINGS, 2) + sentences(_MENTIONS, random.randrange(4), "place")
-    inserted += sentences(_SECRETS, random.randrange(2))
-    if random.random() < 0.9:
-        inserted += sentences(_FULL_NAMES if random.random() < 0.45 else _PEOPLE, 1)
-        inserted += sentences(_MENTIONS, random.randrange(4), "last")
-    lines = inserted + [[(line, None)] for line in background.splitlines()]
-    random.shuffle(lines)
+    phrases = [_pick(_THINGS, random) for _ in range(3)] + ["{place}"] * random.randrange(3)
+    phrases += [_pick(_SECRETS, random)] * random.randrange(2)
+    if random.random() < 0.5:
+        values["first"] = random.choice(_GIVEN_NAMES)
+        phrases.append("{first} {last}")
+    else:
+        phrases.append(_pick(_PEOPLE, random) + random.choice([" {last}", " {first} {last}"]))
+    phrases += random.choices(["{last}", "{last:upper}"], [9, 1], k=random.randrange(4))
+
+    sentences = [_in_sentence(phrase, random) for phrase in phrases]
+    words = background.split(" ")
+    places = sorted(random.randint(0, len(words)) for _ in sentences)
+    random.shuffle(sentences)
 
     text, spans = "", []
-    for line in lines:
-        for piece, kind in line:
-            if kind:
-                spans.append(Span(kind, len(text), len(text) + len(piece)))
-            text += piece
-        text += random.choice(" \n")
-    return text, spans
-
-
-def _filled(template: str, values: dict[str, str]) -> list[tuple[str, str | None]]:
-    """The pieces of a sentence, each with the kind of personal data that it is, if any."""
-    pieces = []
-    for literal, field, _, _ in string.Formatter().parse(template):
-        pieces += [(literal, None), (values.get(field, ""), _KINDS.get(field))]
-    return pieces
+    for sentence, (start, end) in zip(sentences, pairwise([0, *places])):
+        text += "".join(f"{word} " for word in words[start:end] if word)
+        for literal, field, style, _ in string.Formatter().parse(sentence.strip()):
+            text += literal
+            value = values.get(field) or _invented(field, random)
+            if field in _KINDS:
+                spans.append(Span(_KINDS[field], len(text), len(text) + len(value)))
+            text += value.upper() if style else value
+        text += random.choice("  \n")
+    return text + " ".join(words[places[-1] :]), spans
+
+
+def _in_sentence(phrase: str, random: Random) -> str:
+    """Unknown words are as likely around a phrase as known ones, so only its own cues count."""
+    before, after = (_invented_word(random).lower() for _ in range(2))
+    opening = random.choice([_pick(_OPENINGS, random), before, f"{before}."])
+    return f"{opening} {phrase}{random.choice([random.choice(_ENDINGS), f' {after}'])}"
+
+
+def _options(listed: str) -> list[str]:
+    return [option.strip() for option in re.split(r"[|\n]", listed.strip())]
+
+
+def _pick(listed: str, random: Random) -> str:
+    return random.choice(_options(listed))
+
+
+def _invented(field: str | None, random: Random) -> str:
+    hexadecimal, length = string.hexdigits[:16], random.randint(8, 40)
+    match field:
+        case "other":
+            return _invented_word(random)
+        case "acronym":
+            return _invented_word(random).upper()
+        case "code":
+            return "".join(random.choices(hexadecimal, k=length))
+        case "secret":
+            alphabet = random.choice([hexadecimal, string.ascii_letters + string.digits])
+            return "".join(random.choices(alphabet, k=length))
+        case "access_key":
+            letters = random.choices(string.ascii_uppercase + "234567", k=16)
+            return _ACCESS_KEY_PREFIX + "".join(letters)
+    return ""
 
 
 def _invented_word(random: Random) -> str:
