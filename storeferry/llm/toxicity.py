@@ -1,21 +1,21 @@
 """A convolutional toxicity classifier in numpy, with thresholds calibrated by language.
 
-A word's embedding is the sum of two rows of a hashed table, so that words which collide in one
-row still differ. Filters of several widths slide over the whole text, each keeps its largest
-response, and a logistic layer turns those into a score. One insult in a very long text therefore
-weighs as much as in a short one.
+A word's embedding is the sum of rows of a hashed table: two for the word, so that words which
+collide in one row still differ, and two for its stem, which covers forms never seen in training.
+Filters of several widths slide over the whole text, each keeps its largest response, and a
+logistic layer turns those into a score. An insult weighs as much in a long text as in a short one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, lists_of, packed, unpacked
+from storeferry.llm.batches import annotate, packed, unpacked
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, offsets_of, window_hashes
 from storeferry.operators.ranking import top_rows
 from storeferry.sources.files import Snapshot
@@ -23,6 +23,8 @@ from storeferry.sources.files import Snapshot
 DEFAULT_THRESHOLD = 0.3
 
 _PADDING = 0
+_STEM_BYTES = 4
+_LEAST_RATIO = 2
 _WORDS_AT_ONCE = 1 << 14
 _THRESHOLD_STEPS = 100
 
@@ -32,15 +34,15 @@ class Design:
     """The shape of the network and the bounds of its training sample.
 
     The sample holds at most ``sample_per_label`` whole documents of each label, picked by hash,
-    and at most ``sample_words`` words, at four bytes a word.
+    and at most ``sample_words`` words, at eight bytes a word.
     """
 
     table_bits: int = 19
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
-    sample_per_label: int = 10_000
-    sample_words: int = 16_000_000
+    sample_per_label: int = 8_000
+    sample_words: int = 10_000_000
     updates: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -48,7 +50,7 @@ class Design:
 
 
 class TextConvNet:
-    """The network. Texts come as arrays of 32-bit word hashes."""
+    """The network. A text is an array of words, each two 32-bit hashes: its own and its stem's."""
 
     def __init__(self, design: Design):
         random = np.random.default_rng(design.seed)
@@ -87,28 +89,28 @@ class TextConvNet:
                 square += 0.01 * (gradient**2 - square)
                 weights -= rate * mean / (np.sqrt(square) + 1e-4)
             # Plain steps for the embeddings: an adaptive rate would memorise rare words.
-            for rows in self._rows(words):
+            for rows in self._rows(*_halves(words)):
                 np.subtract.at(self.embeddings, rows, rate * slopes)
             self.embeddings[_PADDING] = 0
 
     def _start_from_word_statistics(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
-        """Start one dimension at how surely each word marks a toxic text, and one filter on it.
+        """Start two dimensions at how surely a word and a stem mark a toxic text.
 
         From random embeddings, max pooling needs far more examples to find the few telling words.
         """
-        toxic, clean = (
-            np.sort(np.concatenate([np.unique(t) for t, y in zip(texts, labels) if y == label]))
-            for label in (1, 0)
-        )
-        words, in_toxic = np.unique_counts(toxic)
-        in_clean = clean.searchsorted(words, "right") - clean.searchsorted(words, "left")
-        odds = labels.sum() / (1 - labels).sum()
-        evidence = np.log((in_toxic + 1) / (in_clean * max(odds, 0.5) + 1)) - np.log(3)
-        telling = evidence > 0
-        for rows in self._rows(words[telling]):
-            np.maximum.at(self.embeddings[:, 0], rows, evidence[telling] / 2)
-        self.kernels[0], self.kernels[0, 0], self.readout[0], self.bias[0] = 0, 1, 4, -4
-        self.readout[1:] = 0.1
+        odds = max(labels.sum() / (1 - labels).sum(), 0.5)
+        for part in range(2):
+            distinct = [np.unique(_halves(text)[part]) for text in texts]
+            toxic, clean = (
+                np.sort(np.concatenate(list(compress(distinct, labels == label)))) for label in (1, 0)
+            )
+            hashes, in_toxic = np.unique_counts(toxic)
+            in_clean = clean.searchsorted(hashes, "right") - clean.searchsorted(hashes, "left")
+            evidence = np.log((in_toxic + 1) / (in_clean * odds + 1) / _LEAST_RATIO)
+            for rows in self._rows(hashes[evidence > 0]):
+                np.maximum.at(self.embeddings[:, part], rows, evidence[evidence > 0] / 2)
+        self.readout[:], self.bias[:] = 0.1, -4
+        self.kernels[0], self.kernels[0, :2], self.readout[0] = 0, 1, 3
 
     def _gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple:
         words, bounds = self._joined(texts)
@@ -145,17 +147,16 @@ class TextConvNet:
 
     def _joined(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The texts end to end, padded so that no window holds words of two, and their bounds."""
-        before, after = (np.full(n, _PADDING, np.uint32) for n in (self.span, self.span - 1))
+        before, after = (np.full(n, _PADDING, np.uint64) for n in (self.span, self.span - 1))
         words = np.concatenate([*(part for text in texts for part in (before, text)), after])
         return words, offsets_of([len(text) + self.span for text in texts])
 
-    def _rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _rows(self, *hashes: np.ndarray) -> list[np.ndarray]:
         shift = np.uint32(32 - self.design.table_bits)
-        return words >> shift, words * np.uint32(0x9E3779B1) >> shift
+        return [own * np.uint32(factor) >> shift for own in hashes for factor in (1, 0x9E3779B1)]
 
     def _embed(self, words: np.ndarray) -> np.ndarray:
-        one, other = self._rows(words)
-        return self.embeddings.take(one, axis=0) + self.embeddings.take(other, axis=0)
+        return sum(self.embeddings.take(rows, axis=0) for rows in self._rows(*_halves(words)))
 
     def _logits(self, peaks: np.ndarray) -> np.ndarray:
         return (peaks + self.cutoffs).clip(0) @ self.readout + self.bias
@@ -171,7 +172,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, design: Design = Design
     draw = F.xxhash64(F.lit(design.seed), "doc_id")
     picked = top_rows(_usable(labels), ["toxic"], [draw], design.sample_per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    sample = annotate(sample, "signature long, words array<int>", _encode, "text")
+    sample = annotate(sample, "signature long, words array<long>", _encode, "text")
     with Snapshot(sample.select(draw.alias("draw"), "toxic", "signature", "words"), "sample") as held:
         sizes = held.rows.groupBy("draw").agg(F.sum(F.size("words") + 1).alias("n")).toArrow()
         sizes = sizes.sort_by("draw")
@@ -181,7 +182,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, design: Design = Design
 
     kinds = examples.drop_columns("words").to_pandas().sort_values(["draw", "signature"])
     kinds = kinds.drop_duplicates(["signature", "toxic"])
-    texts = [examples["words"][row].values.to_numpy().view(np.uint32) for row in kinds.index]
+    texts = [examples["words"][row].values.to_numpy().view(np.uint64) for row in kinds.index]
     model = TextConvNet(design)
     model.fit(texts, kinds["toxic"].to_numpy())
     return model
@@ -192,8 +193,7 @@ def with_toxicity(docs: DataFrame, model: TextConvNet) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: list[bytes]) -> list[np.ndarray]:
-        words = Words(texts, ALPHANUMERIC_WORD, lower=True)
-        return [shared.value.score(np.split(words.hashes().astype(np.uint32), words.first[1:-1]))]
+        return [shared.value.score(hashed_words(texts))]
 
     return annotate(docs, "score double", score, "text")
 
@@ -259,16 +259,23 @@ def _usable(labels: DataFrame) -> DataFrame:
     return marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
-def _encode(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
-    """Each text's smallest hash of five words, which its near copies share, and its words."""
-    words = Words(texts, ALPHANUMERIC_WORD, lower=True)
-    hashes = words.hashes()
-    signatures = [
-        window_hashes(own, min(5, len(own))).min(initial=np.iinfo(np.uint64).max)
-        for own in np.split(hashes, words.first[1:-1])
-    ]
-    listed = lists_of(words.owners, len(texts), hashes.astype(np.int32))
-    return np.array(signatures, np.uint64).view(np.int64), listed
+def hashed_words(texts: list[bytes]) -> list[np.ndarray]:
+    """Texts in the form that the network takes."""
+    words = Words(texts, ALPHANUMERIC_WORD, lower=True, split_symbols=True)
+    stems = words.hash_spans(words.starts, np.minimum(words.starts + _STEM_BYTES, words.ends))
+    both = words.hashes() << np.uint64(32) | stems >> np.uint64(32)
+    return np.split(both, words.first[1:-1])
+
+
+def _halves(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (words >> np.uint64(32)).astype(np.uint32), words.astype(np.uint32)
+
+
+def _encode(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each text's largest hash of five words, which its near copies mostly share, and its words."""
+    encoded = hashed_words(texts)
+    signatures = [window_hashes(words, min(5, len(words))).max(initial=0) for words in encoded]
+    return np.array(signatures, np.uint64).view(np.int64), [w.view(np.int64) for w in encoded]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
