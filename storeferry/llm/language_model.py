@@ -38,7 +38,7 @@ from storeferry.sources.files import Snapshot
 
 _END = 0
 _RARE = 0
-_MINIBATCH = 1024
+_MINIBATCH = 2048
 _BLOCK_ROWS = 4096
 _COUNTED_AT_ONCE = 2 * CHUNK_BYTES
 _CHANGES = "block int, counts binary, changes binary"
@@ -53,11 +53,11 @@ class Design:
     of at most ``head_tokens`` tokens are broadcast, and all others are joined.
     """
 
-    classes: int = 64
-    class_size: int = 64
+    classes: int = 48
+    class_size: int = 48
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    table_bits: int = 15
-    learning_rate: float = 1.0
+    table_bits: int = 14
+    learning_rate: float = 1.5
     damping: float = 16.0
     steps: int = 3
     shard_tokens: int = 4_000_000
@@ -150,8 +150,8 @@ class MaxEntModel:
     """The softmax over classes and the softmax over the outputs of a class."""
 
     def __init__(self, output_shares: np.ndarray, design: Design):
-        if design.classes * design.class_size > 1 << 16:
-            raise ValueError("outputs are numbered in 16 bits")
+        if design.classes * design.class_size > 1 << 16 or (design.classes | design.class_size) & 1:
+            raise ValueError("both softmaxes need even sizes, with a product of at most 65,536")
         shares = output_shares.reshape(design.classes, design.class_size)
         rows = len(design.features) << design.table_bits
         self.design = design
@@ -278,13 +278,14 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows, their counts and the sums of their values; most rows occur once."""
-    touched, firsts, groups, counts = np.unique_all(rows)
-    sums = values.take(firsts, axis=0)
-    further = np.flatnonzero(firsts[groups] != np.arange(len(rows)))
-    cells = groups[further, None] * values.shape[1] + np.arange(values.shape[1])
-    np.add.at(sums.ravel(), cells.ravel(), values.take(further, axis=0).ravel())
-    return touched, counts, sums
+    """The distinct rows, their counts and the sums of their values."""
+    touched, groups, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    # A scattered add costs the same per element whatever its type, so floats are added in pairs.
+    pairs = values.view(np.complex64)
+    sums = np.zeros((len(touched), pairs.shape[1]), np.complex64)
+    cells = np.arange(sums.size).reshape(sums.shape).take(groups, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return touched, counts, sums.view(np.float32)
 
 
 def _train_step(model: MaxEntModel, encoded: DataFrame, shards: int) -> None:
