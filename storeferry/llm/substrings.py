@@ -16,11 +16,12 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, prepare_workers, shuffle_width, text_chunks
+from storeferry.llm.batches import annotate, lists_of, prepare_workers, shuffle_width, text_chunks
 from storeferry.llm.words import Words, combine, offsets_of, scramble, window_hashes
 
 # Perfect difference sets by period: the smallest covers that these periods can have.
@@ -37,6 +38,9 @@ DIFFERENCE_COVERS = {
 # A false anchor only costs an extension, so anchors travel with half a hash.
 _ANCHOR = np.dtype([("hash", "<u4"), ("key", "<i8"), ("position", "<i4")])
 _WINDOW = np.dtype([("hash", "<u8"), ("key", "<i8"), ("position", "<i4")])
+_PLACE = np.dtype([("key", "<i8"), ("position", "<i4")])
+_BLOCKS = "bucket int, records binary"
+_STRETCHES = "key long, stretches array<struct<first_word: int, end_word: int>>"
 _KNOWN_REPEAT = 0
 _HELD_OCCURRENCES = 500_000
 
@@ -63,17 +67,15 @@ class Cover:
         fits = (words.remaining >= self.anchor) & (words.positions + words.remaining >= self.window)
         return _hashed(words, covered[words.positions % self.period] & fits, self.anchor)
 
-    def extensions(self, texts: list[bytes], anchors: pa.Array) -> tuple:
-        """The full windows that hold one of the given anchors."""
+    def extensions(self, texts: list[bytes], stretches: pa.Array) -> tuple:
+        """The full windows that start in the stretches before shared anchors."""
         words = Words(texts)
-        at, positions = _word_numbers(words, anchors), anchors.flatten().to_numpy()
-        near = _coverage(len(words), at - np.minimum(positions, self.period - 1), at + 1)
-        return _hashed(words, near & (words.remaining >= self.window), self.window)
+        fits = words.remaining >= self.window
+        return _hashed(words, _within(words, stretches) & fits, self.window)
 
-    def remove(self, texts: list[bytes], repeats: pa.Array) -> tuple:
+    def remove(self, texts: list[bytes], stretches: pa.Array) -> tuple:
         words = Words(texts)
-        at = _word_numbers(words, repeats)
-        removed = _coverage(len(words), at, at + self.window)
+        removed = _within(words, stretches)
         spaced, starts = words.spaced()
         lengths = np.diff(starts)
         kept = np.frombuffer(spaced, np.uint8)[np.repeat(~removed, lengths)].tobytes()
@@ -87,10 +89,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also start anywhere else.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``: the kept words, unchanged, joined
-    by single spaces. All copies go, also those within one document, and windows are judged on the
-    input. Null and empty texts have no words. Each input row gives one row, whatever its id; a
-    repeated row is a copy like any other. Other columns are ignored.
+    Returns ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words, unchanged, joined by
+    single spaces) and the ``removed`` stretches by word number. All copies go, also those within
+    one document, and windows are judged on the input. Null and empty texts have no words. Each
+    input row gives one row, whatever its id; a repeated row is a copy like any other. Other
+    columns are ignored.
 
     The texts are shuffled once, and all three passes read that shuffle. Hashes are compared in
     one bucket per ``bucket_bytes`` of text. Windows count as equal if they agree in a 64-bit hash
@@ -107,23 +110,28 @@ def remove_repeated_passages(
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     texts = texts.repartition(buckets, "key")
 
-    anchors = _repeated(texts, cover.anchors, _ANCHOR, buckets)
+    anchors = _repeated(texts, cover.anchors, _ANCHOR, buckets, range(1 - cover.period, 1))
     anchored = texts.join(anchors.hint("shuffle_hash"), "key")
-    windows = _repeated(anchored, cover.extensions, _WINDOW, buckets)
+    windows = _repeated(anchored, cover.extensions, _WINDOW, buckets, range(window))
     marked = texts.join(windows.hint("shuffle_hash"), "key", "left")
     fields = "n_words long, n_removed long, text string"
-    return annotate(marked, fields, cover.remove, "text", "positions").drop("key", "positions")
+    return annotate(marked, fields, cover.remove, "text", "stretches").select(
+        "doc_id", "n_words", "n_removed", "text", F.coalesce("stretches", F.array()).alias("removed")
+    )
 
 
-def _repeated(texts: DataFrame, select: Select, record: np.dtype, buckets: int) -> DataFrame:
-    """Per text ``key``, the ``positions`` of the selected windows that occur more than once."""
-    deal = partial(_deal, select=select, record=record, buckets=buckets)
-    dealt = texts.mapInArrow(deal, "bucket int, occurrences binary")
-    repeats = dealt.repartitionById(buckets, F.col("bucket")).mapInArrow(
-        partial(_find_repeats, record=record), "key long, positions array<int>"
-    )
-    gathered = F.flatten(F.collect_list("positions")).alias("positions")
-    return repeats.repartition(buckets, "key").groupBy("key").agg(gathered)
+def _repeated(
+    texts: DataFrame, select: Select, record: np.dtype, buckets: int, reach: range
+) -> DataFrame:
+    """Per text ``key``, the ``stretches`` of words within ``reach`` of a window that repeats."""
+
+    def by_bucket(rows: DataFrame, deal: Callable) -> DataFrame:
+        dealt = rows.mapInArrow(partial(deal, record=record, buckets=buckets), _BLOCKS)
+        return dealt.repartitionById(buckets, F.col("bucket"))
+
+    repeats = by_bucket(by_bucket(texts, partial(_deal, select=select)), _find_repeats)
+    stretches = repeats.mapInArrow(partial(_stretches, reach=reach), _STRETCHES)
+    return stretches.repartition(buckets, "key")
 
 
 def _hashed(words: Words, chosen: np.ndarray, width: int) -> tuple:
@@ -148,14 +156,14 @@ def _deal(
             held.append(found)
             routes.append(route)
             if sum(map(len, held)) >= _HELD_OCCURRENCES:
-                yield _pack(np.concatenate(held), np.concatenate(routes), buckets)
+                yield _by_window(np.concatenate(held), np.concatenate(routes), buckets)
                 held, routes = [], []
     if held:
-        yield _pack(np.concatenate(held), np.concatenate(routes), buckets)
+        yield _by_window(np.concatenate(held), np.concatenate(routes), buckets)
 
 
-def _pack(found: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row of packed occurrences per bucket.
+def _by_window(found: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Send equal windows to the same bucket.
 
     Two occurrences of a window prove to its bucket that it repeats. Any further ones are flagged
     and spread by their text's key, so that a passage which all documents share fills no bucket.
@@ -165,41 +173,58 @@ def _pack(found: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch
     surplus = order[2:][ranked[2:] == ranked[:-2]]
     found["hash"][surplus] = _KNOWN_REPEAT
     routes[surplus] = found["key"][surplus].view(np.uint64)
+    return _blocks(found, routes, buckets)
+
 
+def _blocks(found: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row of packed records per bucket, which spares Spark a row for each."""
     targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     used, sizes = np.unique(targets[order], return_counts=True)
     bounds = offsets_of(sizes * found.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(found.take(order).tobytes())]
     blocks = pa.Array.from_buffers(pa.binary(), len(used), buffers)
-    return pa.record_batch({"bucket": used.astype(np.int32), "occurrences": blocks})
+    return pa.record_batch({"bucket": used.astype(np.int32), "records": blocks})
 
 
-def _find_repeats(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterable[pa.RecordBatch], record: np.dtype) -> np.ndarray:
     content = bytearray()
     for batch in batches:
-        content += b"".join(batch["occurrences"].to_pylist())
-    found = np.frombuffer(content, record)
+        content += b"".join(batch["records"].to_pylist())
+    return np.frombuffer(content, record)
+
+
+def _find_repeats(
+    batches: Iterable[pa.RecordBatch], record: np.dtype, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The places of one bucket's repeated windows, dealt out again by their texts."""
+    found = _records(batches, record)
     order = np.argsort(found["hash"])
     hashes = found["hash"][order]
     repeated, equal = hashes == _KNOWN_REPEAT, hashes[1:] == hashes[:-1]
     repeated[1:] |= equal
     repeated[:-1] |= equal
-
-    found = found.take(order[repeated])
-    found = found.take(np.argsort(found["key"]))
-    keys, sizes = np.unique(found["key"], return_counts=True)
-    positions = pa.ListArray.from_arrays(offsets_of(sizes), found["position"].copy())
-    yield pa.record_batch({"key": keys, "positions": positions})
-
-
-def _word_numbers(words: Words, positions: pa.Array) -> np.ndarray:
-    """Lists of positions within each text, as numbers of words in the whole batch."""
-    sizes = positions.value_lengths().fill_null(0).to_numpy()
-    return np.repeat(words.first[:-1], sizes) + positions.flatten().to_numpy()
-
-
-def _coverage(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of ``size`` places lie in at least one of the ranges."""
-    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(opened[:size]) > 0
+    places = found.take(np.sort(order[repeated]))[list(_PLACE.names)].astype(_PLACE)
+    yield _blocks(places, places["key"].view(np.uint64), buckets)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], reach: range) -> Iterator[pa.RecordBatch]:
+    places = _records(batches, _PLACE)
+    texts, keys = pd.factorize(places["key"])
+    # The text's number in the high half keeps the positions of different texts far apart.
+    spots = np.sort(texts << 32 | places["position"])
+    opens = np.diff(spots, prepend=-1 << 32) > len(reach)
+    firsts, lasts = spots[opens], spots[np.roll(opens, -1)]
+    ends = [(firsts.astype(np.int32) + reach.start).clip(0), lasts.astype(np.int32) + reach.stop]
+    stretches = pa.StructArray.from_arrays(ends, ["first_word", "end_word"])
+    yield pa.record_batch({"key": keys, "stretches": lists_of(firsts >> 32, len(keys), stretches)})
+
+
+def _within(words: Words, stretches: pa.Array) -> np.ndarray:
+    """Which words lie in one of their text's stretches."""
+    base = np.repeat(words.first[:-1], stretches.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (
+        np.bincount(base + bound.to_numpy(), minlength=len(words) + 1)
+        for bound in stretches.flatten().flatten()
+    )
+    return np.cumsum(starts - ends)[:-1] > 0
