@@ -51,8 +51,9 @@ def embedding_groups(
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>"))
     sound = F.expr("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     usable = F.col("label").isNotNull() & sound & F.exists("embedding", lambda x: x != 0)
-    identity = [F.xxhash64(F.lit(seed), "label", "embedding").alias(f"h{seed}") for seed in (0, 1)]
-    rows = rows.withColumn("identity", F.struct(*identity))
+    # The hashes skip nulls, so alone they could give an unusable vector the identity of another.
+    hashes = [F.xxhash64(F.lit(seed), "label", "embedding").alias(f"h{seed}") for seed in (0, 1)]
+    rows = rows.withColumn("identity", F.struct(*hashes, usable.alias("usable")))
 
     distinct = rows.where(usable).groupBy("identity", "label", "embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
