@@ -1,7 +1,7 @@
 """A convolutional toxicity classifier in numpy, with thresholds calibrated by language.
 
-A word's embedding is the sum of rows of a hashed table: two for the word, so that words which
-collide in one row still differ, and two for its stem, which covers forms never seen in training.
+A word's embedding is its own vector plus that of its stem, which covers forms never seen in
+training. Each is kept in two rows of a hashed table, so that one collision does no harm.
 Filters of several widths slide over the whole text, each keeps its largest response, and a
 logistic layer turns those into a score. An insult weighs as much in a long text as in a short one.
 """
@@ -9,9 +9,10 @@ logistic layer turns those into a score. An insult weighs as much in a long text
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import compress
+from itertools import batched, compress
 
 import numpy as np
+from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ DEFAULT_THRESHOLD = 0.3
 _PADDING = 0
 _STEM_BYTES = 4
 _LEAST_RATIO = 2
+_COMMON_TEXTS = 20
 _WORDS_AT_ONCE = 1 << 14
 _THRESHOLD_STEPS = 100
 
@@ -75,7 +77,7 @@ class TextConvNet:
         if labels.all() or not labels.any():
             self.bias[:] = 10 if labels.any() else -10
             return
-        self._start_from_word_statistics(texts, labels)
+        self._initialise(texts, labels, random)
         dense = [self.kernels, self.cutoffs, self.readout, self.bias]
         moments = [np.zeros((2, *weights.shape)) for weights in dense]
         epochs = -(-design.updates * design.batch_size // len(texts))
@@ -90,25 +92,27 @@ class TextConvNet:
                 weights -= rate * mean / (np.sqrt(square) + 1e-4)
             # Plain steps for the embeddings: an adaptive rate would memorise rare words.
             for rows in self._rows(*_halves(words)):
-                np.subtract.at(self.embeddings, rows, rate * slopes)
+                np.subtract.at(self.embeddings, rows, 2 * rate * slopes)
             self.embeddings[_PADDING] = 0
 
-    def _start_from_word_statistics(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
+    def _initialise(self, texts: list[np.ndarray], labels: np.ndarray, random: Generator) -> None:
         """Start two dimensions at how surely a word and a stem mark a toxic text.
 
         From random embeddings, max pooling needs far more examples to find the few telling words.
+        The other dimensions start at random for common words, and at zero for the rest.
         """
         odds = max(labels.sum() / (1 - labels).sum(), 0.5)
         for part in range(2):
             distinct = [np.unique(_halves(text)[part]) for text in texts]
-            toxic, clean = (
-                np.sort(np.concatenate(list(compress(distinct, labels == label)))) for label in (1, 0)
-            )
+            toxic, clean = (np.concatenate([*compress(distinct, labels == y)]) for y in (1, 0))
+            clean.sort()
             hashes, in_toxic = np.unique_counts(toxic)
             in_clean = clean.searchsorted(hashes, "right") - clean.searchsorted(hashes, "left")
             evidence = np.log((in_toxic + 1) / (in_clean * odds + 1) / _LEAST_RATIO)
             for rows in self._rows(hashes[evidence > 0]):
-                np.maximum.at(self.embeddings[:, part], rows, evidence[evidence > 0] / 2)
+                np.maximum.at(self.embeddings[:, part], rows, evidence[evidence > 0])
+            common = np.stack(self._rows(hashes[in_toxic >= _COMMON_TEXTS]))
+            self.embeddings[common, 2:] = random.normal(0, 0.1, self.embeddings[common[0], 2:].shape)
         self.readout[:], self.bias[:] = 0.1, -4
         self.kernels[0], self.kernels[0, :2], self.readout[0] = 0, 1, 3
 
@@ -156,7 +160,12 @@ class TextConvNet:
         return [own * np.uint32(factor) >> shift for own in hashes for factor in (1, 0x9E3779B1)]
 
     def _embed(self, words: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(rows, axis=0) for rows in self._rows(*_halves(words)))
+        """Two rows count only as far as they agree: their median with zero is taken."""
+        rows = (self.embeddings.take(rows, axis=0) for rows in self._rows(*_halves(words)))
+        return sum(
+            np.maximum(np.minimum(one, other), np.minimum(np.maximum(one, other), 0))
+            for one, other in batched(rows, 2)
+        )
 
     def _logits(self, peaks: np.ndarray) -> np.ndarray:
         return (peaks + self.cutoffs).clip(0) @ self.readout + self.bias
