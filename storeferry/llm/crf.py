@@ -42,7 +42,7 @@ class SkipChainCRF:
 
     def __init__(self, labels: int, sweeps: int = 6):
         self.sweeps = sweeps
-        self._known = pd.Index(np.zeros(0, np.uint64))
+        self.known = pd.Index(np.zeros(0, np.uint64))
         # The last column stays zero, for features that training never saw.
         self.weights = np.zeros((labels, 1))
         self.transitions = np.zeros((labels, labels))
@@ -61,8 +61,8 @@ class SkipChainCRF:
         own = {"key": graph.features.ravel(), "group": np.resize(graph.groups, graph.features.size)}
         once_per_group = pd.DataFrame(own).drop_duplicates()["key"]
         keys, uses = np.unique_counts(np.append(once_per_group, graph.shared_features))
-        self._known = pd.Index(keys[uses >= _FEWEST_GROUPS])
-        self.weights = np.zeros((count, len(self._known) + 1))
+        self.known = pd.Index(keys[uses >= _FEWEST_GROUPS])
+        self.weights = np.zeros((count, len(self.known) + 1))
         own, shared = self._look_up(graph)
         truth = np.eye(count)[:, labels]
         parameters = [self.weights, self.transitions, self.agreement]
@@ -90,7 +90,7 @@ class SkipChainCRF:
 
     def _look_up(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         own, shared = (
-            self._known.get_indexer(keys.ravel()).reshape(keys.shape) % self.weights.shape[1]
+            self.known.get_indexer(keys.ravel()).reshape(keys.shape) % self.weights.shape[1]
             for keys in (graph.features, graph.shared_features)
         )
         return own, shared

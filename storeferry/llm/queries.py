@@ -50,7 +50,7 @@ def toxicity_screen(spark: SparkSession, folder: str) -> tuple[toxicity.TextConv
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many words lie in benchmark passages, of which items, and where."""
+    """Per document: how many words lie in benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, BENCHMARK_WINDOW).select(
         "doc_id",
@@ -59,7 +59,6 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        _listed(F.col("hits"), "start", "end").alias("spans"),
     )
 
 
@@ -73,7 +72,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives, fetched_at=F.lit(None))
     return build_index(archives).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
@@ -133,11 +132,84 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(_listed(of_kinds(*PATTERN_KINDS), *Span._fields), 256).alias("base_sha256"),
-        _listed(F.col("spans"), *Span._fields).alias("spans"),
+        F.sha2(_listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
 
 
-def _listed(spans: Column, *fields: str) -> Column:
-    """Structs as text: colons between the fields and commas between the structs."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+def _listed(spans: Column) -> Column:
+    """Spans as text: colons between their fields and commas between them."""
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[f] for f in Span._fields)))
+    return F.array_join(texts, ",")
+
+
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
+CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME FROM benchmark)),
+starts AS (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM texts),
+windows AS (
+    SELECT item_id::TEXT AS item, least(len(words), 10) AS width, words[start:start + 9] AS passage
+    FROM starts WHERE doc_id IS NULL AND len(passage) = width),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + width)) AS word
+    FROM (SELECT doc_id, start, words[start:start + width - 1] AS passage
+          FROM starts, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL)
+    JOIN windows USING (passage))
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE doc_id IS NOT NULL)
+LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest,
+           if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
+               AS refers_to
+    FROM pages)
+SELECT * EXCLUDE (refers_to), if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+repeats AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
+verdicts AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN verdicts USING (doc_id) GROUP BY doc_id
+"""
+
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id
+      AND CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.93 END),
+reached AS (
+    SELECT vec_id, vec_id AS origin FROM embeddings
+    UNION SELECT other, origin FROM reached JOIN links USING (vec_id))
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id
+"""
