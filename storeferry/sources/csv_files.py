@@ -1,14 +1,15 @@
-"""CSV in two dialects, both UTF-8, comma-separated and bound to a schema by position.
+"""CSV in three dialects, all UTF-8, comma-separated and bound to a schema by position.
 
 *Plain* CSV is what other tools exchange: quotes only where needed, and an empty field for both
-null and empty text. *Exact* CSV is for this library's own stages and changes no value.
+null and empty text. *Quoted* CSV is for a database's bulk loader and quotes all text, which tells
+it from null. *Exact* CSV is for this library's own stages and changes no value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,9 @@ LF = "\n"
 CRLF = "\r\n"
 
 # Quoted line breaks make a plain file unsplittable, so files are kept small instead.
-_RECORDS_PER_FILE = 100_000
+MAX_FILE_BYTES = 32 << 20
+_SHORT_RECORD_BYTES = 256
+_SIZE_CLASS_RATIO = 256
 
 _STRICT_READING = {
     "escape": '"',
@@ -44,24 +47,51 @@ def write_plain(rows: DataFrame, path: str, line_ending: str = CRLF) -> None:
     Spark's CSV writer cannot be told to leave empty text unquoted and line breaks unchanged,
     so the records are put together here.
     """
-    record = F.concat_ws(",", *(_plain_field(f.name, f.dataType == TEXT) for f in rows.schema))
-    writer = rows.select(record).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.text(path, lineSep=line_ending)
+    fields = [_plain_field(f.name, f.dataType == TEXT) for f in rows.schema]
+    _write_records(rows, fields, path, line_ending)
+
+
+def write_quoted(rows: DataFrame, path: str, null: str) -> None:
+    """Write quoted CSV to a new folder, with ``null`` unquoted."""
+    values = (
+        _quoted(F.col(f.name)) if f.dataType == TEXT else F.col(f.name).cast("string")
+        for f in rows.schema
+    )
+    _write_records(rows, [F.coalesce(value, F.lit(null)) for value in values], path, LF)
 
 
 def read_plain(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    header: bool = False,
-    line_ending: str = CRLF,
+    spark: SparkSession, path: str, schema: StructType, header: bool = False
 ) -> DataFrame:
     """Read plain CSV; with ``header``, the first record of every file is skipped.
 
-    Empty fields are null. A wrong field count or an unreadable value fails the read.
+    Records may end in LF or CRLF, and quoted line breaks of either kind survive. Empty fields
+    are null. A wrong field count or an unreadable value fails the read.
     """
-    reader = spark.read.schema(schema).options(**_STRICT_READING)
-    return reader.csv(path, header=header, lineSep=line_ending, multiLine=True)
+    *leading, last = schema
+
+    def records(columns: StructType, line_ending: str) -> DataFrame:
+        reader = spark.read.schema(columns).options(**_STRICT_READING)
+        return reader.csv(path, header=header, lineSep=line_ending, multiLine=True)
+
+    # Read up to each LF, a CRLF leaves its CR on an unquoted last field.
+    rows = records(StructType(leading).add(last.name, TEXT), LF)
+    value = F.nullif(F.regexp_replace(last.name, r"\r\z", ""), F.lit(""))
+    if last.dataType != TEXT:
+        options = {name: str(setting) for name, setting in _STRICT_READING.items()}
+        typed = F.from_csv(_quoted(value), f"value {last.dataType.simpleString()}", options)
+        return rows.withColumn(last.name, typed["value"])
+
+    # Where a quoted value itself ends in a CR, what follows it shows the ending of its file.
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path, lineSep=LF).where(F.col("value").contains('\r"'))
+    telling = lines.where(F.col("value").rlike(r'\r"\r?\z'))
+    endings = dict(telling.select(file, F.col("value").endswith("\r")).distinct().collect())
+    value = F.when(file.isin(list(endings)), F.col(last.name)).otherwise(value)
+    if not (crlf_files := [name for name, is_crlf in endings.items() if is_crlf]):
+        return rows.withColumn(last.name, value)
+    others = rows.where(~file.isin(crlf_files)).withColumn(last.name, value)
+    return others.union(records(schema, CRLF).where(file.isin(crlf_files)))
 
 
 def read_plain_records(spark: SparkSession, path: str, line_ending: str = CRLF) -> DataFrame:
@@ -82,13 +112,30 @@ def read_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _replace_in_text(rows, [(code, character) for character, code in reversed(_ESCAPES)])
 
 
+def _write_records(rows: DataFrame, fields: list[Column], path: str, line_ending: str) -> None:
+    """Spark limits files by records, so longer records are written apart, fewer to a file."""
+    records = rows.select(F.concat_ws(",", *fields).alias("record"))
+    size = F.octet_length("record") + len(line_ending)
+    above, up_to = 0, _SHORT_RECORD_BYTES
+    while True:
+        seen = Observation()
+        measured = records.observe(seen, F.max(size).alias("longest"))
+        writer = measured.where(size.between(above + 1, up_to)).write
+        writer = writer.option("maxRecordsPerFile", max(1, MAX_FILE_BYTES // up_to))
+        writer.mode("append" if above else "error").text(path, lineSep=line_ending)
+        if (longest := seen.get["longest"] or 0) <= up_to:
+            return
+        above, up_to = up_to, min(longest, up_to * _SIZE_CLASS_RATIO)
+
+
 def _plain_field(name: str, is_text: bool) -> Column:
     value = F.coalesce(F.col(name).cast("string"), F.lit(""))
-    if not is_text:
-        return value
+    return F.when(value.rlike('[,"\r\n]'), _quoted(value)).otherwise(value) if is_text else value
+
+
+def _quoted(text: Column) -> Column:
     quote = F.lit('"')
-    quoted = F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
-    return F.when(value.rlike('[,"\r\n]'), quoted).otherwise(value)
+    return F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
 
 
 def _replace_in_text(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:

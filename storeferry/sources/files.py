@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
@@ -38,6 +38,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._location)
+
     def size_in_bytes(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 
@@ -61,10 +64,15 @@ class Folder:
 
     def write_parquet(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Create the folder from ``rows``, and return their count without a second pass."""
+        return self.write_observed(rows, partition_by)["rows"]
+
+    def write_observed(self, rows: DataFrame, partition_by: Sequence[str], **figures: Column) -> dict:
+        """The same, returning some aggregates of the rows by name, and their count as ``rows``."""
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        rows.write.parquet(self.path, partitionBy=list(partition_by) or None)
-        return written.get["rows"]
+        named = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())
+        writer = rows.observe(written, *named).write
+        writer.parquet(self.path, partitionBy=list(partition_by) or None)
+        return written.get
 
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)
@@ -84,21 +92,46 @@ class Folder:
         finally:
             stream.close()
 
+    def _move_to(self, destination: Folder) -> None:
+        if destination.exists():
+            raise FileExistsError(f"{destination.path} was written by another job")
+        if not self._system.rename(self._location, destination._location):
+            raise OSError(f"could not rename {self.path} to {destination.path}")
+
 
 class Draft(Folder):
-    """A new folder with a random name: the only kind that the library ever moves or removes."""
+    """A new folder with a random name: the only kind that the library ever removes."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def beside(cls, folder: Folder, label: str = "staged") -> Draft:
+        """A hidden draft in the same parent as ``folder``."""
+        location = folder._system.makeQualified(folder._location)
+        parent = Folder(folder.spark, location.getParent().toString())
+        return cls(parent, f"_{label}-{location.getName().replace('=', '-')}")
+
     def publish_as(self, destination: Folder) -> None:
         """Make everything in the draft visible at once, by one rename."""
-        if destination.exists():
-            raise FileExistsError(f"{destination.path} was written by another job")
-        if not self._system.rename(self._location, destination._location):
-            raise OSError(f"could not rename {self.path} to {destination.path}")
+        self._move_to(destination)
         self.path, self._location = destination.path, destination._location
 
+    def supersede(self, destination: Folder) -> None:
+        """Take the place of a folder, which is kept beside it under a hidden name.
+
+        A reader sees the old content, the new, or for an instant none; never both.
+        """
+        if not destination.exists():
+            return self.publish_as(destination)
+        kept = Draft.beside(destination, "superseded")
+        destination._move_to(kept)
+        try:
+            self.publish_as(destination)
+        except BaseException:
+            kept._move_to(destination)
+            raise
+
     def discard(self) -> None:
         self._system.delete(self._location, True)
 

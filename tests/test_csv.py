@@ -2,10 +2,12 @@ import csv
 import io
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeferry.schemas import DAY, LONG, MONEY, TEXT, TIME, struct
 from storeferry.session import small_frame
@@ -56,12 +58,14 @@ def test_an_empty_delta_is_not_staged(spark, folder, stage, target):
 def test_the_stage_of_a_failed_load_is_kept_until_the_next_replaces_it(spark, stage, target):
     with patch.object(target, "append", side_effect=OSError("full")), pytest.raises(OSError):
         load_through_stage(small_frame(spark, ROWS[:2], SCHEMA), stage, target)
-    leftovers = stage.content()
-    assert values_of(csv_files.read_exact(spark, leftovers.path, SCHEMA), "id") == [0, 1]
+    assert values_of(csv_files.read_exact(spark, stage.folder.path, SCHEMA), "id") == [0, 1]
+
+    with patch.object(target, "append", side_effect=OSError("full")), pytest.raises(OSError):
+        load_through_stage(small_frame(spark, ROWS[3:4], SCHEMA), CsvStage(stage.folder), target)
+    assert values_of(csv_files.read_exact(spark, stage.folder.path, SCHEMA), "id") == [3]
 
     load_through_stage(small_frame(spark, ROWS[2:3], SCHEMA), CsvStage(stage.folder), target)
-    assert values_of(target.read(), "id") == [2]
-    assert stage.content().names() == [] and leftovers.exists()
+    assert values_of(target.read(), "id") == [2] and stage.folder.names() == []
 
 
 def test_plain_files_equal_those_of_the_standard_library(spark, stage):
@@ -70,14 +74,23 @@ def test_plain_files_equal_those_of_the_standard_library(spark, stage):
     csv.writer(expected).writerows(rows)
     schema = struct(id=LONG, text=TEXT, amount=MONEY, day=DAY)
     stage.write(small_frame(spark, rows, schema).coalesce(1))
-    (file,) = Path(stage.content().path).glob("part-*")
-    assert file.read_bytes() == expected.getvalue().encode()
+    contents = (file.read_bytes() for file in Path(stage.folder.path).glob("part-*"))
+    assert b"".join(sorted(contents, key=len)) == expected.getvalue().encode()
+
+
+def test_files_are_bounded_in_bytes_however_long_the_records(spark, stage, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_BYTES", 100_000)
+    lengths = F.expr("repeat('x', IF(id % 10 = 0, 9000, 200))")
+    stage.write(spark.range(0, 1000, numPartitions=1).withColumn("name", lengths))
+    assert max(file.stat().st_size for file in Path(stage.folder.path).glob("part-*")) <= 100_000
+    read = csv_files.read_plain(spark, stage.folder.path, NAMED)
+    assert values_of(read, "id") == list(range(1000))
 
 
 def test_a_stage_holds_only_its_last_write(spark, stage):
     stage.write(small_frame(spark, [(1, "old")], NAMED))
     stage.write(small_frame(spark, [(2, "new\r\n3,trap")], NAMED))
-    records = csv_files.read_plain_records(spark, stage.content().path)
+    records = csv_files.read_plain_records(spark, stage.folder.path)
     assert values_of(records, "record") == ['2,"new\r\n3,trap"']
 
 
@@ -85,18 +98,43 @@ def test_a_stage_holds_only_its_last_write(spark, stage):
 def test_plain_csv_turns_only_empty_text_into_null(spark, folder, line_ending):
     names = small_frame(spark, enumerate(AWKWARD_TEXTS), NAMED)
     csv_files.write_plain(names, folder.path, line_ending)
-    read = csv_files.read_plain(spark, folder.path, NAMED, line_ending=line_ending)
+    read = csv_files.read_plain(spark, folder.path, NAMED)
     assert rows_of(read) == [(n, text or None) for n, text in enumerate(AWKWARD_TEXTS)]
 
 
+@pytest.mark.parametrize("header", [False, True])
+def test_files_of_either_line_ending_load_exactly(spark, folder, tmp_path_factory, header):
+    files, expected = tmp_path_factory.mktemp("csv"), []
+    names = ["a", None, " padded ", "in\nside", "in\r\nside", 'quote"']
+    for number, (ending, extra) in enumerate(product([LF, CRLF], [[], ["ends\r"]])):
+        rows = list(enumerate(names + extra, 10 * number))
+        expected += rows
+        with open(files / f"{number} of 4.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=ending)
+            writer.writerows([("id", "name")] * header + rows)
+    target = AppendTable(folder, TableSpec("names", NAMED))
+    assert load_csv(spark, str(files), target, header) == len(expected)
+    assert rows_of(target.read()) == expected
+
+
+def test_a_typed_last_column_is_as_strict_as_the_others(spark, tmp_path):
+    schema = struct(name=TEXT, id=LONG)
+    (tmp_path / "good.csv").write_bytes(b"a,1\r\nb,\r\nc,3\nd,4")
+    (tmp_path / "bad.csv").write_bytes(b"a,1.5\r\n")
+    good = csv_files.read_plain(spark, str(tmp_path / "good.csv"), schema)
+    assert rows_of(good) == [("a", 1), ("b", None), ("c", 3), ("d", 4)]
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv_files.read_plain(spark, str(tmp_path / "bad.csv"), schema).collect()
+
+
 def test_exactly_the_first_row_of_every_file_is_a_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,x\n")
     (tmp_path / "two.csv").write_text("a,b\na,b\n")
     (tmp_path / "none.csv").write_text("a,b\n")
     schema = struct(code=TEXT, name=TEXT)
-    read = csv_files.read_plain(spark, str(tmp_path), schema, header=True, line_ending=LF)
+    read = csv_files.read_plain(spark, str(tmp_path), schema, header=True)
     assert rows_of(read) == [("1", "x"), ("a", "b")]
-    assert csv_files.read_plain(spark, str(tmp_path), schema, line_ending=LF).count() == 5
+    assert csv_files.read_plain(spark, str(tmp_path), schema).count() == 5
 
 
 # Deliberately corrupted records, made up for the test.
