@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
 from storeferry.functions.codes import loyalty_card
+from storeferry.operators.differences import numbered_copies
 from storeferry.operators.joins import skew_join
 from storeferry.operators.pairs import frequent_pairs
 from storeferry.operators.ranking import top_rows, with_row_numbers
@@ -89,8 +90,8 @@ def recommend_products(
     on_offer = Snapshot(on_offer, "on-offer").rows
 
     # No product further down than this can be among a card's best without a rule behind it.
-    places = F.explode(F.sequence(F.lit(1), F.col("products") + count))
-    popular = skew_join(cards.select("tvr_azon", places.alias("place")), on_offer, "place")
+    reach = cards.select("tvr_azon", (F.col("products") + count).alias("place"))
+    popular = skew_join(numbered_copies(reach, "place"), on_offer, "place")
     implied = skew_join(bought.toDF("tvr_azon", "cause"), _rules(source, min_confidence), "cause")
     candidates = (
         popular.select("tvr_azon", "arukod")

@@ -28,25 +28,32 @@ def without_keys_of(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 def missing_copies(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Each of ``rows`` as many times as ``stored`` is short of it. Null equals null.
 
-    This is ``exceptAll``, except that the copies of a much repeated row are produced in chunks
-    by many tasks, where ``exceptAll`` builds them all in the memory of one.
+    This is ``exceptAll``, which would build all copies of a row in the memory of one task.
     """
     columns = rows.columns
     tally = rows.withColumn("_copies", F.lit(1)).unionByName(
         stored.select(*columns, F.lit(-1).alias("_copies"))
     )
     short = tally.groupBy(*columns).agg(F.sum("_copies").alias("_copies"))
-    copies, chunk = F.col("_copies"), F.lit(_COPIES_PER_CHUNK)
+    return numbered_copies(short, "_copies").drop("_copies")
+
+
+def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, which then numbers the copies from 1.
+
+    The copies of a much repeated row are produced in chunks by many tasks.
+    """
+    last, chunk = F.col(count), F.lit(_COPIES_PER_CHUNK)
     # A fixed partition count: chunks are tiny, so sizing by bytes would put them all together.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
-        short.where(copies > chunk)
-        .withColumn("_copies", F.explode(F.sequence(copies, F.lit(1), -chunk)))
-        .repartition(tasks, *short.columns)
-        .union(short.where(copies.between(1, chunk)))
+        rows.where(last > chunk)
+        .withColumn(count, F.explode(F.sequence(last, F.lit(1), -chunk)))
+        .repartition(tasks, *rows.columns)
+        .union(rows.where(last.between(1, chunk)))
     )
-    repeats = F.array_repeat(F.lit(0), F.least(copies, chunk).cast("int"))
-    return chunks.withColumn("_copies", F.explode(repeats)).drop("_copies")
+    first = F.greatest(last - chunk + 1, F.lit(1))
+    return chunks.withColumn(count, F.explode(F.sequence(first, last)))
 
 
 def differing_groups(rows: DataFrame, stored: DataFrame, group: Column) -> DataFrame:

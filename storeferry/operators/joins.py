@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeferry.functions.ids import IdRange
+from storeferry.sources.files import BROADCAST_ROWS
+
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
+_IDS_PER_SLOT = 1 << 16
+_SLOTS = 1 << 14
+_MAX_RANGES = 32
 
 
 def skew_join(
@@ -27,15 +35,39 @@ def skew_join(
     return left.coalesce(count).join(right.coalesce(count), on, how)
 
 
-def within_bounds_of(stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``stored``, cut to the smallest and largest value that ``rows`` have in each column.
+@dataclass(frozen=True)
+class Extent:
+    """Where a batch lies: its row count, its partitions, and a few ranges that hold its ids.
 
-    Probing the small side first turns its extent into literals, which let the scan of the
-    large side skip files that cannot match.
+    As literals these let the scan of a large table skip all that the batch cannot match. One
+    stray old row adds a range of its own, where a single minimum would widen the scan to it.
     """
-    ends = [end(column).cast("string") for column in columns for end in (F.min, F.max)]
-    bounds = rows.agg(*ends).first()
-    for column, low, high in zip(columns, bounds[::2], bounds[1::2]):
-        kind = rows.schema[column].dataType
-        stored = stored.where(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
-    return stored
+
+    count: int
+    partitions: list
+    ids: list[IdRange]
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: str, partition: Column) -> Extent:
+        """``partition`` is never null and has a bounded set of values, such as days."""
+        slots = rows.groupBy(F.expr(f"pmod({id_column} DIV {_IDS_PER_SLOT}, {_SLOTS})")).agg(
+            F.min(id_column), F.max(id_column), F.count("*"), F.collect_set(partition)
+        )
+        if not (found := sorted(slot[1:] for slot in slots.collect())):
+            return cls(0, [], [IdRange(None, None)])
+        lows, highs, counts, partitions = zip(*found)
+        highs = list(accumulate(highs, max))
+        widest_gaps = sorted(range(1, len(lows)), key=lambda n: highs[n - 1] - lows[n])
+        cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(lows)]
+        ids = [IdRange(lows[first], highs[end - 1]) for first, end in pairwise(cuts)]
+        return cls(sum(counts), sorted(set().union(*partitions)), ids)
+
+    def matching(
+        self, stored: DataFrame, partition_column: str, batch: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """Those ``stored`` rows that may share ``keys``, of which the id is first, with the batch."""
+        stored = stored.where(F.col(partition_column).isin(self.partitions))
+        stored = stored.where(" OR ".join(ids.contains(keys[0]) for ids in self.ids))
+        if self.count > BROADCAST_ROWS:
+            return stored
+        return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
 from storeferry.functions.dates import (
-    DEFAULT_PERIOD,
     ONE_DAY,
     DateWindow,
     before_day,
@@ -21,13 +20,13 @@ from storeferry.functions.dates import (
     from_day,
     month_number,
 )
-from storeferry.functions.ids import id_block
 from storeferry.operators.history import version_history
-from storeferry.operators.joins import skew_join, within_bounds_of
 from storeferry.operators.ranking import latest_rows
-from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TIME, TOTAL, struct
-from storeferry.sources.backoffice import ExtractSource, Source, SourceLike, open_source
+from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TOTAL, struct
+from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.files import Folder, Snapshot
+from storeferry.sources.intake import Intake
+from storeferry.sources.keyed import KeyedTable
 from storeferry.sources.tables import VersionedTable, output_folder, publish_table
 from storeferry.views.documents import (
     LOGISTICS_MEASURES,
@@ -40,24 +39,13 @@ from storeferry.views.receipts import CURRENT_LINES_SQL, SALE_COLUMNS_SQL
 
 _STORE_DAY = ("site", "egyseg", "datum")
 
-# Batches by the days on which their rows were recorded, with None for an open end. The second
-# comes twice, as it does when a job is rerun.
-DEFAULT_BATCHES = (
-    (None, date(2024, 2, 29)),
-    (date(2024, 3, 1), date(2024, 4, 24)),
-    (date(2024, 4, 25), None),
-    (date(2024, 3, 1), date(2024, 4, 24)),
-)
-
 
 class CurrentLines:
-    """The latest state of every receipt line.
-
-    The table is partitioned by id and not by date, since a correction can change the date.
-    """
+    """The latest state of every receipt line."""
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder / "current_lines", RECEIPTS, id_block("trx_id"))
+        self.table = KeyedTable(folder / "current_lines", RECEIPTS, LINE_KEY)
+        self._intake = Intake(self.table.folder / "_intake", "blokk_tet")
 
     def read(self) -> DataFrame:
         """For ``Source.with_current_lines``, where a wrong path must not pass for no sales."""
@@ -66,76 +54,46 @@ class CurrentLines:
         return self.table.read()
 
     def refresh(self, source: Source) -> None:
-        """Merge the rows recorded since the newest one in the table."""
-        rows = source.table("blokk_tet")
-        if not self.table.version():
-            self.merge(rows)
-            return
-        with Snapshot(rows.where(~_recorded_in(self.table)), "batch") as batch:
-            self.merge(batch.rows)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Insert new lines and replace older states. A batch with no news writes nothing."""
-        touched = self.table.partitions_of(self._news(batch))
-        if touched:
-            arriving = batch.where(id_block("trx_id").isin(touched))
-            together = self.table.read(touched).unionByName(arriving)
-            self.table.replace(latest_rows(together, LINE_KEY, "recorded_at"), touched)
-
-    def _news(self, batch: DataFrame) -> DataFrame:
-        """The keys that the batch changes, found from three narrow columns."""
-        if not self.table.version():
-            return batch
-        stored = self.table.read(self.table.partitions_of(batch))
-        times = batch.selectExpr(*LINE_KEY, "recorded_at AS offered").unionByName(
-            stored.selectExpr(*LINE_KEY, "recorded_at AS held"), allowMissingColumns=True
-        )
-        offered, held = F.max("offered"), F.max("held")
-        lines = times.groupBy(*LINE_KEY).agg((held.isNull() | (offered > held)).alias("is_news"))
-        return lines.where("is_news")
+        """Merge the rows that no refresh has seen, however early they were recorded."""
+        self._intake.take(source, self.merge)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Insert new lines and replace older states; only those are written, and counted."""
+        return self.table.upsert(latest_rows(batch, LINE_KEY, "recorded_at"), _later_delivery)
 
 
 class DailyTurnover:
     """Lines, gross and net per store and day of sale, over the lines' latest states.
 
-    The newest ``recorded_at`` in the table is its cursor, so the figures and the point up to
-    which they count are committed together.
+    It follows the changes of the ``CurrentLines`` in its folder. Each of its versions has the
+    number of the last one counted there, so a refresh that stopped halfway simply catches up.
     """
 
-    SCHEMA = struct(
-        site=TEXT, egyseg=TEXT, datum=DAY, line_count=LONG, gross=TOTAL, net=TOTAL, recorded_at=TIME
-    )
+    SCHEMA = struct(site=TEXT, egyseg=TEXT, datum=DAY, line_count=LONG, gross=TOTAL, net=TOTAL)
 
     def __init__(self, folder: Folder):
         self.table = VersionedTable(folder / "daily_turnover", self.SCHEMA, month_number("datum"))
+        self._lines = CurrentLines(folder)
 
     def refresh(self, source: Source) -> None:
-        """Add the rows recorded since the last refresh, and take back the states they replace."""
-        rows = source.table("blokk_tet")
-        if not self.table.version():
-            self.table.replace(self._add_up(self._effect(rows, 1)))
+        """Add the new states of lines, and take back the states that they replace."""
+        self._lines.refresh(source)
+        counted, latest = self.table.version(), self._lines.table.version()
+        if counted >= latest:
             return
-        counted = _recorded_in(self.table)
-        with Snapshot(self._effect(rows.where(~counted), 1), "added") as added:
-            if not added.count:
-                return
-            nearby = within_bounds_of(rows.where(counted), added.rows, ["trx_id"])
-            replaced = skew_join(nearby, added.rows, list(LINE_KEY), "left_semi")
-            self._apply(added.rows.unionByName(self._effect(replaced, -1)))
-
-    def _apply(self, effects: DataFrame) -> None:
-        with Snapshot(self._add_up(effects), "changes") as changes:
-            self.table.merge(changes.rows, lambda rows: self._add_up(rows).where("line_count > 0"))
+        changes = self._lines.table.changes(counted)
+        replaced = changes.where("old IS NOT NULL").select("old.*")
+        effects = self._effect(changes, 1).union(self._effect(replaced, -1))
+        with Snapshot(self._add_up(effects), "changes") as sums:
+            self.table.merge(sums.rows, lambda r: self._add_up(r).where("line_count > 0"), latest)
 
     @staticmethod
-    def _effect(rows: DataFrame, sign: int) -> DataFrame:
-        return latest_rows(rows, LINE_KEY, "recorded_at").selectExpr(
-            "trx_id",
+    def _effect(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.selectExpr(
             *_STORE_DAY,
             f"{sign} AS line_count",
             f"{sign} * bteny_ert AS gross",
             f"{sign} * nteny_ert AS net",
-            "recorded_at",
         )
 
     @staticmethod
@@ -144,80 +102,64 @@ class DailyTurnover:
             F.sum("line_count").alias("line_count"),
             total_or_zero("gross").alias("gross"),
             total_or_zero("net").alias("net"),
-            F.max("recorded_at").alias("recorded_at"),
         )
 
 
 class RestatedLogistics:
     """The daily logistics totals, corrected when backdated documents arrive.
 
-    Each day carries the day ``as_of`` which it was computed and the newest ``recorded_at`` seen
-    then. The latest of each tell the next restatement which days and documents are new.
+    Each day carries the day ``as_of`` which it was computed.
     """
 
-    SCHEMA = struct(
-        datum=DAY, **dict.fromkeys(LOGISTICS_MEASURES, TOTAL), as_of=DAY, recorded_at=TIME
-    )
+    SCHEMA = struct(datum=DAY, **dict.fromkeys(LOGISTICS_MEASURES, TOTAL), as_of=DAY)
 
     def __init__(self, folder: Folder):
         self.table = VersionedTable(folder / "logisztika_restated", self.SCHEMA)
+        self._intake = Intake(self.table.folder / "_intake", "bzn")
 
     def restate(self, source: Source, day: date) -> None:
         """Recompute the closed days that are new, or have gained documents, since the last time."""
-        source = source.recorded_by(day).where("bzn", before_day("bizonylat_datum", day))
-        news = source.table("bzn").where(self._is_news())
-        touched, newest = news.agg(F.collect_set(day_of("bizonylat_datum")), _newest()).first()
-        affected = touched and documents_where(source, _any_of_days("bizonylat_datum", touched))
-        if not affected:
-            return
-        stamps = {"as_of": F.lit(day), "recorded_at": F.lit(newest).cast(TIME)}
-        fresh = logistics_days(affected).withColumns(stamps)
-        untouched = self.table.read().where(~F.col("datum").isin(touched))
-        self.table.replace(untouched.union(fresh).hint("rebalance"))
+        closed = source.recorded_by(day).where("bzn", before_day("bizonylat_datum", day))
+
+        def recompute(news: DataFrame) -> None:
+            touched = news.agg(F.collect_set(day_of("bizonylat_datum"))).first()[0]
+            if affected := touched and documents_where(closed, _any_of_days(touched)):
+                fresh = logistics_days(affected).withColumn("as_of", F.lit(day))
+                untouched = self.table.read().where(~F.col("datum").isin(touched))
+                self.table.replace(untouched.union(fresh).hint("rebalance"))
 
-    def _is_news(self) -> Column:
-        as_of, seen = self.table.read().agg(F.max("as_of"), _newest()).first()
-        if as_of is None:
-            return F.lit(True)
-        return (F.col("recorded_at") > seen) | F.expr(from_day("bizonylat_datum", as_of))
+        self._intake.take(closed, recompute)
 
 
 def apply_corrections(source: Source, folder: Folder, day: date) -> None:
     """The daily upkeep of all three tables in ``folder``. Repeating it changes nothing."""
-    if not isinstance(source, ExtractSource):
-        raise ValueError("corrections can only be followed in extracts")
-    source = source.recorded_by(day)
-    CurrentLines(folder).refresh(source)
-    DailyTurnover(folder).refresh(source)
+    DailyTurnover(folder).refresh(source.recorded_by(day))
     RestatedLogistics(folder).restate(source, day)
 
 
-def _newest() -> Column:
-    """As text, which passes through Python without being given a time zone."""
-    return F.max("recorded_at").cast("string")
+def _later_delivery(new: Column, old: Column) -> Column:
+    return F.when(new["recorded_at"] > old["recorded_at"], new).otherwise(old)
 
 
-def _recorded_in(table: VersionedTable) -> Column:
-    """True for the source rows that are no newer than the newest one that ``table`` has seen."""
-    cursor = table.read().agg(_newest()).first()[0]
-    return F.lit(False) if cursor is None else F.col("recorded_at") <= cursor
-
-
-def _any_of_days(column: str, days: Sequence[date]) -> str:
-    """A condition with one range for each run of consecutive days."""
+def _any_of_days(days: Sequence[date]) -> str:
+    """A condition on documents with one range for each run of consecutive days."""
     wanted = {day.toordinal() for day in days}
     starts = sorted(day for day in days if day.toordinal() - 1 not in wanted)
     ends = sorted(day for day in days if day.toordinal() + 1 not in wanted)
-    return " OR ".join(DateWindow(*run).contains_time(column) for run in zip(starts, ends))
+    runs = map(DateWindow, starts, ends)
+    return " OR ".join(run.contains_time("bizonylat_datum") for run in runs)
 
 
 def merge_receipt_batches(
     spark: SparkSession,
     source: SourceLike,
-    batches: Sequence[tuple[date | None, date | None]] = DEFAULT_BATCHES,
+    batches: Sequence[tuple[date | None, date | None]] = ((None, None),),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge batches of new, resent and corrected lines, in any order, into their latest state."""
+    """Merge batches of new, resent and corrected lines, in any order, into their latest state.
+
+    A batch is the first and last day on which its rows were recorded, with None for an open end.
+    """
     rows = open_source(spark, source).table("blokk_tet")
     lines = CurrentLines(output_folder(spark, output_dir))
     for first, last in batches:
@@ -229,7 +171,7 @@ def merge_receipt_batches(
 def refresh_daily_turnover(
     spark: SparkSession,
     source: SourceLike,
-    built_on: date = date(2024, 3, 31),
+    built_on: date,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build the turnover summary as of a day, refresh it with all since, and show the change."""
@@ -238,7 +180,7 @@ def refresh_daily_turnover(
     summary.refresh(source.recorded_by(built_on))
     before = summary.table.read().alias("before")
     summary.refresh(source)
-    after = summary.table.read().drop("recorded_at").alias("after")
+    after = summary.table.read().alias("after")
     same_group = [F.expr(f"after.{key} <=> before.{key}") for key in _STORE_DAY]
     return after.join(before, same_group, "left").select(
         "after.*",
@@ -250,8 +192,8 @@ def refresh_daily_turnover(
 def restate_closed_days(
     spark: SparkSession,
     source: SourceLike,
-    loaded_on: date = date(2024, 4, 1),
-    day: date = DEFAULT_PERIOD.end,
+    loaded_on: date,
+    day: date,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load the logistics totals on one day, restate them on a later one, and mark each outcome."""

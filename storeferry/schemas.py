@@ -5,7 +5,10 @@ Table and column names are the back office's own; the README has a glossary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LONG = T.LongType()
@@ -13,6 +16,7 @@ INT = T.IntegerType()
 TEXT = T.StringType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
+FLAG = T.BooleanType()
 DOUBLE = T.DoubleType()
 MONEY = T.DecimalType(18, 4)
 TOTAL = T.DecimalType(28, 4)
@@ -53,6 +57,11 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def text_fields(columns: Iterable[str]) -> Column:
+    """The values as one array of text, ``fields``, so that unlike tables fit into one report."""
+    return F.array(*(F.col(name).cast("string") for name in columns)).alias("fields")
+
+
 # What a receipt line says about its sale, in the order in which source and targets keep it.
 SALE_COLUMNS = dict(
     egyseg=TEXT,
@@ -104,3 +113,6 @@ SOURCE_TABLES = {
     "ccscik": struct(id=LONG, ccs_id=LONG, cik_id=LONG),
     "code_lists": struct(list_name=TEXT, id=LONG, kod=TEXT, nev=TEXT, afa_id=LONG),
 }
+
+# The master tables of which a folder may hold a second, later extract, and its name there.
+LATER_TABLES = {name: f"{name}_later" for name in ("cik", "cikuzf", "ccs", "ccscik")}

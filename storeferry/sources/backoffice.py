@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeferry.functions.dates import ONE_DAY, before_day
 from storeferry.functions.ids import IdRange
-from storeferry.schemas import MAIN_SITE, SOURCE_TABLES, conform
-from storeferry.sources.files import Folder
+from storeferry.schemas import LATER_TABLES, MAIN_SITE, SOURCE_TABLES, conform
+from storeferry.sources.files import Folder, Snapshot
 from storeferry.sources.jdbc import Database
 from storeferry.sources.sites import read_sites
 
@@ -49,6 +49,7 @@ class Source(ABC):
     conditions: tuple[tuple[str, str], ...] = field(default=(), kw_only=True)
     site: str | None = field(default=None, kw_only=True)
     current_lines: DataFrame | None = field(default=None, kw_only=True, compare=False)
+    fed_codes: DataFrame | None = field(default=None, kw_only=True, compare=False)
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
@@ -75,7 +76,7 @@ class Source(ABC):
         # Among fewer deliveries, other rows may be the latest ones.
         current = None if name == "blokk_tet" else self.current_lines
         conditions = (*self.conditions, (name, condition))
-        return replace(self, conditions=conditions, current_lines=current)
+        return replace(self, conditions=conditions, current_lines=current, fed_codes=None)
 
     def at_site(self, site: str) -> Source:
         """The source with the receipts of one site only."""
@@ -89,6 +90,10 @@ class Source(ABC):
         """
         return replace(self, current_lines=lines)
 
+    def _arrived_by(self, day: date) -> Source:
+        visible = before_day("recorded_at", day + ONE_DAY)
+        return self.where("blokk_tet", visible).where("bzn", visible)
+
     def _condition(self, name: str) -> str:
         own = [f"({condition})" for table, condition in self.conditions if table == name]
         return " AND ".join(own) or "1 = 1"
@@ -96,15 +101,35 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class ExtractSource(Source):
-    """A folder with one ``<table>.parquet`` file or folder per source table."""
+    """A folder with one ``<table>.parquet`` file or folder per source table.
+
+    ``renamed`` gives the name in the folder for the tables that go by another there.
+    """
 
     path: str
+    renamed: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def table(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SOURCE_TABLES[name]).parquet(self._path(name))
-        if name == "blokk_tet" and self.site is not None:
-            rows = rows.where(F.col("site") == self.site)
-        return rows.where(self._condition(name))
+        return rows.where(self.view(name))
+
+    def view(self, name: str) -> str:
+        """The condition that the visible rows of a table meet."""
+        if name != "blokk_tet" or self.site is None:
+            return self._condition(name)
+        return f"site = string(X'{self.site.encode().hex()}') AND {self._condition(name)}"
+
+    def files(self, name: str) -> dict[str, str]:
+        """The paths of a table's files, by an identity that changes when a file is rewritten."""
+        listed = self.spark.read.format("binaryFile").load(self._path(name))
+        return dict(listed.select(_file_identity(), "path").collect())
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """All rows of some of a table's files, visible or not, each with its ``file``."""
+        reader = self.spark.read.schema(SOURCE_TABLES[name])
+        if Folder(self.spark, self._path(name)).is_folder():
+            reader = reader.option("basePath", self._path(name))
+        return reader.parquet(*paths).withColumn("file", _file_identity())
 
     def code_list(self, name: str) -> DataFrame:
         size = Folder(self.spark, self._path("code_lists")).size_in_bytes()
@@ -118,22 +143,28 @@ class ExtractSource(Source):
         return sorted(self.table("blokk_tet").agg(F.collect_set("site")).first()[0])
 
     def recorded_by(self, day: date) -> Source:
-        visible = before_day("recorded_at", day + ONE_DAY)
-        return self.where("blokk_tet", visible).where("bzn", visible)
+        return self._arrived_by(day)
 
     def _path(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        return f"{self.path}/{self.renamed.get(name, name)}.parquet"
+
+
+def _file_identity() -> Column:
+    changed = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
 
 
 @dataclass(frozen=True)
 class DatabaseSource(Source):
     """One live database per site. Everything but the receipts comes from the main site.
 
-    The databases do not say when a row appeared, so ``recorded_at`` is the time of extraction.
+    ``recorded_at`` is the time of extraction. Only databases that have such a column themselves,
+    as ``keeps_arrivals`` says, can show a run what it would have seen on an earlier day.
     """
 
     databases: Mapping[str, Database]
     extracted_at: datetime = field(default_factory=datetime.now)
+    keeps_arrivals: bool = False
 
     def table(self, name: str) -> DataFrame:
         schema = SOURCE_TABLES[name]
@@ -163,7 +194,20 @@ class DatabaseSource(Source):
         return sorted(self._holders("blokk_tet"))
 
     def recorded_by(self, day: date) -> Source:
-        return self
+        return self._arrived_by(day) if self.keeps_arrivals else self
+
+    def query(
+        self, statement: str, schema: StructType, split_by: str | None = None, ids_of: str = ""
+    ) -> DataFrame:
+        """Have the main database answer a statement, in which ``{name}`` is a narrowed table.
+
+        ``split_by`` is a column with ids of the table ``ids_of``, by which connections share the
+        result. A result that cannot be split is stored, so that the database computes it once.
+        """
+        narrowed = {name: f"({self._select(name, '*')})" for name in SOURCE_TABLES}
+        bounds = self.id_range(ids_of, "id") if split_by else None
+        rows = self.databases[MAIN_SITE].scan(statement.format(**narrowed), schema, split_by, bounds)
+        return rows if split_by else Snapshot(rows, "answer").rows
 
     def _holders(self, name: str) -> Mapping[str, Database]:
         site = self.site if name == "blokk_tet" else MAIN_SITE
@@ -187,3 +231,10 @@ SourceLike = Source | str | os.PathLike
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
     """Jobs take either a ``Source`` or the path of a folder of extracts."""
     return source if isinstance(source, Source) else ExtractSource(spark, os.fspath(source))
+
+
+def later_state(source: Source) -> ExtractSource:
+    """The same folder with its later extracts of the master tables in place of the first."""
+    if not isinstance(source, ExtractSource):
+        raise ValueError("only a folder of extracts holds two states of the master data")
+    return replace(source, renamed=LATER_TABLES)

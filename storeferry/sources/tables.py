@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import lru_cache, partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from storeferry.schemas import INT, conform
+from storeferry.schemas import DAY, INT, conform
 from storeferry.session import small_frame
 from storeferry.sources.files import Draft, Folder, scratch
 
@@ -29,6 +29,7 @@ _STAGED = "_staged"
 _VERSION = "version"
 _PART = "part"
 _INDEX = "_parts.json"
+_STATE = "_state.json"
 # So few that every task can write a file for each, which saves a shuffle.
 _FEW_PARTITIONS = 4
 
@@ -54,9 +55,9 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's row count, the largest value of each tracked column, and its loads, if known."""
+    """The largest value of each tracked column; and the table's rows and loads, where known."""
 
-    rows: int = 0
+    rows: int | None = 0
     largest: Mapping[str, int | date | None] = field(default_factory=dict)
     loads: int = field(default=0, compare=False)
 
@@ -91,6 +92,10 @@ class Target(ABC):
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         """Write ``rows`` out of sight. If this or the publishing fails, the stage is kept."""
 
+    @abstractmethod
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, which carry their run numbers, the whole content, or change nothing."""
+
     def changed_since(self, earlier: TableState) -> bool:
         return self.state() != earlier
 
@@ -121,12 +126,14 @@ class AppendTable(Target):
         return _scan(self.folder / f"{RUN_NO}={run_no}", self.spec.schema)
 
     def state(self) -> TableState:
-        """Answered from the statistics in the Parquet footers."""
+        """Every load publishes the running figures; an adopted table's come from its footers."""
         visible = [name for name in self.folder.names() if not name.startswith(("_", "."))]
         if foreign := [name for name in visible if not name.startswith(f"{RUN_NO}=")]:
             raise ValueError(f"{self.folder.path}/{foreign[0]} is not in a {RUN_NO}=<n> folder")
         if not visible:
             return TableState()
+        if (published := self._published_state()) and published.loads == len(visible):
+            return published
         reader = _footer_session(self.folder.spark).read.schema(self.spec.schema)
         maxima = [f"max({column})" for column in self.spec.tracked]
         rows, *largest = reader.parquet(self.folder.path).selectExpr("count(*)", *maxima).first()
@@ -136,14 +143,38 @@ class AppendTable(Target):
         return len(self.folder.numbers(RUN_NO)) != earlier.loads
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
-        draft = Draft(self.folder, _STAGED)
-        layout = self.spec.partition_by
-        count = draft.write_parquet(_gathered(conform(rows, self.spec.schema), layout), layout)
-        if not count:
+        draft, layout = Draft(self.folder, _STAGED), self.spec.partition_by
+        rows = _gathered(conform(rows, self.spec.schema), layout)
+        written = draft.write_observed(rows, layout, **{c: F.max(c) for c in self.spec.tracked})
+        if not written["rows"]:
             draft.discard()
             return StagedLoad()
-        publish = partial(draft.publish_as, self.folder / f"{RUN_NO}={run_no}")
-        return StagedLoad(count, publish, draft.discard)
+        publish = partial(self._publish, draft, written, run_no)
+        return StagedLoad(written["rows"], publish, draft.discard)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        layout = [RUN_NO, *self.spec.partition_by]
+        _replace(self.folder, conform(rows, self.spec.schema_with_runs), layout)
+
+    def _publish(self, draft: Draft, written: Mapping, run_no: int) -> None:
+        before = self.state()
+        largest = {
+            column: max({written[column], before.largest.get(column)} - {None}, default=None)
+            for column in self.spec.tracked
+        }
+        after = TableState(before.rows + written["rows"], largest, before.loads + 1)
+        draft.write_text(_STATE, json.dumps(asdict(after), default=str))
+        draft.publish_as(self.folder / f"{RUN_NO}={run_no}")
+
+    def _published_state(self) -> TableState | None:
+        latest = self.folder / f"{RUN_NO}={self.last_run()}"
+        if not (latest / _STATE).exists():
+            return None
+        figures = json.loads(latest.read_text(_STATE))
+        for column, value in figures["largest"].items():
+            if value and self.spec.schema[column].dataType == DAY:
+                figures["largest"][column] = date.fromisoformat(value)
+        return TableState(**figures) if tuple(figures["largest"]) == self.spec.tracked else None
 
 
 class VersionedTable:
@@ -244,15 +275,16 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 def publish_table(
     rows: DataFrame, name: str, output_dir: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the next version of the table ``name``, and return them as stored.
-
-    Each ``version=<n>`` folder is a whole, plain Parquet table; readers take the newest.
-    """
+    """Store ``rows`` as the plain Parquet table ``name``, in place of any earlier one; return it."""
     folder = output_folder(rows.sparkSession, output_dir) / name
-    draft = Draft(folder, _STAGED)
+    _replace(folder, rows, partition_by)
+    return _scan(folder, rows.schema)
+
+
+def _replace(folder: Folder, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    draft = Draft.beside(folder)
     draft.write_parquet(_gathered(rows, partition_by), partition_by)
-    draft.publish_as(folder / f"{_VERSION}={folder.latest(_VERSION) + 1}")
-    return _scan(draft, rows.schema)
+    draft.supersede(folder)
 
 
 def _scan(folder: Folder, schema: StructType) -> DataFrame:

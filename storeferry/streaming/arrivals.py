@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import DataType, StructType
 
-from storeferry.operators.joins import within_bounds_of
+from storeferry.functions.dates import day_of
+from storeferry.operators.joins import Extent
+from storeferry.schemas import DAY, DELIVERY_KEY, struct
 from storeferry.sources.files import Folder
-from storeferry.sources.tables import AppendTable, VersionedTable
+from storeferry.sources.tables import AppendTable, TableSpec, VersionedTable
 
 # Spark ignores files that are this much older than the newest it has seen; a week by default.
 _MAX_FILE_AGE = "36500d"
@@ -50,17 +52,45 @@ class Landing:
         query.awaitTermination()
 
 
-def append_unseen(
-    table: AppendTable, rows: DataFrame, keys: Sequence[str], batch_no: int
-) -> DataFrame:
-    """Append one row for each key that the table lacks, and return what this batch appended."""
-    if table.last_run() < batch_no:
-        unseen = rows.dropDuplicates(list(keys))
-        if table.last_run():
-            stored = within_bounds_of(table.read(), rows, keys)
-            unseen = unseen.join(stored, list(keys), "left_anti")
-        table.append(unseen, batch_no)
-    return table.read_run(batch_no)
+class UniqueRows:
+    """An append-only table with one row per key, of which a rising id is the first column.
+
+    ``partition`` derives a day or another coarse value from the key. A batch is compared only
+    with the stored rows of its own partitions and id ranges, however old some of its rows are.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        partition: tuple[str, DataType, Column],
+    ):
+        self._keys = list(keys)
+        self._column, kind, self._value = partition
+        stored = StructType([*schema, *struct(**{self._column: kind})])
+        self._table = AppendTable(folder, TableSpec("rows", stored, partition_by=(self._column,)))
+
+    @classmethod
+    def of_deliveries(cls, folder: Folder, schema: StructType) -> UniqueRows:
+        return cls(folder, schema, DELIVERY_KEY, ("recorded_on", DAY, day_of("recorded_at")))
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(self._column)
+
+    def append_unseen(self, rows: DataFrame, batch_no: int) -> None:
+        """Append one row for each key that the table lacks, unless this batch is there already."""
+        if (last_batch := self._table.last_run()) >= batch_no:
+            return
+        unseen = rows.dropDuplicates(self._keys)
+        if last_batch:
+            extent = Extent.of(rows, self._keys[0], self._value)
+            stored = extent.matching(self._table.read(), self._column, rows, self._keys)
+            unseen = unseen.join(stored, self._keys, "left_anti")
+        self._table.append(unseen.withColumn(self._column, self._value), batch_no)
+
+    def appended_by(self, batch_no: int) -> DataFrame:
+        return self._table.read_run(batch_no).drop(self._column)
 
 
 def fold_in(

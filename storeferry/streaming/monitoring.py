@@ -26,10 +26,13 @@ from storeferry.schemas import (
     struct,
 )
 from storeferry.sources.files import Folder
-from storeferry.sources.tables import AppendTable, TableSpec, VersionedTable
-from storeferry.streaming.arrivals import Landing, append_unseen, fold_in
+from storeferry.sources.tables import VersionedTable
+from storeferry.streaming.arrivals import Landing, UniqueRows, fold_in
 from storeferry.views.receipts import is_late
 
+# The partition of the few sessions that do not lie within one month.
+_ACROSS_MONTHS = 0
+
 HOURLY_INTAKE = struct(
     site=TEXT,
     egyseg=TEXT,
@@ -76,7 +79,9 @@ def track_till_sessions(
 
     A late row can extend a stored session or bridge two, so batch boundaries split none.
     """
-    table = VersionedTable(output, TILL_SESSIONS, month_number(day_of("first_seen")))
+    first, last = (month_number(day_of(end)) for end in ("first_seen", "last_seen"))
+    month = F.when(first == last, first).otherwise(_ACROSS_MONTHS)
+    table = VersionedTable(output, TILL_SESSIONS, month)
 
     def apply(rows: DataFrame, batch_no: int) -> None:
         if table.version() < batch_no:
@@ -91,10 +96,13 @@ def _drain_first_deliveries(
 ) -> None:
     """Pass on each delivery only the first time it arrives, by way of a ledger of those seen."""
     schema = StructType([RECEIPTS[column] for column in (*DELIVERY_KEY, *columns)])
-    seen = AppendTable(output / "seen", TableSpec("seen", schema))
-    landing.drain(
-        schema, output, lambda rows, n: apply(append_unseen(seen, rows, DELIVERY_KEY, n), n)
-    )
+    seen = UniqueRows.of_deliveries(output / "seen", schema)
+
+    def apply_to_unseen(rows: DataFrame, batch_no: int) -> None:
+        seen.append_unseen(rows, batch_no)
+        apply(seen.appended_by(batch_no), batch_no)
+
+    landing.drain(schema, output, apply_to_unseen)
 
 
 def _add_up_hours(counted: DataFrame) -> DataFrame:
@@ -107,10 +115,11 @@ def _add_up_hours(counted: DataFrame) -> DataFrame:
 
 
 def _merge_sessions(table: VersionedTable, rows: DataFrame, gap: Column, batch_no: int) -> None:
-    arrived = F.col("recorded_at")
-    first, last = rows.agg(F.min(arrived).cast("string"), F.max(arrived).cast("string")).first()
-    if first is None:
+    reach = F.sequence(*((F.col("recorded_at") + shift).cast("date") for shift in (-gap, gap)))
+    days = rows.select(F.explode(reach).alias("day"))
+    if not (months := days.agg(F.collect_set(month_number("day"))).first()[0]):
         return
+    touched = {_ACROSS_MONTHS, *months}
     contacts = rows.selectExpr(
         *TILL_KEY,
         "recorded_at AS first_seen",
@@ -118,8 +127,6 @@ def _merge_sessions(table: VersionedTable, rows: DataFrame, gap: Column, batch_n
         "1 AS row_count",
         "datum AS oldest_datum",
     )
-    in_reach = (F.col("last_seen") + gap >= first) & (F.col("first_seen") - gap <= last)
-    touched = table.partitions_of(contacts.unionByName(table.read().where(in_reach)))
 
     # Rows in one slot as long as the gap share a session. Fusing them before the shuffle leaves
     # even the busiest till with no more rows to sort than the calendar has slots.

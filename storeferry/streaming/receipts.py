@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.functions.ids import id_block
@@ -20,8 +20,8 @@ from storeferry.schemas import (
 )
 from storeferry.sources.backoffice import Source
 from storeferry.sources.files import Folder, Snapshot
-from storeferry.sources.tables import AppendTable, TableSpec, VersionedTable
-from storeferry.streaming.arrivals import Landing, append_unseen, fold_in
+from storeferry.sources.keyed import KeyedTable
+from storeferry.streaming.arrivals import Landing, UniqueRows
 from storeferry.views.products import bans_by_code
 
 _LATEST = dict(datum=DAY, arukod=TEXT, menny=MONEY, bteny_ert=MONEY)
@@ -34,14 +34,14 @@ ALERTS = struct(site=TEXT, trx_id=LONG, cik_id=LONG, uzf_id=LONG, tiltas_id=LONG
 
 def append_deliveries(landing: Landing, output: Folder) -> DataFrame:
     """Append each delivery of a line once, even if its file comes again; return the table."""
-    table = AppendTable(output, TableSpec("deliveries", RECEIPTS))
-    landing.drain(RECEIPTS, output, lambda rows, n: append_unseen(table, rows, DELIVERY_KEY, n))
+    table = UniqueRows.of_deliveries(output, RECEIPTS)
+    landing.drain(RECEIPTS, output, table.append_unseen)
     return table.read()
 
 
 def track_line_states(landing: Landing, output: Folder) -> DataFrame:
     """Keep each line's latest state beside its first value, in whatever order its rows come."""
-    table = VersionedTable(output, LINE_STATES, id_block("trx_id"))
+    table = KeyedTable(output, LINE_STATES, LINE_KEY)
 
     def apply(rows: DataFrame, batch_no: int) -> None:
         states = rows.selectExpr(
@@ -50,7 +50,8 @@ def track_line_states(landing: Landing, output: Folder) -> DataFrame:
             "recorded_at AS last_seen",
             "bteny_ert AS first_bteny_ert",
         )
-        fold_in(table, states, _combine_states, batch_no)
+        if table.version() < batch_no:
+            table.upsert(_combine_states(states), _widened_state, batch_no)
 
     landing.drain(RECEIPTS, output, apply)
     return table.read()
@@ -61,11 +62,13 @@ def raise_ban_alerts(landing: Landing, output: Folder, source: Source) -> DataFr
 
     Resends raise no second alert and corrections withdraw none. The bans are read once per run.
     """
-    table = AppendTable(output, TableSpec("ban_alerts", ALERTS))
+    key = [*LINE_KEY, "cik_id", "uzf_id"]
+    table = UniqueRows(output, ALERTS, key, ("block", LONG, id_block("trx_id")))
 
     def apply(rows: DataFrame, batch_no: int) -> None:
-        breaches = skew_join(rows.where("menny > 0"), bans.rows, "arukod")
-        append_unseen(table, breaches, [*LINE_KEY, "cik_id", "uzf_id"], batch_no)
+        sales = rows.where("menny > 0").select(*LINE_KEY, "arukod")
+        with Snapshot(skew_join(sales, bans.rows, "arukod"), "breaches") as breaches:
+            table.append_unseen(breaches.rows, batch_no)
 
     with Snapshot(bans_by_code(source), "bans") as bans:
         landing.drain(RECEIPTS, output, apply)
@@ -79,3 +82,11 @@ def _combine_states(states: DataFrame) -> DataFrame:
         *(F.max_by(column, "last_seen").alias(column) for column in _LATEST),
         F.min_by("first_bteny_ert", "first_seen").alias("first_bteny_ert"),
     )
+
+
+def _widened_state(new: Column, old: Column) -> Column:
+    first = F.when(new["first_seen"] < old["first_seen"], new).otherwise(old)
+    state = F.when(new["last_seen"] > old["last_seen"], new).otherwise(old)
+    for name in ("first_seen", "first_bteny_ert"):
+        state = state.withField(name, first[name])
+    return state

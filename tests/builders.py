@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from storeferry.schemas import MONEY, SALE_COLUMNS, SOURCE_TABLES
+from storeferry.schemas import LATER_TABLES, MONEY, SALE_COLUMNS, SOURCE_TABLES
 
 # Deliberately awkward text, of the kinds that break CSV, sorting and trimming.
 AWKWARD_TEXTS = [
@@ -69,9 +69,11 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> N
 
 
 def write_extracts(folder: Path, **tables: Iterable[Mapping | Sequence]) -> Path:
-    defaults = dict.fromkeys(SOURCE_TABLES, ()) | {"code_lists": CODE_LISTS}
-    for name, rows in (defaults | tables).items():
-        write_table(folder / f"{name}.parquet", name, rows)
+    """Tables that are not named are empty; later extracts that are not named equal the first."""
+    tables = dict.fromkeys(SOURCE_TABLES, ()) | {"code_lists": CODE_LISTS} | tables
+    unchanged = {later: tables[name] for name, later in LATER_TABLES.items()}
+    for name, rows in (unchanged | tables).items():
+        write_table(folder / f"{name}.parquet", name.removesuffix("_later"), rows)
     return folder
 
 
@@ -127,7 +129,13 @@ def values_of(frame: DataFrame, column: str) -> list:
 def messy_tables(seed: int) -> dict[str, list]:
     """All source tables, with far more nulls, repeats and dead ends than real data has."""
     rng = random.Random(seed)
-    return _messy_master_data(rng) | _messy_documents(rng) | {"blokk_tet": messy_receipts(rng, 260)}
+    tables = _messy_master_data(rng) | _messy_documents(rng)
+    tables["blokk_tet"], others = messy_receipts(rng, 260), _messy_master_data(rng)
+    for name, later in LATER_TABLES.items():
+        pairs = zip(tables[name], others[name])
+        fates = [rng.choice([same, same, same, updated, None]) for same, updated in pairs]
+        tables[later] = [*filter(None, fates), (others[name][-1][0] + 1, *others[name][0][1:])]
+    return tables
 
 
 def messy_receipts(rng: random.Random, receipts: int) -> list[dict]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -11,13 +12,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from storeferry.schemas import SOURCE_TABLES
+from storeferry.schemas import LATER_TABLES, SOURCE_TABLES
 from storeferry.session import JobPool
 
 
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
+        for name in (*SOURCE_TABLES, *LATER_TABLES.values()):
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 
@@ -41,6 +42,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Deliberately corrupt files, keeping size and time, so that a job which opens one fails."""
+    assert (files := list(files))
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def _computed(result: DataFrame) -> pa.Table:
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     return result.toArrow()
@@ -57,7 +67,11 @@ def _type_name(kind: pa.DataType) -> str:
 def _ordered_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     exact = [place for place, kind in enumerate(table.schema.types) if kind != pa.float64()]
-    return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact])
+    return sorted(rows, key=lambda row: [_sortable(row[i]) for i in exact])
+
+
+def _sortable(value) -> tuple:
+    return value is not None, list(map(_sortable, value)) if isinstance(value, list) else value
 
 
 def _tolerant(value):

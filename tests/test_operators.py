@@ -8,11 +8,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from storeferry.functions.ids import IdRange
 from storeferry.operators.components import component_roots
-from storeferry.operators.differences import missing_copies, missing_keys, without_keys_of
+from storeferry.operators.differences import (
+    missing_copies,
+    missing_keys,
+    numbered_copies,
+    without_keys_of,
+)
 from storeferry.operators.history import version_history
 from storeferry.operators.itemsets import frequent_sets
-from storeferry.operators.joins import within_bounds_of
+from storeferry.operators.joins import Extent
 from storeferry.operators.pairs import frequent_pairs
 from storeferry.operators.ranking import with_row_numbers, with_running_totals
 from storeferry.operators.sequences import number_gaps
@@ -38,11 +44,24 @@ def test_missing_copies_is_a_difference_of_multisets(spark):
     assert Counter(rows_of(missing_copies(rows, stored))) == wanted - held
 
 
-def test_bounds_of_no_rows_admit_nothing(spark):
-    stored = spark.range(10)
-    three_and_seven = spark.range(3, 8, 4)
-    assert values_of(within_bounds_of(stored, three_and_seven, ["id"]), "id") == [3, 4, 5, 6, 7]
-    assert within_bounds_of(stored, spark.range(0), ["id"]).isEmpty()
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    copies = numbered_copies(small_frame(spark, [("hot", 20_500), ("none", 0)], KEYED), "number")
+    assert values_of(copies, "number") == list(range(1, 20_501))
+    assert max(values_of(copies.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+
+
+def test_one_old_id_does_not_widen_the_extent_of_a_batch(spark):
+    batch = spark.range(9_000_000, 9_000_100).union(spark.range(5, 6))
+    extent = Extent.of(batch, "id", F.expr("id DIV 1000"))
+    assert extent == Extent(101, [0, 9000], [IdRange(5, 5), IdRange(9_000_000, 9_000_099)])
+
+
+@pytest.mark.parametrize("count", [0, 500])
+def test_an_extent_loses_none_of_many_scattered_ids(spark, count):
+    stored = spark.range(1000).selectExpr("xxhash64(id) AS id", "id AS n", "0 AS part")
+    batch = stored.where(F.col("n") < count)
+    matched = Extent.of(batch, "id", F.col("part")).matching(stored, "part", batch, ["id"])
+    assert values_of(matched, "n") == list(range(count))
 
 
 def test_running_totals_carry_across_ranges(spark, configure):

@@ -15,6 +15,7 @@ from storeferry.streaming import logistics, monitoring, receipts
 from storeferry.streaming.arrivals import Landing
 from storeferry.views.documents import logistics_days
 from tests.builders import day, line, messy_tables, moment, rows_of, write_table
+from tests.comparison import spoil
 
 TABLES = messy_tables(seed=1)
 DELIVERIES = sorted(
@@ -77,6 +78,24 @@ def test_every_delivery_is_appended_once(stream):
     assert_rows(result, [tuple(row[column] for column in result.columns) for row in DELIVERIES])
 
 
+@pytest.mark.parametrize("job", [receipts.append_deliveries, monitoring.track_hourly_intake])
+def test_a_resent_old_row_has_only_its_own_day_read(tmp_path, folder, job):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    history = [line(number, f"03-{number:02}") for number in range(1, 21)]
+    write_table(landing / "history.parquet", "blokk_tet", history)
+    job(Landing(str(landing)), folder)
+
+    stored = Path(folder.path).rglob("recorded_on=*/*.parquet")
+    others = {f: f.read_bytes() for f in stored if not f.parent.name.endswith(("01", "20"))}
+    spoil(others)
+    write_table(landing / "today.parquet", "blokk_tet", [history[0], line(21, None, "03-20 15:00")])
+    result = job(Landing(str(landing)), folder)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 18 and result.count() == 21
+
+
 def test_a_table_that_has_lost_its_checkpoint_is_not_continued(spark, tmp_path, folder):
     (folder / "run_no=1").write_parquet(spark.range(1))
     with pytest.raises(FileExistsError, match="no checkpoint"):

@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from storeferry.schemas import DAY, LONG, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import Snapshot, scratch, scratch_scope
-from storeferry.sources.tables import AppendTable, TableSpec, TableState, VersionedTable
+from storeferry.sources.keyed import KeyedTable
+from storeferry.sources.tables import (
+    AppendTable,
+    TableSpec,
+    TableState,
+    VersionedTable,
+    publish_table,
+)
 from tests.builders import day, rows_of, values_of
+from tests.comparison import spoil
 
 SCHEMA = struct(datum=DAY, id=LONG)
 SPEC = TableSpec("sales", SCHEMA, tracked=("id",), partition_by=("datum",))
@@ -92,6 +100,50 @@ def test_of_two_writers_with_one_run_number_the_second_fails(spark, folder):
     assert table.state() == TableState(1, {"id": 1})
 
 
+def test_the_state_of_a_table_is_known_without_opening_its_files(spark, folder):
+    table = AppendTable(folder, TableSpec("sales", SCHEMA, tracked=("id", "datum")))
+    (folder / "run_no=1").write_parquet(dated(spark, (day("01-09"), 5)))
+    table.append(dated(spark, (day("01-02"), 7)))
+    spoil(Path(folder.path).rglob("*.parquet"))
+    table.append(dated(spark, (day("01-03"), 6)))
+    assert table.state() == TableState(3, {"id": 7, "datum": day("01-09")})
+
+
+def test_a_load_under_an_earlier_run_number_is_counted_too(spark, folder):
+    table = AppendTable(folder, SPEC)
+    table.append(dated(spark, (None, 1)), run_no=5)
+    table.append(dated(spark, (None, 2)), run_no=3)
+    assert table.state() == TableState(2, {"id": 2})
+
+
+def test_a_plain_reader_sees_only_the_last_published_table(spark, folder):
+    for count in (100, 60):
+        publish_table(spark.range(count), "report", folder.path)
+    with pytest.raises(Exception, match="lost"):
+        publish_table(failing_halfway(spark), "report", folder.path)
+    assert rows_of(spark.read.parquet(f"{folder.path}/report")) == rows_of(spark.range(60))
+
+
+def test_an_upsert_writes_only_the_rows_that_change(spark, folder):
+    def rows(start, end, value):
+        return spark.range(start, end).withColumn("value", F.lit(value))
+
+    table = KeyedTable(folder, struct(id=LONG, value=LONG), ["id"])
+    table.upsert(rows(0, 50_000, 0))
+    batch = rows(7, 10, 1).union(rows(49_990, 50_020, 0))
+    assert table.upsert(batch) == spark.read.parquet(f"{folder.path}/version=2").count() == 23
+    assert table.upsert(batch) == 0 and folder.names() == ["version=1", "version=2"]
+    assert table.upsert(rows(9, 11, None)) == 2
+    assert rows_of(table.changes(after=2), "id", "old.value") == [(9, 1), (10, 0)]
+    assert rows_of(table.read().groupBy("value").count()) == [(None, 2), (0, 50_016), (1, 2)]
+
+    table.upsert(rows(0, 20_000, 2))
+    assert "base=4" in folder.names()
+    spoil(Path(folder.path).glob("version=*/*/*/*.parquet"))
+    table.upsert(rows(0, 1, 3))
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 30_020), (2, 19_999), (3, 1)]
+
+
 @pytest.fixture
 def by_tens(spark, folder):
     table = VersionedTable(folder, struct(id=LONG), F.expr("id DIV 10"))
