@@ -1,7 +1,7 @@
 """How a feed finds what is new: by id, by id within a date window, or by closed day.
 
-A cursor is never stored. It is the largest value in the target, so a run needs to know nothing
-but the targets, and one that failed can simply be started again.
+A cursor is the largest value in the target, so a run needs to know nothing but the targets, and
+one that failed can simply be started again.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class Cursor(Protocol):
     def mark(self, stored: TableState) -> int | date | None:
         """The high-water mark of a target in this state."""
 
-    def probe(self, source: Source, run: Run) -> Position:
+    def probe(self, source: Source, run: Run, hwm: int | date | None) -> Position:
         """How far the source reaches. Rows that appear after this wait for the next run."""
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
@@ -91,7 +91,8 @@ class IdCursor:
     """New rows of ``table`` are those with an id above the target's largest.
 
     ``bounded_by`` limits the rows whose ids count as the source's newest; newer rows of other
-    kinds wait. An empty target starts after ``initial``.
+    kinds wait. An empty target starts after ``initial``. ``parent`` names a table and the column
+    that refers to its ids, so that it is read only as far as the new rows need it.
     """
 
     target: TableSpec
@@ -100,22 +101,26 @@ class IdCursor:
     column: str = "id"
     bounded_by: str | None = None
     initial: int = 0
+    parent: tuple[str, str] | None = None
 
     def mark(self, stored: TableState) -> int:
         largest = stored.largest.get(self.target_column)
         return self.initial if largest is None else largest
 
-    def probe(self, source: Source, run: Run) -> Position:
+    def probe(self, source: Source, run: Run, hwm: int) -> Position:
         if self.bounded_by:
             source = source.where(self.table, self.bounded_by)
-        ids = source.id_range(self.table, self.column)
-        return Position(ids.high, ids.low)
+        return Position(_newest_id(source, self.table, self.column, hwm), hwm=hwm)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if not position.is_behind:
             return None
         new_ids = IdRange(position.hwm + 1, position.hi)
-        return source.where(self.table, new_ids.contains(self.column))
+        source = source.where(self.table, new_ids.contains(self.column))
+        if self.parent and position.hwm != self.initial:
+            parent, reference = self.parent
+            source = source.where(parent, source.id_range(self.table, reference).contains("id"))
+        return source
 
 
 @dataclass(frozen=True)
@@ -128,9 +133,12 @@ class LookbackCursor:
     def mark(self, stored: TableState) -> int:
         return stored.largest.get("id") or 0
 
-    def probe(self, source: Source, run: Run) -> Position:
-        ids = self.in_window(source, run).id_range("blokk_tet", "trx_id")
-        return Position(ids.high, ids.low, run.receipt_window)
+    def probe(self, source: Source, run: Run, hwm: int) -> Position:
+        lines, window = self.in_window(source, run), run.receipt_window
+        if not (run.recover or run.legacy):
+            return Position(_newest_id(lines, "blokk_tet", "trx_id", hwm), None, window, hwm)
+        ids = lines.id_range("blokk_tet", "trx_id")
+        return Position(ids.high, ids.low, window, hwm)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if position.hi is None:
@@ -164,8 +172,8 @@ class ClosedDayCursor:
     def mark(self, stored: TableState) -> date | None:
         return stored.largest.get("datum")
 
-    def probe(self, source: Source, run: Run) -> Position:
-        return Position(run.day - ONE_DAY)
+    def probe(self, source: Source, run: Run, hwm: date | None) -> Position:
+        return Position(run.day - ONE_DAY, hwm=hwm)
 
     def pending(self, source: Source, run: Run, position: Position) -> Source | None:
         if not position.is_behind:
@@ -177,3 +185,9 @@ class ClosedDayCursor:
         if position.hwm is not None:
             closed += f" AND {from_day('bizonylat_datum', position.hwm + ONE_DAY)}"
         return documents_where(source, closed)
+
+
+def _newest_id(source: Source, table: str, column: str, hwm: int) -> int | None:
+    """Only ids from the mark on are read, unless there are none and the target may be ahead."""
+    newest = source.where(table, f"{column} >= {hwm}").id_range(table, column).high
+    return source.id_range(table, column).high if newest is None else newest

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import time
+from dataclasses import dataclass, field, replace
+from datetime import date, time
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from storeferry.functions.dates import DateWindow
 from storeferry.functions.ids import IdRange
 from storeferry.operators.differences import missing_keys, without_keys_of
 from storeferry.operators.joins import skew_join
@@ -34,10 +36,25 @@ from storeferry.schemas import (
     TOTAL,
     struct,
 )
-from storeferry.sources.backoffice import Source
+from storeferry.session import small_frame
+from storeferry.sources.backoffice import DatabaseSource, Source
 from storeferry.sources.files import Snapshot
 from storeferry.sources.tables import StagedLoad, TableSpec, TableState, Target
-from storeferry.views import documents, products, receipts
+from storeferry.views import documents, live, products, receipts
+
+
+@dataclass(frozen=True)
+class SharedSources:
+    """The narrowed sources of one run that several feeds read; the first to ask makes each."""
+
+    _made: dict = field(default_factory=dict)
+    _lock: Lock = field(default_factory=Lock)
+
+    def get(self, key: object, make: Callable[[], Source | None]) -> Source | None:
+        with self._lock:
+            if key not in self._made:
+                self._made[key] = make()
+            return self._made[key]
 
 
 @dataclass(frozen=True)
@@ -48,6 +65,7 @@ class Load:
     position: Position
     target: Target
     stored: TableState
+    shared: SharedSources
 
     def stage(self, delta: DataFrame, run_no: int) -> StagedLoad:
         """Stage a delta that may be published only while the target is still as it was found.
@@ -70,12 +88,20 @@ def as_extracted(rows: DataFrame, load: Load) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed:
-    """``extract`` reads the narrowed source; ``prepare`` fits its rows to what the target holds."""
+    """``extract`` reads the narrowed source; ``prepare`` fits its rows to what the target holds.
+
+    ``extract_live`` has a source database compute the same rows. ``share`` adds to the narrowed
+    source what all feeds of the cursor need, once per run. In a target that ``is_set``, a row
+    that is stored at all counts as loaded, however often the source has it.
+    """
 
     target: TableSpec
     cursor: Cursor
     extract: Callable[[Source], DataFrame]
     prepare: Callable[[DataFrame, Load], DataFrame] = as_extracted
+    extract_live: Callable[[DatabaseSource], DataFrame] | None = None
+    share: Callable[[Source], Source] | None = None
+    is_set: bool = False
 
     @property
     def name(self) -> str:
@@ -83,17 +109,42 @@ class Feed:
 
     def delta(self, source: Source, load: Load) -> DataFrame | None:
         """The rows to append, or None if the probes already show that there are none."""
-        pending = self.cursor.pending(source, load.run, load.position)
-        return None if pending is None else self.prepare(self.extract(pending), load)
+        narrow = partial(self._pending, source, load.run, load.position)
+        pending = load.shared.get((self.cursor, self.share), narrow) if self.share else narrow()
+        return None if pending is None else self.prepare(self._rows(pending), load)
+
+    def due(self, source: Source, run: Run) -> DataFrame:
+        """All that the feed's rule can load by the day of ``run``, without surrogate keys.
+
+        This is the one definition of a complete target, for audits and repairs alike.
+        """
+        whole = Run(run.day, DateWindow(date.min, run.day))
+        position = self.cursor.probe(source, whole, self.cursor.mark(TableState()))
+        pending = self._pending(source, whole, position)
+        rows = self._rows(pending) if pending else small_frame(source.spark, [], self.target.schema)
+        return rows.select([name for name in self.target.schema.names if name != "new_id"])
+
+    def _pending(self, source: Source, run: Run, position: Position) -> Source | None:
+        pending = self.cursor.pending(source, run, position)
+        return self.share(pending) if pending and self.share else pending
+
+    def _rows(self, source: Source) -> DataFrame:
+        is_live = self.extract_live and isinstance(source, DatabaseSource)
+        return self.extract_live(source) if is_live else self.extract(source)
+
+
+def with_stored_codes(source: Source) -> Source:
+    """Join the new units to their codes once, for both kinds."""
+    join = live.fed_codes if isinstance(source, DatabaseSource) else products.fed_codes
+    return replace(source, fed_codes=Snapshot(join(source), "codes").rows)
 
 
 def skip_stored_codes(rows: DataFrame, load: Load) -> DataFrame:
     """The cursor is the barcodes', so it offers the units after the last barcode again."""
-    if load.run.legacy or not load.stored.rows:
+    if load.run.legacy or load.stored.rows == 0:
         return rows
-    # Written out, a small delta is known to be small, and picks its products without a shuffle.
-    rows = Snapshot(rows, "codes").rows
-    stored = skew_join(load.target.read(), rows.select("cik_id").distinct(), "cik_id", "left_semi")
+    # The delta comes from files, so a small one picks its products without a shuffle.
+    stored = skew_join(load.target.read(), rows.select("cik_id"), "cik_id", "left_semi")
     return without_keys_of(rows, stored, rows.columns)
 
 
@@ -163,12 +214,18 @@ _LOGISZTIKA = TableSpec(
     tracked=("new_id", "datum"),
 )
 
-_NEW_UNITS = IdCursor(_EAN, "cikmny_id", "cikmny")
+_NEW_UNITS = IdCursor(_EAN, "cikmny_id", "cikmny", parent=("cik", "cik_id"))
 
-PRODUCTS = Feed(_CIKK, IdCursor(_CIKK, "cikk_id", "cik"), products.product_rows)
-ALT_CODES = Feed(_TALTOS, _NEW_UNITS, products.alt_code_rows, skip_stored_codes)
-BARCODES = Feed(_EAN, _NEW_UNITS, products.barcode_rows)
-BANS = Feed(_TILTAS, IdCursor(_TILTAS, "tiltas_id", "cikuzf"), products.ban_rows)
+PRODUCTS = Feed(
+    _CIKK, IdCursor(_CIKK, "cikk_id", "cik"), products.product_rows, extract_live=live.product_rows
+)
+BARCODES = Feed(_EAN, _NEW_UNITS, products.barcode_rows, share=with_stored_codes)
+ALT_CODES = replace(
+    BARCODES, target=_TALTOS, extract=products.alt_code_rows, prepare=skip_stored_codes, is_set=True
+)
+BANS = Feed(
+    _TILTAS, IdCursor(_TILTAS, "tiltas_id", "cikuzf"), products.ban_rows, extract_live=live.ban_rows
+)
 CATEGORIES = copy_feed("ccs", "id", "nomenklatura", f"hierarchia_szint = {CATEGORY_LEVELS}")
 CATEGORY_LINKS = copy_feed("ccscik", "id", "cikk_csoport")
 MAIN_RECEIPTS = receipt_feed(MAIN_SITE)
@@ -178,12 +235,14 @@ GRILL_PURCHASES = Feed(
     ClosedDayCursor(_GRILL, legacy_cutoff=time(0, 0, 0)),
     documents.grill_purchases,
     number_rows,
+    live.grill_purchases,
 )
 LOGISTICS = Feed(
     _LOGISZTIKA,
     ClosedDayCursor(_LOGISZTIKA, legacy_cutoff=time(23, 59, 59)),
     documents.logistics_days,
     number_rows,
+    live.logistics_days,
 )
 
 # The barcodes move the cursor that both share, so they load last: a stop in between then

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
 from storeferry.functions.dates import format_dotted, parse_dotted
-from storeferry.functions.ids import IdRange
-from storeferry.operators.differences import differing_groups, missing_copies
+from storeferry.operators.differences import differing_groups, missing_copies, without_keys_of
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed, receipt_feed
 from storeferry.plans.sync import RunReport, sync
@@ -88,10 +87,8 @@ def resync(source: Source, warehouse: Warehouse, feed: Feed) -> DataFrame:
     A cursor on a parent never delivers the children that are added to it later, such as the
     base unit of a product that the cursor has passed.
     """
-    cursor = feed.cursor
-    ids = IdRange(cursor.initial + 1, cursor.probe(source, Run()).hi)
-    loadable = source.where(cursor.table, ids.contains(cursor.column))
-    return repair(warehouse.table(feed.target), feed.extract(loadable))
+    target, due = warehouse.table(feed.target), feed.due(source, Run())
+    return repair(target, without_keys_of(due, target.read(), due.columns) if feed.is_set else due)
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:

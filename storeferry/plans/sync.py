@@ -8,14 +8,14 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from storeferry.plans.cursors import Position, Run
-from storeferry.plans.feeds import ALL_FEEDS, Feed, Load
+from storeferry.plans.cursors import Cursor, Position, Run
+from storeferry.plans.feeds import ALL_FEEDS, Feed, Load, SharedSources
 from storeferry.schemas import DAY, DOUBLE, LONG, TEXT, struct
 from storeferry.session import JobPool, small_frame
 from storeferry.sources.backoffice import Source
@@ -43,7 +43,6 @@ SYNC_LOG = TableSpec(
 )
 
 _STATUS = struct(feed=TEXT, hwm_id=LONG, hi_id=LONG, hwm_date=DAY, hi_date=DAY, state=TEXT)
-_MAX_ERROR_LENGTH = 4000
 
 
 @dataclass
@@ -60,7 +59,7 @@ class FeedResult:
 
     @property
     def rows_total(self) -> int | None:
-        """None if the target could not be reached."""
+        """None if the target could not be reached, or is in a database, which is not counted."""
         return None if self.rows_before is None else self.rows_before + self.rows_appended
 
     @contextmanager
@@ -171,22 +170,23 @@ class _Probes:
     """
 
     def __init__(self, source: Source, warehouse: Warehouse, run: Run, feeds: Sequence[Feed]):
-        self._warehouse, self._run = warehouse, run
+        self._warehouse, self._run, self._shared = warehouse, run, SharedSources()
         cursors = dict.fromkeys(feed.cursor for feed in feeds)
         specs = dict.fromkeys(owner.target for owner in (*feeds, *cursors))
         with JobPool(source.spark) as pool:
             self._states = {s: pool.submit(warehouse.table(s).state) for s in specs}
-            self._extents = {c: pool.submit(c.probe, source, run) for c in cursors}
+            self._positions = {c: pool.submit(self._probe, c, source) for c in cursors}
 
     def rows(self, feed: Feed) -> int | None:
         state = self._states[feed.target]
         return None if state.exception() else state.result().rows
 
     def load(self, feed: Feed) -> Load:
-        hwm = feed.cursor.mark(self._states[feed.cursor.target].result())
-        position = replace(self._extents[feed.cursor].result(), hwm=hwm)
-        stored = self._states[feed.target].result()
-        return Load(self._run, position, self._warehouse.table(feed.target), stored)
+        position, stored = self._positions[feed.cursor].result(), self._states[feed.target].result()
+        return Load(self._run, position, self._warehouse.table(feed.target), stored, self._shared)
+
+    def _probe(self, cursor: Cursor, source: Source) -> Position:
+        return cursor.probe(source, self._run, cursor.mark(self._states[cursor.target].result()))
 
 
 def _publish_in_order(stages: Iterator[Future[StagedLoad]], report: RunReport, ahead: int) -> None:
@@ -215,7 +215,7 @@ def _check_order(feeds: Sequence[Feed]) -> None:
 
 def _log_row(run: Run, result: FeedResult) -> tuple:
     window = result.position and result.position.window
-    error = result.error and f"{type(result.error).__name__}: {result.error}"[:_MAX_ERROR_LENGTH]
+    error = result.error and f"{type(result.error).__name__}: {result.error}"
     return (
         run.day,
         result.feed,

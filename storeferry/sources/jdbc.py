@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import IdRange
-from storeferry.schemas import LONG, TIME, conform, struct
+from storeferry.schemas import LONG, TIME, TOTAL, conform, struct
 from storeferry.session import small_frame
-from storeferry.sources.files import Snapshot
+from storeferry.sources.csv_files import write_quoted
+from storeferry.sources.files import Draft, Folder, Snapshot
 from storeferry.sources.tables import RUN_NO, StagedLoad, TableSpec, TableState, Target
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,27 @@ log = logging.getLogger(__name__)
 _FETCH_SIZE = 10_000
 _STAGING_ATTEMPTS = 3
 
+# Per kind of database, how its bulk loader is told of a null, and how it is called.
+_BULK_LOADERS = {
+    "derby": (
+        "",
+        "CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE(NULL, UPPER('{table}'), '{file}', ',', '\"', 'UTF-8', 0)",
+    ),
+    "mysql": (
+        "NULL",
+        "LOAD DATA INFILE '{file}' INTO TABLE {table} CHARACTER SET utf8mb4"
+        " FIELDS TERMINATED BY ',' OPTIONALLY ENCLOSED BY '\"' ESCAPED BY ''",
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Database:
     """One database. ``options`` go to the JDBC connector: user, password and the like.
 
     ``connections`` limits how many tasks read or write at once, and ``batch_size`` how many
-    rows one insert carries.
+    rows one insert carries. With ``bulk_folder``, a folder that the executors and the database
+    have mounted under the same path, loads use the database's own bulk loader instead of inserts.
     """
 
     spark: SparkSession
@@ -40,6 +54,15 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 1000
+    bulk_folder: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.bulk_folder and self._kind not in _BULK_LOADERS:
+            raise ValueError(f"bulk loads need one of these databases: {', '.join(_BULK_LOADERS)}")
+
+    @property
+    def _kind(self) -> str:
+        return self.url.split(":")[1]
 
     def first_row(self, query: str) -> Row | None:
         """Have the database answer a probe."""
@@ -66,11 +89,13 @@ class Database:
         cuts: rows outside them, and rows where the column is null, are read too.
         """
         reader = self._reader(query)
-        if any(column.dataType == TIME for column in schema):
-            # Spark shifts a zone-less timestamp by the JVM's offset from UTC, but not its text.
-            stored = zip(self.column_names(query), schema)
-            texts = [f"`{name}` string" for name, column in stored if column.dataType == TIME]
-            reader = reader.option("customSchema", ", ".join(texts))
+        # Spark shifts a zone-less timestamp by the JVM's offset from UTC, but not its text. And a
+        # database may declare a sum no wider than its terms.
+        read_as = {TIME: "string", TOTAL: TOTAL.simpleString()}
+        if any(column.dataType in read_as for column in schema):
+            stored = zip(self.column_names(query), (column.dataType for column in schema))
+            custom = [f"`{name}` {read_as[kind]}" for name, kind in stored if kind in read_as]
+            reader = reader.option("customSchema", ", ".join(custom))
         if split_by and not (ids := bounds or self.id_range(query, split_by)).is_empty:
             reader = reader.options(
                 partitionColumn=split_by,
@@ -97,10 +122,31 @@ class Database:
             .save(mode="append")
         )
 
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
+    def bulk_load(self, rows: DataFrame, table: str) -> Draft:
+        """Write CSV files that the database reads into an existing table, committing each.
+
+        Returns the files, which are the caller's to clear.
+        """
+        null, statement = _BULK_LOADERS[self._kind]
+        files = Draft(Folder(self.spark, f"file://{self.bulk_folder}"), table)
+        write_quoted(rows, files.path, null)
+        for name in files.names():
+            if name.startswith("part-"):
+                file = f"{files.path.removeprefix('file://')}/{name}".replace("'", "''")
+                self.execute(statement.format(table=table, file=file))
+        return files
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
 
     def has_table(self, table: str) -> bool:
         """Asks the catalog, so that an unreachable database is never taken for an empty one."""
@@ -160,40 +206,62 @@ class DatabaseTable(Target):
         return rows if self.keeps_runs else rows.withColumn(RUN_NO, F.lit(None).cast("int"))
 
     def state(self) -> TableState:
+        """Only maxima are asked for, each of which an index answers; the rows are not counted."""
         if not self.database.has_table(self.spec.name):
             return TableState()
-        names = self._stored_names()
-        maxima = "".join(f", MAX({names[c]}) AS max_{c}" for c in self.spec.tracked)
-        probe = f"SELECT COUNT(*) AS stored_rows{maxima} FROM {self.spec.name}"
-        kinds = {column: self.spec.schema[column].dataType for column in self.spec.tracked}
-        rows, *largest = self.database.scan(probe, struct(stored_rows=LONG, **kinds)).first()
-        return TableState(rows, dict(zip(self.spec.tracked, largest)))
+        names, largest = self._stored_names(), {}
+        for column in self.spec.tracked:
+            probe = f"SELECT MAX({names[column]}) AS largest FROM {self.spec.name}"
+            kind = StructType([self.spec.schema[column]])
+            largest[column] = self.database.scan(probe, kind).first()[0]
+        return TableState(None, largest)
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
-        """Tasks commit one by one, so they fill a staging table, which one statement publishes."""
-        rows = conform(rows.withColumn(RUN_NO, F.lit(run_no)), self._stored_schema)
-        with Snapshot(rows, "delta") as delta:
+        return self._stage(rows.withColumn(RUN_NO, F.lit(run_no)))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        clearing = f"DELETE FROM {self.spec.name}"
+        staged = self._stage(rows, clearing)
+        staged.publish()
+        if not staged.count and self.database.has_table(self.spec.name):
+            self.database.execute(clearing)
+
+    def _stage(self, rows: DataFrame, *before_publishing: str) -> StagedLoad:
+        """Tasks and files commit one by one, so they fill a table that one transaction publishes."""
+        with Snapshot(conform(rows, self._stored_schema), "delta") as delta:
             if not delta.count:
                 return StagedLoad()
-            stage = self._fill_stage(delta.rows, delta.count)
-        return StagedLoad(delta.count, partial(self._publish, stage), partial(self._drop, stage))
+            stage, clear = self._fill_stage(delta.rows, delta.count)
+
+        def publish() -> None:
+            self._create_if_missing()
+            copying = f"INSERT INTO {self.spec.name} SELECT * FROM {stage}"
+            self.database.execute(*before_publishing, copying)
+            clear()
 
-    def _fill_stage(self, rows: DataFrame, count: int) -> str:
+        return StagedLoad(delta.count, publish, clear)
+
+    def _fill_stage(self, rows: DataFrame, count: int) -> tuple[str, Callable[[], None]]:
         # A task whose executor is lost just after it committed runs again and inserts twice.
         for _ in range(_STAGING_ATTEMPTS):
-            stage = f"stage_{uuid.uuid4().hex[:20]}"
+            stage, leftovers = f"stage_{uuid.uuid4().hex[:20]}", ExitStack()
+            leftovers.callback(self._drop, stage)
             log.info("staging %d rows for %s in %s", count, self.spec.name, stage)
-            self.database.insert(rows, stage)
+            if self.database.bulk_folder:
+                self.database.insert(self._no_rows(), stage)
+                leftovers.callback(self.database.bulk_load(rows, stage).discard)
+            else:
+                self.database.insert(rows, stage)
             if self.database.first_row(f"SELECT COUNT(*) AS staged FROM {stage}")[0] == count:
-                return stage
-            self._drop(stage)
+                return stage, leftovers.close
+            leftovers.close()
         raise RuntimeError(f"could not stage exactly {count} rows for {self.spec.name}")
 
-    def _publish(self, stage: str) -> None:
-        if not self.database.has_table(self.spec.name):
-            self.database.insert(self._no_rows(), self.spec.name)
-        self.database.execute(f"INSERT INTO {self.spec.name} SELECT * FROM {stage}")
-        self._drop(stage)
+    def _create_if_missing(self) -> None:
+        if not self.database.has_table(name := self.spec.name):
+            self.database.insert(self._no_rows(), name)
+            probed = [*self.spec.tracked, *[RUN_NO] * self.keeps_runs]
+            self.database.execute(*(f"CREATE INDEX {name}_{c} ON {name} ({c})" for c in probed))
 
     def _drop(self, stage: str) -> None:
         try:

@@ -10,6 +10,9 @@ from storeferry.operators.ranking import latest_rows
 from storeferry.schemas import ALT_CODE, BARCODE, BASE_UNIT
 from storeferry.sources.backoffice import Source
 
+# What the master data says about a product code on a receipt.
+CODE_MEANING = ("cik_id", "product_nev", "ccs_id", "category_kod", "banned")
+
 
 def tax_classes(source: Source) -> DataFrame:
     """``cik_id`` and ``afa_id`` for every attribute row with a listed tax class."""
@@ -41,13 +44,20 @@ def unit_codes(source: Source) -> DataFrame:
     return codes.select("cik_id", "cikmny_id", "kpc_id", "kod")
 
 
+def fed_codes(source: Source) -> DataFrame:
+    """The unit codes of the two kinds that are fed, from the source's stored copy if it has one."""
+    if source.fed_codes is not None:
+        return source.fed_codes
+    return unit_codes(source).where(F.col("kpc_id").isin(BARCODE, ALT_CODE))
+
+
 def barcode_rows(source: Source) -> DataFrame:
-    barcodes = unit_codes(source).where(F.col("kpc_id") == BARCODE)
+    barcodes = fed_codes(source).where(F.col("kpc_id") == BARCODE)
     return barcodes.selectExpr("cik_id AS arukod_id", "cikmny_id", "kod AS ean_kod")
 
 
 def alt_code_rows(source: Source) -> DataFrame:
-    return unit_codes(source).where(F.col("kpc_id") == ALT_CODE).select("cik_id", "kod")
+    return fed_codes(source).where(F.col("kpc_id") == ALT_CODE).select("cik_id", "kod")
 
 
 def ban_rows(source: Source) -> DataFrame:
@@ -76,6 +86,13 @@ def categorized_codes(source: Source) -> DataFrame:
     return products_by_code(source).join(product_categories(source), "cik_id", "left")
 
 
+def with_code_meaning(rows: DataFrame, source: Source) -> DataFrame:
+    """Add ``CODE_MEANING`` by ``arukod``, with one join to the master data reduced to its codes."""
+    banned = source.table("cikuzf").selectExpr("cik_id", "true AS banned").distinct()
+    codes = categorized_codes(source).join(banned, "cik_id", "left")
+    return skew_join(rows, codes, "arukod", "left").withColumn("banned", F.isnotnull("banned"))
+
+
 def bans_by_code(source: Source) -> DataFrame:
     """One row per ``arukod`` and kind of ban on its product, under the ban's first id."""
     bans = ban_rows(source).groupBy("cik_id", "uzf_id", "nev")

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -78,7 +79,24 @@ def test_a_load_that_the_database_refuses_halfway_leaves_no_row(spark, new_datab
     table.append(spark.range(5))
     with pytest.raises(Exception, match="check constraint"):
         table.append(spark.range(5, 100))
-    assert table.state() == TableState(5, {"id": 4})
+    assert table.state().largest == {"id": 4} and table.read().count() == 5
+
+
+def test_a_bulk_load_changes_no_value_and_keeps_its_files_only_on_failure(
+    spark, new_database, tmp_path
+):
+    schema = struct(note=TEXT, id=LONG, amount=MONEY, sold=DAY, seen=TIME, last=TEXT)
+    filled = (Decimal("-0.0001"), date(2000, 1, 1), datetime(2024, 3, 1, 2, 30, 0, 1))
+    rows = [(text, n, *filled, text) for n, text in enumerate(AWKWARD_TEXTS)] + [(None,) * 6]
+    frame = small_frame(spark, rows, schema)
+    table = DatabaseTable(new_database(bulk_folder=str(tmp_path)), TableSpec("notes", schema))
+    table.append(frame)
+    assert not any(tmp_path.iterdir()) and tables_in(table.database) == ["NOTES"]
+
+    table.database.execute("CREATE UNIQUE INDEX once ON notes (id)")
+    with pytest.raises(Exception, match="duplicate key"):
+        table.append(frame)
+    assert rows_of(table.read()) == rows_of(frame) and any(tmp_path.iterdir())
 
 
 def test_an_existing_table_is_continued_under_its_own_names_and_types(new_database, source_of):
@@ -147,7 +165,7 @@ def test_sites_are_read_as_one_table_wherever_they_are(spark, new_database, sour
 
 
 def test_a_sync_between_databases_equals_one_between_folders(
-    spark, new_database, messy_dir, warehouse
+    spark, new_database, messy_dir, warehouse, tmp_path
 ):
     today = day("04-30")
     extracts = open_source(spark, messy_dir).recorded_by(today)
@@ -160,13 +178,29 @@ def test_a_sync_between_databases_equals_one_between_folders(
         sites["main"].insert(extracts.table(name).drop("recorded_at"), name)
     for name in CODE_LISTS:
         sites["main"].insert(extracts.code_list(name), name)
-    live, bi = DatabaseSource(spark, sites), DatabaseWarehouse(new_database())
+    # Spark creates text columns that Derby can neither compare nor group.
+    codes = {"bzn": "egyseg_kod", "bzntet": "mozgas_minosito_kod", "bzntpshis": "kod"}
+    for table, column in codes.items():
+        sites["main"].execute(
+            f"ALTER TABLE {table} ADD short VARCHAR(20)",
+            f"UPDATE {table} SET short = {column}",
+            f"ALTER TABLE {table} DROP {column}",
+            f"RENAME COLUMN {table}.short TO {column}",
+        )
+    live = DatabaseSource(spark, sites)
+    bi = DatabaseWarehouse(new_database(bulk_folder=str(tmp_path / "bulk")))
 
     for run in (Run(today), Run.dated("2024.1.1", "2024.4.30", today)):
         sync(extracts, warehouse, run)
-        sync(live, bi, run)
+        with patch.object(Database, "_reader", autospec=True, side_effect=Database._reader) as read:
+            sync(live, bi, run)
+        for query in (call.args[1] for call in read.call_args_list):
+            assert "bzntetart" not in query or "SUM(" in query
+            assert not ("cikkod" in query or "cikadt" in query) or "JOIN" in query
+            assert "COUNT(*)" not in query or "FROM stage_" in query
     for feed in feeds.ALL_FEEDS:
         stored = rows_of(bi.table(feed.target).read())
         assert stored and stored == rows_of(warehouse.table(feed.target).read())
-    assert rows_of(run_log(bi).drop("seconds")) == rows_of(run_log(warehouse).drop("seconds"))
+    logs = [rows_of(run_log(side).drop("seconds", "rows_total")) for side in (bi, warehouse)]
+    assert logs[0] == logs[1]
     assert rows_of(orphan_audit(spark, live)) == rows_of(orphan_audit(spark, extracts))

@@ -1,16 +1,18 @@
 from dataclasses import replace
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from storeferry.plans import feeds
+from storeferry.plans import feeds, previews
 from storeferry.plans.cursors import Run
 from storeferry.plans.sync import SyncFailed, run_log, sync, sync_status
 from storeferry.sources.backoffice import open_source
 from storeferry.sources.warehouse import DatabaseWarehouse, ParquetWarehouse
+from storeferry.views import products
 from tests.builders import day, documents, line, rows_of, values_of, write_table
+from tests.comparison import spoil
 
 TODAY = Run(day("04-30"))
 
@@ -66,6 +68,38 @@ def test_a_source_that_cannot_be_probed_fails_at_its_own_feed(spark, tmp_path, w
     assert outcome == [("loaded", 1), ("failed", 0), ("not_run", 0)]
 
 
+def test_a_long_error_is_logged_whole(source_of, warehouse):
+    message = "at some.Frame\n" * 1000 + "the root cause"
+    feed = replace(feeds.CATEGORY_LINKS, extract=Mock(side_effect=OSError(message)))
+    with pytest.raises(SyncFailed):
+        sync(source_of(ccscik=[(1, 1, 1)]), warehouse, TODAY, [feed])
+    assert values_of(run_log(warehouse), "error") == [f"OSError: {message}"]
+
+
+def test_an_idle_run_opens_no_file_of_a_target(source_of, warehouse):
+    tables = {"blokk_tet": [line(4, "04-30")], "ccscik": [(9, 1, 1)]}
+    source = source_of(**tables, **documents(("04-29 10:00", 1)))
+    sync(source, warehouse, TODAY)
+    spoil(Path(warehouse.folder.path).rglob("*.parquet"))
+    results = sync(source, warehouse, TODAY).results
+    assert {r.status for r in results} == {"empty"} and sum(r.rows_total for r in results) == 4
+
+
+def test_one_join_serves_both_code_targets(source_of, warehouse):
+    source = source_of(cik=[(7, "", "")], cikmny=[(1, 7, 1, 1)], cikkod=[(1, 3, "B"), (1, 10, "A")])
+    with patch.object(products, "unit_codes", wraps=products.unit_codes) as join:
+        report = sync(source, warehouse, TODAY, feeds.UNIT_CODE_FEEDS)
+    assert join.call_count == 1 and [result.rows_total for result in report.results] == [1, 1]
+
+
+def test_a_preview_applies_a_cursor_to_its_own_site_only(spark, source_of):
+    lines = [line(n, "04-30", site=site) for n in (1, 2, 3) for site in ("main", "trafik")]
+    source = source_of(blokk_tet=lines)
+    pending = previews.receipts_after(spark, source, TODAY.receipt_window, "trafik", cursor=2)
+    assert rows_of(pending, "site", "trx_id") == [("trafik", 3)]
+    assert values_of(previews.receipts_as_target(spark, source, "main"), "id") == [1, 2, 3]
+
+
 def test_an_empty_source_creates_no_target(spark, empty_dir, warehouse):
     sync(open_source(spark, empty_dir), warehouse, TODAY)
     assert warehouse.folder.names() == ["sync_log"]
