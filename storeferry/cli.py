@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from storeferry import jobs
 from storeferry.config import Config
-from storeferry.functions.dates import DateWindow, parse_day
+from storeferry.functions.dates import parse_day
 from storeferry.plans.corrections import CurrentLines, apply_corrections
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import MASTER_FEEDS
+from storeferry.plans.master_changes import align_target
 from storeferry.plans.recovery import resync
 from storeferry.plans.sync import DEFAULT_WORKERS, SyncFailed, sync, sync_status
 from storeferry.quality.drift import target_drift
@@ -23,8 +25,6 @@ from storeferry.session import build_session
 from storeferry.sources.files import Folder, scratch_scope
 from storeferry.streaming.arrivals import Landing
 
-_SHOWN_ROWS = 50
-
 # A command checks its arguments and returns its work, so that a mistake costs no Spark session.
 Work = Callable[[SparkSession], object]
 
@@ -56,31 +56,33 @@ def _sync(args: Namespace) -> Work:
         raise ValueError("give both a start and an end date, or neither")
     else:
         run = Run.dated(args.start, args.end, args.as_of, args.legacy)
-    return lambda spark: sync(*args.config.open(spark), run, workers=args.workers)
+    return lambda spark: sync(*args.config.open(spark), run, args.config.feeds, args.workers)
 
 
 def _status(args: Namespace) -> Work:
     """Show which feeds are behind their source."""
-    return lambda spark: _deliver(sync_status(*args.config.open(spark), Run(args.as_of)))
+    config = args.config
+    return lambda spark: _deliver(sync_status(*config.open(spark), Run(args.as_of), config.feeds))
 
 
 def _drift(args: Namespace) -> Work:
-    """Show the feeds and days on which a target differs from the source."""
+    """Show the days and id ranges in which a target differs from the source."""
 
     def work(spark: SparkSession) -> None:
-        source, warehouse = args.config.open(spark)
-        drift = target_drift(Run(args.as_of).view(source), warehouse)
-        _deliver(drift.sort("feed", F.desc("datum")), args.output)
+        drift = target_drift(*args.config.open(spark), Run(args.as_of), args.config.feeds)
+        _deliver(drift.sort("feed", F.desc("datum"), "first_id"), args.output)
 
     return work
 
 
 def _resync(args: Namespace) -> Work:
-    """Append the master data rows that the cursors have passed without loading."""
+    """Append the master data rows that the cursors have passed; or also drop outdated ones."""
+    mend = align_target if args.delete else resync
 
     def work(spark: SparkSession) -> None:
         for feed in MASTER_FEEDS:
-            resync(*args.config.open(spark), feed)
+            if feed in args.config.feeds:
+                mend(*args.config.open(spark), feed)
 
     return work
 
@@ -95,11 +97,14 @@ def _correct(args: Namespace) -> Work:
 def _run(args: Namespace) -> Work:
     """Run a report, audit or model."""
     job = _named(args.job, jobs.batch_jobs())
-    options = {"period": DateWindow(*args.period)} if args.period else {}
-    if options.keys() - jobs.parameters(job):
-        raise ValueError(f"{args.job} takes no period")
-    if "output_dir" in jobs.parameters(job):
-        options["output_dir"] = args.tables
+    settings = dict(setting.partition("=")[::2] for setting in args.set)
+    if args.period:
+        settings["period"] = ",".join(args.period)
+    if args.tables:
+        settings["output_dir"] = args.tables
+    elif "output_dir" in jobs.parameters(job):
+        raise ValueError(f"{args.job} stores tables; name their folder with --tables")
+    options = jobs.arguments(job, settings)
 
     def work(spark: SparkSession) -> None:
         source = args.config.open_source(spark)
@@ -134,7 +139,7 @@ def _parser() -> ArgumentParser:
     dated = ArgumentParser(add_help=False, parents=[configured])
     dated.add_argument("--as-of", **day, help="act as on this day")
     answering = ArgumentParser(add_help=False, parents=[dated])
-    answering.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    answering.add_argument("--output", help="a new Parquet folder, instead of printing CSV")
 
     parser = ArgumentParser(prog=__package__)
     commands = parser.add_subparsers(required=True)
@@ -154,14 +159,16 @@ def _parser() -> ArgumentParser:
 
     add("status", _status, dated)
     add("drift", _drift, answering)
-    add("resync", _resync, configured)
+    command = add("resync", _resync, configured)
+    command.add_argument("--delete", action="store_true", help="follow updates and deletions too")
 
     command = add("correct", _correct, dated)
     command.add_argument("tables", help="the folder of the corrected tables")
 
     command = add("run", _run, answering)
     command.add_argument("job", help="for example reports.sales.receipt_totals")
-    command.add_argument("--period", nargs=2, **day, help="the first and last day to cover")
+    command.add_argument("--period", nargs=2, metavar="YYYY.MM.DD", help="its first and last day")
+    command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     command.add_argument("--tables", help="the folder for the tables that the job stores")
     command.add_argument("--corrected", help="take the latest line states from this folder")
 
@@ -194,7 +201,11 @@ def _named(name: str, known: dict[str, jobs.Job]) -> jobs.Job:
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Printing fetches one partition at a time, so a result of any size comes out whole."""
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        printer = csv.writer(sys.stdout, lineterminator="\n")
+        printer.writerow(rows.columns)
+        texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
+        printer.writerows(texts.toLocalIterator())

@@ -2,7 +2,8 @@
 
 It is TOML with a ``[source]`` and a ``[warehouse]`` table. Each has either a ``path`` or the
 settings of a database; for the source, one ``[source.sites.<name>]`` table per site. Text may
-name environment variables as ``${NAME}``, which keeps passwords out of the file.
+name environment variables as ``${NAME}``, which keeps passwords out of the file. A list
+``source.skip_feeds`` names feeds that are not to run, such as that of a site which does not exist.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from storeferry.plans.feeds import ALL_FEEDS, RECEIPT_FEEDS, Feed
 from storeferry.schemas import MAIN_SITE
 from storeferry.sources.backoffice import DatabaseSource, ExtractSource, Source
 from storeferry.sources.jdbc import Database
@@ -40,8 +42,18 @@ class Config:
             raise ValueError(f"[source.sites.{unreachable[0]}] needs a url")
         if not warehouse.get("path") and not warehouse.get("url"):
             raise ValueError("[warehouse] needs a path or a url")
+        skipped = set(source.get("skip_feeds", ()))
+        if unknown := skipped - {feed.name for feed in ALL_FEEDS}:
+            raise ValueError(f"skip_feeds names {min(unknown)!r}, which is no feed")
+        for feed in () if source.get("path") else RECEIPT_FEEDS:
+            if (site := feed.cursor.site) not in sites and feed.name not in skipped:
+                raise ValueError(f"add [source.sites.{site}], or {feed.name} to skip_feeds")
         return cls(source, warehouse)
 
+    @property
+    def feeds(self) -> list[Feed]:
+        return [feed for feed in ALL_FEEDS if feed.name not in self.source.get("skip_feeds", ())]
+
     def open(self, spark: SparkSession) -> tuple[Source, Warehouse]:
         return self.open_source(spark), self.open_warehouse(spark)
 
@@ -60,8 +72,9 @@ class Config:
 def _database(spark: SparkSession, settings: Mapping[str, Any]) -> Database:
     options = dict(settings)
     url = options.pop("url")
-    limits = {key: int(options.pop(key)) for key in ("connections", "batch_size") if key in options}
-    return Database(spark, url, {key: str(value) for key, value in options.items()}, **limits)
+    own = {key: int(options.pop(key)) for key in ("connections", "batch_size") if key in options}
+    own["bulk_folder"] = options.pop("bulk_folder", None)
+    return Database(spark, url, {key: str(value) for key, value in options.items()}, **own)
 
 
 def _expand(value: Any) -> Any:

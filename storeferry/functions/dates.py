@@ -60,10 +60,6 @@ class DateWindow:
         return F.explode(F.sequence(F.lit(self.start), F.lit(self.end)))
 
 
-# The period that jobs cover unless they are given another.
-DEFAULT_PERIOD = DateWindow(date(2024, 1, 1), date(2024, 4, 30))
-
-
 def from_day(column: str, day: date) -> str:
     """Timestamps on or after ``day``. The column stays bare, so scans and indexes can use it."""
     return f"{column} >= '{day} 00:00:00'"

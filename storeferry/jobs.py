@@ -5,14 +5,27 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from storeferry.functions.dates import DateWindow, parse_day
+from storeferry.plans.cursors import Run
+
 Job = Callable[..., DataFrame]
 
 _PACKAGES = ("plans", "sources", "quality", "reports", "models", "streaming")
 
+# How text becomes an argument, by the annotation of the job's parameter.
+_PARSERS = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "date": parse_day,
+    "DateWindow": lambda text: DateWindow.parse(*text.partition(",")[::2]),
+    "Sequence[Run]": lambda text: [Run(parse_day(day)) for day in text.split(",")],
+}
+
 
 def batch_jobs() -> dict[str, Job]:
     """The functions of a session and a source, by names such as ``reports.sales.vat_summary``."""
@@ -32,6 +45,17 @@ def parameters(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)
 
 
+def arguments(job: Job, settings: Mapping[str, str]) -> dict[str, object]:
+    """A batch job's keyword arguments from text; one that is unknown or missing is an error."""
+    _, _, *accepted = inspect.signature(job).parameters.values()
+    parsers = {p.name: _PARSERS.get(p.annotation.removesuffix(" | None")) for p in accepted}
+    if unknown := [name for name in settings if not parsers.get(name)]:
+        raise ValueError(f"{job.__name__} takes no {unknown[0]}")
+    if missing := [p.name for p in accepted if p.default is p.empty and p.name not in settings]:
+        raise ValueError(f"{job.__name__} needs its {missing[0]}")
+    return {name: parsers[name](text) for name, text in settings.items()}
+
+
 def _functions_taking(*leading: str) -> dict[str, Job]:
     found = {}
     for package in _PACKAGES:

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
-from storeferry.functions.dates import DEFAULT_PERIOD, ONE_DAY, DateWindow
+from storeferry.functions.dates import ONE_DAY, DateWindow
 from storeferry.schemas import STORE_KEY, TOTAL
 from storeferry.sources.backoffice import SourceLike, open_source
 from storeferry.views.receipts import CURRENT_LINES_SQL, current_lines
 
-DEFAULT_TRAINING = DateWindow(DEFAULT_PERIOD.start, date(2024, 4, 16))
-
 _NEGLIGIBLE = 1e-6
 
 
 def forecast_store_turnover(
-    spark: SparkSession,
-    source: SourceLike,
-    training: DateWindow = DEFAULT_TRAINING,
-    horizon_days: int = 14,
+    spark: SparkSession, source: SourceLike, period: DateWindow, horizon_days: int = 14
 ) -> DataFrame:
     """Forecast each store's daily turnover after the training period, beside the actual one.
 
@@ -30,10 +25,10 @@ def forecast_store_turnover(
     sales counting as 0. The median minimizes the absolute error, ignores half-loaded days, and
     predicts 0 for a regular closing day.
     """
-    horizon = DateWindow(training.end + ONE_DAY, training.end + timedelta(days=horizon_days))
+    horizon = DateWindow(period.end + ONE_DAY, period.end + timedelta(days=horizon_days))
     stores = (
         current_lines(open_source(spark, source))
-        .where(DateWindow(training.start, horizon.end).contains("datum"))
+        .where(DateWindow(period.start, horizon.end).contains("datum"))
         .where("egyseg IS NOT NULL")
         .groupBy(*STORE_KEY, "datum")
         .agg(total_or_zero("bteny_ert").alias("gross"))
@@ -42,14 +37,14 @@ def forecast_store_turnover(
             F.min("datum").alias("opened"),
             F.map_from_entries(F.collect_list(F.struct("datum", "gross"))).alias("by_day"),
         )
-        .where(training.contains("opened"))
+        .where(period.contains("opened"))
     )
 
     def turnover(day: Column) -> Column:
         return F.zeroifnull(F.try_element_at("by_day", day))
 
     same_weekdays = F.sequence("datum", "opened", F.expr("INTERVAL -7 DAYS"))
-    known = F.filter(same_weekdays, lambda day: day <= F.lit(training.end))
+    known = F.filter(same_weekdays, lambda day: day <= F.lit(period.end))
     return (
         stores.withColumn("datum", horizon.each_day())
         .withColumn("past", F.sort_array(F.transform(known, turnover)))

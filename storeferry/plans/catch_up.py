@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
-from storeferry.functions.dates import DEFAULT_PERIOD, LOOKBACK_DAYS, ONE_DAY, DateWindow, day_of
+from storeferry.functions.dates import LOOKBACK_DAYS, ONE_DAY, DateWindow, day_of
 from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.feeds import LOGISTICS, receipt_feed
 from storeferry.schemas import DAY, TOTAL, struct
@@ -55,7 +55,7 @@ def daily_cursors(rows: DataFrame, period: DateWindow) -> DataFrame:
 def catch_up_receipts(
     spark: SparkSession,
     source: SourceLike,
-    period: DateWindow = DEFAULT_PERIOD,
+    period: DateWindow,
     lookback_days: int = LOOKBACK_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -84,10 +84,7 @@ def catch_up_receipts(
 
 
 def catch_up_logistics_legacy(
-    spark: SparkSession,
-    source: SourceLike,
-    period: DateWindow = DEFAULT_PERIOD,
-    output_dir: str | None = None,
+    spark: SparkSession, source: SourceLike, period: DateWindow, output_dir: str | None = None
 ) -> DataFrame:
     """Fill an empty logistics target as legacy runs would have, from the period's second day on.
 

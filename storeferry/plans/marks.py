@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.functions.dates import (
-    DEFAULT_PERIOD,
     LOOKBACK_DAYS,
     ONE_DAY,
     DateWindow,
@@ -66,9 +65,7 @@ def final_id_cursors(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
-def final_day_cursors(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
-) -> DataFrame:
+def final_day_cursors(spark: SparkSession, source: SourceLike, period: DateWindow) -> DataFrame:
     """The same for the day feeds: the latest closed day with rows on the period's last day."""
     closed = before_day("bizonylat_datum", period.end)
     source = open_source(spark, source).recorded_by(period.end).where("bzn", closed)
@@ -124,10 +121,7 @@ def dotted_sale_days(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def window_extents(
-    spark: SparkSession,
-    source: SourceLike,
-    period: DateWindow = DEFAULT_PERIOD,
-    lookback_days: int = LOOKBACK_DAYS,
+    spark: SparkSession, source: SourceLike, period: DateWindow, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The id bounds and size of each site's lookback window on every day, for splitting extracts.
 
@@ -135,7 +129,10 @@ def window_extents(
     starts after it. Rows are reduced to daily figures before these are spread over the windows.
     """
     run_days = DateWindow(period.start - ONE_DAY, period.end + (lookback_days + 1) * ONE_DAY)
-    rows = open_source(spark, source).table("blokk_tet")
+    sale_days = DateWindow(run_days.start - lookback_days * ONE_DAY, run_days.end)
+    source = open_source(spark, source)
+    sites = source.table("blokk_tet").select("site").distinct()
+    rows = source.where("blokk_tet", sale_days.contains("datum")).table("blokk_tet")
     days = rows.groupBy("site", "datum").agg(
         F.min("trx_id").alias("min_id"), F.max("trx_id").alias("max_id"), F.count("*").alias("rows")
     )
@@ -154,7 +151,7 @@ def window_extents(
     spread = [
         days.withColumn("run_day", F.explode(F.sequence("datum", last_run))),
         lines.withColumn("run_day", F.explode(F.sequence("first_run", last_run))),
-        days.select("site").distinct().withColumn("run_day", run_days.each_day()),
+        sites.withColumn("run_day", run_days.each_day()),
     ]
     return (
         _stack(spread)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
-from storeferry.functions.dates import DEFAULT_PERIOD, DateWindow, day_of
+from storeferry.functions.dates import DateWindow, day_of
 from storeferry.functions.ids import IdRange
 from storeferry.operators.ranking import with_row_numbers
 from storeferry.plans.feeds import RECEIPT_TARGET
-from storeferry.schemas import BARCODE, BOOK_VALUE, LONG, MONEY, TEXT, TIME, conform, struct
+from storeferry.schemas import BARCODE, BOOK_VALUE, LONG, MONEY, TEXT, TIME, struct
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.jdbc import Database
 from storeferry.views import documents, products
@@ -76,31 +79,39 @@ def codes_with_kinds(spark: SparkSession, source: SourceLike) -> DataFrame:
     return products.unit_codes(source).join(kinds, F.col("kpc_id") == F.col("kind_id"), "left")
 
 
-def receipts_as_target(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """All receipt rows with the names, types and column order of the receipt targets."""
-    rows = open_source(spark, source).table("blokk_tet")
-    return conform(rows.withColumnRenamed("trx_id", "id"), RECEIPT_TARGET)
+def receipts_as_target(spark: SparkSession, source: SourceLike, site: str | None = None) -> DataFrame:
+    """The receipt rows of one site, or of all, with ``site`` before the columns of its target."""
+    source = open_source(spark, source)
+    rows = (source if site is None else source.at_site(site)).table("blokk_tet")
+    return rows.withColumnRenamed("trx_id", "id").select("site", *RECEIPT_TARGET.names)
 
 
-def receipts_in_window(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
-) -> DataFrame:
+def receipts_in_window(spark: SparkSession, source: SourceLike, period: DateWindow) -> DataFrame:
     """The receipt rows dated in a period."""
     dated = open_source(spark, source).where("blokk_tet", period.contains("datum"))
     return dated.table("blokk_tet")
 
 
 def receipts_after(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD, cursor: int = 0
+    spark: SparkSession, source: SourceLike, period: DateWindow, site: str, cursor: int
 ) -> DataFrame:
-    """The receipt rows that a run over a period would take, given the target's cursor."""
-    dated = open_source(spark, source).where("blokk_tet", period.contains("datum"))
-    return _rows_after(dated, "blokk_tet", "trx_id", cursor)
+    """The rows that a run over a period would take from one site, given that site's cursor."""
+    dated = open_source(spark, source).at_site(site).where("blokk_tet", period.contains("datum"))
+    return dated.where("blokk_tet", f"trx_id > {cursor}").table("blokk_tet")
 
 
-def documents_in_window(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
+def receipts_pending(
+    spark: SparkSession, source: SourceLike, period: DateWindow, last_run: date
 ) -> DataFrame:
+    """The same for every site, each from where a run over the period on ``last_run`` left it."""
+    source = open_source(spark, source)
+    loaded = receipts_in_window(spark, source.recorded_by(last_run), period)
+    cursors = dict(loaded.where("trx_id > 0").groupBy("site").agg(F.max("trx_id")).collect())
+    parts = (receipts_after(spark, source, period, s, cursors.get(s, 0)) for s in source.sites())
+    return reduce(DataFrame.union, parts, loaded.where("false"))
+
+
+def documents_in_window(spark: SparkSession, source: SourceLike, period: DateWindow) -> DataFrame:
     """The documents timed in a period, up to the last instant of its last day."""
     timed = period.contains_time("bizonylat_datum")
     return open_source(spark, source).where("bzn", timed).table("bzn")
@@ -195,14 +206,18 @@ FROM ({UNIT_CODES_SQL}) c
 LEFT JOIN code_lists kind ON kind.list_name = 'cikkodkpc' AND kind.id = c.kpc_id
 """
 
-RECEIPTS_AS_TARGET_SQL = f"SELECT trx_id AS id, {SALE_COLUMNS_SQL} FROM blokk_tet"
+RECEIPTS_AS_TARGET_SQL = f"SELECT site, trx_id AS id, {SALE_COLUMNS_SQL} FROM blokk_tet"
 
 RECEIPTS_IN_WINDOW_SQL = f"""
 SELECT site, trx_id, {SALE_COLUMNS_SQL}, recorded_at FROM blokk_tet
 WHERE datum >= DATE '2024-01-01' AND datum < DATE '2024-05-01'
 """
 
-RECEIPTS_AFTER_SQL = f"{RECEIPTS_IN_WINDOW_SQL} AND trx_id > 0"
+RECEIPTS_PENDING_SQL = f"""
+{RECEIPTS_IN_WINDOW_SQL}
+QUALIFY trx_id > greatest(
+    0, max(trx_id) FILTER (recorded_at < TIMESTAMP '2024-04-01') OVER (PARTITION BY site))
+"""
 
 DOCUMENTS_IN_WINDOW_SQL = """
 SELECT * FROM bzn WHERE bizonylat_datum::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-04-30'

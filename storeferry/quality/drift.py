@@ -5,44 +5,62 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.operators.differences import differing_groups
 from storeferry.plans import feeds
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed
-from storeferry.plans.replays import FIRST_LOAD_THEN_OUTAGE, as_legacy, replay
-from storeferry.schemas import DAY
+from storeferry.plans.replays import as_legacy, replay
+from storeferry.schemas import DAY, LONG
 from storeferry.session import JobPool
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.warehouse import ParquetWarehouse, Warehouse
 
 
 def target_drift(
-    source: Source, warehouse: Warehouse, checked: Sequence[Feed] = feeds.ALL_FEEDS
+    source: Source,
+    warehouse: Warehouse,
+    run: Run,
+    checked: Sequence[Feed] = feeds.ALL_FEEDS,
+    ids_per_range: int = 1000,
 ) -> DataFrame:
-    """The feeds and days on which a target differs from all that its source holds now.
+    """Where a target differs from all that its feed could have loaded by the day of ``run``.
 
-    Cursors cannot see an update, a deletion or a late row, so this is how they are noticed.
-    Master data has no days and is compared whole, under a null ``datum``.
+    Cursors cannot see an update, a deletion or a late row, so this is how they are noticed. Dated
+    targets are compared by ``datum``. Master data is compared in ranges from ``first_id`` to
+    ``last_id`` of the target's first column.
     """
-    sides = {feed: (feed.extract(source), warehouse.table(feed.target).read()) for feed in checked}
-    return _differing_days(sides).toDF("feed", "datum", "source_rows", "target_rows")
+    parts = []
+    for feed in checked:
+        due = feed.due(run.view(source), run)
+        sides = due, warehouse.table(feed.target).read().select(due.columns)
+        sides = [side.distinct() for side in sides] if feed.is_set else sides
+        day, first_id = _day_in(due), F.lit(None).cast(LONG)
+        if "datum" not in due.columns:
+            first_id = F.col(due.columns[0]) - F.pmod(due.columns[0], F.lit(ids_per_range))
+        place = F.struct(day.alias("datum"), first_id.alias("first_id"))
+        parts.append(differing_groups(*sides, place).withColumn("feed", F.lit(feed.name)))
+    # A dated run may load days that lie ahead, on which nothing is due yet.
+    found = reduce(DataFrame.union, parts).where(f"(group.datum > '{run.day}') IS NOT TRUE")
+    return found.selectExpr(
+        "feed",
+        "group.*",
+        f"try_add(group.first_id, {ids_per_range - 1}) AS last_id",
+        "rows AS source_rows",
+        "stored_rows AS target_rows",
+    )
 
 
-def drift_after_runs(
-    spark: SparkSession, source: SourceLike, runs: Sequence[Run] = FIRST_LOAD_THEN_OUTAGE
-) -> DataFrame:
+def drift_after_runs(spark: SparkSession, source: SourceLike, runs: Sequence[Run]) -> DataFrame:
     """The ``target_drift`` that a schedule of runs leaves behind in a fresh warehouse."""
     source, warehouse = open_source(spark, source), ParquetWarehouse.at(spark)
     replay(source, warehouse, runs, feeds.ALL_FEEDS)
-    return target_drift(source, warehouse)
+    return target_drift(source, warehouse, runs[-1])
 
 
-def legacy_differences(
-    spark: SparkSession, source: SourceLike, runs: Sequence[Run] = FIRST_LOAD_THEN_OUTAGE
-) -> DataFrame:
+def legacy_differences(spark: SparkSession, source: SourceLike, runs: Sequence[Run]) -> DataFrame:
     """The feeds and days that change when the same runs stop using the legacy rules.
 
     This is the list to explain to the warehouse's users before a migration.
@@ -53,20 +71,13 @@ def legacy_differences(
         alongside = pool.submit(replay, source, legacy, as_legacy(runs), feeds.ALL_FEEDS)
         replay(source, current, runs, feeds.ALL_FEEDS)
         alongside.result()
-    sides = {
-        feed: (current.table(feed.target).read(), legacy.table(feed.target).read())
-        for feed in feeds.ALL_FEEDS
-    }
-    return _differing_days(sides).toDF("feed", "datum", "current_rows", "legacy_rows")
-
-
-def _differing_days(sides: dict[Feed, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """The row counts of both sides, for each feed and day on which their rows are not the same."""
     parts = []
-    for feed, pair in sides.items():
+    for feed in feeds.ALL_FEEDS:
         # A surrogate key depends on the order of loading and says nothing about the content.
-        content = [name for name in feed.target.schema.names if name != "new_id"]
-        day = F.col("datum") if "datum" in content else F.lit(None).cast(DAY)
-        days = differing_groups(*(side.selectExpr(*content) for side in pair), day)
-        parts.append(days.select(F.lit(feed.name), "*"))
-    return reduce(DataFrame.union, parts)
+        sides = [side.table(feed.target).read().drop("new_id") for side in (current, legacy)]
+        parts.append(differing_groups(*sides, _day_in(sides[0])).select(F.lit(feed.name), "*"))
+    return reduce(DataFrame.union, parts).toDF("feed", "datum", "current_rows", "legacy_rows")
+
+
+def _day_in(rows: DataFrame) -> Column:
+    return F.col("datum") if "datum" in rows.columns else F.lit(None).cast(DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
-from storeferry.functions.dates import DEFAULT_PERIOD, DateWindow
+from storeferry.functions.dates import DateWindow
 from storeferry.operators.sequences import number_gaps
 from storeferry.schemas import STORE_KEY, TILL_KEY
 from storeferry.sources.backoffice import SourceLike, open_source
@@ -20,9 +20,7 @@ def receipt_serial_gaps(spark: SparkSession, source: SourceLike) -> DataFrame:
     return gaps.withColumn("missing_count", F.expr("last_missing - first_missing + 1"))
 
 
-def missing_store_days(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
-) -> DataFrame:
+def missing_store_days(spark: SparkSession, source: SourceLike, period: DateWindow) -> DataFrame:
     """The days between a store's first and last on which it delivered no receipts.
 
     Such a day is likely lost data, unless the store is ``usually_closed`` on that weekday or
@@ -56,7 +54,7 @@ def missing_store_days(
 
 
 def store_day_anomalies(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD, min_peers: int = 5
+    spark: SparkSession, source: SourceLike, period: DateWindow, min_peers: int = 5
 ) -> DataFrame:
     """Score each store's daily turnover against its other days of the same weekday.
 

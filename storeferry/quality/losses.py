@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total, total_or_zero
-from storeferry.functions.dates import DEFAULT_PERIOD, LOOKBACK_DAYS, DateWindow, format_dotted
+from storeferry.functions.dates import LOOKBACK_DAYS, DateWindow, format_dotted
 from storeferry.operators.sequences import with_run_numbers
 from storeferry.plans.catch_up import DAILY_SIGHTINGS_SQL, daily_cursors, with_first_run
 from storeferry.schemas import LINE_KEY, SALE_COLUMNS, STORE_KEY
@@ -16,10 +16,7 @@ from storeferry.views.receipts import CURRENT_LINES_SQL, FIRST_DELIVERIES_SQL, S
 
 
 def missed_receipt_lines(
-    spark: SparkSession,
-    source: SourceLike,
-    period: DateWindow = DEFAULT_PERIOD,
-    lookback_days: int = LOOKBACK_DAYS,
+    spark: SparkSession, source: SourceLike, period: DateWindow, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The lines of which no daily run in the period loads any row, as they first arrived.
 

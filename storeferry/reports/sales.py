@@ -4,34 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeferry.functions.amounts import total, total_or_zero
 from storeferry.functions.codes import ancestor_code, loyalty_card
-from storeferry.functions.dates import DEFAULT_PERIOD, DateWindow, month_start, week_start
+from storeferry.functions.dates import DateWindow, month_start, week_start
 from storeferry.operators.joins import skew_join
-from storeferry.schemas import CATEGORY_LEVELS, RECEIPT_KEY, STORE_KEY, TOTAL
-from storeferry.sources.backoffice import SourceLike, open_source
+from storeferry.schemas import (
+    CATEGORY_LEVELS,
+    FLAG,
+    LONG,
+    RECEIPT_KEY,
+    RECEIPTS,
+    STORE_KEY,
+    TEXT,
+    TOTAL,
+    struct,
+)
+from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.tables import publish_table
 from storeferry.views import products
 from storeferry.views.products import BAN_ROWS_SQL, PRODUCT_CATEGORIES_SQL, PRODUCTS_BY_CODE_SQL
 from storeferry.views.receipts import CURRENT_LINES_SQL, current_lines
 
+FACTS = StructType(
+    [
+        *(RECEIPTS[c] for c in ("site", "trx_id", "datum", "egyseg", "arukod", "menny", "bteny_ert")),
+        *struct(cik_id=LONG, product_nev=TEXT, ccs_id=LONG, category_kod=TEXT, banned=FLAG),
+    ]
+)
+
+
+def receipt_facts(source: Source) -> DataFrame:
+    return products.with_code_meaning(current_lines(source), source).select(FACTS.names)
+
 
 def enrich_receipt_lines(
     spark: SparkSession, source: SourceLike, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact table: every line with its product, its category and whether it is banned.
-
-    The master data is reduced to one row per product code first, so the lines are joined once.
-    """
-    source = open_source(spark, source)
-    banned = source.table("cikuzf").selectExpr("cik_id", "true AS banned").distinct()
-    codes = products.categorized_codes(source).join(banned, "cik_id", "left")
-    facts = skew_join(current_lines(source), codes, "arukod", "left").selectExpr(
-        *("site", "trx_id", "datum", "egyseg", "arukod", "menny", "bteny_ert"),
-        *("cik_id", "product_nev", "ccs_id", "category_kod"),
-        "banned IS NOT NULL AS banned",
-    )
+    """Store the fact table: every line with its product, its category and whether it is banned."""
+    facts = receipt_facts(open_source(spark, source))
     return publish_table(facts, "receipt_facts", output_dir, partition_by=["datum"])
 
 
@@ -144,9 +156,7 @@ def banned_product_turnover(spark: SparkSession, source: SourceLike) -> DataFram
     )
 
 
-def loyalty_cohorts(
-    spark: SparkSession, source: SourceLike, period: DateWindow = DEFAULT_PERIOD
-) -> DataFrame:
+def loyalty_cohorts(spark: SparkSession, source: SourceLike, period: DateWindow) -> DataFrame:
     """Cards by the week of their first purchase: how many return each week, and what they spend."""
     card_weeks = (
         current_lines(open_source(spark, source))

@@ -66,6 +66,27 @@ def test_a_job_covers_the_period_given(command, capsys):
     assert "2024-03-10" in shown and "2024-03-01" not in shown
 
 
+def test_a_printed_result_is_whole(command, capsys):
+    job = ("run", "plans.marks.window_extents", "--set", "lookback_days=0")
+    assert command(*job, "--period", "2031.1.1", "2031.12.31") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1 + 367
+
+
+def test_resync_can_follow_deletions(spark, command, warehouse):
+    links = warehouse.table(feeds.CATEGORY_LINKS.target)
+    links.append(spark.sql("SELECT 3 AS id, 1 AS ccs_id, 1 AS cik_id"))
+    assert command("resync", "--delete") == 0
+    assert values_of(links.read(), "id") == [1, 2]
+
+
+def test_a_chain_without_tobacco_shops_must_say_so(config_file):
+    main_only = "source.sites.main.url = 'jdbc:x://a'\nwarehouse.path = 'x'\n"
+    with pytest.raises(ValueError, match="skip_feeds"):
+        Config.load(config_file(main_only))
+    chosen = Config.load(config_file(main_only + "source.skip_feeds = ['trafik_blokk']")).feeds
+    assert set(feeds.ALL_FEEDS) - set(chosen) == {feeds.TOBACCO_RECEIPTS}
+
+
 def test_a_report_on_the_corrected_tables(spark, command, tmp_path):
     tables, output = str(tmp_path / "corrected"), str(tmp_path / "totals")
     report = ("run", "reports.sales.receipt_totals", "--corrected", tables, "--output", output)
@@ -103,6 +124,10 @@ def test_every_job_is_listed_with_what_it_does(capsys):
         ("run plans.sync.sync", "no job named"),
         ("run reports.sales.vat_summary --period 2024.1.1 2024.1.31", "takes no period"),
         ("run reports.sales.loyalty_cohorts --period 2024.2.1 2024.1.31", "after its end"),
+        ("run reports.sales.loyalty_cohorts", "needs its period"),
+        ("run models.demand.forecast_store_turnover", "needs its period"),
+        ("run quality.drift.legacy_differences", "needs its runs"),
+        ("run reports.sales.enrich_receipt_lines", "--tables"),
         ("stream reports.sales.vat_summary in out", "no job named"),
     ],
 )

@@ -13,29 +13,45 @@ def test_updates_deletions_and_copies_are_noticed(source_of, warehouse):
     lines = [line(1, "03-01"), line(2, "03-02"), line(3, "03-03")]
     before = source_of(blokk_tet=lines, ccscik=[(1, 7, None)], ccs=[(1, "01", "", 5)], **steady)
     sync(before, warehouse, Run(day("03-03")))
-    assert target_drift(before, warehouse).isEmpty()
+    assert target_drift(before, warehouse, Run()).isEmpty()
 
     changed = [line(1, "03-01", tvr_azon=""), lines[1], lines[1], lines[2]]
     after = source_of(blokk_tet=changed, ccscik=[(1, None, 7)], **steady)
-    assert rows_of(target_drift(after, warehouse)) == [
-        ("blokk", day("03-01"), 1, 1),
-        ("blokk", day("03-02"), 2, 1),
-        ("cikk_csoport", None, 1, 1),
-        ("nomenklatura", None, 0, 1),
+    assert rows_of(target_drift(after, warehouse, Run())) == [
+        ("blokk", day("03-01"), None, None, 1, 1),
+        ("blokk", day("03-02"), None, None, 2, 1),
+        ("cikk_csoport", None, 0, 999, 1, 1),
+        ("nomenklatura", None, 0, 999, 0, 1),
     ]
 
 
+def test_a_complete_sync_shows_no_drift(spark, data_dir):
+    everything = Run.dated("1900.1.1", "2999.12.31", day("04-30"))
+    assert rows_of(drift_after_runs(spark, data_dir / "sf0.01", [everything])) == []
+
+
+def test_a_renamed_product_shows_as_one_id_range(source_of, warehouse):
+    ids = (5, 1500, 7000)
+    steady = {"cikadt": [(n, 1) for n in ids], "cikmny": [(n, n, 1, 1) for n in ids]}
+    sync(source_of(cik=[(n, "", "old") for n in ids], **steady), warehouse, Run(), [feeds.PRODUCTS])
+    renamed = source_of(cik=[(n, "", "new" if n == 1500 else "old") for n in ids], **steady)
+    drift = target_drift(renamed, warehouse, Run(), [feeds.PRODUCTS])
+    assert rows_of(drift) == [("cikk", None, 1000, 1999, 1, 1)]
+
+
 def test_fingerprints_find_the_same_days_as_comparing_every_row(spark, messy_dir, warehouse):
-    source, run = open_source(spark, messy_dir), Run.dated("2024.1.1", "2024.4.1", day("04-20"))
-    sync(source, warehouse, run)
+    source, today = open_source(spark, messy_dir), Run(day("04-30"))
+    dated = feeds.RECEIPT_FEEDS + feeds.DAY_FEEDS
+    sync(source, warehouse, Run.dated("2024.1.1", "2024.4.1", day("04-20")), dated)
     expected = set()
-    for feed in feeds.ALL_FEEDS:
+    for feed in dated:
         stored = warehouse.table(feed.target).read().drop("new_id")
-        held = Counter(stored.collect())
-        wanted = Counter(feed.extract(source).select(stored.columns).collect())
-        unmatched = (held - wanted) + (wanted - held)
-        expected |= {(feed.name, row.asDict().get("datum")) for row in unmatched}
-    assert set(rows_of(drift_after_runs(spark, source, [run]), "feed", "datum")) == expected
+        last_day = "2024-04-29" if feed in feeds.DAY_FEEDS else "2024-04-30"
+        extract = feed.extract(today.view(source)).where(f"datum <= '{last_day}'")
+        extract = extract.where("id > 0") if feed in feeds.RECEIPT_FEEDS else extract
+        held, wanted = Counter(stored.collect()), Counter(extract.select(stored.columns).collect())
+        expected |= {(feed.name, row.datum) for row in (held - wanted) + (wanted - held)}
+    assert set(rows_of(target_drift(source, warehouse, today, dated), "feed", "datum")) == expected
 
 
 def test_each_legacy_fault_shows_as_a_difference(spark, source_of):

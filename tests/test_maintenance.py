@@ -13,12 +13,15 @@ from storeferry.plans.corrections import (
     apply_corrections,
 )
 from storeferry.plans.cursors import Run
+from storeferry.plans.master_changes import align_target, restate_receipt_facts
 from storeferry.plans.sync import sync
 from storeferry.schemas import INT, RECEIPTS, TEXT, struct
 from storeferry.session import small_frame
 from storeferry.sources.backoffice import DatabaseSource, open_source
 from storeferry.sources.tables import AppendTable, TableSpec
-from tests.builders import day, documents, line, rows_of, values_of
+from storeferry.sources.warehouse import DatabaseWarehouse
+from tests.builders import day, documents, line, rows_of, values_of, write_table
+from tests.comparison import spoil
 
 
 @pytest.mark.parametrize("window", [("2024.02.30", "2024.3.1"), ("2024.3.10", "2024.03.9")])
@@ -82,6 +85,58 @@ def test_a_resync_finds_the_product_whose_unit_came_late(source_of, warehouse):
         assert rows_of(target, "cikk_id", "restored") == [(1, restored), (2, False)]
 
 
+def test_a_resync_sends_no_alternative_code_again(source_of, warehouse):
+    units = [(1, 7, 1, 1), (2, 7, 1, 2)]
+    source = source_of(cik=[(7, "", "")], cikmny=units, cikkod=[(1, 10, "X"), (2, 10, "X")])
+    for state in (source.where("cikmny", "id = 1"), source):
+        sync(state, warehouse, Run(), feeds.UNIT_CODE_FEEDS)
+    assert rows_of(recovery.resync(source, warehouse, feeds.ALT_CODES)) == [(7, "X", False)]
+
+
+@pytest.mark.parametrize("kind", ["folder", "database"])
+def test_a_target_follows_updates_and_deletions_once(source_of, warehouse, new_database, kind):
+    warehouse = warehouse if kind == "folder" else DatabaseWarehouse(new_database(), True)
+    feed, later = feeds.CATEGORY_LINKS, source_of(ccscik=[(1, 1, 1), (2, None, 1)])
+    sync(source_of(ccscik=[(1, 1, 1), (2, 1, 1), (3, 1, 1)]), warehouse, Run(), [feed])
+    changes = rows_of(align_target(later, warehouse, feed), "id", "outcome")
+    assert changes == [(1, "kept"), (2, "deleted"), (2, "inserted"), (3, "deleted")]
+    assert values_of(align_target(later, warehouse, feed), "outcome") == ["kept", "kept"]
+    assert sync(later, warehouse, Run(), [feed]).results[0].status == "empty"
+    assert values_of(align_target(source_of(), warehouse, feed), "outcome") == ["deleted"] * 2
+    assert warehouse.table(feed.target).read().isEmpty()
+
+
+def test_a_repeated_restatement_of_the_facts_changes_nothing(spark, source_of, folder):
+    lines = [line(1, "03-01"), line(2, "03-01", arukod="B"), line(3, "03-01", arukod=None)]
+    products = [(1, "A", "tea"), (2, "B", "milk")]
+    source = source_of(blokk_tet=lines, cik=products, cik_later=[*products, (3, "A", "new tea")])
+    for expected in ([(1, 1, 3)], []):
+        restated = restate_receipt_facts(spark, source, folder.path)
+        assert rows_of(restated, "trx_id", "old_cik_id", "cik_id") == expected
+
+
+def test_a_lagging_site_is_not_lost_and_old_files_stay_closed(spark, tmp_path, folder):
+    extracts = tmp_path / "blokk_tet.parquet"
+    extracts.mkdir()
+    source, summary = open_source(spark, tmp_path), DailyTurnover(folder)
+    write_table(extracts / "first.parquet", "blokk_tet", [line(1, "03-01", "03-01 20:00")])
+    summary.refresh(source)
+    spoil([extracts / "first.parquet"])
+
+    lagging = line(1, "03-01", "03-01 19:00", site="trafik")
+    rows = [lagging, line(2, "03-01", "03-01 20:00"), line(3, "03-02")]
+    write_table(extracts / "second one.parquet", "blokk_tet", rows)
+    for state in (source.recorded_by(day("03-01")), source):
+        summary.refresh(state)
+    stored = rows_of(CurrentLines(folder).read(), "site", "trx_id")
+    assert stored == [("main", 1), ("main", 2), ("main", 3), ("trafik", 1)]
+    assert values_of(summary.table.read(), "line_count") == [1, 1, 2]
+
+    files = sorted(Path(folder.path).rglob("*"))
+    summary.refresh(source)
+    assert sorted(Path(folder.path).rglob("*")) == files
+
+
 def test_compaction_drops_resends_and_keeps_versions(spark, source_of, folder):
     rows = [
         line(1, "03-01"),

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from storeferry.models.demand import forecast_store_turnover
+from storeferry.early_2024 import forecast_store_turnover
 from storeferry.models.departments import classify_departments
 from storeferry.models.loyalty import loyalty_segments, recommend_products
 from storeferry.reports.sales import store_turnover_trend

@@ -1,11 +1,11 @@
 """The properties of the physical plans on which the jobs rely at scale."""
 
 import re
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from storeferry import early_2024
 from storeferry.operators.joins import skew_join
 from storeferry.plans import feeds, previews
 from storeferry.plans.corrections import CurrentLines
@@ -36,7 +36,7 @@ def pushed_to(rows, table: str) -> str:
 
 
 def daily_delta(source, feed, hwm):
-    position = replace(feed.cursor.probe(source, TODAY), hwm=hwm)
+    position = feed.cursor.probe(source, TODAY, hwm)
     return feed.extract(feed.cursor.pending(source, TODAY, position))
 
 
@@ -47,6 +47,12 @@ def test_an_id_range_reaches_every_joined_table(source):
     assert "GreaterThanOrEqual(cik_id,901)" in pushed_to(delta, "cikmny")
     codes = daily_delta(source, feeds.BARCODES, hwm=900)
     assert "GreaterThanOrEqual(cikmny_id,901)" in pushed_to(codes, "cikkod")
+    assert re.search(r"GreaterThanOrEqual\(id,.*LessThanOrEqual\(id,", pushed_to(codes, "cik"))
+
+
+def test_window_extents_shuffle_only_the_lines_of_the_period(spark, source):
+    scans = re.findall(r"FileScan.*trx_id.*", plan_of(early_2024.window_extents(spark, source)))
+    assert scans and all("GreaterThanOrEqual(datum,2023-12-26)" in scan for scan in scans)
 
 
 def test_a_receipt_delta_is_a_single_filtered_scan(source):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from storeferry.early_2024 import PERIOD
 from storeferry.models.demand import price_elasticity
 from storeferry.quality import losses, receipt_checks
 from storeferry.reports import assortment, baskets, catalog
@@ -39,7 +40,7 @@ def test_every_reason_for_a_missed_line(spark, source_of):
         line(5, "03-01"),
         line(6, "03-09", "03-01 13:00"),
     ]
-    missed = losses.missed_receipt_lines(spark, source_of(blokk_tet=rows))
+    missed = losses.missed_receipt_lines(spark, source_of(blokk_tet=rows), PERIOD)
     reasons = ["no_date", "too_late", "dated_ahead", "below_cursor"]
     assert rows_of(missed, "trx_id", "reason") == list(enumerate(reasons, 1))
 
