@@ -121,7 +121,8 @@ class HashedSoftmax:
     def gains(self, rows: np.ndarray, priors: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log of how much likelier the features make each target than its prior does."""
         odds, totals = self._odds(rows, priors)
-        return np.log(odds[np.arange(len(targets)), targets] / totals) - self.priors[priors, targets]
+        chances = odds[np.arange(len(targets)), targets] / totals
+        return np.log(chances) - self.priors[priors, targets]
 
     def learn(
         self, rows: np.ndarray, priors: np.ndarray, targets: np.ndarray, design: Design

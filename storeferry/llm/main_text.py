@@ -9,7 +9,7 @@ Corpora" (2011). Where the markup names a menu, an advert or the article, the ru
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -102,7 +102,7 @@ def main_text(html: str, rules: Rules = Rules()) -> str:
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
-def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article: bool) -> list[bool]:
+def inherit_labels(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
     """The second pass: which blocks stay, given the nearest good or bad block on either side.
 
     The edges of a marked article count as good, and those of a page as bad. Between a good and a
@@ -131,7 +131,7 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[Label], in_article:
     return list(map(stays, blocks, labels, before, after))
 
 
-def _nearest_decided(labels: Sequence[Label], places) -> list[int | None]:
+def _nearest_decided(labels: Sequence[Label], places: Iterable[int]) -> list[int | None]:
     found, latest = [], None
     for place in places:
         found.append(latest)

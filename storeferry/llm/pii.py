@@ -29,7 +29,8 @@ _UPPER, _LOWER, _DIGIT, _CAPITAL, _ASSIGNS = 1, 2, 4, 8, 16
 # The traits of all characters that UTF-8 writes in one or two bytes.
 _TRAITS = np.array(
     [
-        _UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdecimal() + _ASSIGNS * (c in "=:")
+        _UPPER * c.isupper() + _LOWER * c.islower() + _DIGIT * c.isdecimal()
+        + _ASSIGNS * (c in "=:")
         for c in map(chr, range(0x800))
     ],
     np.uint8,
@@ -197,7 +198,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(texts: list[bytes]) -> list[list[str | None]]:
         found = zip(texts, shared.value.spans(texts))
-        return [[masked(t.decode(errors="replace"), spans) if spans else None for t, spans in found]]
+        return [[masked(t.decode(errors="replace"), own) if own else None for t, own in found]]
 
     rows = annotate(packed(docs), "masked string", mask, "row.text")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))

@@ -48,7 +48,7 @@ _SECRETS = """
 
 # What may stand before and after any phrase, so that it tells the tagger nothing.
 _OPENINGS = """
-    | | | | Yesterday | Later, | We wrote to | I met | That is why | Please contact | All agreed that
+    | | | | Yesterday | Later, | We wrote to | I met | That is why | Please contact | We know that
     It was | Nobody had heard of | Gestern kam | Das hat | Selon | On parle de | Vino | Nadie conoce
 """
 _ENDINGS = (".", ",", "!", "", "'s turn.", " came first.", " was there.", " and others.", " today.")

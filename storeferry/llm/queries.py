@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def in_fold(folds: int, fold: int = 2) -> Column:
-    """Whether the CRC-32 of a row's ``doc_id`` as text leaves that remainder; a null id does not."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; a null id does not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 

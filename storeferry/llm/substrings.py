@@ -115,9 +115,8 @@ def remove_repeated_passages(
     windows = _repeated(anchored, cover.extensions, _WINDOW, buckets, range(window))
     marked = texts.join(windows.hint("shuffle_hash"), "key", "left")
     fields = "n_words long, n_removed long, text string"
-    return annotate(marked, fields, cover.remove, "text", "stretches").select(
-        "doc_id", "n_words", "n_removed", "text", F.coalesce("stretches", F.array()).alias("removed")
-    )
+    kept = annotate(marked, fields, cover.remove, "text", "stretches")
+    return kept.withColumn("removed", F.coalesce("stretches", F.array())).drop("key", "stretches")
 
 
 def _repeated(

@@ -112,7 +112,8 @@ class TextConvNet:
             for rows in self._rows(hashes[evidence > 0]):
                 np.maximum.at(self.embeddings[:, part], rows, evidence[evidence > 0])
             common = np.stack(self._rows(hashes[in_toxic >= _COMMON_TEXTS]))
-            self.embeddings[common, 2:] = random.normal(0, 0.1, self.embeddings[common[0], 2:].shape)
+            shape = common.shape[1], self.design.dimensions - 2
+            self.embeddings[common, 2:] = random.normal(0, 0.1, shape)
         self.readout[:], self.bias[:] = 0.1, -4
         self.kernels[0], self.kernels[0, :2], self.readout[0] = 0, 1, 3
 
@@ -182,7 +183,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, design: Design = Design
     picked = top_rows(_usable(labels), ["toxic"], [draw], design.sample_per_label)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     sample = annotate(sample, "signature long, words array<long>", _encode, "text")
-    with Snapshot(sample.select(draw.alias("draw"), "toxic", "signature", "words"), "sample") as held:
+    sample = sample.select(draw.alias("draw"), "toxic", "signature", "words")
+    with Snapshot(sample, "sample") as held:
         sizes = held.rows.groupBy("draw").agg(F.sum(F.size("words") + 1).alias("n")).toArrow()
         sizes = sizes.sort_by("draw")
         within = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) <= design.sample_words]

@@ -52,7 +52,8 @@ def test_hits_point_into_the_original_text_for_questions_and_answers(spark):
 
 
 def test_no_match_straddles_documents_or_begins_inside_a_word(spark):
-    docs = cluttered(documents(spark, enumerate(["a b", "c d", "ab c", "b cd", "B, c"])).coalesce(1))
+    texts = ["a b", "c d", "ab c", "b cd", "B, c"]
+    docs = cluttered(documents(spark, enumerate(texts)).coalesce(1))
     kept = drop_contaminated(docs, benchmark(spark, [(1, "b c")]))
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [0, 1, 2, 3]
 

@@ -51,7 +51,8 @@ def test_counts_are_exact_and_order_is_learnt_across_shards(spark):
     texts = [" ".join(pattern * 20) + " " + prose(random, 30, 2000) for _ in range(150)]
     rows = with_odd_rows(texts)
     rows += [(-1, " ".join(pattern * 5)), (-2, " ".join(pattern[::-1] * 5)), (-3, "unseen w1 w2")]
-    scored = score_documents(cluttered(documents(spark, rows)), F.col("doc_id") < 0, SMALL).collect()
+    docs = cluttered(documents(spark, rows))
+    scored = score_documents(docs, F.col("doc_id") < 0, SMALL).collect()
 
     counts = Counter(token for n, text in rows if (n or 0) >= 0 for token in tokens_of(text))
     mass = counts.total() + len(counts) + 1
@@ -60,7 +61,8 @@ def test_counts_are_exact_and_order_is_learnt_across_shards(spark):
         tokens = tokens_of(dict(rows)[row.doc_id])
         known = sum(token in counts for token in tokens)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), known, counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / mass) for t in tokens))
+        base_score = sum(math.log10((counts[token] + 1) / mass) for token in tokens)
+        assert row.base_score == pytest.approx(base_score)
         assert -math.inf < row.score < 0
     natural, backwards = (next(row for row in scored if row.doc_id == n) for n in (-1, -2))
     assert natural.score > 0.5 * natural.base_score and backwards.score < backwards.base_score

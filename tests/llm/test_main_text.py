@@ -49,8 +49,8 @@ def test_keywords_are_text_only_inside_a_marked_article():
 
 
 def test_references_space_and_inline_markup():
-    page = "<article><p title='a>b'> Fish&nbsp;&amp;\n ch<b>ip</b>s<br>1 < 2 &lt;p&gt; &#233;<p>x<br> <br>y"
-    assert main_text(page) == "Fish & chips 1 < 2 <p> é\n\nx\n\ny"
+    page = "<article><p title='a>b'> Fish&nbsp;&amp;\n ch<b>ip</b>s<br>1 < 2 &lt;p&gt; &#233;"
+    assert main_text(page + "<p>x<br> <br>y") == "Fish & chips 1 < 2 <p> é\n\nx\n\ny"
 
 
 @pytest.mark.parametrize("piece", ["<div>", "<a ", "<a b='", "<!--", "</i>", "<script>", "9"])

@@ -55,11 +55,12 @@ def test_every_source_gets_its_exact_budget_in_any_layout(spark, configure, rows
 
     configure({"spark.sql.shuffle.partitions": "9"})
     again = plan_mix(docs.repartition(3), word_count("text"), (3, 1, 2), 1.5, 2)
-    assert Counter(rows_of(again, "doc_id", "taken")) == Counter((r.doc_id, r.taken) for r in planned)
+    expected = Counter((row.doc_id, row.taken) for row in planned)
+    assert Counter(rows_of(again, "doc_id", "taken")) == expected
 
 
 def test_epochs_repeat_and_the_last_is_cut_at_a_word(spark):
     rows = [(1, " á  b\nc d e ", "small"), (2, "v w x y z", "unwanted")]
     mixed = mix_sources(table(spark, COLUMNS, rows), {"small": 1}, volume=1.2, max_epochs=4)
-    whole = rows[0][1]
-    assert rows_of(mixed, "epoch", "taken", "text") == [(1, 5, whole), (2, 5, whole), (3, 2, " á  b")]
+    copies = [(1, 5, rows[0][1]), (2, 5, rows[0][1]), (3, 2, " á  b")]
+    assert rows_of(mixed, "epoch", "taken", "text") == copies

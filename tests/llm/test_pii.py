@@ -25,17 +25,23 @@ def brute_force(text):
     def digits(match):
         return [int(digit) for digit in re.findall("[0-9]", match)]
 
-    def passes_luhn(numbers):
+    def is_card(numbers):
         doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
-        return sum(doubled[d] if n % 2 else d for n, d in enumerate(numbers[::-1])) % 10 == 0
+        checksum = sum(doubled[d] if n % 2 else d for n, d in enumerate(numbers[::-1]))
+        return 12 <= len(numbers) <= 19 and checksum % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(d := digits(m)) <= 19 and passes_luhn(d)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: is_card(digits(m))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
-    return [(k, *m.span()) for k, (p, ok) in rules.items() for m in re.finditer(p, text) if ok(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -49,7 +49,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
 def test_toxicity_is_found_in_held_out_sample_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    pairs = rows_of(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "predicted", "toxic")
+    labels = queries.read_table(spark, folder, "labels")
+    pairs = rows_of(scored.join(labels, "doc_id"), "predicted", "toxic")
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) > 0.85
 
 

@@ -14,7 +14,8 @@ def brute_force(rows, window):
     windows = [[words[n : n + window] for n in range(len(words) - window + 1)] for words in texts]
     counts = Counter(passage for own in windows for passage in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
-        gone = {n + k for n, passage in enumerate(own) if counts[passage] > 1 for k in range(window)}
+        starts = [start for start, passage in enumerate(own) if counts[passage] > 1]
+        gone = {start + n for start in starts for n in range(window)}
         kept = b" ".join(word for n, word in enumerate(words) if n not in gone)
         yield doc_id, len(words), len(gone), kept.decode()
 
@@ -29,7 +30,8 @@ def test_a_passage_is_found_at_every_pair_of_offsets_unless_it_is_too_short(spar
     for first in range(21):
         for second in range(21):
             passage = prose(random, random.choice([34, 35, 35, 36, 60]))
-            texts += [f"{prose(random, n)}\n{passage}\t{prose(random, n % 3)}" for n in (first, second)]
+            for offset in (first, second):
+                texts.append(f"{prose(random, offset)}\n{passage}\t{prose(random, offset % 3)}")
     shared = prose(random, 40)
     texts += [f"{prose(random, n)} {shared}" for n in range(200)]
     rows = with_odd_rows([*texts, "a " * 35, "b " * 36, prose(random, 30_000), shared.upper()])

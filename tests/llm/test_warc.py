@@ -42,7 +42,7 @@ def test_url_keys(url, key):
 
 
 def test_pages_survive_and_their_captures_come_in_order(spark, folder):
-    # A payload that looks like the end of one record and the start of another, made up for the test.
+    # A payload that looks like the start of another record, made up for the test.
     trap = "é" * 50 + "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
     bodies = [*ODD_TEXTS, trap, "é" * 50, "s" * 99, " ".join(map(str, range(20_000)))]
     urls = ["http://example.org/", "https://www.example.org", None, "http://a.example/\r\nX: y"]
@@ -51,7 +51,8 @@ def test_pages_survive_and_their_captures_come_in_order(spark, folder):
     fetched_at = F.timestamp_seconds(F.col("page_id") * 7919 % 50 * 86_400)
     write_archives(cluttered(table(spark, COLUMNS, rows)), folder, fetched_at, archive_bytes=9000)
     archives = list(Path(folder.path).glob("*.warc.gz"))
-    assert len(archives) > 4 and gzip.decompress(archives[0].read_bytes()).startswith(b"WARC/1.1\r\n")
+    assert len(archives) > 4
+    assert gzip.decompress(archives[0].read_bytes()).startswith(b"WARC/1.1\r\n")
 
     # What a lost executor leaves behind is in no manifest.
     Path(folder.path, "lost.warc.gz").write_bytes(archives[0].read_bytes()[:-9])
@@ -65,7 +66,8 @@ def test_pages_survive_and_their_captures_come_in_order(spark, folder):
     def expected(page_id, html):
         payload = (html or "").encode()
         first = min(n for n, _, other in rows if other == html and n is not None)
-        kind = ("revisit", first) if len(payload) >= 100 and page_id != first else ("response", None)
+        revisits = len(payload) >= 100 and page_id != first
+        kind = ("revisit", first) if revisits else ("response", None)
         return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
 
     found = rows_of(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
