@@ -65,7 +65,7 @@ class Extent:
     def matching(
         self, stored: DataFrame, partition_column: str, batch: DataFrame, keys: Sequence[str]
     ) -> DataFrame:
-        """Those ``stored`` rows that may share ``keys``, of which the id is first, with the batch."""
+        """The ``stored`` rows that may share ``keys``, the id first, with the batch."""
         stored = stored.where(F.col(partition_column).isin(self.partitions))
         stored = stored.where(" OR ".join(ids.contains(keys[0]) for ids in self.ids))
         if self.count > BROADCAST_ROWS:

@@ -79,7 +79,9 @@ def codes_with_kinds(spark: SparkSession, source: SourceLike) -> DataFrame:
     return products.unit_codes(source).join(kinds, F.col("kpc_id") == F.col("kind_id"), "left")
 
 
-def receipts_as_target(spark: SparkSession, source: SourceLike, site: str | None = None) -> DataFrame:
+def receipts_as_target(
+    spark: SparkSession, source: SourceLike, site: str | None = None
+) -> DataFrame:
     """The receipt rows of one site, or of all, with ``site`` before the columns of its target."""
     source = open_source(spark, source)
     rows = (source if site is None else source.at_site(site)).table("blokk_tet")

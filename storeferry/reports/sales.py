@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from storeferry.functions.amounts import total, total_or_zero
 from storeferry.functions.codes import ancestor_code, loyalty_card
 from storeferry.functions.dates import DateWindow, month_start, week_start
-from storeferry.operators.joins import skew_join
 from storeferry.schemas import (
     CATEGORY_LEVELS,
     FLAG,
@@ -29,7 +28,7 @@ from storeferry.views.receipts import CURRENT_LINES_SQL, current_lines
 
 FACTS = StructType(
     [
-        *(RECEIPTS[c] for c in ("site", "trx_id", "datum", "egyseg", "arukod", "menny", "bteny_ert")),
+        *(RECEIPTS[c] for c in "site trx_id datum egyseg arukod menny bteny_ert".split()),
         *struct(cik_id=LONG, product_nev=TEXT, ccs_id=LONG, category_kod=TEXT, banned=FLAG),
     ]
 )

@@ -204,9 +204,9 @@ class DatabaseSource(Source):
         ``split_by`` is a column with ids of the table ``ids_of``, by which connections share the
         result. A result that cannot be split is stored, so that the database computes it once.
         """
-        narrowed = {name: f"({self._select(name, '*')})" for name in SOURCE_TABLES}
+        query = statement.format(**{n: f"({self._select(n, '*')})" for n in SOURCE_TABLES})
         bounds = self.id_range(ids_of, "id") if split_by else None
-        rows = self.databases[MAIN_SITE].scan(statement.format(**narrowed), schema, split_by, bounds)
+        rows = self.databases[MAIN_SITE].scan(query, schema, split_by, bounds)
         return rows if split_by else Snapshot(rows, "answer").rows
 
     def _holders(self, name: str) -> Mapping[str, Database]:

@@ -66,7 +66,9 @@ class Folder:
         """Create the folder from ``rows``, and return their count without a second pass."""
         return self.write_observed(rows, partition_by)["rows"]
 
-    def write_observed(self, rows: DataFrame, partition_by: Sequence[str], **figures: Column) -> dict:
+    def write_observed(
+        self, rows: DataFrame, partition_by: Sequence[str], **figures: Column
+    ) -> dict:
         """The same, returning some aggregates of the rows by name, and their count as ``rows``."""
         written = Observation()
         named = (figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items())

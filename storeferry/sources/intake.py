@@ -11,7 +11,6 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storeferry.sources.backoffice import ExtractSource, Source
 from storeferry.sources.files import Draft, Folder

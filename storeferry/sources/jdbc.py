@@ -30,7 +30,8 @@ _STAGING_ATTEMPTS = 3
 _BULK_LOADERS = {
     "derby": (
         "",
-        "CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE(NULL, UPPER('{table}'), '{file}', ',', '\"', 'UTF-8', 0)",
+        "CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE(NULL, UPPER('{table}'), '{file}',"
+        " ',', '\"', 'UTF-8', 0)",
     ),
     "mysql": (
         "NULL",
@@ -227,7 +228,7 @@ class DatabaseTable(Target):
             self.database.execute(clearing)
 
     def _stage(self, rows: DataFrame, *before_publishing: str) -> StagedLoad:
-        """Tasks and files commit one by one, so they fill a table that one transaction publishes."""
+        """Tasks and files commit singly, so they fill a table that one transaction publishes."""
         with Snapshot(conform(rows, self._stored_schema), "delta") as delta:
             if not delta.count:
                 return StagedLoad()

@@ -275,7 +275,7 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
 def publish_table(
     rows: DataFrame, name: str, output_dir: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store ``rows`` as the plain Parquet table ``name``, in place of any earlier one; return it."""
+    """Store ``rows`` as the plain Parquet table ``name``, replacing any earlier; return it."""
     folder = output_folder(rows.sparkSession, output_dir) / name
     _replace(folder, rows, partition_by)
     return _scan(folder, rows.schema)

@@ -9,7 +9,6 @@ from storeferry.functions.ids import id_block
 from storeferry.operators.joins import skew_join
 from storeferry.schemas import (
     DAY,
-    DELIVERY_KEY,
     LINE_KEY,
     LONG,
     MONEY,
