@@ -54,16 +54,20 @@ class Scope(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that parts or hides text. ``end`` is the offset at which it closes."""
+    """An element that parts or hides text. It lies between ``start`` and ``end``."""
 
     tag: str
     parent: Element | None
+    start: int
     end: int
     scope: Scope = Scope.PAGE
     is_boilerplate: bool = False
     is_hidden: bool = False
     wraps_content: bool = False
 
+    def holds(self, block: Block) -> bool:
+        return self.start <= block.offset < self.end
+
 
 @dataclass(slots=True)
 class Block:
@@ -81,7 +85,7 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, each with what its elements say about it."""
-    page, position = _Page(len(html)), int(html.startswith("﻿"))
+    page, position = _Page(len(html)), int(html.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(html, position):
         if found.start() > position:
             page.add_text(html[position : found.start()], position)
@@ -105,7 +109,7 @@ class _Page:
 
     def __init__(self, length: int):
         self._length = length
-        self._current = Element("", None, length)
+        self._current = Element("body", None, 0, length)
         self._elements: list[Element] = []
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[Block] = []
@@ -116,7 +120,7 @@ class _Page:
     def add_text(self, source: str, offset: int) -> None:
         if self._current.is_hidden:
             return
-        text = unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+        text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
         if not self._pieces:
             self._offset = offset
         self._pieces.append(text)
@@ -140,8 +144,8 @@ class _Page:
         scope, is_boilerplate, is_hidden = _roles(tag, attributes)
         parent = self._current
         if tag in _BLOCKS or is_hidden or parent.is_hidden:
-            scope, is_hidden = max(scope, parent.scope), is_hidden or parent.is_hidden
-            self._current = Element(tag, parent, self._length, scope, is_boilerplate, is_hidden)
+            roles = max(scope, parent.scope), is_boilerplate, is_hidden or parent.is_hidden
+            self._current = Element(tag, parent, offset, self._length, *roles)
             self._elements.append(self._current)
             self._open_tags[tag] += 1
 

@@ -9,6 +9,7 @@ Corpora" (2011). Where the markup names a menu, an advert or the article, the ru
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -16,7 +17,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 
 from storeferry.llm.batches import annotate
-from storeferry.llm.html_blocks import Block, Scope, split_blocks
+from storeferry.llm.html_blocks import Block, Element, Scope, split_blocks
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -40,6 +41,7 @@ _APPENDIX = re.compile(
     re.IGNORECASE,
 )
 _LONGEST_APPENDIX_HEADING = 60
+_PUNCTUATION = ".,;:!?"
 
 
 class Label(Enum):
@@ -62,7 +64,7 @@ class Rules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def judge(self, block: Block, in_article: bool) -> Label:
-        """The first pass. Inside a marked article, too few stop words leave a block open."""
+        """The first pass. Too few stop words condemn only a long block outside the article."""
         length = len(block.text)
         most_links = self.max_links_in_article if in_article else self.max_links
         if block.linked > most_links * length and block.heading != "h1":
@@ -72,10 +74,12 @@ class Rules:
         if length < self.short_length or block.heading:
             return Label.SHORT
         words = block.text.lower().split()
-        density = sum(map(self.stop_words.__contains__, words)) / len(words)
+        density = sum(word.rstrip(_PUNCTUATION) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_words and length >= self.long_length:
             return Label.GOOD
-        return Label.NEAR_GOOD if in_article or density >= self.low_stop_words else Label.BAD
+        if in_article or density >= self.low_stop_words:
+            return Label.NEAR_GOOD
+        return Label.SHORT if length < self.long_length else Label.BAD
 
 
 def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -97,6 +101,9 @@ def main_text(html: str, rules: Rules = Rules()) -> str:
     scope = _article_scope(blocks)
     blocks = _without_appendices([block for block in blocks if block.element.scope >= scope])
     in_article = scope > Scope.PAGE
+    if titled := _titled_part(blocks, scope):
+        part, is_tight = titled
+        blocks, in_article = list(filter(part.holds, blocks)), in_article or is_tight
     labels = [rules.judge(block, in_article) for block in blocks]
     kept = inherit_labels(blocks, labels, in_article)
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
@@ -151,6 +158,24 @@ def _article_scope(blocks: Sequence[Block]) -> Scope:
     return Scope.PAGE
 
 
+def _titled_part(blocks: Sequence[Block], scope: Scope) -> tuple[Element, bool] | None:
+    """The smallest part of the page that holds the title and the longest run of paragraphs.
+
+    It is tight, and as good as a marked article, if it is the paragraphs' own parent.
+    """
+    if not (titles := [block for block in blocks if block.heading == "h1"]):
+        return None
+    weights = Counter()
+    for block in blocks:
+        is_paragraph = block.heading or block.element.tag == "p"
+        holder = block.element.parent if is_paragraph else block.element
+        weights[holder] += len(block.text) - block.linked
+    part = heaviest = max(weights, key=weights.get)
+    while not any(map(part.holds, titles)) or part.parent and part.parent.scope >= scope > 0:
+        part = part.parent
+    return part, part is heaviest and part.tag != "body"
+
+
 def _without_appendices(blocks: Sequence[Block]) -> list[Block]:
     """Drop a heading such as "3 comments" with all that follows it in the same parent."""
     kept, skipped_until = [], -1

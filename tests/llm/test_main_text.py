@@ -30,8 +30,11 @@ ARTICLE = ["Old town", FIRST, "Short one.", SECOND, "The end."]
         f"<form><div class='has-ads sidebar-left'><article>{BODY}</article></div></form>",
         f"<article>{BODY}<aside>{OTHER}</aside><form>{OTHER}</form><h2>More</h2>{MENU}</article>",
         f"<script>'<p>{OTHER}'</script><!-- <p>{OTHER} --><article>{BODY}<p hidden>{OTHER}",
+        f"<table><tr><td>{MENU}{OTHER}<td>{BODY}<td><p>{OTHER}</table><div>{OTHER}</div>",
+        f"<article>{BODY}</article><article><h2>Next</h2><p>{OTHER}</article>",
+        f"<body><div>Welcome</div>{MENU}{BODY}<div>Log in</div>{MENU}<div>© {OTHER}</div>",
     ],
-    ids=["plain", "semantic", "named", "comments", "appendix", "wrapped", "inserts", "unseen"],
+    ids="plain semantic named comments appendix wrapped inserts unseen table teaser flat".split(),
 )
 def test_only_the_article_stays(page):
     assert main_text(page).split("\n\n") == ARTICLE
