@@ -111,6 +111,14 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
+    """``packed`` rows with a new ``text``, unless that is null, and any ``n_chars`` to match."""
+    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
+    if "n_chars" in rows.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.coalesce(F.length(text), "row.n_chars"))
+    return rows.withColumn("row", row)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import packed, shuffle_width, unpacked
+from storeferry.llm.batches import packed, shuffle_width, unpacked, with_new_text
 from storeferry.llm.words import SPACED_WORD
 from storeferry.operators.ranking import with_row_numbers, with_running_totals
 from storeferry.sources.files import Snapshot
@@ -90,7 +90,7 @@ def mix_sources(
 
     rest = F.element_at(F.split(text, F.lit(_WORD_END), (taken + 1).cast("int")), -1)
     cut = F.left(text, F.length(text) - F.length(rest))
-    return copies.withColumn("text", F.when(taken < size, cut).otherwise(text))
+    return unpacked(with_new_text(packed(copies, size, taken, text), F.when(taken < size, cut)))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

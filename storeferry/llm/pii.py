@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, packed, unpacked
+from storeferry.llm.batches import annotate, packed, unpacked, with_new_text
 from storeferry.llm.crf import Graph, SkipChainCRF
 from storeferry.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, combine
@@ -201,10 +201,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
         return [[masked(t.decode(errors="replace"), own) if own else None for t, own in found]]
 
     rows = annotate(packed(docs), "masked string", mask, "row.text")
-    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.coalesce(F.length("masked"), "row.n_chars"))
-    return unpacked(rows.withColumn("row", row))
+    return unpacked(with_new_text(rows, F.col("masked")))
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:

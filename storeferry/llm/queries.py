@@ -24,15 +24,16 @@ BENCHMARK_WINDOW = 10
 SIMHASH = {"shingle": 4, "distance": 4}
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_epochs": 2}
 
-_BYTES_PER_CORE = 2 << 20
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table. One too small to be split into files or row groups is spread over cores."""
     path = f"{folder}/{name}.parquet"
-    tasks = -(-Folder(spark, path).size_in_bytes() // _BYTES_PER_CORE)
-    rows = spark.read.parquet(path)
-    spread = len(rows.inputFiles()) < tasks <= spark.sparkContext.defaultParallelism
+    rows, size = spark.read.parquet(path), Folder(spark, path).size_in_bytes()
+    tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    spread = size <= _ROW_GROUP_BYTES and len(rows.inputFiles()) < tasks
     return rows.repartition(tasks) if spread else rows
 
 
