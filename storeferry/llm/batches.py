@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from storeferry.llm.frames import columns_except
 from storeferry.sources.files import Draft, scratch_root
 
 CHUNK_BYTES = 1 << 20
@@ -90,38 +91,5 @@ def annotate(
     return rows.select(*columns_except(rows, schema.names), computed)
 
 
-def columns_except(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
-    """The other columns, whatever characters their names hold."""
-    taken = {name.lower() for name in names}
-    return [column(name) for name in rows.columns if name.lower() not in taken]
-
-
-def column(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
-def packed(rows: DataFrame, *needed: Column | str) -> DataFrame:
-    """Each row as one struct, ``row``, out of reach of name clashes, beside the needed columns."""
-    return rows.select(F.struct(*columns_except(rows)).alias("row"), *needed)
-
-
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns that ``packed`` put away, and the added ones in place of any so named."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
-
-
-def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
-    """``packed`` rows with a new ``text``, unless that is null, and any ``n_chars`` to match."""
-    row = F.col("row").withField("text", F.coalesce(text, "row.text"))
-    if "n_chars" in rows.schema["row"].dataType.names:
-        row = row.withField("n_chars", F.coalesce(F.length(text), "row.n_chars"))
-    return rows.withColumn("row", row)
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

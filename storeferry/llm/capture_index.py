@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from storeferry.llm.batches import prepare_workers, shuffle_width
+from storeferry.llm.batches import prepare_workers
+from storeferry.llm.frames import shuffle_width
 from storeferry.llm.warc import Record, list_archives, read_archive, with_payloads
 from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import top_rows

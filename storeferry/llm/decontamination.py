@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, column, lists_of, packed, unpacked
+from storeferry.llm.batches import annotate, lists_of
+from storeferry.llm.frames import column, packed, unpacked
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words
 from storeferry.operators.ranking import with_running_totals
 from storeferry.sources.files import Snapshot
@@ -34,7 +37,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 2 << 20,
+    automaton_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Mark the words of each document's ``text`` that lie in a window of a benchmark item.
 
@@ -47,7 +50,7 @@ def find_contamination(
     row, repeated or not, gives one row. Items that share an ``item_id`` count once; one without
     an id hits words but is not listed.
 
-    An automaton takes about 250 times the size of its text. A benchmark of more than
+    An automaton takes about 300 times the size of its text. A benchmark of more than
     ``automaton_bytes`` is cut into parts of that size, each costing one pass over the documents.
     """
     if window < 1:
@@ -123,6 +126,19 @@ class WindowMatcher:
         return words.counts, n_hit, n_hit > 0, [sorted(ids) for ids in items], runs
 
 
+@dataclass
+class _SharedItems:
+    """Only the texts are broadcast; each Python worker builds the far larger automaton once."""
+
+    item_ids: list[str | None]
+    texts: list[bytes]
+    window: int
+
+    @cached_property
+    def matcher(self) -> WindowMatcher:
+        return WindowMatcher(self.item_ids, self.texts, self.window)
+
+
 def _parts(items: DataFrame, limit: int) -> list[DataFrame]:
     size = F.octet_length("text").cast("long")
     count = math.ceil((items.agg(F.sum(size)).first()[0] or 0) / limit)
@@ -135,9 +151,9 @@ def _parts(items: DataFrame, limit: int) -> list[DataFrame]:
 
 def _scan(docs: DataFrame, items: DataFrame, window: int, *found_before: str) -> DataFrame:
     held = items.select("item_id", F.col("text").cast("binary")).toArrow().to_pydict()
-    matcher = WindowMatcher(held["item_id"], held["text"], window)
-    shared = docs.sparkSession.sparkContext.broadcast(matcher)
-    return annotate(docs, _FIELDS, lambda *chunk: shared.value.scan(*chunk), "text", *found_before)
+    shared = docs.sparkSession.sparkContext.broadcast(_SharedItems(*held.values(), window))
+    inputs = "text", *found_before
+    return annotate(docs, _FIELDS, lambda *chunk: shared.value.matcher.scan(*chunk), *inputs)
 
 
 def _normalise(texts: Sequence[bytes]) -> tuple[Words, str, np.ndarray]:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import packed, shuffle_width, unpacked, with_new_text
+from storeferry.llm.frames import packed, shuffle_width, unpacked, with_new_text
 from storeferry.llm.words import SPACED_WORD
 from storeferry.operators.ranking import with_row_numbers, with_running_totals
 from storeferry.sources.files import Snapshot

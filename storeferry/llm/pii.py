@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, packed, unpacked, with_new_text
+from storeferry.llm.batches import annotate
 from storeferry.llm.crf import Graph, SkipChainCRF
+from storeferry.llm.frames import packed, unpacked, with_new_text
 from storeferry.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, combine
 

@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, packed, prepare_workers, shuffle_width
+from storeferry.llm.batches import annotate, prepare_workers
+from storeferry.llm.frames import packed, shuffle_width
 from storeferry.llm.groups import Forest, spanning_links, tiles_of, with_groups
 from storeferry.llm.words import Words, offsets_of
 from storeferry.operators.joins import skew_join

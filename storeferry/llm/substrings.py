@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, lists_of, prepare_workers, shuffle_width, text_chunks
+from storeferry.llm.batches import annotate, lists_of, prepare_workers, text_chunks
+from storeferry.llm.frames import shuffle_width
 from storeferry.llm.words import Words, combine, offsets_of, scramble, window_hashes
 
 # Perfect difference sets by period: the smallest covers that these periods can have.

@@ -16,7 +16,8 @@ from numpy.random import Generator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, packed, unpacked
+from storeferry.llm.batches import annotate
+from storeferry.llm.frames import packed, unpacked
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, offsets_of, window_hashes
 from storeferry.operators.ranking import top_rows
 from storeferry.sources.files import Snapshot
