@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from storeferry.operators.joins import skew_join
 from storeferry.sources.files import Snapshot
 
+_PROJECTIONS_PER_CHUNK = 64
+
 
 def frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
     """Each ``item`` in enough ``baskets``, written out so that joins with it know its size."""
@@ -43,8 +45,20 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
 
 
 def _project(baskets: DataFrame) -> DataFrame:
-    """Move each item in turn to the prefix, keeping what follows it; equal rows become one."""
-    moved = baskets.select("*", F.posexplode("rest").alias("place", "item")).selectExpr(
+    """Move each item in turn to the prefix, keeping what follows it; equal rows become one.
+
+    A long basket has many long projections, so all but its first few are made by other tasks.
+    """
+    step = _PROJECTIONS_PER_CHUNK
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tails = (
+        baskets.where(F.size("rest") > step)
+        .withColumn("start", F.explode(F.sequence(F.lit(step + 1), F.size("rest"), F.lit(step))))
+        .selectExpr("prefix", "slice(rest, start, size(rest)) AS rest", "baskets")
+        .repartition(tasks, "prefix", "rest")
+    )
+    leading = F.posexplode(F.slice("rest", 1, step)).alias("place", "item")
+    moved = baskets.union(tails).select("*", leading).selectExpr(
         "prefix || array(item) AS prefix", "slice(rest, place + 2, size(rest)) AS rest", "baskets"
     )
     extendable = moved.where("size(rest) > 0")

@@ -151,8 +151,9 @@ def test_pair_counts_are_exact_for_baskets_of_every_size(spark, min_baskets, til
     assert rows_of(frequent_pairs(items, min_baskets, tile_items)) == expected
 
 
-@pytest.mark.parametrize("min_baskets", [4, 100])
-def test_frequent_sets_of_every_size(spark, min_baskets):
+@pytest.mark.parametrize(("min_baskets", "chunk"), [(4, 64), (4, 3), (100, 64)])
+def test_frequent_sets_of_every_size(spark, monkeypatch, min_baskets, chunk):
+    monkeypatch.setattr("storeferry.operators.itemsets._PROJECTIONS_PER_CHUNK", chunk)
     rng = random.Random(8)
     baskets = [sorted(rng.sample(range(12), rng.randint(1, 8))) for _ in range(50)] + [[0, 1]] * 5
     contained = Counter(
