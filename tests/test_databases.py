@@ -196,7 +196,7 @@ def test_a_sync_between_databases_equals_one_between_folders(
             sync(live, bi, run)
         for query in (call.args[1] for call in read.call_args_list):
             assert "bzntetart" not in query or "SUM(" in query
-            assert not ("cikkod" in query or "cikadt" in query) or "JOIN" in query
+            assert not ("cikkod" in query or "cikadt" in query) or "p.id" in query
             assert "COUNT(*)" not in query or "FROM stage_" in query
     for feed in feeds.ALL_FEEDS:
         stored = rows_of(bi.table(feed.target).read())
