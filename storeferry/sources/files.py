@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -102,7 +102,7 @@ class Folder:
 
 
 class Draft(Folder):
-    """A new folder with a random name: the only kind that the library ever removes."""
+    """A new folder with a random name. The library removes only what it has put into one."""
 
     def __init__(self, parent: Folder, label: str):
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
@@ -117,22 +117,27 @@ class Draft(Folder):
     def publish_as(self, destination: Folder) -> None:
         """Make everything in the draft visible at once, by one rename."""
         self._move_to(destination)
-        self.path, self._location = destination.path, destination._location
 
-    def supersede(self, destination: Folder) -> None:
+    def supersede(self, destination: Folder) -> Callable[[], None]:
         """Take the place of a folder, which is kept beside it under a hidden name.
 
-        A reader sees the old content, the new, or for an instant none; never both.
+        A reader sees the old content, the new, or for an instant none; never both. Returns a
+        function that removes the draft's own files from there again.
         """
-        if not destination.exists():
-            return self.publish_as(destination)
-        kept = Draft.beside(destination, "superseded")
-        destination._move_to(kept)
-        try:
+        own = self.names()
+        with ExitStack() as undoing:
+            if destination.exists():
+                kept = Draft.beside(destination, "superseded")
+                destination._move_to(kept)
+                undoing.callback(kept._move_to, destination)
             self.publish_as(destination)
-        except BaseException:
-            kept._move_to(destination)
-            raise
+            undoing.pop_all()
+
+        def withdraw() -> None:
+            while own:
+                self._system.delete((destination / own.pop())._location, False)
+
+        return withdraw
 
     def discard(self) -> None:
         self._system.delete(self._location, True)
