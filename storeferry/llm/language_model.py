@@ -3,7 +3,7 @@
     P(token | context) = P(class | context) * P(output | class, context) * P(token | output)
 
 The most frequent tokens are outputs of their own, in classes of equal size by frequency. All
-others share one output, within which they keep their add-one unigram shares. Both softmaxes
+others share one output and class, in which they keep their add-one unigram shares. Both softmaxes
 start from the unigram model and add a row of weights for each n-gram and skip feature of the
 context, found by hashing. The weights thus have a fixed size, whatever the size of the corpus.
 
@@ -26,14 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import (
-    CHUNK_BYTES,
-    annotate,
-    lists_of,
-    prepare_workers,
-    text_chunks,
-)
-from storeferry.llm.words import Words, combine, offsets_of
+from storeferry.llm.batches import CHUNK_BYTES, annotate, lists_of, prepare_workers, text_chunks
+from storeferry.llm.words import Words, offsets_of
 from storeferry.sources.files import Snapshot
 
 _END = 0
@@ -78,7 +72,7 @@ class Vocabulary:
         head = counts.where(level >= lowest).toArrow()
         head = head.sort_by([("n", "descending"), ("token", "ascending")])
 
-        self._outputs = design.classes * design.class_size
+        self._first_own, self._outputs = design.class_size, design.classes * design.class_size
         self._ranks = pd.Index(head["token"].to_numpy())
         self._counts = head["n"].to_numpy()
         self._log_counts = np.append(np.log10(self._counts + 1), 0)
@@ -89,17 +83,17 @@ class Vocabulary:
         return self.tokens + self.distinct + 1
 
     def output_shares(self) -> np.ndarray:
-        own = self._counts[: self._outputs - 1] + 1
+        own = self._counts[: self._outputs - self._first_own] + 1
         shares = np.zeros(self._outputs)
-        shares[_RARE], shares[1 : len(own) + 1] = self.mass - own.sum(), own
+        shares[_RARE], shares[self._first_own :][: len(own)] = self.mass - own.sum(), own
         return shares / self.mass
 
     def encode(self, texts: list[bytes]) -> tuple:
         tokens, sizes = _tokens(texts)
         owners, bounds = np.repeat(np.arange(len(texts)), sizes), offsets_of(sizes)
         ranks = self._ranks.get_indexer(tokens)
-        in_tail = ranks < 0
-        outputs = np.where(ranks + 1 < self._outputs, ranks + 1, _RARE).astype("<u2")
+        in_tail, own = ranks < 0, ranks + self._first_own
+        outputs = np.where(in_tail | (own >= self._outputs), _RARE, own).astype("<u2")
         return (
             sizes,
             sizes - np.bincount(owners[in_tail], minlength=len(texts)),
@@ -157,44 +151,46 @@ class MaxEntModel:
         rows = len(design.features) << design.table_bits
         self.design = design
         self.layers = [HashedSoftmax(shares.sum(1)[None], rows), HashedSoftmax(shares, rows)]
+        self._has_choice = np.count_nonzero(shares, axis=1) > 1
 
     def gains(self, encoded: list[bytes]) -> np.ndarray:
         """Per text, the log10 of its probability over that under the unigram model."""
         totals = np.zeros(len(encoded))
-        for owners, layer, *examples in self._minibatches(encoded):
-            totals += np.bincount(owners, layer.gains(*examples), len(encoded))
+        for layer, owners, *examples in self._examples(encoded):
+            for batch in (slice(n, n + _MINIBATCH) for n in range(0, len(owners), _MINIBATCH)):
+                gains = layer.gains(*(column[..., batch] for column in examples))
+                totals += np.bincount(owners[batch], gains, len(encoded))
         return totals / math.log(10)
 
     def learn(self, encoded: list[bytes]) -> None:
-        for _, layer, *examples in self._minibatches(encoded):
-            layer.learn(*examples, self.design)
+        """Each batch takes tokens at even strides, so that it mixes many texts."""
+        for layer, owners, *examples in self._examples(encoded):
+            stride = math.ceil(len(owners) / _MINIBATCH)
+            for start in range(stride):
+                layer.learn(*(c[..., start::stride].copy() for c in examples), self.design)
 
-    def _minibatches(self, encoded: list[bytes]) -> Iterator[tuple]:
-        """Tokens at even strides, so that each batch mixes many texts and stays in the cache."""
-        outputs = np.frombuffer(b"".join(encoded), "<u2").astype(np.int64)
+    def _examples(self, encoded: list[bytes]) -> Iterator[tuple]:
+        """Per layer: the texts, feature rows, prior rows and targets of its tokens."""
+        outputs = np.frombuffer(b"".join(encoded), "<u2").astype(np.uint32)
         sizes = [len(text) // 2 for text in encoded]
         owners = np.repeat(np.arange(len(sizes)), sizes)
-        positions = np.arange(len(outputs)) - offsets_of(sizes)[owners]
+        positions = np.arange(len(outputs)) - np.repeat(offsets_of(sizes)[:-1], sizes)
         classes, members = np.divmod(outputs, self.design.class_size)
 
-        contexts = np.ones((len(self.design.features), len(outputs)), np.uint64)
+        contexts = np.zeros((len(self.design.features), len(outputs)), np.uint32)
         for context, distances in zip(contexts, self.design.features):
             for distance in distances:
-                earlier = np.where(positions >= distance, np.roll(outputs, distance), -1)
-                context[:] = combine(context, earlier.view(np.uint64))
-        examples = [
-            (self._rows(contexts), np.zeros_like(classes), classes),
-            (self._rows(combine(contexts, classes.view(np.uint64))), classes, members),
-        ]
-        stride = math.ceil(len(outputs) / _MINIBATCH)
-        for layer, columns in zip(self.layers, examples):
-            for start in range(stride):
-                yield owners[start::stride], layer, *(c[..., start::stride].copy() for c in columns)
+                _hash_in(context, (np.roll(outputs, distance) + 1) * (positions >= distance))
+        yield self.layers[0], owners, self._rows(contexts), np.zeros_like(classes), classes
+
+        choices = np.flatnonzero(self._has_choice[classes])
+        contexts, classes = contexts.take(choices, axis=1), classes[choices]
+        _hash_in(contexts, classes)
+        yield self.layers[1], owners[choices], self._rows(contexts), classes, members[choices]
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         bits = self.design.table_bits
-        tables = np.arange(len(hashes), dtype=np.int32)[:, None] << bits
-        return tables + (hashes >> np.uint64(64 - bits)).astype(np.int32)
+        return hashes >> 32 - bits | np.arange(len(hashes), dtype=np.uint32)[:, None] << bits
 
     def blocks(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Views of the counts and the weights, in the pieces in which changes are averaged."""
@@ -278,6 +274,12 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield counted(held)
 
 
+def _hash_in(hashes: np.ndarray, values: np.ndarray) -> None:
+    """Extend 32-bit hashes in place; their high bits then depend on all that went in."""
+    hashes ^= (hashes >> 15) + values
+    hashes *= np.uint32(0x9E3779B1)
+
+
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct rows, their counts and the sums of their values."""
     touched, groups, counts = np.unique(rows, return_inverse=True, return_counts=True)
