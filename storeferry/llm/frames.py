@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, whatever they are named."""
+"""DataFrame helpers: carrying a caller's columns, whatever their names, and drawing samples."""
 
 from __future__ import annotations
 
@@ -37,5 +37,14 @@ def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("row", row)
 
 
+def hash_sample(rows: DataFrame, size: int, out_of: int, *key: Column | str) -> DataFrame:
+    """Up to ``size`` rows with the smallest hashes of ``key``, from about ``out_of`` rows.
+
+    Only hashes that stand a chance are ranked, so the tasks together send twice the sample.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key), 11) / 2.0**53
+    return rows.where(draw * out_of < 2 * size + 64).orderBy(draw).limit(size)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

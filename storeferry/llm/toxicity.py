@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.llm.batches import annotate
-from storeferry.llm.frames import packed, unpacked
+from storeferry.llm.frames import hash_sample, packed, unpacked
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, offsets_of, window_hashes
 from storeferry.operators.ranking import top_rows
 from storeferry.sources.files import Snapshot
@@ -30,6 +30,7 @@ _LEAST_RATIO = 2
 _COMMON_TEXTS = 20
 _WORDS_AT_ONCE = 1 << 14
 _THRESHOLD_STEPS = 100
+_SAMPLE_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -180,23 +181,26 @@ def train_classifier(docs: DataFrame, labels: DataFrame, design: Design = Design
     once, so that their ordinary words do not look toxic. With examples of only one label the
     model gives every text that label, and with none it finds nothing toxic.
     """
-    draw = F.xxhash64(F.lit(design.seed), "doc_id")
-    picked = top_rows(_usable(labels), ["toxic"], [draw], design.sample_per_label)
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    sample = annotate(sample, "signature long, words array<long>", _encode, "text")
-    sample = sample.select(draw.alias("draw"), "toxic", "signature", "words")
-    with Snapshot(sample, "sample") as held:
-        sizes = held.rows.groupBy("draw").agg(F.sum(F.size("words") + 1).alias("n")).toArrow()
-        sizes = sizes.sort_by("draw")
-        within = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) <= design.sample_words]
-        fits = F.col("draw") <= int(within[-1]) if len(within) else F.lit(False)
-        examples = held.rows.where(fits).toArrow()
-
-    kinds = examples.drop_columns("words").to_pandas().sort_values(["draw", "signature"])
-    kinds = kinds.drop_duplicates(["signature", "toxic"])
-    texts = [examples["words"][row].values.to_numpy().view(np.uint64) for row in kinds.index]
+    with Snapshot(_usable(labels), "labels") as marks:
+        picked, key = marks.rows.limit(0), (F.lit(design.seed), "doc_id")
+        for label, count in marks.rows.groupBy("toxic").count().collect():
+            own = marks.rows.where(F.col("toxic") == label)
+            picked = picked.union(hash_sample(own, design.sample_per_label, count, *key))
+        sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+        sample = (
+            annotate(sample, "signature long, words binary", _encode, "text")
+            .select("toxic", "signature", "doc_id", "words")
+            .repartitionById(_SAMPLE_PARTS, (F.col("signature") % _SAMPLE_PARTS).cast("int"))
+            .sortWithinPartitions("signature", "doc_id")
+        )
+        examples, room = {}, design.sample_words
+        for toxic, signature, _, words in sample.toLocalIterator():
+            words = np.frombuffer(words, np.uint64)
+            if (toxic, signature) not in examples and len(words) < room:
+                examples[toxic, signature], room = words, room - len(words) - 1
+
     model = TextConvNet(design)
-    model.fit(texts, kinds["toxic"].to_numpy())
+    model.fit(list(examples.values()), np.array([toxic for toxic, _ in examples]))
     return model
 
 
@@ -283,11 +287,11 @@ def _halves(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (words >> np.uint64(32)).astype(np.uint32), words.astype(np.uint32)
 
 
-def _encode(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+def _encode(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     """Each text's largest hash of five words, which its near copies mostly share, and its words."""
     encoded = hashed_words(texts)
     signatures = [window_hashes(words, min(5, len(words))).max(initial=0) for words in encoded]
-    return np.array(signatures, np.uint64).view(np.int64), [w.view(np.int64) for w in encoded]
+    return np.array(signatures, np.uint64) >> np.uint64(1), [words.tobytes() for words in encoded]
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
