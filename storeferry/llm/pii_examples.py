@@ -15,6 +15,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeferry.llm.frames import hash_sample
 from storeferry.llm.pii import Example
 from storeferry.llm.pii_patterns import Span
 
@@ -66,7 +67,7 @@ def planted_examples(
     The others hold inserted sentences only, so an empty corpus gives a working tagger too.
     """
     short = docs.select("text").where(F.octet_length("text").between(1, longest))
-    drawn = short.orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample)
+    drawn = hash_sample(short, sample, docs.count(), F.lit(seed), "text")
     backgrounds = [row.text for row in drawn.collect() if not _has_cue(row.text)]
     backgrounds += [""] * (examples - len(backgrounds))
     random = Random(seed)
