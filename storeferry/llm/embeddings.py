@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.llm.batches import prepare_workers
+from storeferry.llm.frames import hash_sample
 from storeferry.llm.groups import Forest, tiles_of, with_groups
 from storeferry.operators.joins import skew_join
 from storeferry.sources.files import Snapshot
@@ -78,10 +79,11 @@ def embedding_groups(
 
 
 def _cell_members(nodes: DataFrame, radius: float, cell_size: int, max_pivots: int) -> Snapshot:
-    wanted = F.least(F.ceil(F.count("*") / cell_size), F.lit(max_pivots)).alias("cells")
-    with Snapshot(nodes.groupBy("label", "length").agg(wanted), "cell-counts") as counts:
-        most = counts.rows.agg(F.max("cells")).first()[0] or 0
-        drawn = nodes.orderBy("identity").select("embedding").limit(most).toArrow()
+    wanted = F.least(F.ceil(F.col("count") / cell_size), F.lit(max_pivots))
+    sizes = nodes.groupBy("label", "length").count().withColumn("cells", wanted)
+    with Snapshot(sizes, "cell-counts") as counts:
+        most, total = counts.rows.agg(F.max("cells"), F.sum("count")).fillna(0).first()
+        drawn = hash_sample(nodes, most, total, "identity").select("embedding").toArrow()
         pivots = [pivot.values.to_numpy() for pivot in drawn["embedding"]]
         rows = nodes.join(counts.lookup(), ["label", "length"])
         rows = rows.select("label", "length", "node", "copies", "embedding", "cells")
