@@ -63,6 +63,8 @@ class KeyedTable:
             extent = Extent.of(batch.rows, self.keys[0], id_block(self.keys[0]))
             stored = extent.matching(self._live(), "block", batch.rows, self.keys)
             held = stored.select(*self.keys, F.struct(self._stamped.names).alias("old"))
+            # A small batch has cut the stored rows down to its own keys.
+            held = F.broadcast(held) if batch.is_small else held
             new, old = F.struct(self.schema.names), F.col("old").dropFields("written_in")
             next_row = F.when(F.isnull("old"), new).otherwise(resolve(new, old)).alias("next")
             outcomes = batch.rows.join(held, self.keys, "left").select(next_row, "old")
