@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +56,18 @@ def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
     return chunks.withColumn(count, F.explode(F.sequence(first, last)))
 
 
+def digest_of(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Spark's hash skips nulls, so it is told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
+
+
 def differing_groups(rows: DataFrame, stored: DataFrame, group: Column) -> DataFrame:
     """Each ``group`` in which the two sides do not hold the same rows, with both row counts.
 
     A group is compared by the sum of its rows' 64-bit hashes. That is added up where the rows
     lie, so with few groups, such as days, next to nothing is shuffled.
     """
-    # The hash skips nulls, so it is told where they are.
-    parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in rows.columns)
-    digest = F.expr(f"xxhash64({parts})").cast("decimal(19,0)").alias("digest")
+    digest = digest_of(rows.columns).cast("decimal(19,0)").alias("digest")
     one, other = (
         side.select(group.alias("group"), digest, F.lit(sign).alias("sign"))
         for side, sign in ((rows, 1), (stored, -1))

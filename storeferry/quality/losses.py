@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total, total_or_zero
 from storeferry.functions.dates import LOOKBACK_DAYS, DateWindow, format_dotted
+from storeferry.operators.differences import digest_of
 from storeferry.operators.sequences import with_run_numbers
 from storeferry.plans.catch_up import DAILY_SIGHTINGS_SQL, daily_cursors, with_first_run
 from storeferry.schemas import LINE_KEY, SALE_COLUMNS, STORE_KEY
@@ -52,23 +53,28 @@ def reconcile_receipts(
 
     Such a target has each line as it first arrived, if that was in time. A line whose date was
     corrected is therefore surplus on one day and missing on another. Both sides of a line come
-    out of one aggregation, so no join is needed.
+    out of one aggregation, in which a hash stands for all columns but the date and the value.
     """
-    rows = open_source(spark, source).table("blokk_tet")
-    sale = F.struct(*SALE_COLUMNS)
+    compared = {
+        "datum": F.col("datum"),
+        "gross": F.col("bteny_ert"),
+        "digest": digest_of(SALE_COLUMNS),
+        "timely": receipts.is_timely(lookback_days),
+    }
+    rows = open_source(spark, source).table("blokk_tet").withColumns(compared)
     lines = rows.groupBy(*LINE_KEY).agg(
-        F.max_by(sale, "recorded_at").alias("source"),
-        F.min_by(F.when(receipts.is_timely(lookback_days), sale), "recorded_at").alias("target"),
+        *(F.max_by(name, "recorded_at").alias(f"source_{name}") for name in compared),
+        *(F.min_by(name, "recorded_at").alias(f"target_{name}") for name in compared),
     )
-    stored = F.col("target").isNotNull()
-    matched = stored & F.col("source.datum").eqNullSafe(F.col("target.datum"))
-    changed = matched & ~F.col("source").eqNullSafe(F.col("target"))
+    stored = F.expr("target_timely IS TRUE")
+    matched = stored & F.expr("source_datum <=> target_datum")
+    changed = matched & F.expr("source_digest <> target_digest")
 
     def entry(side: str, sign: int) -> Column:
         return F.struct(
-            F.col(f"{side}.datum").alias("datum"),
+            F.col(f"{side}_datum").alias("datum"),
             F.lit(side == "source").alias("in_source"),
-            (F.col(f"{side}.bteny_ert") * sign).alias("gross"),
+            (F.col(f"{side}_gross") * sign).alias("gross"),
         )
 
     entries = F.array_compact(F.array(entry("source", 1), F.when(stored, entry("target", -1))))
