@@ -9,11 +9,11 @@ compared. Both steps group by hash and form no pairs, so their cost is linear in
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -97,19 +97,21 @@ def remove_repeated_passages(
     columns are ignored.
 
     The texts are shuffled once, and all three passes read that shuffle. Hashes are compared in
-    one bucket per ``bucket_bytes`` of text. Windows count as equal if they agree in a 64-bit hash
-    and in the bucket, which a second hash picks, so the margin grows with the corpus.
+    one bucket per ``bucket_bytes`` of text, and a task holds one bucket at a time. Windows count
+    as equal if they agree in a 64-bit hash and in the bucket, which a second hash picks, so the
+    margin grows with the corpus.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     spark, cover = docs.sparkSession, Cover(window)
     prepare_workers(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(spark), math.ceil(size / bucket_bytes))
+    tasks = shuffle_width(spark)
+    buckets = tasks * max(1, round(size / bucket_bytes / tasks))
 
     # Every pass takes all three columns: one that pruned any would get a shuffle of its own.
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    texts = texts.repartition(buckets, "key")
+    texts = texts.repartition(tasks, "key")
 
     anchors = _repeated(texts, cover.anchors, _ANCHOR, buckets, range(1 - cover.period, 1))
     anchored = texts.join(anchors.hint("shuffle_hash"), "key")
@@ -124,14 +126,15 @@ def _repeated(
     texts: DataFrame, select: Select, record: np.dtype, buckets: int, reach: range
 ) -> DataFrame:
     """Per text ``key``, the ``stretches`` of words within ``reach`` of a window that repeats."""
+    tasks = shuffle_width(texts.sparkSession)
 
     def by_bucket(rows: DataFrame, deal: Callable) -> DataFrame:
         dealt = rows.mapInArrow(partial(deal, record=record, buckets=buckets), _BLOCKS)
-        return dealt.repartitionById(buckets, F.col("bucket"))
+        return dealt.repartitionById(tasks, F.col("bucket")).sortWithinPartitions("bucket")
 
     repeats = by_bucket(by_bucket(texts, partial(_deal, select=select)), _find_repeats)
     stretches = repeats.mapInArrow(partial(_stretches, reach=reach), _STRETCHES)
-    return stretches.repartition(buckets, "key")
+    return stretches.repartition(tasks, "key")
 
 
 def _hashed(words: Words, chosen: np.ndarray, width: int) -> tuple:
@@ -187,37 +190,38 @@ def _blocks(found: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBat
     return pa.record_batch({"bucket": used.astype(np.int32), "records": blocks})
 
 
-def _records(batches: Iterable[pa.RecordBatch], record: np.dtype) -> np.ndarray:
-    content = bytearray()
-    for batch in batches:
-        content += b"".join(batch["records"].to_pylist())
-    return np.frombuffer(content, record)
+def _buckets(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """The records of one bucket after the other, from blocks sorted by bucket."""
+    blocks = (block for batch in batches for block in zip(*batch.to_pydict().values()))
+    for _, own in groupby(blocks, itemgetter(0)):
+        yield np.frombuffer(b"".join(records for _, records in own), record)
 
 
 def _find_repeats(
     batches: Iterable[pa.RecordBatch], record: np.dtype, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """The places of one bucket's repeated windows, dealt out again by their texts."""
-    found = _records(batches, record)
-    order = np.argsort(found["hash"])
-    hashes = found["hash"][order]
-    repeated, equal = hashes == _KNOWN_REPEAT, hashes[1:] == hashes[:-1]
-    repeated[1:] |= equal
-    repeated[:-1] |= equal
-    places = found.take(np.sort(order[repeated]))[list(_PLACE.names)].astype(_PLACE)
-    yield _blocks(places, places["key"].view(np.uint64), buckets)
+    """The places of each bucket's repeated windows, dealt out again by their texts."""
+    for found in _buckets(batches, record):
+        order = np.argsort(found["hash"])
+        hashes = found["hash"][order]
+        repeated, equal = hashes == _KNOWN_REPEAT, hashes[1:] == hashes[:-1]
+        repeated[1:] |= equal
+        repeated[:-1] |= equal
+        places = found.take(np.sort(order[repeated]))[list(_PLACE.names)].astype(_PLACE)
+        yield _blocks(places, places["key"].view(np.uint64), buckets)
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], reach: range) -> Iterator[pa.RecordBatch]:
-    places = _records(batches, _PLACE)
-    texts, keys = pd.factorize(places["key"])
-    # The text's number in the high half keeps the positions of different texts far apart.
-    spots = np.sort(texts << 32 | places["position"])
-    opens = np.diff(spots, prepend=-1 << 32) > len(reach)
-    firsts, lasts = spots[opens], spots[np.roll(opens, -1)]
-    ends = [(firsts.astype(np.int32) + reach.start).clip(0), lasts.astype(np.int32) + reach.stop]
-    stretches = pa.StructArray.from_arrays(ends, ["first_word", "end_word"])
-    yield pa.record_batch({"key": keys, "stretches": lists_of(firsts >> 32, len(keys), stretches)})
+    for places in _buckets(batches, _PLACE):
+        texts, keys = pd.factorize(places["key"])
+        # The text's number in the high half keeps the positions of different texts far apart.
+        spots = np.sort(texts << 32 | places["position"])
+        opens = np.diff(spots, prepend=-1 << 32) > len(reach)
+        firsts, lasts = (spots[at].astype(np.int32) for at in (opens, np.roll(opens, -1)))
+        bounds = [(firsts + reach.start).clip(0), lasts + reach.stop]
+        stretches = pa.StructArray.from_arrays(bounds, ["first_word", "end_word"])
+        by_text = lists_of(spots[opens] >> 32, len(keys), stretches)
+        yield pa.record_batch({"key": keys, "stretches": by_text})
 
 
 def _within(words: Words, stretches: pa.Array) -> np.ndarray:
