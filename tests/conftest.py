@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Europe/Budapest",
         "spark.log.level": "OFF",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(local_settings(4) | settings)
     if not session.conf.get("spark.checkpoint.dir", None):
