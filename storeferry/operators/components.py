@@ -6,6 +6,8 @@ It never adds edges, shortens a chain by half per pass, and gathers no node's ne
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from storeferry.operators.joins import skew_join
 from storeferry.sources.files import Snapshot
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(
+    edges: DataFrame, contract: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """For a table of two id columns, each ``node`` with ``root``, the smallest id it reaches.
 
     The roots themselves get no row. Every pass is written out, which cuts the lineage.
+    ``contract`` is a stronger step to start with and to use in place of the small star. It maps
+    links of ``high`` to ``low`` to distinct ones that connect the same nodes.
     """
     one, other = edges.columns
     links = (
@@ -24,10 +30,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
-    graph = Snapshot(links, "links")
+    graph = Snapshot(contract(links) if contract else links, "links")
+    small_star = contract or _small_star
     while not _only_stars(graph.rows):
         with graph as previous:
-            graph = Snapshot(_small_star(_large_star(previous.rows)), "links")
+            graph = Snapshot(small_star(_large_star(previous.rows)), "links")
     return graph.rows.selectExpr("high AS node", "low AS root")
 
 
