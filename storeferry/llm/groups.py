@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from storeferry.llm.batches import prepare_workers
 from storeferry.operators.components import component_roots
 from storeferry.operators.joins import skew_join
-from storeferry.sources.files import Snapshot
 
-LINKS_PER_TASK = 1_000_000
+LINKS_AT_ONCE = 1_000_000
+
+_ENDS = ["high", "low"]
 
 
 class Forest:
@@ -63,24 +65,21 @@ def tiles_of(part: Column, home_parts: Column, all_parts: Column) -> Column:
 
 
 def with_groups(
-    nodes: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK
+    nodes: DataFrame, links: DataFrame, links_at_once: int = LINKS_AT_ONCE
 ) -> DataFrame:
     """Add each node's connected ``group``, its smallest id and its size.
 
     ``nodes`` has ``node``, and the ``first_id`` and number of ``copies`` of the rows that the node
     stands for; ``links`` has two columns of nodes. The new columns are ``group``,
-    ``component_id`` and ``component_size``. A graph of more than ``links_per_task`` links is
-    contracted by distributed star steps, and a smaller one by union-find, with equal results.
+    ``component_id`` and ``component_size``.
+
+    Links are dealt out by their larger end, so a large group is spread over all tasks. Each task
+    contracts its share by union-find, about ``links_at_once`` at a time, and a join then moves
+    every link on to its root's root. Both steps repeat until only stars are left.
     """
     prepare_workers(nodes.sparkSession)
-    with Snapshot(links.toDF("node", "root").distinct(), "links") as graph:
-        if graph.count > links_per_task:
-            found = component_roots(graph.rows)
-        else:
-            found = graph.rows.coalesce(1).mapInArrow(_contract, "node long, root long")
-        roots = Snapshot(found, "roots")
-
-    members = nodes.join(roots.lookup(), "node", "left")
+    roots = component_roots(links, partial(_contracted, limit=links_at_once))
+    members = nodes.join(roots, "node", "left")
     members = members.withColumn("group", F.coalesce("root", "node")).drop("root")
     groups = members.groupBy("group").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
@@ -88,6 +87,24 @@ def with_groups(
     return skew_join(members, groups, "group")
 
 
-def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        yield spanning_links(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns))
+def _contracted(links: DataFrame, limit: int) -> DataFrame:
+    shares = links.repartition("high").sortWithinPartitions("high")
+    return shares.mapInArrow(partial(_contract, limit=limit), "high long, low long").distinct()
+
+
+def _contract(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The last node of a stretch may have more links in the next, so its own is carried over."""
+
+    def spanning(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (np.concatenate([links[end].to_numpy() for links in held]) for end in _ENDS)
+        return spanning_links(*ends).rename_columns(_ENDS)
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            forest = spanning(held)
+            yield forest[:-1]
+            held = [forest[-1:]]
+    if held:
+        yield spanning(held)

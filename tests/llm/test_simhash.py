@@ -38,12 +38,13 @@ def test_groups_equal_brute_force(spark):
 
 
 @pytest.mark.parametrize(
-    ("list_length", "part_size", "links_per_task"), [(64, 1024, 10**6), (0.01, 3, 10**6), (0, 2, 0)]
+    ("list_length", "part_size", "links_at_once"), [(64, 1024, 10**6), (0.01, 3, 10**6), (0, 2, 0)]
 )
 def test_no_link_is_lost_by_longer_keys_tiles_or_star_steps(
-    spark, configure, list_length, part_size, links_per_task
+    spark, configure, list_length, part_size, links_at_once
 ):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": links_at_once > 0})
     random, prints = Random(3), set()
     for centre in (random.getrandbits(64) for _ in range(40)):
         for flips in (0, 1, 4, 4, 4, 5):
@@ -53,7 +54,7 @@ def test_no_link_is_lost_by_longer_keys_tiles_or_star_steps(
     rows = [(signed(bits), n, 1) for n, bits in enumerate(prints)]
     nodes = table(spark, "node long, first_id long, copies long", rows)
     links = fingerprint_links(nodes.select("node"), len(rows), 4, list_length, part_size)
-    found = rows_of(with_groups(nodes, links, links_per_task), "first_id", "component_id")
+    found = rows_of(with_groups(nodes, links, links_at_once), "first_id", "component_id")
     assert found == list(enumerate(components(range(len(prints)), prints)))
 
 
