@@ -3,11 +3,11 @@
 Each archive is read by one task, which sorts its captures into runs of bounded length. Splitters
 drawn from the runs cut all of them into the same key ranges. One task per range merges the runs'
 slices with a loser tree. The ranges, in order, hold every URL's captures together, oldest first.
+An earlier index is already a set of sorted runs, so a new crawl joins it in the same merge.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from bisect import bisect_right
@@ -31,6 +31,7 @@ from storeferry.sources.files import Folder, Snapshot
 # The archive and offset make the order total, so even one URL's history can be cut into ranges.
 ORDER = ["url_key", "timestamp", "archive", "offset"]
 
+_ASCENDING = [(name, "ascending") for name in ORDER]
 _CAPTURE = pa.schema(
     {
         "url_key": pa.string(),
@@ -92,21 +93,35 @@ def loser_tree_merge[T](runs: Sequence[Iterable[T]]) -> Iterator[T]:
             node //= 2
 
 
-def build_index(folder: Folder, run_length: int = 20_000, range_size: int = 100_000) -> DataFrame:
-    """Read every archive in ``folder`` and list its captures in the order of ``ORDER``.
+def build_index(
+    folder: Folder,
+    archives: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+    run_length: int = 20_000,
+    range_size: int = 100_000,
+) -> DataFrame:
+    """List the responses and revisits in some archives in the order of ``ORDER``.
+
+    ``archives`` names them below ``folder``, and defaults to those committed there. The captures
+    of an ``earlier`` index are merged in, and its archives are not opened again.
 
     Partitions are ranges of about ``range_size`` captures and come in order, so the files of a
     plain write are globally sorted; ``range_no`` and ``rank`` state that order too. A response's
     size and digest are computed from its stored payload, and a wrong digest is an error. Repeated
     captures each have a row, and a folder without records gives no rows.
     """
-    spark, archives = folder.spark, list_archives(folder)
+    spark, schema = folder.spark, from_arrow_schema(_RUN)
     prepare_workers(spark)
-    files, captures = archives.agg(F.count("*"), F.zeroifnull(F.sum("records"))).first()
+    archives = (list_archives(folder) if archives is None else archives).select("archive")
+    if earlier is not None:
+        archives = archives.subtract(earlier.select("archive").distinct())
     sort = partial(_sorted_runs, uri=folder.uri, run_length=run_length)
-    runs = archives.repartition(max(files, 1)).mapInArrow(sort, from_arrow_schema(_RUN))
+    runs = archives.repartition(max(archives.count(), 1)).mapInArrow(sort, schema)
+    if earlier is not None:
+        runs = runs.union(earlier.select(_CAPTURE.names).mapInArrow(_as_runs, schema))
     runs = Snapshot(runs, "capture-runs").rows
 
+    captures = runs.agg(F.sum(F.size("captures.offset"))).first()[0] or 0
     ranges = max(shuffle_width(spark), math.ceil(captures / range_size))
     cut = partial(_slices, splitters=_splitters(runs, captures, ranges))
     slices = runs.mapInArrow(cut, from_arrow_schema(_SLICE))
@@ -134,31 +149,42 @@ def _sorted_runs(
     batches: Iterable[pa.RecordBatch], uri: str, run_length: int
 ) -> Iterator[pa.RecordBatch]:
     for name in (name for batch in batches for name in batch["archive"].to_pylist()):
-        captures = (_capture(name, *member) for member in read_archive(uri, name))
+        captures = (
+            _capture(name, offset, length, record)
+            for offset, length, record in read_archive(uri, name)
+            if record.fields["warc-type"] in ("response", "revisit")
+        )
         for run in batched(captures, run_length):
             yield pa.record_batch([[sorted(run, key=itemgetter(*ORDER))]], _RUN)
 
 
+def _as_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are sorted again, because one may span files that are read in any order."""
+    for batch in batches:
+        run = batch.cast(_CAPTURE).sort_by(_ASCENDING).to_struct_array()
+        yield pa.record_batch([pa.ListArray.from_arrays([0, len(run)], run)], _RUN)
+
+
 def _capture(archive: str, offset: int, length: int, record: Record) -> dict:
     fields, (http, payload) = record.fields, record.http()
-    digest, size = fields["warc-payload-digest"].removeprefix("sha256:"), len(payload)
+    # Some writers of WARC 1.0 put the target in angle brackets.
+    url, size = re.sub(r"^<(.*)>$", r"\1", fields["warc-target-uri"]), len(payload)
     if fields["warc-type"] == "revisit":
-        size = int(http["content-length"])
-    elif hashlib.sha256(payload).hexdigest() != digest:
-        raise ValueError(f"the payload at offset {offset} of {archive} does not match its digest")
+        stated = http.get("content-length", "")
+        size = int(stated) if stated.isdecimal() else None
     page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
     return {
-        "url_key": url_key(fields["warc-target-uri"]),
+        "url_key": url_key(url),
         "timestamp": re.sub(r"\D", "", fields["warc-date"]),
         "archive": archive,
         "offset": offset,
         "length": length,
-        "url": fields["warc-target-uri"],
+        "url": url,
         "page_id": page_id and int(page_id),
         "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
         "payload_bytes": size,
-        "payload_digest": digest,
+        "payload_digest": record.payload_digest(),
     }
 
 
@@ -167,7 +193,7 @@ def _splitters(runs: DataFrame, captures: int, ranges: int) -> list[tuple]:
     stride = max(1, captures // (ranges * _SAMPLES_PER_RANGE))
     keys = runs.select(F.inline("captures")).select(*ORDER)
     sample = keys.where(F.pmod(F.xxhash64(*ORDER), F.lit(stride)) == 0).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ORDER])
+    sample = sample.sort_by(_ASCENDING)
     places = [len(sample) * number // ranges for number in range(1, ranges) if len(sample)]
     return list(zip(*sample.take(pa.array(places, pa.int64())).to_pydict().values()))
 

@@ -7,7 +7,9 @@ leftovers of a lost executor are in no manifest and are never read.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import re
 import uuid
 import zlib
@@ -62,6 +64,23 @@ class Record:
         """The HTTP header fields, by lower-case name, and the payload."""
         return _split_head(self.block)
 
+    def payload_digest(self) -> str | None:
+        """The stated digest in hexadecimal, checked against a response's payload.
+
+        A response that states none gets its SHA-256. Writers differ on whether a digest covers a
+        transfer encoding, so with one it is taken on trust.
+        """
+        (http, payload), is_stored = self.http(), self.fields["warc-type"] != "revisit"
+        algorithm, _, stated = self.fields.get("warc-payload-digest", "").partition(":")
+        if not stated:
+            return hashlib.sha256(payload).hexdigest() if is_stored else None
+        actual = hashlib.new(algorithm.lower().replace("-", ""), payload).hexdigest()
+        if len(stated := stated.rstrip("=").lower()) != len(actual):
+            stated = base64.b32decode(stated + "=" * (-len(stated) % 8), casefold=True).hex()
+        if is_stored and stated != actual and "transfer-encoding" not in http:
+            raise ValueError(f"record {self.fields['warc-record-id']} does not match its digest")
+        return stated
+
 
 def write_archives(
     pages: DataFrame,
@@ -103,9 +122,18 @@ def write_archives(
         (folder / _MANIFEST).write_parquet(records.mapInArrow(write, _MANIFEST_COLUMNS))
 
 
-def list_archives(folder: Folder) -> DataFrame:
-    """The names, record counts and sizes of the archives that were committed to ``folder``."""
-    return folder.spark.read.schema(_MANIFEST_COLUMNS).parquet((folder / _MANIFEST).path)
+def list_archives(folder: Folder, crawl: str | None = None) -> DataFrame:
+    """Each ``archive`` that was committed to ``folder``, or to its subfolder ``crawl``."""
+    manifest = (folder / crawl if crawl else folder) / _MANIFEST
+    archives = folder.spark.read.schema(_MANIFEST_COLUMNS).parquet(manifest.path)
+    return archives.withColumn("archive", F.concat_ws("/", F.lit(crawl), "archive"))
+
+
+def find_archives(folder: Folder, crawl: str | None = None) -> DataFrame:
+    """The same for another crawler's output, which has no manifest: every ``.warc.gz`` file."""
+    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+    name = F.concat_ws("/", F.lit(crawl), F.substring_index("path", "/", -1))
+    return reader.load((folder / crawl if crawl else folder).path).select(name.alias("archive"))
 
 
 def with_payloads(captures: DataFrame, folder: Folder) -> DataFrame:

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 from collections import Counter
@@ -16,7 +17,8 @@ from storeferry.llm.capture_index import (
     restore_pages,
     url_key,
 )
-from storeferry.llm.warc import read_archive, write_archives
+from storeferry.llm.warc import Record, find_archives, list_archives, read_archive, write_archives
+from storeferry.sources.files import Snapshot
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, table
 
@@ -77,3 +79,49 @@ def test_pages_survive_and_their_captures_come_in_order(spark, folder):
     times = [row.timestamp for row in capture_history(index, "http://EXAMPLE.org").collect()]
     assert times == sorted(times) and len(times) == sum(url in urls[:2] for _, url, _ in rows)
     index.unpersist()
+
+
+def foreign_record(kind, day, block, digest_of=None):
+    """A record in the style of other crawlers, made up for the test."""
+    digest = digest_of and f"sha1:{base64.b32encode(hashlib.sha1(digest_of).digest()).decode()}"
+    fields = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": f"<urn:example:{kind}-{day}>",
+        "WARC-Target-URI": None if kind == "warcinfo" else "<http://example.org/>",
+        "WARC-Date": f"2024-05-0{day}T00:00:00Z",
+        "WARC-Payload-Digest": digest,
+    }
+    return Record(fields, block).serialise().replace(b"WARC/1.1", b"WARC/1.0", 1)
+
+
+def test_a_foreign_crawl_is_merged_into_an_index_whose_archives_stay_closed(spark, folder):
+    pages = table(spark, COLUMNS, [(1, "http://example.org", "ours"), (2, "http://a.example", "")])
+    write_archives(pages, folder / "own", F.lit("2024-05-02T00:00:00Z"))
+    earlier = Snapshot(build_index(folder, list_archives(folder, "own")), "index").rows
+    # Deliberately corrupted, so that opening them again would fail.
+    for archive in Path(folder.path, "own").glob("*.warc.gz"):
+        archive.write_bytes(b"unreadable")
+
+    head = b"HTTP/1.1 200 OK\r\n\r\n"
+    records = [
+        foreign_record("warcinfo", 1, b"software: example"),
+        foreign_record("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+        foreign_record("response", 4, head + b"newest"),
+        foreign_record("revisit", 3, head, b"first"),
+        foreign_record("response", 1, head + b"first", b"first"),
+    ]
+    (folder / "other").write_bytes("a b.warc.gz", b"".join(map(gzip.compress, records)))
+    archives = find_archives(folder, "other").union(find_archives(folder, "own"))
+    index = Snapshot(build_index(folder, archives, earlier), "index").rows
+
+    history = capture_history(index, "https://example.org").collect()
+    found = [(row.timestamp[7], row.payload_bytes) for row in history]
+    assert found == [("1", 5), ("2", 4), ("3", None), ("4", 6)] and index.count() == 5
+    restored = restore_pages(index.where("page_id IS NULL"), folder)
+    assert rows_of(restored, "html") == [("first",), ("first",), ("newest",)]
+
+
+def test_a_payload_that_differs_from_its_digest_is_an_error():
+    record = Record.parse(foreign_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\none", b"other"))
+    with pytest.raises(ValueError, match="does not match"):
+        record.payload_digest()
