@@ -6,7 +6,8 @@ that cell's pivot is at most two radii further away than its own, and the bounda
 cells at most one radius; only then is it copied there as a guest. Cells join independently.
 
 How much that prunes depends on the data. Vectors spread evenly over many dimensions lie near
-most boundaries, and no exact method then avoids comparing most pairs.
+most boundaries, and no exact method then avoids comparing most pairs. To keep the shuffle small
+even so, cells are hosted in blocks, and a vector is sent once to a block for all its cells there.
 """
 
 from __future__ import annotations
@@ -19,21 +20,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeferry.llm.batches import prepare_workers
 from storeferry.llm.frames import hash_sample
 from storeferry.llm.groups import Forest, tiles_of, with_groups
 from storeferry.operators.joins import skew_join
+from storeferry.schemas import LONG, struct
 from storeferry.sources.files import Snapshot
 
-_CELL = ["label", "length", "cell"]
-_ROWS_AT_ONCE = 512
+_BLOCK = ["label", "length", "block"]
+_PLACE = struct(block=LONG, home=LONG, visits=LONG)
+_CELLS_PER_BLOCK = 12
+# A part has room for more cells than a block has on average, so that few blocks are split.
+_CELLS_PER_PART = 16
+_VALUES_PER_PART = 1 << 22
+_ROWS_AT_ONCE = 256
 # Rounding may widen the set of guests, but never narrow it.
 _SLACK = 1e-6
 
 
 def embedding_groups(
-    vectors: DataFrame, cosine: float = 0.93, cell_size: int = 1024, max_pivots: int = 4096
+    vectors: DataFrame, cosine: float = 0.93, cell_size: int = 512, max_pivots: int = 4096
 ) -> DataFrame:
     """Link the vectors of one ``label`` whose cosine is at least ``cosine``, and group them.
 
@@ -43,13 +51,16 @@ def embedding_groups(
     lengths do not link. Equal vectors are joined once and count as links of each other, so do
     repeated rows. A row without an id is grouped but never kept. Other columns are ignored.
 
-    A label gets a pivot for every ``cell_size`` vectors, up to ``max_pivots``. Fuller cells are
-    cut into tiles of two parts of that size, so no limit changes the result.
+    A label gets a pivot for every ``cell_size`` vectors, up to ``max_pivots``. Crowded blocks
+    of cells are cut into tiles of bounded size, so no limit changes the result.
     """
     if not -1 <= cosine < 1:
         raise ValueError("the cosine must be at least -1 and below 1")
     prepare_workers(vectors.sparkSession)
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>"))
+    rows = vectors.select("vec_id", "label", "embedding")
+    # Single precision travels as it is, and is widened only where distances are computed.
+    if dict(rows.dtypes)["embedding"] != "array<float>":
+        rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     sound = F.expr("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))")
     usable = F.col("label").isNotNull() & sound & F.exists("embedding", lambda x: x != 0)
     # The hashes skip nulls, so alone they could give an unusable vector the identity of another.
@@ -84,10 +95,10 @@ def _cell_members(nodes: DataFrame, radius: float, cell_size: int, max_pivots: i
     with Snapshot(sizes, "cell-counts") as counts:
         most, total = counts.rows.agg(F.max("cells"), F.sum("count")).fillna(0).first()
         drawn = hash_sample(nodes, most, total, "identity").select("embedding").toArrow()
-        pivots = [pivot.values.to_numpy() for pivot in drawn["embedding"]]
+        pivots = [np.asarray(pivot.values, np.float64) for pivot in drawn["embedding"]]
         rows = nodes.join(counts.lookup(), ["label", "length"])
         rows = rows.select("label", "length", "node", "copies", "embedding", "cells")
-        schema = rows.drop("cells").withColumns({"cell": F.lit(0), "home": F.lit(True)}).schema
+        schema = StructType([*rows.drop("cells").schema, *_PLACE])
         assign = partial(_assign, pivots=pivots, radius=radius + _SLACK)
         return Snapshot(rows.mapInArrow(assign, schema), "cells")
 
@@ -102,9 +113,9 @@ def _assign(
             centres = _unit(np.stack([np.resize(pivot, length) for pivot in pivots[:cells]]))
             for start in range(0, len(alike), _ROWS_AT_ONCE):
                 some = alike.slice(start, _ROWS_AT_ONCE)
-                rows, targets, at_home = cells_of(_unit(_matrix(some)), centres, radius)
-                placed = some.take(rows).append_column("cell", pa.array(targets, pa.int32()))
-                yield placed.append_column("home", pa.array(at_home))
+                rows, *place = blocks_of(*cells_of(_unit(_matrix(some)), centres, radius))
+                names = some.schema.names + _PLACE.names
+                yield pa.record_batch([*some.take(rows).columns, *place], names)
 
 
 def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
@@ -122,44 +133,67 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.
     return rows, cells, cells == homes[rows, 0]
 
 
-def _join_cells(members: DataFrame, cosine: float, part_size: int) -> DataFrame:
+def blocks_of(rows: np.ndarray, cells: np.ndarray, at_home: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The result of ``cells_of`` as rows and blocks, with a bit per home cell and guest cell."""
+    blocks, places = np.divmod(cells, _CELLS_PER_BLOCK)
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(blocks, prepend=-1))
+    home, visits = (np.add.reduceat(kind << places, firsts) for kind in (at_home, ~at_home))
+    return rows[firsts], blocks[firsts], home, visits
+
+
+def _join_cells(members: DataFrame, cosine: float, cell_size: int) -> DataFrame:
     """Per tile and linked node: the rows it links with there, and a ``root`` it is connected to."""
-    home, hosts, guests = F.col("home"), F.col("host_parts"), F.col("guest_parts")
-    sizes = members.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(home) / part_size).alias("host_parts"),
-        F.ceil(F.count_if(~home) / part_size).alias("guest_parts"),
+    hosted, hosts, guests = F.col("home") > 0, F.col("host_parts"), F.col("guest_parts")
+    part_size = F.least(F.lit(cell_size * _CELLS_PER_PART), _VALUES_PER_PART / F.col("length"))
+    sizes = members.groupBy(*_BLOCK).agg(
+        F.ceil(F.count_if(hosted) / part_size).alias("host_parts"),
+        F.ceil(F.count_if(~hosted) / part_size).alias("guest_parts"),
     )
     draw = F.xxhash64("node")
-    part = F.when(home, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
-    parts = skew_join(members, sizes.where(hosts > 0), _CELL).withColumn("part", part)
-    tiles = tiles_of(F.col("part"), hosts, hosts + guests)
-    tiled = parts.select(*_CELL, "node", "copies", "embedding", "part", tiles)
-    return tiled.groupBy(*_CELL, "low", "high").applyInArrow(
+    part = F.when(hosted, F.pmod(draw, hosts)).otherwise(hosts + F.pmod(draw, guests))
+    parts = skew_join(members, sizes.where(hosts > 0), _BLOCK).withColumn("part", part)
+    tiled = parts.select(*members.columns, "part", tiles_of(F.col("part"), hosts, hosts + guests))
+    return tiled.groupBy(*_BLOCK, "low", "high").applyInArrow(
         lambda tile: _join_tile(tile, cosine), "node long, neighbours long, root long"
     )
 
 
 def _join_tile(tile: pa.Table, cosine: float) -> pa.Table:
     points = _unit(_matrix(tile.combine_chunks().to_batches()[0]))
-    nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    ones, others = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    forest, neighbours, against = Forest(len(nodes)), np.zeros_like(copies), points[others].T
-    for start in range(0, len(ones), _ROWS_AT_ONCE):
-        some = ones[start : start + _ROWS_AT_ONCE]
-        close = points[some] @ against >= cosine
-        if low == high:
-            close &= some[:, None] < others
-        rows, columns = np.nonzero(close)
-        np.add.at(neighbours, some[rows], copies[others[columns]])
-        np.add.at(neighbours, others[columns], copies[some[rows]])
-        forest.link(some[rows], others[columns])
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    forest, neighbours = Forest(len(nodes)), np.zeros_like(copies)
+    for ones, others in _meetings(tile):
+        against = points[others].T
+        for start in range(0, len(ones), _ROWS_AT_ONCE):
+            some = ones[start : start + _ROWS_AT_ONCE]
+            close = points[some] @ against >= cosine
+            if ones is others:
+                close &= some[:, None] < others
+            rows, columns = np.unravel_index(np.flatnonzero(close), close.shape)
+            np.add.at(neighbours, some[rows], copies[others[columns]])
+            np.add.at(neighbours, others[columns], copies[some[rows]])
+            forest.link(some[rows], others[columns])
     found = pa.table({"node": nodes, "neighbours": neighbours, "root": nodes[forest.roots]})
     return found.filter(neighbours > 0)
 
 
+def _meetings(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of rows to compare across a tile's two parts: in each cell, all but two guests."""
+    homes, visits, parts = (tile[name].to_numpy() for name in ("home", "visits", "part"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    for cell in np.unique(homes[homes > 0]):
+        hosts, guests = (
+            {part: np.flatnonzero((bits & cell > 0) & (parts == part)) for part in (low, high)}
+            for bits in (homes, visits)
+        )
+        sides = [(hosts[low], hosts[high]), (hosts[low], guests[high])]
+        if low != high:
+            sides.append((hosts[high], guests[low]))
+        yield from (pair for pair in sides if all(map(len, pair)))
+
+
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["embedding"].flatten().to_numpy().reshape(len(batch), -1)
+    return np.asarray(batch["embedding"].flatten(), np.float64).reshape(len(batch), -1)
 
 
 def _unit(points: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from storeferry.llm.embeddings import cells_of, embedding_groups
+from storeferry.llm.embeddings import blocks_of, cells_of, embedding_groups
 from tests.builders import rows_of
 from tests.llm.corpora import cluttered, smallest_reachable, table
 
@@ -19,7 +19,7 @@ def are_linked(one, other):
     return sound and math.sumprod(a, b) / math.hypot(*a) / math.hypot(*b) >= 0.93
 
 
-@pytest.mark.parametrize(("cell_size", "max_pivots"), [(12, 100), (25, 2)])
+@pytest.mark.parametrize(("cell_size", "max_pivots"), [(12, 100), (25, 2), (2, 30)])
 def test_links_and_groups_equal_brute_force(spark, cell_size, max_pivots):
     random = np.random.default_rng(6)
     points = [*random.normal(size=(220, 5)).tolist(), *random.normal(1, 0.2, (110, 5)).tolist()]
@@ -42,3 +42,17 @@ def test_only_points_near_a_boundary_are_copied():
     points = np.stack([np.cos(angles), np.sin(angles)], axis=1)
     rows, cells, at_home = cells_of(points, points[[0, 2, 3]], radius=0.2)
     assert list(zip(rows[~at_home], cells[~at_home])) == [(1, 1)] and at_home.sum() == 4
+
+
+def test_a_vector_is_sent_once_to_a_block_for_all_its_cells():
+    rows, cells = np.array([0, 0, 0, 0, 1]), np.array([1, 2, 5, 12, 13])
+    found = blocks_of(rows, cells, np.array([True, False, False, False, True]))
+    assert list(zip(*found)) == [(0, 0, 0b10, 0b100100), (0, 1, 0, 0b1), (1, 1, 0b10, 0)]
+
+
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    sine = np.float32(math.sqrt(1 / 0.93**2 - 1))
+    sides = [np.nextafter(sine, np.float32(end)).item() for end in (0, 1)]
+    rows = [(0, [1.0, 0.0], 0), (1, [1.0, sides[0]], 0), (2, [1.0, -sides[1]], 0)]
+    found = embedding_groups(table(spark, COLUMNS.replace("double", "float"), rows))
+    assert rows_of(found, "vec_id", "n_links", "component_id") == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
