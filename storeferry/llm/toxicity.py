@@ -9,7 +9,7 @@ logistic layer turns those into a score. An insult weighs as much in a long text
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import batched, compress
+from itertools import batched
 
 import numpy as np
 from numpy.random import Generator
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.llm.batches import annotate
+from storeferry.llm.blame import Suspects, share_blame
 from storeferry.llm.frames import hash_sample, packed, unpacked
 from storeferry.llm.words import ALPHANUMERIC_WORD, Words, offsets_of, window_hashes
 from storeferry.operators.ranking import top_rows
@@ -25,9 +26,8 @@ from storeferry.sources.files import Snapshot
 DEFAULT_THRESHOLD = 0.3
 
 _PADDING = 0
-_STEM_BYTES = 4
-_LEAST_RATIO = 2
-_COMMON_TEXTS = 20
+_STEM_BYTES = 5
+_EVIDENCE_SCALE = 2.5
 _WORDS_AT_ONCE = 1 << 14
 _THRESHOLD_STEPS = 100
 _SAMPLE_PARTS = 8
@@ -103,17 +103,12 @@ class TextConvNet:
         From random embeddings, max pooling needs far more examples to find the few telling words.
         The other dimensions start at random for common words, and at zero for the rest.
         """
-        odds = max(labels.sum() / (1 - labels).sum(), 0.5)
-        for part in range(2):
-            distinct = [np.unique(_halves(text)[part]) for text in texts]
-            toxic, clean = (np.concatenate([*compress(distinct, labels == y)]) for y in (1, 0))
-            clean.sort()
-            hashes, in_toxic = np.unique_counts(toxic)
-            in_clean = clean.searchsorted(hashes, "right") - clean.searchsorted(hashes, "left")
-            evidence = np.log((in_toxic + 1) / (in_clean * odds + 1) / _LEAST_RATIO)
-            for rows in self._rows(hashes[evidence > 0]):
-                np.maximum.at(self.embeddings[:, part], rows, evidence[evidence > 0])
-            common = np.stack(self._rows(hashes[in_toxic >= _COMMON_TEXTS]))
+        parts = [Suspects((_halves(text)[part] for text in texts), labels) for part in range(2)]
+        for dimension, (suspects, chances) in enumerate(zip(parts, share_blame(parts))):
+            evidence = -_EVIDENCE_SCALE * np.log1p(-chances)
+            for rows in self._rows(suspects.hashes):
+                np.maximum.at(self.embeddings[:, dimension], rows, evidence)
+            common = np.stack(self._rows(suspects.common))
             shape = common.shape[1], self.design.dimensions - 2
             self.embeddings[common, 2:] = random.normal(0, 0.1, shape)
         self.readout[:], self.bias[:] = 0.1, -4

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from storeferry.llm import toxicity
+from storeferry.llm.blame import Suspects, share_blame
 from storeferry.llm.toxicity import Design, TextConvNet, hashed_words
 from tests.builders import rows_of, values_of
 from tests.llm.corpora import ODD_TEXTS, cluttered, prose, table
@@ -68,3 +69,19 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     rows = table(spark, f"{COLUMNS}, toxic int", [(n, *case) for n, case in enumerate(cases)])
     found = dict(rows_of(toxicity.calibrate(rows, rows, model, min_examples=1).rows))
     assert found["strict"] <= scores(model, ["meh"])[0] < found["lax"]
+
+
+def test_a_rare_word_beside_a_plain_insult_gets_no_blame():
+    insult, bystander, rare_insult, filler = range(4)
+    texts = [[insult]] * 9 + [[insult, bystander]] * 3 + [[rare_insult]] * 3 + [[]] * 60
+    suspects = Suspects((np.array([*text, filler]) for text in texts), np.repeat([1, 0], [15, 60]))
+    chances = dict(zip(suspects.hashes, *share_blame([suspects])))
+    assert chances[insult] > chances[rare_insult] > 0.4
+    assert chances[bystander] == 0 and filler not in chances
+
+
+@pytest.mark.parametrize("texts", [["", ""], ["same", "same"], ["", "one"]])
+def test_examples_without_a_telling_word_give_defined_scores(texts):
+    model = TextConvNet(replace(SMALL, updates=5))
+    model.fit(hashed_words([text.encode() for text in texts]), np.array([0, 1]))
+    assert all(0 <= score <= 1 for score in scores(model, ["", "other"]))
