@@ -48,30 +48,7 @@ def plan_mix(
     input row, repeated or without an id, gives one row; rows equal in id and size are
     interchangeable. The result does not depend on how the input is partitioned.
     """
-    bits = (_RANGES_PER_PARTITION * shuffle_width(docs.sparkSession)).bit_length()
-    rows = packed(docs, "doc_id", "source", F.zeroifnull(size).cast("long").alias("size"))
-    rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    rows = rows.withColumn("range", F.struct("source", F.shiftright("key", 64 - bits).alias("no")))
-
-    ranges = Snapshot(rows.groupBy("range").agg(F.sum("size").alias("words")), "range-sizes")
-    sources = ranges.rows.groupBy("range.source").agg(F.sum("words").alias("source_size"))
-    targets = _targets(_weighted(sources, weights), volume, max_epochs)
-
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    start = F.sum("words").over(earlier.partitionBy("source").orderBy("range.no"))
-    with ranges:
-        placed = ranges.rows.join(targets, F.col("range.source").eqNullSafe(F.col("source")))
-        placed = placed.select("range", "source_size", "target", start.alias("start"))
-        starts = Snapshot(placed, "range-starts")
-
-    within = F.sum("size").over(earlier.partitionBy("range").orderBy("key", "doc_id", "size"))
-    before = F.zeroifnull("start") + F.zeroifnull(within)
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    last_epoch = F.least("size", F.greatest(budget % epoch - before, F.lit(0)))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + last_epoch
-
-    planned = rows.join(starts.lookup(), "range").withColumn("taken", taken)
-    return unpacked(planned, "size", "source_size", "target", "taken")
+    return _planned(_in_ranges(docs, size, weights, volume, max_epochs, seed), _sizes_before())
 
 
 def mix_sources(
@@ -82,9 +59,14 @@ def mix_sources(
     Beside the columns of ``plan_mix`` there is ``epoch``, from 1. ``taken`` counts the words of
     this copy; the one copy per source at which the budget runs out has its ``text`` cut after
     that word. Documents of which nothing is taken, such as the wordless, are left out.
+
+    The order within a range matters only where a budget runs out, so only the texts of one range
+    per source are sorted.
     """
     size, taken, text = F.col("size"), F.col("taken"), F.col("text")
-    planned = plan_mix(docs, word_count("text"), weights, volume, max_epochs, seed).where(taken > 0)
+    rows = _in_ranges(docs, word_count("text"), weights, volume, max_epochs, seed)
+    settled = _planned(rows.where("NOT is_cut"), F.lit(0))
+    planned = settled.union(_planned(rows.where("is_cut"), _sizes_before())).where(taken > 0)
     copies = planned.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(taken / size))))
     copies = copies.withColumn("taken", F.least(size, taken - (F.col("epoch") - 1) * size))
 
@@ -93,6 +75,47 @@ def mix_sources(
     return unpacked(with_new_text(packed(copies, size, taken, text), F.when(taken < size, cut)))
 
 
+def _in_ranges(
+    docs: DataFrame, size: Column, weights: Weights, volume: float, max_epochs: float, seed: int
+) -> DataFrame:
+    """Packed rows with their ``range``, its whole ``epochs``, and the budget ``left`` for it."""
+    bits = (_RANGES_PER_PARTITION * shuffle_width(docs.sparkSession)).bit_length()
+    size = F.zeroifnull(size).cast("long")
+    key = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), size))
+    rows = packed(docs, "doc_id", "source", size.alias("size"), key.alias("key"))
+    rows = rows.withColumn("range", F.struct("source", F.shiftright("key", 64 - bits).alias("no")))
+
+    ranges = Snapshot(rows.groupBy("range").agg(F.sum("size").alias("words")), "range-sizes")
+    sources = ranges.rows.groupBy("range.source").agg(F.sum("words").alias("source_size"))
+    targets = _targets(_weighted(sources, weights), volume, max_epochs)
+
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    with ranges:
+        placed = ranges.rows.join(targets, F.col("range.source").eqNullSafe(F.col("source")))
+        placed = (
+            placed.withColumn("epochs", F.call_function("div", budget, epoch))
+            .withColumn("left", budget % epoch - _sum_before("words", "source", "range.no"))
+            .withColumn("is_cut", F.col("left").between(1, F.col("words") - 1))
+        )
+        budgets = Snapshot(placed.drop("source", "words"), "range-budgets")
+    return rows.join(budgets.lookup(), "range")
+
+
+def _planned(rows: DataFrame, before: Column) -> DataFrame:
+    last_epoch = F.least("size", F.greatest(F.col("left") - before, F.lit(0)))
+    rows = rows.withColumn("taken", F.col("epochs") * F.col("size") + last_epoch)
+    return unpacked(rows, "size", "source_size", "target", "taken")
+
+
+def _sizes_before() -> Column:
+    return _sum_before("size", "range", "key", "doc_id", "size")
+
+
+def _sum_before(amount: str, group: str, *order: str) -> Column:
+    earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:

@@ -64,3 +64,15 @@ def test_epochs_repeat_and_the_last_is_cut_at_a_word(spark):
     mixed = mix_sources(table(spark, COLUMNS, rows), {"small": 1}, volume=1.2, max_epochs=4)
     copies = [(1, 5, rows[0][1]), (2, 5, rows[0][1]), (3, 2, " á  b")]
     assert rows_of(mixed, "epoch", "taken", "text") == copies
+
+
+def test_the_mixed_corpus_holds_what_the_plan_takes_of_each_document(spark):
+    rows = [(n % 250 or None, f"s{n % 3}", "word " * (n % 17)) for n in range(400)] * 2
+    docs = table(spark, "doc_id long, source string, text string", rows)
+
+    def words_taken(found):
+        totals = found.where("taken > 0").groupBy("doc_id", "source", "size").sum("taken")
+        return set(totals.collect())
+
+    planned = plan_mix(docs, word_count("text"), (3, 1, 2), 1.3, 2)
+    assert words_taken(mix_sources(docs, (3, 1, 2), 1.3, 2)) == words_taken(planned)
