@@ -1,27 +1,27 @@
 """Finding benchmark text in documents with one Aho-Corasick automaton.
 
-Both sides are normalised to lower-case words with one space around each, so a match begins and
-ends with a whole word. Each document is scanned once, with no shuffle, and the matches are
+Both sides are normalised to lower-case words, which are the automaton's letters, so a match begins
+and ends with a whole word. Each document is scanned once, with no shuffle, and the matches are
 mapped back to characters of the original text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeferry.llm.automaton import ROOT, UNKNOWN, Automaton
 from storeferry.llm.batches import annotate, lists_of
 from storeferry.llm.frames import column, packed, unpacked
-from storeferry.llm.words import ALPHANUMERIC_WORD, Words
+from storeferry.llm.words import ALPHANUMERIC_WORD, Words, offsets_of
 from storeferry.operators.ranking import with_running_totals
 from storeferry.sources.files import Snapshot
 
@@ -37,7 +37,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 10 << 20,
 ) -> DataFrame:
     """Mark the words of each document's ``text`` that lie in a window of a benchmark item.
 
@@ -50,8 +50,8 @@ def find_contamination(
     row, repeated or not, gives one row. Items that share an ``item_id`` count once; one without
     an id hits words but is not listed.
 
-    An automaton takes about 300 times the size of its text. A benchmark of more than
-    ``automaton_bytes`` is cut into parts of that size, each costing one pass over the documents.
+    An automaton takes about three times the size of its text per word of ``window``. A benchmark
+    of more than ``automaton_bytes`` is cut into parts of that size, each costing one more pass.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -79,36 +79,31 @@ class WindowMatcher:
     """The automaton over all windows of some benchmark items."""
 
     def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], window: int):
-        words, normal, starts = _normalise(texts)
-        owners = defaultdict(set)
-        for item_id, first, count in zip(item_ids, words.first.tolist(), words.counts.tolist()):
-            width = min(window, count)
-            for word in range(first, first + count - width + 1) if count else ():
-                owners[normal[starts[word] : starts[word + width] + 1]].add(item_id)
-
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-        self._widths = np.array([pattern.count(" ") - 1 for pattern in owners], np.int64)
-        self._item_ids = [tuple(ids - {None}) for ids in owners.values()]
+        self._vocabulary, letters, firsts, lengths, owners = _windows(texts, window)
+        self._automaton = Automaton(letters, firsts, lengths)
+        order = np.argsort(self._automaton.finals)
+        self._finals, self._owners = self._automaton.finals[order], owners[order]
+        self._item_ids = np.array(item_ids, object)
 
     def scan(
         self, texts: list[bytes], item_ids: pa.Array | None = None, hits: pa.Array | None = None
     ) -> tuple:
         """The result columns for some texts, on top of what earlier passes found in them."""
-        words, normal, starts = _normalise(texts)
-        matches = self._automaton.iter(normal) if self._item_ids else ()
-        last_spaces, patterns = np.fromiter(matches, np.dtype((np.int64, 2))).T
-        ends = np.searchsorted(starts, last_spaces)
-        firsts = ends - self._widths[patterns]
-        # The texts are scanned end to end, so a match may straddle two of them.
-        whole = _texts_of(words, firsts) == _texts_of(words, ends - 1)
-        firsts, ends, patterns = firsts[whole], ends[whole], patterns[whole]
+        words, normal = _normalise(texts)
+        letters = pc.add(pc.index_in(normal, self._vocabulary), 1).fill_null(UNKNOWN).to_numpy()
+        # An unknown letter between the texts keeps a match from straddling two of them.
+        places = np.arange(len(words)) + words.owners
+        parted = np.full(len(words) + len(texts), UNKNOWN, np.int32)
+        parted[places] = letters
+        finals = self._automaton.longest_matches(parted)[places]
+        lasts = np.flatnonzero(finals != ROOT)
+        finals, ends = finals[lasts], lasts + 1
+        firsts = ends - self._automaton.lengths(finals)
 
         items = [set(ids) for ids in ([()] * len(texts) if hits is None else item_ids.to_pylist())]
-        for text, pattern in set(zip(_texts_of(words, firsts).tolist(), patterns.tolist())):
-            items[text].update(self._item_ids[pattern])
+        hit_texts, cuts = np.unique(words.owners[lasts], return_index=True)
+        for text, own in zip(hit_texts, np.split(finals, cuts[1:])):
+            items[text] |= self._items_of(own)
         if hits is not None:
             base = words.first[hits.value_parent_indices().to_numpy()]
             firsts = np.append(firsts, base + hits.flatten().field("first_word").to_numpy())
@@ -125,6 +120,17 @@ class WindowMatcher:
         runs = lists_of(owners, len(texts), pa.StructArray.from_arrays(spans, _SPAN_FIELDS))
         return words.counts, n_hit, n_hit > 0, [sorted(ids) for ids in items], runs
 
+    def _items_of(self, finals: np.ndarray) -> set[str]:
+        """The ids of the items that have one of these windows, or a shorter one at its end."""
+        found = set()
+        while len(finals := np.unique(finals[finals != ROOT])):
+            starts, ends = (self._finals.searchsorted(finals, side) for side in ("left", "right"))
+            bounds = offsets_of(ends - starts)
+            windows = np.repeat(starts - bounds[:-1], ends - starts) + np.arange(bounds[-1])
+            found.update(self._item_ids[self._owners[windows]])
+            finals = self._automaton.shorter_matches(finals)
+        return found - {None}
+
 
 @dataclass
 class _SharedItems:
@@ -156,22 +162,28 @@ def _scan(docs: DataFrame, items: DataFrame, window: int, *found_before: str) ->
     return annotate(docs, _FIELDS, lambda *chunk: shared.value.matcher.scan(*chunk), *inputs)
 
 
-def _normalise(texts: Sequence[bytes]) -> tuple[Words, str, np.ndarray]:
-    """The words, their normal text with one character per byte, and the space before each."""
+def _normalise(texts: Sequence[bytes]) -> tuple[Words, pa.Array]:
+    """The words, and the normal form of each."""
     words = Words(texts, ALPHANUMERIC_WORD, lower=True)
     spaced, starts = words.spaced()
-    return words, " " + spaced.decode("latin-1"), starts
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(spaced)]
+    return words, pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
 
 
-def _texts_of(words: Words, numbers: np.ndarray) -> np.ndarray:
-    return np.searchsorted(words.first, numbers, "right") - 1
+def _windows(texts: Sequence[bytes], window: int) -> tuple:
+    """The distinct words, all words as letters, and each window's first word, length and text."""
+    words, normal = _normalise(texts)
+    encoded = normal.dictionary_encode()
+    firsts = np.flatnonzero((words.remaining >= window) | (words.positions == 0))
+    windows = firsts, np.minimum(words.remaining[firsts], window), words.owners[firsts]
+    return encoded.dictionary, encoded.indices.to_numpy() + 1, *np.array(windows, np.int32)
 
 
 def _runs(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge the word ranges that overlap or touch within a text; returns texts, firsts, ends."""
     order = np.argsort(firsts)
     firsts, reach = firsts[order], np.maximum.accumulate(ends[order])
-    owners = _texts_of(words, firsts)
+    owners = words.owners[firsts]
     opens = np.ones(len(firsts), bool)
     opens[1:] = (firsts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
     return owners[opens], firsts[opens], reach[np.roll(opens, -1)]

@@ -58,6 +58,15 @@ def test_no_match_straddles_documents_or_begins_inside_a_word(spark):
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [0, 1, 2, 3]
 
 
+def test_a_benchmark_of_several_megabytes_takes_one_pass(spark):
+    random = Random(2)
+    items = [(n, prose(random, 100)) for n in range(5000)]
+    docs = documents(spark, [(1, f"{items[7][1]} and {items[4999][1]}"), (2, prose(random, 500))])
+    found = find_contamination(docs, benchmark(spark, items))
+    assert not found.inputFiles()
+    assert rows_of(found, "doc_id", "n_hit", "item_ids") == [(1, 200, ["4999", "7"]), (2, 0, [])]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b")]), benchmark(spark, [(1, "a b")])
     assert rows_of(find_contamination(docs, items.limit(0)), "n_words", "n_hit") == [(2, 0)]
