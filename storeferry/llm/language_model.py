@@ -1,11 +1,13 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-    P(token | context) = P(class | context) * P(output | class, context) * P(token | output)
+    P(token | context) = P(class | context) * P(subclass | class, context) * ...
+                         * P(token | innermost class, context)
 
-The most frequent tokens are outputs of their own, in classes of equal size by frequency. All
-others share one output and class, in which they keep their add-one unigram shares. Both softmaxes
-start from the unigram model and add a row of weights for each n-gram and skip feature of the
-context, found by hashing. The weights thus have a fixed size, whatever the size of the corpus.
+Every training token is an output of its own, and one more output stands for unknown tokens. They
+are binned by frequency into nested classes, with as many levels as the vocabulary needs: the rarer
+a token, the deeper it lies. Each level's softmax starts from the add-one unigram model and adds a
+row of weights for each n-gram and skip feature of the context, found by hashing. The tables of
+weights grow with the square root of the number of training tokens.
 
 Training takes every token once, in a few steps. In each, tasks descend the gradient on their
 shards, starting from the same weights, and their changes are averaged in a shuffle.
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 
 from storeferry.llm.batches import CHUNK_BYTES, annotate, lists_of, prepare_workers, text_chunks
 from storeferry.llm.words import Words, offsets_of
+from storeferry.operators.ranking import with_row_numbers
 from storeferry.sources.files import Snapshot
 
 _END = 0
-_RARE = 0
+_OUTPUT = np.dtype("<u4")
 _MINIBATCH = 2048
 _BLOCK_ROWS = 4096
 _COUNTED_AT_ONCE = 2 * CHUNK_BYTES
@@ -43,8 +46,10 @@ _ENCODED = "n_tokens long, n_known long, log_counts double, tail array<long>, ou
 class Design:
     """The shape of the model and of its training.
 
-    A feature lists how far back its tokens lie: a bigram, a trigram and a skip bigram. The counts
-    of at most ``head_tokens`` tokens are broadcast, and all others are joined.
+    The first softmax has ``classes`` choices and each further one ``class_size``. A feature lists
+    how far back its tokens lie: a bigram, a trigram and a skip bigram. In each level it has
+    ``table_growth`` rows times the root of the training tokens that get there, and at least
+    ``2 ** table_bits``. At most ``head_tokens`` tokens are broadcast, and all others are joined.
     """
 
     classes: int = 48
@@ -56,44 +61,43 @@ class Design:
     steps: int = 3
     shard_tokens: int = 4_000_000
     head_tokens: int = 1 << 19
+    table_growth: float = 4.0
 
 
 class Vocabulary:
-    """The most frequent tokens in descending order, and the totals over all training tokens."""
-
-    def __init__(self, counts: DataFrame, design: Design):
-        # A histogram of a few hundred levels finds the cut without sorting the vocabulary.
-        level = F.floor(8 * F.log2("n"))
-        levels = counts.groupBy(level).agg(F.count("*"), F.sum("n")).collect()
-        self.distinct, self.tokens, lowest = 0, 0, math.inf
-        for number, distinct, tokens in sorted(levels, reverse=True):
-            self.distinct, self.tokens = self.distinct + distinct, self.tokens + tokens
-            lowest = number if self.distinct <= design.head_tokens else lowest
-        head = counts.where(level >= lowest).toArrow()
-        head = head.sort_by([("n", "descending"), ("token", "ascending")])
-
-        self._first_own, self._outputs = design.class_size, design.classes * design.class_size
+    """The most frequent tokens, and how many training tokens have each count.
+
+    A token's output is its rank by descending count. The one after the last is for unknown tokens.
+    """
+
+    def __init__(self, ranked: DataFrame, design: Design):
+        # N tokens have fewer than sqrt(2 N) different counts.
+        histogram = sorted(ranked.groupBy("n").count().collect(), reverse=True)
+        self._counts, self._repeats = np.array(histogram, np.int64).reshape(-1, 2).T
+        self.distinct, self.tokens = int(self._repeats.sum()), int(self._counts @ self._repeats)
+        if self.distinct >= np.iinfo(_OUTPUT).max:
+            raise ValueError(f"{self.distinct} distinct tokens cannot be numbered in 32 bits")
+
+        head = ranked.where(F.col("output") < design.head_tokens).toArrow().sort_by("output")
         self._ranks = pd.Index(head["token"].to_numpy())
-        self._counts = head["n"].to_numpy()
-        self._log_counts = np.append(np.log10(self._counts + 1), 0)
+        self._log_counts = np.append(np.log10(head["n"].to_numpy() + 1), 0)
 
     @property
     def mass(self) -> int:
         """The denominator of the add-one model, which keeps one count for unknown tokens."""
         return self.tokens + self.distinct + 1
 
-    def output_shares(self) -> np.ndarray:
-        own = self._counts[: self._outputs - self._first_own] + 1
-        shares = np.zeros(self._outputs)
-        shares[_RARE], shares[self._first_own :][: len(own)] = self.mass - own.sum(), own
-        return shares / self.mass
+    def untrained_model(self, design: Design) -> MaxEntModel:
+        shares = np.append(self._counts + 1, 1) / self.mass
+        return MaxEntModel(shares, design, np.append(self._repeats, 1), self.tokens)
 
     def encode(self, texts: list[bytes]) -> tuple:
+        """Tokens beyond the head are listed, and stand as unknown until they are looked up."""
         tokens, sizes = _tokens(texts)
         owners, bounds = np.repeat(np.arange(len(texts)), sizes), offsets_of(sizes)
         ranks = self._ranks.get_indexer(tokens)
-        in_tail, own = ranks < 0, ranks + self._first_own
-        outputs = np.where(in_tail | (own >= self._outputs), _RARE, own).astype("<u2")
+        in_tail = ranks < 0
+        outputs = np.where(in_tail, self.distinct, ranks).astype(_OUTPUT)
         return (
             sizes,
             sizes - np.bincount(owners[in_tail], minlength=len(texts)),
@@ -112,6 +116,11 @@ class HashedSoftmax:
         self.weights = np.zeros((rows, shares.shape[1]), np.float32)
         self.seen = np.zeros(rows, np.int64)
 
+    def rows_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Spread each feature's 32-bit hashes over its own part of the table."""
+        size = len(self.seen) // len(hashes)
+        return (hashes.astype(np.int64) * size >> 32) + size * np.arange(len(hashes))[:, None]
+
     def gains(self, rows: np.ndarray, priors: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log of how much likelier the features make each target than its prior does."""
         odds, totals = self._odds(rows, priors)
@@ -141,17 +150,57 @@ class HashedSoftmax:
         return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
+class Level:
+    """One level of classes. Its slots hold ``leaves`` outputs, then the next level's classes.
+
+    Each ``width`` consecutive slots are one class. Slots of equal share come as runs, so that the
+    long stretches of equally rare tokens need one row of priors between them.
+    """
+
+    def __init__(self, shares: np.ndarray, repeats: np.ndarray, leaves: int, width: int):
+        self.leaves, self.width = leaves, width
+        bounds = offsets_of(repeats)
+        self.run_bounds = np.union1d(bounds // width, -(-bounds // width))
+        slots = self.run_bounds[:-1, None] * width + np.arange(width)
+        self.shares = np.append(shares, 0)[np.searchsorted(bounds, slots, "right") - 1]
+
+    def runs_of(self, classes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.run_bounds, classes, "right") - 1
+
+
 class MaxEntModel:
-    """The softmax over classes and the softmax over the outputs of a class."""
+    """A softmax for each level of classes, from the deepest up.
+
+    Each of ``output_shares`` is that of ``repeats`` consecutive outputs. The tables are sized for
+    ``tokens`` training tokens.
+    """
 
-    def __init__(self, output_shares: np.ndarray, design: Design):
-        if design.classes * design.class_size > 1 << 16 or (design.classes | design.class_size) & 1:
-            raise ValueError("both softmaxes need even sizes, with a product of at most 65,536")
-        shares = output_shares.reshape(design.classes, design.class_size)
-        rows = len(design.features) << design.table_bits
-        self.design = design
-        self.layers = [HashedSoftmax(shares.sum(1)[None], rows), HashedSoftmax(shares, rows)]
-        self._has_choice = np.count_nonzero(shares, axis=1) > 1
+    def __init__(
+        self,
+        output_shares: np.ndarray,
+        design: Design,
+        repeats: np.ndarray | int = 1,
+        tokens: int = 0,
+    ):
+        if min(design.classes, design.class_size) < 2 or (design.classes | design.class_size) & 1:
+            raise ValueError("the softmaxes need positive, even sizes")
+        repeats = np.broadcast_to(repeats, output_shares.shape)
+        depths = _depths(output_shares, repeats, design)
+        self.design, self.levels, self.layers = design, [], []
+        class_shares, class_repeats = np.zeros(0), np.zeros(0, np.int64)
+        for depth in range(depths.max(), -1, -1):
+            own = depths == depth
+            level = Level(
+                np.append(output_shares[own], class_shares),
+                np.append(repeats[own], class_repeats),
+                int(repeats[own].sum()),
+                design.class_size if depth else design.classes,
+            )
+            class_shares, class_repeats = level.shares.sum(1), np.diff(level.run_bounds)
+            wanted = design.table_growth * math.sqrt(tokens * (class_shares @ class_repeats))
+            rows = max(math.ceil(wanted), 1 << design.table_bits)
+            self.levels.append(level)
+            self.layers.append(HashedSoftmax(level.shares, len(design.features) * rows))
 
     def gains(self, encoded: list[bytes]) -> np.ndarray:
         """Per text, the log10 of its probability over that under the unigram model."""
@@ -171,26 +220,27 @@ class MaxEntModel:
 
     def _examples(self, encoded: list[bytes]) -> Iterator[tuple]:
         """Per layer: the texts, feature rows, prior rows and targets of its tokens."""
-        outputs = np.frombuffer(b"".join(encoded), "<u2").astype(np.uint32)
-        sizes = [len(text) // 2 for text in encoded]
+        outputs = np.frombuffer(b"".join(encoded), _OUTPUT)
+        sizes = [len(text) // _OUTPUT.itemsize for text in encoded]
         owners = np.repeat(np.arange(len(sizes)), sizes)
         positions = np.arange(len(outputs)) - np.repeat(offsets_of(sizes)[:-1], sizes)
-        classes, members = np.divmod(outputs, self.design.class_size)
 
         contexts = np.zeros((len(self.design.features), len(outputs)), np.uint32)
         for context, distances in zip(contexts, self.design.features):
             for distance in distances:
                 _hash_in(context, (np.roll(outputs, distance) + 1) * (positions >= distance))
-        yield self.layers[0], owners, self._rows(contexts), np.zeros_like(classes), classes
 
-        choices = np.flatnonzero(self._has_choice[classes])
-        contexts, classes = contexts.take(choices, axis=1), classes[choices]
-        _hash_in(contexts, classes)
-        yield self.layers[1], owners[choices], self._rows(contexts), classes, members[choices]
-
-    def _rows(self, hashes: np.ndarray) -> np.ndarray:
-        bits = self.design.table_bits
-        return hashes >> 32 - bits | np.arange(len(hashes), dtype=np.uint32)[:, None] << bits
+        end = sum(level.leaves for level in self.levels)
+        places, classes = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        for level, layer in zip(self.levels, self.layers):
+            first = end - level.leaves
+            own = np.flatnonzero((outputs >= first) & (outputs < end))
+            slots = np.append(outputs[own] - first, classes + level.leaves)
+            places, end = np.append(own, places), first
+            classes, members = np.divmod(slots, level.width)
+            hashes = contexts.take(places, axis=1)
+            _hash_in(hashes, classes)
+            yield layer, owners[places], layer.rows_of(hashes), level.runs_of(classes), members
 
     def blocks(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Views of the counts and the weights, in the pieces in which changes are averaged."""
@@ -217,43 +267,90 @@ def score_documents(docs: DataFrame, held_out: Column, design: Design = Design()
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where("NOT held_out").select("text")
     counts = training.mapInArrow(_count_tokens, "token long, n long").groupBy("token")
-    counts = Snapshot(counts.agg(F.sum("n").alias("n")), "token-counts").rows
-    vocabulary = Vocabulary(counts, design)
+    with Snapshot(counts.agg(F.sum("n").alias("n")), "token-counts") as counted:
+        ranked = with_row_numbers(counted.rows, "output", [-F.col("n"), "token"], after=-1)
+        ranked = Snapshot(ranked, "token-ranks")
+    vocabulary = Vocabulary(ranked.rows, design)
 
-    # Texts are stored at two bytes a token, by the step that learns from them.
     lookup = spark.sparkContext.broadcast(vocabulary)
-    encoded = annotate(rows, _ENCODED, lambda texts: lookup.value.encode(texts), "text")
-    encoded = encoded.drop("text").withColumn("key", F.xxhash64("doc_id", "outputs"))
+    heads = annotate(rows, _ENCODED, lambda texts: lookup.value.encode(texts), "text")
+    heads = heads.drop("text").withColumn("row_no", F.monotonically_increasing_id())
     step = F.when(F.col("held_out"), -1).otherwise(F.pmod("key", F.lit(design.steps)))
-    encoded = encoded.withColumns({"row_no": F.monotonically_increasing_id(), "step": step})
-    encoded = Snapshot(encoded, "encoded-texts", partition_by=["step"]).rows
+    # Texts are stored at four bytes a token, by the step that learns from them.
+    with ranked, Snapshot(heads, "encoded-heads") as stored:
+        encoded = _with_tails(stored.rows, ranked.rows, vocabulary.distinct)
+        encoded = encoded.withColumn("key", F.xxhash64("doc_id", "outputs"))
+        encoded = Snapshot(encoded.withColumn("step", step), "encoded-texts", ["step"]).rows
 
-    model = MaxEntModel(vocabulary.output_shares(), design)
+    model = vocabulary.untrained_model(design)
     shards = math.ceil(vocabulary.tokens / design.steps / design.shard_tokens)
     for number in range(design.steps if shards else 0):
         _train_step(model, encoded.where(F.col("step") == number), shards)
 
     trained = spark.sparkContext.broadcast(model)
     scored = annotate(encoded, "gain double", lambda texts: [trained.value.gains(texts)], "outputs")
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(vocabulary.mass)
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain")).alias("score"),
+    )
+
+
+def _with_tails(heads: DataFrame, ranked: DataFrame, unknown: int) -> DataFrame:
+    """Complete the outputs and totals of encoded texts with the tokens beyond the head."""
+
+    def fill(texts: list[bytes], places: pa.Array, outputs: pa.Array) -> list[list[bytes]]:
+        filled = []
+        for text, at, found in zip(texts, places, outputs):
+            own = np.frombuffer(text, _OUTPUT).copy()
+            if at.is_valid:
+                own[np.flatnonzero(own == unknown)[at.values.to_numpy()]] = found.values.to_numpy()
+            filled.append(own.tobytes())
+        return [filled]
+
     tails = (
-        encoded.select("row_no", F.explode("tail").alias("token"))
-        .join(counts, "token")
+        heads.select("row_no", F.posexplode("tail").alias("place", "token"))
+        .join(ranked, "token")
         .groupBy("row_no")
-        .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1)).alias("tail_logs"))
+        .agg(
+            F.count("*").alias("tail_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("tail_logs"),
+            F.collect_list(F.struct("place", "output")).alias("found"),
+        )
     )
-    log_counts = F.col("log_counts") + F.zeroifnull("tail_logs")
-    base_score = log_counts - F.col("n_tokens") * math.log10(vocabulary.mass)
-    return scored.join(tails, "row_no", "left").select(
+    joined = heads.drop("tail").join(tails, "row_no", "left")
+    return annotate(joined, "whole binary", fill, "outputs", "found.place", "found.output").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("tail_known")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (F.col("log_counts") + F.zeroifnull("tail_logs")).alias("log_counts"),
+        F.col("whole").alias("outputs"),
     )
 
 
+def _depths(shares: np.ndarray, repeats: np.ndarray, design: Design) -> np.ndarray:
+    """How many classes lie around each output: one more for one ``class_size`` times rarer.
+
+    The share that earns a place in the first softmax rises until all outputs fit.
+    """
+    least = 1 / design.classes / design.class_size
+    while True:
+        depths = np.ceil(np.log(least / shares) / math.log(design.class_size))
+        depths = np.maximum.accumulate(depths.clip(0).astype(np.int64))
+        slots = 0
+        for leaves in np.bincount(depths, repeats)[::-1]:
+            slots = leaves + math.ceil(slots / design.class_size)
+        if slots <= design.classes:
+            return depths
+        least *= 1.1
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, lower=True)
     return np.insert(words.hashes().view(np.int64), words.first[1:], _END), words.counts + 1
@@ -283,11 +380,14 @@ def _hash_in(hashes: np.ndarray, values: np.ndarray) -> None:
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct rows, their counts and the sums of their values."""
     touched, groups, counts = np.unique(rows, return_inverse=True, return_counts=True)
+    places, chosen = np.arange(len(rows)), np.empty(len(touched), np.int64)
+    chosen[groups] = places
+    others = np.flatnonzero(chosen[groups] != places)
     # A scattered add costs the same per element whatever its type, so floats are added in pairs.
     pairs = values.view(np.complex64)
-    sums = np.zeros((len(touched), pairs.shape[1]), np.complex64)
-    cells = np.arange(sums.size).reshape(sums.shape).take(groups, axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    sums = pairs.take(chosen, axis=0)
+    cells = groups[others, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), pairs.take(others, axis=0).ravel())
     return touched, counts, sums.view(np.float32)
 
 
@@ -302,19 +402,21 @@ def _train_step(model: MaxEntModel, encoded: DataFrame, shards: int) -> None:
         .mapInArrow(partial(_descend, start=start), _CHANGES)
         .repartitionById(min(shards, len(blocks)), F.col("block"))
         .mapInArrow(_average, _CHANGES)
+        .rdd
     )
     for block, counts, changes in means.collect():
         seen, weights = blocks[block]
         counts, changes = _unpacked(counts, changes)
         seen += counts
         weights[counts > 0] += changes
+    means.cleanShuffleDependencies()
     start.destroy()
 
 
 def _descend(batches: Iterable[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
     model = copy.deepcopy(start.value)
     for batch in batches:
-        for (encoded,) in text_chunks(batch["outputs"], limit=CHUNK_BYTES // 4):
+        for (encoded,) in text_chunks(batch["outputs"], limit=CHUNK_BYTES // 2):
             model.learn(encoded)
     for block, (after, before) in enumerate(zip(model.blocks(), start.value.blocks())):
         if (counts := after[0] - before[0]).any():

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -18,7 +19,7 @@ def tokens_of(text):
 
 
 def encoded(outputs):
-    return np.array(outputs, "<u2").tobytes()
+    return np.array(outputs, "<u4").tobytes()
 
 
 @pytest.mark.parametrize("history", [[], [3], [5, 1, 7]])
@@ -68,6 +69,34 @@ def test_counts_are_exact_and_order_is_learnt_across_shards(spark):
     assert natural.score > 0.5 * natural.base_score and backwards.score < backwards.base_score
 
 
+def test_the_order_of_rare_words_is_learnt_whether_broadcast_or_joined(spark):
+    random, rare = Random(10), [f"rare{n}" for n in range(60)]
+    rows = [(n, f"{prose(random, 400, 50)} {' '.join(rare)}") for n in range(40)]
+    docs = documents(spark, [*rows, (-1, " ".join(rare)), (-2, " ".join(rare[::-1]))])
+    joined, broadcast = (
+        dict(rows_of(score_documents(docs, F.col("doc_id") < 0, design), "doc_id", "score"))
+        for design in (SMALL, replace(SMALL, head_tokens=1000))
+    )
+    assert joined[-1] > 0.5 * joined[-2]
+    assert joined == pytest.approx(broadcast)
+
+
+def test_nested_classes_give_every_output_its_own_probability():
+    counts, repeats = np.array([900, 40, 7, 2, 1]), np.array([1, 9, 83, 700, 1])
+    shares = counts / (counts @ repeats)
+    model = MaxEntModel(shares, SMALL, repeats)
+    model.learn([encoded([700, 701, 702, 703] * 50_000)])
+    for word in (700, 702):
+        before, *after = model.gains([encoded([word]), *(encoded([word, n]) for n in range(794))])
+        chances = np.repeat(shares, repeats) * 10 ** (np.array(after) - before)
+        assert chances.sum() == pytest.approx(1, abs=1e-5) and chances.argmax() == word + 1
+
+
+def test_the_tables_grow_with_the_training_tokens():
+    small, large = (MaxEntModel(np.full(24, 1 / 24), SMALL, tokens=n) for n in (10**6, 10**8))
+    assert all(len(b.seen) > 9 * len(a.seen) for a, b in zip(small.layers, large.layers))
+
+
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(True), SMALL)
     assert rows_of(scored) == [(1, True, 3, 0, 0, 0, 0)]
