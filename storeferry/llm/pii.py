@@ -38,23 +38,45 @@ _TRAITS = np.array(
 )
 _LENGTH_STEPS = [2, 3, 6, 10, 16]
 _LONGEST_GAP = 4
+_FEWEST_CUED_TEXTS = 3
 
 
 class Mentions:
     """The tokens of some texts that could be part of an entity, and the graph over them.
 
-    Those are capitalised, mix letters with digits, or follow ``=`` or ``:``. All other tokens
-    are fixed as outside, so they act only as their neighbours' features.
+    Those are capitalised, mix letters with digits, follow ``=`` or ``:``, or are the two words
+    from where one of ``cues`` expects a name. ``add_similar`` adds their repeats in any case. All
+    other tokens are fixed as outside, so they act only as their neighbours' features.
     """
 
-    def __init__(self, texts: Sequence[bytes]):
+    def __init__(self, texts: Sequence[bytes], cues: Sequence[pd.Index] = ()):
         self.words = words = Words(texts, ALPHANUMERIC_WORD, lower=True, split_symbols=True)
         self._hashes, self._traits = words.hashes(), _traits(words)
         mixed = (self._traits & _DIGIT > 0) & (self._traits & (_UPPER | _LOWER) > 0)
         assigned = np.roll(self._traits & _ASSIGNS > 0, 1) & (words.positions > 0)
-        self.tokens = np.flatnonzero((self._traits & _CAPITAL > 0) | mixed | assigned)
-        self.owners = words.owners[self.tokens]
-        self.starts, self.ends = words.starts[self.tokens], words.ends[self.tokens]
+        self._stands_out = chosen = (self._traits & _CAPITAL > 0) | mixed | assigned
+        for known, keys in zip(cues, self.cue_keys()):
+            cued = np.flatnonzero(known.get_indexer(keys) >= 0)
+            chosen[cued] = True
+            chosen[cued[cued + 1 < words.first[words.owners[cued] + 1]] + 1] = True
+        self._choose(np.flatnonzero(chosen))
+
+    def cue_keys(self) -> list[np.ndarray]:
+        """For every token, hashes of itself, of the token before and of the two before."""
+        one, two = (np.roll(self._hashes, n) * (self.words.positions >= n) for n in (1, 2))
+        return [self._hashes, one, combine(two, one)]
+
+    def add_similar(self, tokens: np.ndarray) -> bool:
+        """Make mentions of these tokens and all similar ones, and tell whether any is new."""
+        owners, before = self.words.owners, len(self.tokens)
+        near = np.flatnonzero(np.isin(owners, owners[tokens]))
+        similar = pd.Index(self._stems(tokens)).unique().get_indexer(self._stems(near)) >= 0
+        self._choose(np.union1d(self.tokens, near[similar]))
+        return len(self.tokens) > before
+
+    def _choose(self, tokens: np.ndarray) -> None:
+        self.tokens, self.owners = tokens, self.words.owners[tokens]
+        self.starts, self.ends = self.words.starts[tokens], self.words.ends[tokens]
 
     def continues(self) -> np.ndarray:
         """Whether one space, hyphen, apostrophe or underscore joins each to the mention before."""
@@ -85,10 +107,11 @@ class Mentions:
             combine(combine(case, after), self._nearby(cases, 1)),
             combine(case, self._nearby(self._hashes, -1)),
             combine(case, self._also_in_lower_case()),
+            combine(case, self._stands_out[self.tokens]),
         ]
         features = np.stack([combine(keys, n) for n, keys in enumerate(contexts + own)])
 
-        groups = self._groups()
+        groups = pd.factorize(self._stems(self.tokens))[0]
         cues, sharing = features[: len(contexts)].ravel(), np.tile(groups, len(contexts))
         once = ~pd.Index(combine(cues, sharing)).duplicated()
         later = np.flatnonzero(self.continues())
@@ -122,18 +145,18 @@ class Mentions:
         seen[pd.Index(distinct).get_indexer(keys[spaced & (self._traits & _CAPITAL == 0)])] = True
         return seen[numbers]
 
-    def _groups(self) -> np.ndarray:
-        """Mentions of one document are similar if they differ only in case or a final s."""
-        final_s = (self.words.original[self.ends - 1] == ord("s")) & (self.ends - self.starts > 4)
-        stems = self.words.hash_spans(self.starts, self.ends - final_s)
-        return pd.factorize(combine(stems, self.owners))[0]
+    def _stems(self, tokens: np.ndarray) -> np.ndarray:
+        """Tokens of one document are similar if they differ only in case or a final s."""
+        starts, ends = self.words.starts[tokens], self.words.ends[tokens]
+        final_s = (self.words.original[ends - 1] == ord("s")) & (ends - starts > 4)
+        return combine(self.words.hash_spans(starts, ends - final_s), self.words.owners[tokens])
 
 
 class Tagger:
-    """A trained CRF, and the probability from which its labels become spans."""
+    """A trained CRF, its cues for names, and the probability from which labels become spans."""
 
-    def __init__(self, crf: SkipChainCRF, confidence: float):
-        self.crf, self.confidence = crf, confidence
+    def __init__(self, crf: SkipChainCRF, confidence: float, cues: Sequence[pd.Index] = ()):
+        self.crf, self.confidence, self.cues = crf, confidence, cues
 
     def spans(self, texts: list[bytes]) -> list[list[Span]]:
         """Per text, the pattern matches and the entities that overlap none, by start and kind."""
@@ -149,10 +172,12 @@ class Tagger:
         return found
 
     def entities(self, texts: list[bytes]) -> list[list[Span]]:
-        mentions, found = Mentions(texts), [[] for _ in texts]
+        mentions, found = Mentions(texts, self.cues), [[] for _ in texts]
         if not len(mentions.tokens):
             return found
         chances = self.crf.marginals(mentions.graph())
+        if mentions.add_similar(mentions.tokens[chances.argmax(axis=0) > 0]):
+            chances = self.crf.marginals(mentions.graph())
         labels = np.where(chances.max(axis=0) >= self.confidence, chances.argmax(axis=0), 0)
         opens = ~mentions.continues() | (labels != np.roll(labels, 1))
         firsts, lasts = (np.flatnonzero(at & (labels > 0)) for at in (opens, np.roll(opens, -1)))
@@ -166,16 +191,21 @@ class Tagger:
 
 def train_tagger(examples: Sequence[Example], confidence: float = 0.7) -> Tagger:
     """Fit the CRF on a sample of texts with their ``name`` and ``secret`` spans."""
-    mentions = Mentions([text.encode() for text, _ in examples])
-    starts = mentions.words.code_points(mentions.owners, mentions.starts)
-    labels = [
+    texts = [text.encode() for text, _ in examples]
+    plain = Mentions(texts)
+    owners = plain.words.owners
+    starts = plain.words.code_points(owners, plain.words.starts)
+    kinds = (
         next((LABELS.index(s.kind) for s in examples[owner][1] if s.start <= start < s.end), 0)
-        for owner, start in zip(mentions.owners.tolist(), starts.tolist())
-    ]
-    crf = SkipChainCRF(len(LABELS))
-    if labels:
-        crf.fit(mentions.graph(), np.array(labels))
-    return Tagger(crf, confidence)
+        for owner, start in zip(owners.tolist(), starts.tolist())
+    )
+    labels = np.fromiter(kinds, np.int64)
+    cues = [_cues(keys, owners, labels == LABELS.index("name")) for keys in plain.cue_keys()]
+    mentions, crf = Mentions(texts, cues), SkipChainCRF(len(LABELS))
+    mentions.add_similar(np.flatnonzero(labels))
+    if len(mentions.tokens):
+        crf.fit(mentions.graph(), labels[mentions.tokens])
+    return Tagger(crf, confidence, cues)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -214,6 +244,12 @@ def masked(text: str, spans: Sequence[Span]) -> str:
     return "".join(chain(pieces, [text[done:]]))
 
 
+def _cues(keys: np.ndarray, owners: np.ndarray, named: np.ndarray) -> pd.Index:
+    """The keys that mark a name in several texts, and in a quarter of those that have them."""
+    uses = pd.Series(named).groupby([keys, owners]).any().groupby(level=0).agg(["sum", "mean"])
+    return uses.index[(uses["sum"] >= _FEWEST_CUED_TEXTS) & (uses["mean"] >= 0.25)]
+
+
 def _traits(words: Words) -> np.ndarray:
     """Per token, the kinds of characters in it and in the gap after it, as bits."""
     if not len(words):

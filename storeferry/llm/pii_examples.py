@@ -47,6 +47,17 @@ _SECRETS = """
     contraseña: {secret} | {access_key} | {access_key}
 """
 
+# Phrases after which even a word in lower case is a name, and look-alikes that hold none.
+_PLAIN_PEOPLE = """
+    my name is | my name is | My name is | mr. | mr | mrs. | dr. | Dr. | prof. | ich heiße
+    mein name ist | je m'appelle | me llamo
+"""
+_NOBODY = """
+    Dear {word} | dear {word} | written by {word} | Herr {word} | Frau {word} | monsieur {word}
+    madame {word} | señor {word} | señora {word} | it is {word} | {word} is {word} | Note: {word}
+    {word} ist {word} | {word}: {word} | my name is not | my name is on | the dr. said
+"""
+
 # What may stand before and after any phrase, so that it tells the tagger nothing.
 _OPENINGS = """
     | | | | Yesterday | Later, | We wrote to | I met | That is why | Please contact | We know that
@@ -56,6 +67,7 @@ _ENDINGS = (".", ",", "!", "", "'s turn.", " came first.", " was there.", " and
 _ENDINGS += (" is known.", " has left.", " war bekannt.", " est absent.", " llamó ayer.")
 
 _ACCESS_KEY_PREFIX = "AKIA"
+_CASES = {"upper": str.upper, "lower": str.lower}
 _KINDS = {"first": "name", "last": "name", "secret": "secret", "access_key": "secret"}
 
 
@@ -84,12 +96,18 @@ def _plant(background: str, random: Random) -> Example:
     values = {name: _invented_word(random) for name in ("first", "last", "place")}
     phrases = [_pick(_THINGS, random) for _ in range(3)] + ["{place}"] * random.randrange(3)
     phrases += [_pick(_SECRETS, random)] * random.randrange(2)
-    if random.random() < 0.5:
+    phrases += [_pick(_NOBODY, random)] * random.randrange(2)
+    repeats, shares = ["{last}", "{last:upper}", "{last:lower}"], [9, 1, 2]
+    if random.random() < 0.25:
+        values["first"], shares = random.choice(_GIVEN_NAMES), [1, 0, 9]
+        cue, whole = _pick(_PLAIN_PEOPLE, random), "{first:lower} {last:lower}"
+        phrases.append(random.choice([f"{cue} {{last:lower}}", f"{cue} {whole}", whole]))
+    elif random.random() < 0.5:
         values["first"] = random.choice(_GIVEN_NAMES)
         phrases.append("{first} {last}")
     else:
         phrases.append(_pick(_PEOPLE, random) + random.choice([" {last}", " {first} {last}"]))
-    phrases += random.choices(["{last}", "{last:upper}"], [9, 1], k=random.randrange(4))
+    phrases += random.choices(repeats, shares, k=random.randrange(4))
 
     sentences = [_in_sentence(phrase, random) for phrase in phrases]
     words = background.split(" ")
@@ -104,7 +122,7 @@ def _plant(background: str, random: Random) -> Example:
             value = values.get(field) or _invented(field, random)
             if field in _KINDS:
                 spans.append(Span(_KINDS[field], len(text), len(text) + len(value)))
-            text += value.upper() if style else value
+            text += _CASES[style](value) if style else value
         text += random.choice("  \n")
     return text + " ".join(words[places[-1] :]), spans
 
@@ -129,6 +147,8 @@ def _invented(field: str | None, random: Random) -> str:
     match field:
         case "other":
             return _invented_word(random)
+        case "word":
+            return _invented_word(random).lower()
         case "acronym":
             return _invented_word(random).upper()
         case "code":

@@ -91,6 +91,23 @@ def test_one_cue_marks_distant_mentions_in_its_own_document_only(tagger):
     assert len(cued) == 1 and bare == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("my name is john smith", "my name is [NAME]"),
+        ("hello, my name is halloway and it is late", "hello, my name is [NAME] and it is late"),
+        ("I met Dr. Halloway, but halloway left.", "I met Dr. [NAME], but [NAME] left."),
+    ],
+)
+def test_names_in_lower_case_are_found(tagger, text, expected):
+    assert shown(tagger, text) == expected
+
+
+def test_ordinary_words_after_a_cue_stay(tagger):
+    text = "Dear friends, this was written by hand and my name is not on it."
+    assert shown(tagger, text) == text
+
+
 def test_held_out_entities_are_found(spark, tagger):
     examples = planted_examples(documents(spark, []), examples=200, seed=1)
     spans = tagger.entities([text.encode() for text, _ in examples])
