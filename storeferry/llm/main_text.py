@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
@@ -100,12 +101,30 @@ def main_text(html: str, rules: Rules = Rules()) -> str:
     blocks = [block for block in split_blocks(html) if not block.element.is_boilerplate]
     scope = _article_scope(blocks)
     blocks = _without_appendices([block for block in blocks if block.element.scope >= scope])
-    in_article = scope > Scope.PAGE
-    if titled := _titled_part(blocks, scope):
-        part, is_tight = titled
-        blocks, in_article = list(filter(part.holds, blocks)), in_article or is_tight
-    labels = [rules.judge(block, in_article) for block in blocks]
-    kept = inherit_labels(blocks, labels, in_article)
+    part, is_tight = _titled_part(blocks, scope) or (None, False)
+    in_article = scope > Scope.PAGE or is_tight
+    inside = [part is None or part.holds(block) for block in blocks]
+    cell = _enclosing(part, "td")
+    row, table = _enclosing(cell, "tr"), _enclosing(cell, "table")
+
+    def judge(block: Block, is_inside: bool) -> Label:
+        """Beyond the titled part, only another marked article or a side column is ruled out."""
+        if is_inside:
+            return rules.judge(block, in_article)
+        if scope is Scope.ARTICLE or row and row.holds(block) and not cell.holds(block):
+            return Label.BAD
+        label = rules.judge(block, False)
+        # Loose text around a table that lays out the article is left to its neighbours.
+        is_loose = table and not table.holds(block) and block.element.tag != "p"
+        return Label.SHORT if is_loose and label is not Label.BAD else label
+
+    labels = list(map(judge, blocks, inside))
+    kept = inherit_labels([*compress(blocks, inside)], [*compress(labels, inside)], in_article)
+    if not all(inside):
+        # The titled part speaks for its own undecided blocks, and against no others.
+        vouched = set(compress(compress(range(len(blocks)), inside), kept))
+        on_page = inherit_labels(blocks, labels, False)
+        kept = [keep or place in vouched for place, keep in enumerate(on_page)]
     return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
@@ -176,6 +195,12 @@ def _titled_part(blocks: Sequence[Block], scope: Scope) -> tuple[Element, bool]
     return part, part is heaviest and part.tag != "body"
 
 
+def _enclosing(element: Element | None, tag: str) -> Element | None:
+    while element and element.tag != tag:
+        element = element.parent
+    return element
+
+
 def _without_appendices(blocks: Sequence[Block]) -> list[Block]:
     """Drop a heading such as "3 comments" with all that follows it in the same parent."""
     kept, skipped_until = [], -1

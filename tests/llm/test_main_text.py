@@ -40,6 +40,21 @@ def test_only_the_article_stays(page):
     assert main_text(page).split("\n\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><section>{}</section><section>{}</section></div>",
+        "<div><div>{}</div></div>" + MENU + "<div><div>{}</div></div>",
+        "<table><tr><td>{}</td></tr><tr><td>{}</td></tr></table>",
+        "<table><tr><td><div>{}</div><div>{}</div><td><p>" + OTHER + "</table>",
+    ],
+    ids="sections cousins rows column".split(),
+)
+def test_an_article_goes_on_beyond_its_titled_part(layout):
+    page = MENU + layout.format(BODY, f"<h2>Later</h2><p>{OTHER}</p><p>Farewell.</p>") + MENU
+    assert main_text(page).split("\n\n") == [*ARTICLE, "Later", OTHER, "Farewell."]
+
+
 def test_a_short_block_follows_its_neighbours():
     page = f"{MENU}<div>Between menus</div>{MENU}<p>{FIRST}<div>Between texts</div><p>{SECOND}"
     assert main_text(page).split("\n\n") == [FIRST, "Between texts", SECOND]
