@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -12,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -49,6 +51,11 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile((folder / _ARCHIVE).uri)
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a task reaches what Hadoop knows as ``uri``."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a list into stretches that exceed ``limit`` in total by at most their last item."""
     block = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -10,34 +10,46 @@ row of weights for each n-gram and skip feature of the context, found by hashing
 weights grow with the square root of the number of training tokens.
 
 Training takes every token once, in a few steps. In each, tasks descend the gradient on their
-shards, starting from the same weights, and their changes are averaged in a shuffle.
+shards, starting from the same weights, and their changes are averaged in a shuffle. The weights lie
+in the scratch space, where only tasks read and write them.
 """
 
 from __future__ import annotations
 
 import copy
 import math
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import CHUNK_BYTES, annotate, lists_of, prepare_workers, text_chunks
+from storeferry.llm.batches import (
+    CHUNK_BYTES,
+    annotate,
+    file_system,
+    lists_of,
+    prepare_workers,
+    text_chunks,
+)
 from storeferry.llm.words import Words, offsets_of
 from storeferry.operators.ranking import with_row_numbers
-from storeferry.sources.files import Snapshot
+from storeferry.sources.files import Folder, Snapshot, scratch
 
 _END = 0
 _OUTPUT = np.dtype("<u4")
+_CHANGE = np.dtype("<f2")
 _MINIBATCH = 2048
 _BLOCK_ROWS = 4096
 _COUNTED_AT_ONCE = 2 * CHUNK_BYTES
+_LEARNT_AT_ONCE = CHUNK_BYTES // 2
 _CHANGES = "block int, counts binary, changes binary"
 _ENCODED = "n_tokens long, n_known long, log_counts double, tail array<long>, outputs binary"
 
@@ -113,12 +125,20 @@ class HashedSoftmax:
     def __init__(self, shares: np.ndarray, rows: int):
         self.priors = np.log(np.maximum(shares, 1e-30) / shares.sum(1, keepdims=True).clip(1e-30))
         self.priors = self.priors.astype(np.float32)
-        self.weights = np.zeros((rows, shares.shape[1]), np.float32)
-        self.seen = np.zeros(rows, np.int64)
+        self.rows, self.width = rows, shares.shape[1]
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Made on first use, so that an untrained model is small enough to send to tasks."""
+        return np.zeros((self.rows, self.width), np.float32)
+
+    @cached_property
+    def seen(self) -> np.ndarray:
+        return np.zeros(self.rows, np.int64)
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
         """Spread each feature's 32-bit hashes over its own part of the table."""
-        size = len(self.seen) // len(hashes)
+        size = self.rows // len(hashes)
         return (hashes.astype(np.int64) * size >> 32) + size * np.arange(len(hashes))[:, None]
 
     def gains(self, rows: np.ndarray, priors: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -134,13 +154,14 @@ class HashedSoftmax:
         gradient, totals = self._odds(rows, priors)
         gradient /= -totals[:, None]
         gradient[np.arange(len(targets)), targets] += 1
+        whole_row = np.dtype((np.void, self.weights.strides[0]))
         for feature_rows in rows:
             touched, counts, sums = _sum_by_row(feature_rows, gradient)
-            self.seen[touched] += counts
-            rate = design.learning_rate / np.sqrt(self.seen[touched] + design.damping)
+            self.seen[touched] = seen = self.seen[touched] + counts
+            rate = design.learning_rate / np.sqrt(seen + design.damping)
             sums *= np.minimum(rate, 1 / counts, dtype=np.float32)[:, None]
             sums += self.weights.take(touched, axis=0)
-            self.weights[touched] = sums
+            self.weights.view(whole_row).put(touched, sums.view(whole_row))
 
     def _odds(self, rows: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.priors.take(priors, axis=0)
@@ -251,6 +272,48 @@ class MaxEntModel:
         ]
 
 
+class StoredModel:
+    """A model with a file for each block of weights that training has changed."""
+
+    def __init__(self, untrained: MaxEntModel, files: dict[int, str]):
+        self.untrained, self.files = untrained, files
+        self.shapes = [
+            (min(_BLOCK_ROWS, layer.rows - start), layer.width)
+            for layer in untrained.layers
+            for start in range(0, layer.rows, _BLOCK_ROWS)
+        ]
+
+    def load(self) -> MaxEntModel:
+        model = copy.deepcopy(self.untrained)
+        for block, (seen, weights) in enumerate(model.blocks()):
+            seen[:], weights[:] = self.read_block(block)
+        return model
+
+    @cached_property
+    def loaded(self) -> MaxEntModel:
+        """One copy for all batches of a task."""
+        return self.load()
+
+    def read_block(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        rows, width = self.shapes[block]
+        if block not in self.files:
+            return np.zeros(rows, np.int64), np.zeros((rows, width), np.float32)
+        system, path = file_system(self.files[block])
+        with system.open_input_stream(path) as file:
+            content = file.read()
+        seen = np.frombuffer(content, np.int64, rows)
+        return seen, np.frombuffer(content, np.float32, offset=seen.nbytes).reshape(rows, width)
+
+    @staticmethod
+    def write_block(folder: str, seen: np.ndarray, weights: np.ndarray) -> str:
+        """Every attempt of a task writes a file of its own, and returns its name."""
+        uri = f"{folder}/{uuid.uuid4().hex}"
+        system, path = file_system(uri)
+        with system.open_output_stream(path) as file:
+            file.write(seen.tobytes() + weights.tobytes())
+        return uri
+
+
 def score_documents(docs: DataFrame, held_out: Column, design: Design = Design()) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
@@ -282,13 +345,11 @@ def score_documents(docs: DataFrame, held_out: Column, design: Design = Design()
         encoded = encoded.withColumn("key", F.xxhash64("doc_id", "outputs"))
         encoded = Snapshot(encoded.withColumn("step", step), "encoded-texts", ["step"]).rows
 
-    model = vocabulary.untrained_model(design)
-    shards = math.ceil(vocabulary.tokens / design.steps / design.shard_tokens)
-    for number in range(design.steps if shards else 0):
-        _train_step(model, encoded.where(F.col("step") == number), shards)
-
-    trained = spark.sparkContext.broadcast(model)
-    scored = annotate(encoded, "gain double", lambda texts: [trained.value.gains(texts)], "outputs")
+    model = _train(encoded, vocabulary, design)
+    # Every task loads the weights, so it is given at least as many bytes of text.
+    tasks = vocabulary.tokens // sum(map(math.prod, model.shapes))
+    encoded = encoded.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    scored = annotate(encoded, "gain double", lambda texts: [model.loaded.gains(texts)], "outputs")
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(vocabulary.mass)
     return scored.select(
         "doc_id",
@@ -379,52 +440,95 @@ def _hash_in(hashes: np.ndarray, values: np.ndarray) -> None:
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct rows, their counts and the sums of their values."""
-    touched, groups, counts = np.unique(rows, return_inverse=True, return_counts=True)
-    places, chosen = np.arange(len(rows)), np.empty(len(touched), np.int64)
-    chosen[groups] = places
-    others = np.flatnonzero(chosen[groups] != places)
+    # Sorting rows and places as one number is several times faster than an indirect sort.
+    keys = np.sort(rows << 32 | np.arange(len(rows)))
+    rows, places = keys >> 32, keys & 0xFFFFFFFF
+    is_last = np.append(rows[1:] != rows[:-1], True)
+    lasts, others = np.flatnonzero(is_last), np.flatnonzero(~is_last)
+    groups = others - np.arange(len(others))
+    touched, counts = rows[lasts], np.bincount(groups, minlength=len(lasts)) + 1
     # A scattered add costs the same per element whatever its type, so floats are added in pairs.
     pairs = values.view(np.complex64)
-    sums = pairs.take(chosen, axis=0)
-    cells = groups[others, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-    np.add.at(sums.ravel(), cells.ravel(), pairs.take(others, axis=0).ravel())
+    sums = pairs.take(places[lasts], axis=0)
+    cells = groups[:, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+    np.add.at(sums.ravel(), cells.ravel(), pairs.take(places[others], axis=0).ravel())
     return touched, counts, sums.view(np.float32)
 
 
-def _train_step(model: MaxEntModel, encoded: DataFrame, shards: int) -> None:
-    """Train a copy of the model on every shard, and move the model to their weighted mean."""
-    start = encoded.sparkSession.sparkContext.broadcast(model)
-    blocks = model.blocks()
-    means = (
-        encoded.select("key", "outputs")
-        .repartitionById(shards, F.pmod(F.hash("key"), F.lit(shards)))
-        .sortWithinPartitions("key")
+def _train(encoded: DataFrame, vocabulary: Vocabulary, design: Design) -> StoredModel:
+    model, folders = StoredModel(vocabulary.untrained_model(design), {}), []
+    shards = math.ceil(vocabulary.tokens / design.steps / design.shard_tokens)
+    for number in range(design.steps if shards else 0):
+        folders.append(scratch(encoded.sparkSession, "weights"))
+        model = _train_step(model, encoded.where(F.col("step") == number), shards, folders[-1])
+        in_use = {file.rpartition("/")[0] for file in model.files.values()}
+        for folder in folders:
+            if folder.uri not in in_use:
+                folder.discard()
+    return model
+
+
+def _train_step(start: StoredModel, encoded: DataFrame, shards: int, folder: Folder) -> StoredModel:
+    """Train a copy of the model on every shard, and store their weighted mean in ``folder``.
+
+    A task sends changes as large as the model. So where the cores allow, it takes enough shards
+    for their text to outweigh those, and the shuffle grows no faster than the corpus.
+    """
+    change_bytes = sum(map(math.prod, start.shapes)) * _CHANGE.itemsize
+    shard_bytes = start.untrained.design.shard_tokens * _OUTPUT.itemsize
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(shards / math.ceil(min(change_bytes / shard_bytes, shards / cores)))
+    folder.create()
+    written = (
+        encoded.select(F.pmod(F.hash("key"), F.lit(shards)).alias("shard"), "key", "outputs")
+        .repartitionById(tasks, F.col("shard"))
+        .sortWithinPartitions("shard", "key")
         .mapInArrow(partial(_descend, start=start), _CHANGES)
-        .repartitionById(min(shards, len(blocks)), F.col("block"))
-        .mapInArrow(_average, _CHANGES)
+        .repartitionById(min(tasks, len(start.shapes)), F.col("block"))
+        .mapInArrow(partial(_average, start=start, folder=folder.uri), "block long, file string")
         .rdd
     )
-    for block, counts, changes in means.collect():
-        seen, weights = blocks[block]
-        counts, changes = _unpacked(counts, changes)
-        seen += counts
-        weights[counts > 0] += changes
-    means.cleanShuffleDependencies()
-    start.destroy()
+    files = dict(written.collect())
+    written.cleanShuffleDependencies()
+    return StoredModel(start.untrained, start.files | files)
 
 
-def _descend(batches: Iterable[pa.RecordBatch], start: Broadcast) -> Iterator[pa.RecordBatch]:
-    model = copy.deepcopy(start.value)
-    for batch in batches:
-        for (encoded,) in text_chunks(batch["outputs"], limit=CHUNK_BYTES // 2):
+def _descend(batches: Iterable[pa.RecordBatch], start: StoredModel) -> Iterator[pa.RecordBatch]:
+    """The weighted mean change over a task's shards, each learnt from the same start."""
+    model, means = start.load(), copy.deepcopy(start.untrained).blocks()
+    rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["outputs"].to_pylist()))
+    for _, shard in groupby(rows, itemgetter(0)):
+        for encoded in _stretches(map(itemgetter(1), shard)):
             model.learn(encoded)
-    for block, (after, before) in enumerate(zip(model.blocks(), start.value.blocks())):
-        if (counts := after[0] - before[0]).any():
-            yield _packed(block, counts, (after[1] - before[1])[counts > 0])
+        for block, ((seen, weights), (total, mean)) in enumerate(zip(model.blocks(), means)):
+            seen_before, weights_before = start.read_block(block)
+            counts = seen - seen_before
+            total += counts
+            share = np.divide(counts, total.clip(1), dtype=np.float32)
+            mean += (weights - weights_before - mean) * share[:, None]
+            seen[:], weights[:] = seen_before, weights_before
+    for block, (total, mean) in enumerate(means):
+        if total.any():
+            yield _packed(block, total, mean[total > 0])
+
+
+def _stretches(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts that start within the same stretch of a shard's bytes, however they arrive."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        full, size = divmod(size + len(text), _LEARNT_AT_ONCE)
+        if full:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
-def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's mean change, with every shard weighted by how often it saw the row."""
+def _average(
+    batches: Iterable[pa.RecordBatch], start: StoredModel, folder: str
+) -> Iterator[pa.RecordBatch]:
+    """Store each row moved by its mean change, every task weighted by how often it saw the row."""
     totals = {}
     for batch in batches:
         for block, counts, changes in zip(*batch.to_pydict().values()):
@@ -434,16 +538,19 @@ def _average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen, sums = totals[block]
             seen += counts
             sums[counts > 0] += changes * counts[counts > 0, None]
-    for block, (seen, sums) in totals.items():
-        yield _packed(block, seen, sums[seen > 0] / seen[seen > 0, None])
+    for block, (counts, sums) in totals.items():
+        seen, weights = start.read_block(block)
+        mean = (sums / counts.clip(1)[:, None]).astype(_CHANGE)
+        file = start.write_block(folder, seen + counts, weights + mean)
+        yield pa.record_batch([[block], [file]], ["block", "file"])
 
 
 def _packed(block: int, counts: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
-    columns = [np.array([block], np.int32), [counts.tobytes()], [changes.astype("<f2").tobytes()]]
+    columns = [np.array([block], np.int32), [counts.tobytes()], [changes.astype(_CHANGE).tobytes()]]
     return pa.record_batch(columns, ["block", "counts", "changes"])
 
 
 def _unpacked(counts: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
     counts = np.frombuffer(counts, np.int64)
-    changes = np.frombuffer(changes, "<f2").astype(np.float32)
+    changes = np.frombuffer(changes, _CHANGE).astype(np.float32)
     return counts, changes.reshape(np.count_nonzero(counts), -1)

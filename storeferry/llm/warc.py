@@ -22,11 +22,10 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeferry.llm.batches import annotate, prepare_workers
+from storeferry.llm.batches import annotate, file_system, prepare_workers
 from storeferry.operators.joins import skew_join
 from storeferry.operators.ranking import top_rows
 from storeferry.sources.files import Folder, Snapshot
@@ -141,7 +140,7 @@ def with_payloads(captures: DataFrame, folder: Folder) -> DataFrame:
     uri = folder.uri
 
     def fetch(archives: list[bytes], offsets: pa.Array, lengths: pa.Array) -> list[list[bytes]]:
-        system, root = _open_folder(uri)
+        system, root = file_system(uri)
         payloads = []
         for name, offset, length in zip(archives, offsets.to_pylist(), lengths.to_pylist()):
             with system.open_input_file(f"{root}/{name.decode()}") as archive:
@@ -154,7 +153,7 @@ def with_payloads(captures: DataFrame, folder: Folder) -> DataFrame:
 
 def read_archive(uri: str, name: str) -> Iterator[tuple[int, int, Record]]:
     """Stream an archive's records, each with the offset and length of its gzip member."""
-    system, root = _open_folder(uri)
+    system, root = file_system(uri)
     with system.open_input_stream(f"{root}/{name}", None, buffer_size=1 << 20) as stream:
         for offset, length, content in _members(stream):
             yield offset, length, Record.parse(content)
@@ -163,7 +162,7 @@ def read_archive(uri: str, name: str) -> Iterator[tuple[int, int, Record]]:
 def _write(
     batches: Iterable[pa.RecordBatch], uri: str, limit: int, level: int
 ) -> Iterator[pa.RecordBatch]:
-    system, root = _open_folder(uri)
+    system, root = file_system(uri)
     pages = (page for batch in batches for page in batch.to_pylist())
     for first in pages:
         name, records, size = f"{uuid.uuid4().hex}.warc.gz", 0, 0
@@ -233,7 +232,3 @@ def _members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:
         pending = inflater.unused_data
         yield offset, length - len(pending), b"".join(parts)
         offset += length - len(pending)
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

@@ -5,11 +5,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from storeferry.llm.language_model import Design, MaxEntModel, score_documents
 from tests.builders import rows_of
 from tests.llm.corpora import cluttered, documents, prose, with_odd_rows
+from tests.workload import workload
 
 SMALL = Design(classes=4, class_size=6, table_bits=10, steps=2, shard_tokens=8000, head_tokens=40)
 
@@ -100,3 +102,26 @@ def test_the_tables_grow_with_the_training_tokens():
 def test_without_training_rows_every_score_is_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(True), SMALL)
     assert rows_of(scored) == [(1, True, 3, 0, 0, 0, 0)]
+
+
+def test_the_weights_are_never_collected(spark):
+    random = Random(11)
+    docs = documents(spark, [(n, prose(random, 2000, 2000)) for n in range(30)])
+    with workload(spark) as work:
+        scored = score_documents(docs, F.lit(False)).collect()
+    assert len(scored) == 30 and all(row.score > row.base_score for row in scored)
+    assert work.collected_bytes < 1 << 20
+
+
+def test_shards_that_share_a_task_send_their_changes_once_and_learn_the_same(spark, monkeypatch):
+    random, runs = Random(12), []
+    docs = documents(spark, [(n, prose(random, 1000, 50)) for n in range(120)])
+    design = Design(table_bits=10, table_growth=1, steps=2, shard_tokens=8000)
+    for cores in (8, 2):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with workload(spark) as work:
+            scores = rows_of(score_documents(docs, F.lit(False), design), "doc_id", "score")
+        runs.append((dict(scores), work.shuffled_bytes))
+    (apart, bytes_apart), (together, bytes_together) = runs
+    assert together == pytest.approx(apart, rel=1e-4)
+    assert bytes_together < bytes_apart / 2
