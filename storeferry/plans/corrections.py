@@ -22,6 +22,7 @@ from storeferry.functions.dates import (
 )
 from storeferry.operators.history import version_history
 from storeferry.operators.ranking import latest_rows
+from storeferry.operators.spreading import TASK_ROWS, in_ranges
 from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TOTAL, struct
 from storeferry.sources.backoffice import Source, SourceLike, open_source
 from storeferry.sources.files import Folder, Snapshot
@@ -58,8 +59,25 @@ class CurrentLines:
         self._intake.take(source, self.merge)
 
     def merge(self, batch: DataFrame) -> int:
-        """Insert new lines and replace older states; only those are written, and counted."""
-        return self.table.upsert(latest_rows(batch, LINE_KEY, "recorded_at"), _later_delivery)
+        """Insert new lines and replace older states; only those are written, and counted.
+
+        A large batch is first compared by keys and times alone, so that one with little news
+        moves few whole rows. The rest are shuffled once, into the ranges in which they are stored.
+        """
+        if (count := batch.count()) <= TASK_ROWS:
+            return self._upsert_latest(batch)
+        with Snapshot(self.table.keys_ahead(batch, "recorded_at"), "keys-ahead") as ahead:
+            wanted, busiest = ahead.rows.agg(F.sum("row_count"), F.max("row_count")).first()
+            if ahead.is_small:
+                batch, count = batch.join(ahead.lookup(), list(LINE_KEY), "left_semi"), wanted or 0
+            # A line with very many rows has to be reduced before the shuffle, which ranges prevent.
+            if count <= TASK_ROWS or busiest > TASK_ROWS:
+                return self._upsert_latest(batch)
+            return self._upsert_latest(in_ranges(batch, count, ["trx_id"]), ranged=True)
+
+    def _upsert_latest(self, batch: DataFrame, ranged: bool = False) -> int:
+        latest = latest_rows(batch, LINE_KEY, "recorded_at")
+        return self.table.upsert(latest, _later_delivery, ranged=ranged)
 
 
 class DailyTurnover:

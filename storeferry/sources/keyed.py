@@ -8,7 +8,8 @@ the masked rows reach a share of the table, the live ones are written anew as a
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import id_block
 from storeferry.operators.joins import Extent
+from storeferry.operators.spreading import task_count
 from storeferry.schemas import FLAG, INT, LONG, conform, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import BROADCAST_ROWS, Draft, Folder, Snapshot
@@ -48,28 +50,44 @@ class KeyedTable:
         """The rows written by later versions, each with the ``old`` row it replaced, if any."""
         return self._written_after(after).select(*self.schema.names, "old")
 
+    def keys_ahead(self, rows: DataFrame, time: str) -> DataFrame:
+        """The keys for which ``rows`` hold something new or later, each with its ``row_count``.
+
+        Only keys and times are read and shuffled, on either side.
+        """
+        offered = rows.groupBy(*self.keys).agg(
+            F.max(time).alias(time), F.count("*").alias("row_count")
+        )
+        if self.version():
+            stored = self._near(rows).select(*self.keys, time)
+            offered, stored = self._aligned(offered, rows.count(), stored)
+            covered = [*(offered[k] == stored[k] for k in self.keys), offered[time] <= stored[time]]
+            offered = offered.join(stored, covered, "left_anti")
+        return offered.drop(time)
+
     def upsert(
-        self, rows: DataFrame, resolve: Resolve = lambda new, old: new, version: int | None = None
+        self,
+        rows: DataFrame,
+        resolve: Resolve = lambda new, old: new,
+        version: int | None = None,
+        ranged: bool = False,
     ) -> int:
         """Apply ``rows``, one per key, whole or not at all, and return how many keys changed.
 
         Where a key is stored, ``resolve`` makes its next row from the new and the old one, as
-        structs. If nothing changes, nothing is written.
+        structs. If nothing changes, nothing is written. Rows that are ``ranged`` already lie in
+        ranges of ids, and are not shuffled again unless many of their keys are stored.
         """
         rows = conform(rows, self.schema)
         if not self.version():
-            return self._publish(self._without_old(rows), version or 1, gather=True)
-        with Snapshot(rows, "batch") as batch:
-            extent = Extent.of(batch.rows, self.keys[0], id_block(self.keys[0]))
-            stored = extent.matching(self._live(), "block", batch.rows, self.keys)
-            held = stored.select(*self.keys, F.struct(self._stamped.names).alias("old"))
-            # A small batch has cut the stored rows down to its own keys.
-            held = F.broadcast(held) if batch.is_small else held
+            return self._publish(self._without_old(rows), version or 1, gather=not ranged)
+        with Snapshot(rows, "batch") as batch, self._beside_old(batch) as (paired, shuffled):
             new, old = F.struct(self.schema.names), F.col("old").dropFields("written_in")
             next_row = F.when(F.isnull("old"), new).otherwise(resolve(new, old)).alias("next")
-            outcomes = batch.rows.join(held, self.keys, "left").select(next_row, "old")
+            outcomes = paired.select(next_row, "old")
             changed = outcomes.where(~F.col("next").eqNullSafe(old)).select("next.*", "old")
-            count = self._publish(changed, version or self.version() + 1, not batch.is_small)
+            gather = shuffled or not (ranged or batch.is_small)
+            count = self._publish(changed, version or self.version() + 1, gather)
         if count and self._masked() > _MAX_MASKED_SHARE * self._counts(self.version())["rows"]:
             self.compact()
         return count
@@ -81,6 +99,33 @@ class KeyedTable:
             draft.write_parquet(self._laid_out(self._without_old(self._live()), True), _LAYOUT)
             draft.publish_as(self.folder / f"{_BASE}={version}")
 
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """The live rows that may share a key with ``rows``."""
+        extent = Extent.of(rows, self.keys[0], id_block(self.keys[0]))
+        return extent.matching(self._live(), "block", rows, self.keys)
+
+    def _aligned(self, rows: DataFrame, count: int, stored: DataFrame) -> list[DataFrame]:
+        """Up to ``count`` rows and the stored ones, dealt by key to enough tasks for a join."""
+        tasks = task_count(self.folder.spark, count + stored.count())
+        return [side.repartition(tasks, *self.keys) for side in (rows, stored)]
+
+    @contextmanager
+    def _beside_old(self, batch: Snapshot) -> Iterator[tuple[DataFrame, bool]]:
+        """The batch with each key's stored row as ``old``, and whether that shuffles the batch."""
+        held = self._near(batch.rows).select(*self.keys, F.struct(self._stamped.names).alias("old"))
+        # A small batch has cut the stored rows down to its own keys.
+        few = batch.is_small
+        with ExitStack() as snapshots:
+            if not few:
+                new, old = self._aligned(batch.rows, batch.count, held)
+                shared = old.select(self.keys).join(new.select(self.keys), self.keys, "left_semi")
+                shared = snapshots.enter_context(Snapshot(shared, "shared-keys"))
+                if shared.is_small:
+                    found = held.join(shared.lookup(), self.keys, "left_semi")
+                    found = snapshots.enter_context(Snapshot(found, "old-rows"))
+                    held, few = found.rows, found.is_small
+            yield batch.rows.join(F.broadcast(held) if few else held, self.keys, "left"), not few
+
     def _publish(self, rows: DataFrame, version: int, gather: bool) -> int:
         draft, before = Draft(self.folder, "_staged"), self._counts(self.version())
         rows = self._laid_out(rows.withColumn("written_in", F.lit(version)), gather)
