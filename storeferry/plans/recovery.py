@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total
 from storeferry.functions.dates import format_dotted, parse_dotted
-from storeferry.operators.differences import differing_groups, missing_copies, without_keys_of
+from storeferry.operators.differences import (
+    differing_groups,
+    digest_of,
+    missing_copies,
+    without_keys_of,
+)
+from storeferry.operators.spreading import in_ranges
 from storeferry.plans.cursors import Run
 from storeferry.plans.feeds import Feed, receipt_feed
 from storeferry.plans.sync import RunReport, sync
@@ -108,10 +114,14 @@ def compact_receipts(appended: DataFrame, destination: Folder) -> DataFrame:
     of a line all stay, so no cursor moves. Returns the counts before and after, per partition.
     """
     layout = ("site", "datum")
-    compacted = AppendTable(destination, TableSpec("compacted", appended.schema, (), layout))
+    spec = TableSpec("compacted", appended.schema, (), layout)
+    compacted = AppendTable(destination, spec, gather=False)
     if compacted.last_run():
         raise FileExistsError(f"{destination.path} already holds a table")
-    compacted.append(appended.distinct())
+    # One shuffle brings together both the copies and the days. Dropping copies before it would
+    # hold whole input splits in memory. The digest spreads the versions of a busy line.
+    rows = appended.withColumn("_digest", digest_of(appended.columns))
+    compacted.append(in_ranges(rows, appended.count(), [*layout, "trx_id", "_digest"]).distinct())
 
     # Empty text in a partition column is read back as null, and a site is never null.
     after = compacted.read().fillna({"site": ""}).select(*layout, "trx_id", "bteny_ert")

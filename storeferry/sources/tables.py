@@ -110,11 +110,15 @@ class Target(ABC):
 
 
 class AppendTable(Target):
-    """A target with one ``run_no=<n>`` folder per load, which any Parquet reader can open."""
+    """A target with one ``run_no=<n>`` folder per load, which any Parquet reader can open.
 
-    def __init__(self, folder: Folder, spec: TableSpec):
+    Without ``gather``, loads are written as they lie: the caller has arranged them by partition.
+    """
+
+    def __init__(self, folder: Folder, spec: TableSpec, gather: bool = True):
         self.folder = folder
         self.spec = spec
+        self._gather = gather
 
     def last_run(self) -> int:
         return self.folder.latest(RUN_NO)
@@ -144,7 +148,7 @@ class AppendTable(Target):
 
     def stage(self, rows: DataFrame, run_no: int) -> StagedLoad:
         draft, layout = Draft(self.folder, _STAGED), self.spec.partition_by
-        rows = _gathered(conform(rows, self.spec.schema), layout)
+        rows = _gathered(conform(rows, self.spec.schema), layout if self._gather else ())
         written = draft.write_observed(rows, layout, **{c: F.max(c) for c in self.spec.tracked})
         if not written["rows"]:
             draft.discard()

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeferry.plans.corrections import CurrentLines
+from storeferry.plans.recovery import compact_receipts
 from storeferry.schemas import RECEIPTS
-from tests.builders import rows_of
+from tests.builders import day, rows_of
 from tests.workload import workload
 
 TASK_ROWS = 200
@@ -38,6 +39,10 @@ def deliveries(spark, start, end, hour, trx_id="id"):
     return spark.range(start, end, numPartitions=2).select(*columns).toDF(*RECEIPTS.names)
 
 
+def largest_file(rows):
+    return rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+
 def test_a_merge_shuffles_new_lines_once_and_replayed_ones_not_at_all(spark, folder):
     lines, whole_batch = CurrentLines(folder), 4000 * TEXT_BYTES
     first, second = deliveries(spark, 0, 4000, 8), deliveries(spark, 3950, 7950, 9)
@@ -58,3 +63,14 @@ def test_large_batches_may_correct_many_lines_or_repeat_one(spark, folder):
     assert lines.merge(repeated.union(deliveries(spark, 900, 1300, 7))) == 301
     expected = [(7, 300), (8, 399), (9, 500), (10, 1), (11, 100)]
     assert rows_of(lines.read().groupBy("menny").count()) == expected
+
+
+def test_compaction_spreads_a_large_day_and_a_busy_line_in_one_shuffle(spark, folder):
+    lines = deliveries(spark, 0, 3000, 8).drop("recorded_at")
+    versions = lines.withColumn("trx_id", F.lit(5000))
+    appended = lines.union(lines.where("trx_id < 500")).union(versions)
+    with workload(spark) as work:
+        report = compact_receipts(appended, folder)
+    assert rows_of(report) == [("main", day("03-01"), 6500, 6000, 5000, None)]
+    assert work.shuffled_rows < 6600
+    assert largest_file(spark.read.parquet(folder.path)) < 2 * TASK_ROWS
