@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import id_block
 from storeferry.operators.joins import Extent
-from storeferry.operators.spreading import task_count
+from storeferry.operators.spreading import in_ranges, task_count
 from storeferry.schemas import FLAG, INT, LONG, conform, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import BROADCAST_ROWS, Draft, Folder, Snapshot
@@ -80,14 +80,14 @@ class KeyedTable:
         """
         rows = conform(rows, self.schema)
         if not self.version():
-            return self._publish(self._without_old(rows), version or 1, gather=not ranged)
+            return self._create(rows, version or 1, ranged)
         with Snapshot(rows, "batch") as batch, self._beside_old(batch) as (paired, shuffled):
             new, old = F.struct(self.schema.names), F.col("old").dropFields("written_in")
             next_row = F.when(F.isnull("old"), new).otherwise(resolve(new, old)).alias("next")
             outcomes = paired.select(next_row, "old")
             changed = outcomes.where(~F.col("next").eqNullSafe(old)).select("next.*", "old")
-            gather = shuffled or not (ranged or batch.is_small)
-            count = self._publish(changed, version or self.version() + 1, gather)
+            scattered = batch.count if shuffled or not (ranged or batch.is_small) else 0
+            count = self._publish(changed, version or self.version() + 1, scattered)
         if count and self._masked() > _MAX_MASKED_SHARE * self._counts(self.version())["rows"]:
             self.compact()
         return count
@@ -96,9 +96,16 @@ class KeyedTable:
         """Store the live rows as a base, so that reading needs no earlier version."""
         if (version := self.version()) > self.folder.latest(_BASE):
             draft = Draft(self.folder, "_staged")
-            draft.write_parquet(self._laid_out(self._without_old(self._live()), True), _LAYOUT)
+            rows = self._laid_out(self._without_old(self._live()), self._counts(version)["rows"])
+            draft.write_parquet(rows, _LAYOUT)
             draft.publish_as(self.folder / f"{_BASE}={version}")
 
+    def _create(self, rows: DataFrame, version: int, ranged: bool) -> int:
+        if ranged:
+            return self._publish(self._without_old(rows), version, scattered=0)
+        with Snapshot(rows, "batch") as batch:
+            return self._publish(self._without_old(batch.rows), version, batch.count)
+
     def _near(self, rows: DataFrame) -> DataFrame:
         """The live rows that may share a key with ``rows``."""
         extent = Extent.of(rows, self.keys[0], id_block(self.keys[0]))
@@ -124,11 +131,15 @@ class KeyedTable:
                     found = held.join(shared.lookup(), self.keys, "left_semi")
                     found = snapshots.enter_context(Snapshot(found, "old-rows"))
                     held, few = found.rows, found.is_small
-            yield batch.rows.join(F.broadcast(held) if few else held, self.keys, "left"), not few
+            if few:
+                rows, held = batch.rows, F.broadcast(held)
+            else:
+                rows, held = self._aligned(batch.rows, batch.count, held)
+            yield rows.join(held, self.keys, "left"), not few
 
-    def _publish(self, rows: DataFrame, version: int, gather: bool) -> int:
+    def _publish(self, rows: DataFrame, version: int, scattered: int) -> int:
         draft, before = Draft(self.folder, "_staged"), self._counts(self.version())
-        rows = self._laid_out(rows.withColumn("written_in", F.lit(version)), gather)
+        rows = self._laid_out(rows.withColumn("written_in", F.lit(version)), scattered)
         written = draft.write_observed(rows, _LAYOUT, replaced=F.count("old"))
         if not written["rows"]:
             draft.discard()
@@ -138,11 +149,15 @@ class KeyedTable:
         draft.publish_as(self.folder / f"{_VERSION}={version}")
         return written["rows"]
 
-    def _laid_out(self, rows: DataFrame, gather: bool) -> DataFrame:
-        """Sorted by id, so that Parquet's statistics let a lookup skip most of every file."""
+    def _laid_out(self, rows: DataFrame, scattered: int) -> DataFrame:
+        """Sorted by id, so that Parquet's statistics let a lookup skip most of every file.
+
+        Up to ``scattered`` rows are first cut into ranges; with 0 they are sorted where they lie.
+        """
         rows = rows.withColumns({"replaces": F.isnotnull("old"), "block": id_block(self.keys[0])})
-        rows = rows.hint("rebalance", *_LAYOUT) if gather else rows
-        return rows.sortWithinPartitions(*_LAYOUT, self.keys[0])
+        order = [*_LAYOUT, *self.keys]
+        rows = in_ranges(rows, scattered, order) if scattered else rows
+        return rows.sortWithinPartitions(*order)
 
     def _without_old(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("old", F.lit(None).cast(self._stamped))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from storeferry.plans.corrections import CurrentLines
 from storeferry.plans.recovery import compact_receipts
-from storeferry.schemas import RECEIPTS
+from storeferry.schemas import LONG, RECEIPTS, struct
+from storeferry.sources.keyed import KeyedTable
 from tests.builders import day, rows_of
 from tests.workload import workload
 
@@ -74,3 +75,12 @@ def test_compaction_spreads_a_large_day_and_a_busy_line_in_one_shuffle(spark, fo
     assert rows_of(report) == [("main", day("03-01"), 6500, 6000, 5000, None)]
     assert work.shuffled_rows < 6600
     assert largest_file(spark.read.parquet(folder.path)) < 2 * TASK_ROWS
+
+
+def test_no_task_sorts_a_whole_block_of_a_keyed_table(spark, folder):
+    table = KeyedTable(folder, struct(id=LONG, value=LONG), ["id"])
+    for value, count in enumerate((4000, 3000)):
+        assert table.upsert(spark.range(count).withColumn("value", F.lit(value))) == count
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 1000), (1, 3000)]
+    for name in ("version=1", "version=2", "base=2"):
+        assert largest_file(spark.read.parquet((folder / name).path)) < 2 * TASK_ROWS
