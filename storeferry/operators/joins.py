upsert_receipt_lines: reuse what a merge has learnt about its batch

Symptom: Four merges scanned the receipt table 16 times and read 24 rows for every row in it.
Evidence: Stage metrics show separate passes to count a batch (twice), find its id ranges and sample its range bounds, then a stored copy of it, a second join of the same keys, and a count of the target before each join.
Fix: One pass yields the count, id ranges and range bounds; the key comparison also tells the upsert which keys are stored; joins are sized from the table's published row count while that is near the batch's.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1716 -> 1432 s, shuffle 2.79 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 4.92 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 338 -> 226 MB; at 6 GB of input CPU 6170 -> 4867 s, shuffle 17.19 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 48.09 -> 36.98 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 914 -> 1007 MB; with hot keys, at 1 GB of input CPU 1620 -> 1554 s, shuffle 2.79 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 4.89 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 338 -> 226 MB.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeferry.functions.ids import IdRange
+from storeferry.operators.spreading import Histogram
 from storeferry.sources.files import BROADCAST_ROWS
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
@@ -41,26 +42,37 @@ class Extent:
 
     As literals these let the scan of a large table skip all that the batch cannot match. One
     stray old row adds a range of its own, where a single minimum would widen the scan to it.
+    There is a ``histogram`` of the ids unless some are null, or they are too scattered for one.
     """
 
     count: int
     partitions: list
     ids: list[IdRange]
+    histogram: Histogram | None = field(default=None, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str, partition: Column) -> Extent:
         """``partition`` is never null and has a bounded set of values, such as days."""
-        slots = rows.groupBy(F.expr(f"pmod({id_column} DIV {_IDS_PER_SLOT}, {_SLOTS})")).agg(
-            F.min(id_column), F.max(id_column), F.count("*"), F.collect_set(partition)
-        )
-        if not (found := sorted(slot[1:] for slot in slots.collect())):
-            return cls(0, [], [IdRange(None, None)])
-        lows, highs, counts, partitions = zip(*found)
+        slot = F.expr(f"pmod({id_column} DIV {_IDS_PER_SLOT}, {_SLOTS})")
+        figures = F.min(id_column), F.max(id_column), F.count("*").alias("rows")
+        slots = rows.groupBy(slot.alias("slot")).agg(*figures, F.collect_set(partition)).collect()
+        count = sum(row.rows for row in slots)
+        if not (found := sorted((*row[1:], row.slot) for row in slots if row.slot is not None)):
+            return cls(count, [], [IdRange(None, None)])
+        lows, highs, counts, partitions, numbers = zip(*found)
+        wraps = any(high - low >= _IDS_PER_SLOT for low, high in zip(lows, highs))
+        usable = sum(counts) == count and not wraps
+        histogram = Histogram(slot, dict(zip(numbers, counts))) if usable else None
         highs = list(accumulate(highs, max))
         widest_gaps = sorted(range(1, len(lows)), key=lambda n: highs[n - 1] - lows[n])
         cuts = [0, *sorted(widest_gaps[: _MAX_RANGES - 1]), len(lows)]
         ids = [IdRange(lows[first], highs[end - 1]) for first, end in pairwise(cuts)]
-        return cls(sum(counts), sorted(set().union(*partitions)), ids)
+        return cls(count, sorted(set().union(*partitions)), ids, histogram)
+
+    @property
+    def is_even(self) -> bool:
+        """It is certain that no id has more rows than one task should take."""
+        return self.histogram is not None and self.histogram.is_even
 
     def matching(
         self, stored: DataFrame, partition_column: str, batch: DataFrame, keys: Sequence[str]

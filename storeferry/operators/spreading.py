@@ -6,11 +6,40 @@ Adaptive execution sizes tasks by compressed bytes, and repetitive rows take man
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS = 250_000
+RANGE_NO = "_range_no"
+
+
+@dataclass(frozen=True, eq=False)
+class Histogram:
+    """Row counts by ``bucket``, a bounded whole number, in the order in which the rows sort."""
+
+    bucket: Column
+    counts: Mapping[int, int]
+
+    @property
+    def largest(self) -> int:
+        return max(self.counts.values())
+
+    @property
+    def is_even(self) -> bool:
+        return self.largest <= TASK_ROWS
+
+    def ranges(self, limit: float) -> tuple[int, Column]:
+        """Join neighbouring buckets up to ``limit`` rows: the number of ranges, and a row's own."""
+        numbers, number, filled = [0] * (max(self.counts) + 1), 0, 0
+        for bucket, count in self.counts.items():
+            if filled + count > limit:
+                number, filled = number + 1, 0
+            numbers[bucket], filled = number, filled + count
+        by_bucket = F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")
+        return number + 1, by_bucket[self.bucket.cast("int")]
 
 
 def task_count(spark: SparkSession, count: int) -> int:
@@ -18,6 +47,17 @@ def task_count(spark: SparkSession, count: int) -> int:
     return max(math.ceil(count / TASK_ROWS), spark.sparkContext.defaultParallelism)
 
 
-def in_ranges(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """Cut at most ``count`` rows into even ranges of ``order``, one for each task."""
-    return rows.repartitionByRange(task_count(rows.sparkSession, count), *order)
+def in_ranges(
+    rows: DataFrame, count: int, order: Sequence[str], histogram: Histogram | None = None
+) -> DataFrame:
+    """Cut at most ``count`` rows into even ranges of ``order``, one for each task.
+
+    Spark computes the rows twice for this, first to sample the bounds. A ``histogram`` whose
+    buckets all fit into a range spares that. The rows then carry their ``RANGE_NO``, which a
+    grouping must have among its keys to need no shuffle of its own.
+    """
+    tasks = task_count(rows.sparkSession, count)
+    if histogram and histogram.largest <= count / tasks:
+        ranges, number = histogram.ranges(count / tasks)
+        return rows.withColumn(RANGE_NO, number).repartitionById(ranges, RANGE_NO)
+    return rows.repartitionByRange(tasks, *order)

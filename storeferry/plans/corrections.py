@@ -6,9 +6,10 @@ They go by ``recorded_at``, so their source must be extracts: a live database ha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeferry.functions.amounts import total_or_zero
@@ -21,11 +22,12 @@ from storeferry.functions.dates import (
     month_number,
 )
 from storeferry.operators.history import version_history
+from storeferry.operators.joins import Extent
 from storeferry.operators.ranking import latest_rows
-from storeferry.operators.spreading import TASK_ROWS, in_ranges
+from storeferry.operators.spreading import RANGE_NO, TASK_ROWS, in_ranges
 from storeferry.schemas import DAY, LINE_KEY, LONG, RECEIPTS, TEXT, TOTAL, struct
 from storeferry.sources.backoffice import Source, SourceLike, open_source
-from storeferry.sources.files import Folder, Snapshot
+from storeferry.sources.files import BROADCAST_ROWS, Folder, Snapshot
 from storeferry.sources.intake import Intake
 from storeferry.sources.keyed import KeyedTable
 from storeferry.sources.tables import VersionedTable, output_folder, publish_table
@@ -63,21 +65,53 @@ class CurrentLines:
 
         A large batch is first compared by keys and times alone, so that one with little news
         moves few whole rows. The rest are shuffled once, into the ranges in which they are stored.
+        Each step goes by what the earlier ones found, so the batch must not change meanwhile.
         """
-        if (count := batch.count()) <= TASK_ROWS:
-            return self._upsert_latest(batch)
-        with Snapshot(self.table.keys_ahead(batch, "recorded_at"), "keys-ahead") as ahead:
-            wanted, busiest = ahead.rows.agg(F.sum("row_count"), F.max("row_count")).first()
-            if ahead.is_small:
-                batch, count = batch.join(ahead.lookup(), list(LINE_KEY), "left_semi"), wanted or 0
+        extent = self.table.extent_of(batch)
+        if extent.count <= TASK_ROWS:
+            return self._upsert_latest(batch, extent=extent)
+        if extent.is_even and not self.table.version():
+            return self._upsert_latest(batch, extent.count, extent)
+        return self._merge_by_keys(batch, extent)
+
+    def _merge_by_keys(self, batch: DataFrame, extent: Extent) -> int:
+        seen = Observation()
+        keys = self.table.keys_ahead(batch, "recorded_at", extent).observe(
+            seen,
+            F.count_if("is_ahead").alias("ahead"),
+            F.sum(F.when(F.col("is_ahead"), F.col("row_count"))).alias("wanted"),
+            F.max("row_count").alias("busiest"),
+        )
+        with ExitStack() as kept:
+            keys = kept.enter_context(Snapshot(keys, "keys", ["is_ahead", "is_stored"])).rows
+            if not (found := seen.get)["ahead"]:
+                return 0
+            count, shared = extent.count, keys.where("is_stored").select(*LINE_KEY)
+            if found["ahead"] <= BROADCAST_ROWS:
+                ahead = keys.where("is_ahead").select(*LINE_KEY)
+                if (ahead := kept.enter_context(Snapshot(ahead, "keys-ahead"))).is_small:
+                    batch = batch.join(ahead.lookup(), list(LINE_KEY), "left_semi")
+                    # So few lines have a narrower extent of their own.
+                    count, extent, shared = found["wanted"], None, None
             # A line with very many rows has to be reduced before the shuffle, which ranges prevent.
-            if count <= TASK_ROWS or busiest > TASK_ROWS:
-                return self._upsert_latest(batch)
-            return self._upsert_latest(in_ranges(batch, count, ["trx_id"]), ranged=True)
-
-    def _upsert_latest(self, batch: DataFrame, ranged: bool = False) -> int:
-        latest = latest_rows(batch, LINE_KEY, "recorded_at")
-        return self.table.upsert(latest, _later_delivery, ranged=ranged)
+            ranged = count > TASK_ROWS and found["busiest"] <= TASK_ROWS
+            return self._upsert_latest(batch, count if ranged else 0, extent, shared)
+
+    def _upsert_latest(
+        self,
+        batch: DataFrame,
+        scattered: int = 0,
+        extent: Extent | None = None,
+        shared: DataFrame | None = None,
+    ) -> int:
+        """Up to ``scattered`` rows are first cut into ranges of ids; with 0 they are not."""
+        if scattered:
+            batch = in_ranges(batch, scattered, ["trx_id"], extent and extent.histogram)
+        keys = [*LINE_KEY, RANGE_NO] if RANGE_NO in batch.columns else LINE_KEY
+        latest = latest_rows(batch, keys, "recorded_at")
+        return self.table.upsert(
+            latest, _later_delivery, ranged=scattered > 0, extent=extent, shared=shared
+        )
 
 
 class DailyTurnover:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _BASE = "base"
 _COUNTS = "_counts.json"
 _LAYOUT = ["replaces", "block"]
 _MAX_MASKED_SHARE = 0.25
+# A join is sized for the whole table, which spares a count, while that is at most so many batches.
+_MAX_UNCOUNTED_BATCHES = 8
 
 
 class KeyedTable:
@@ -50,20 +53,35 @@ class KeyedTable:
         """The rows written by later versions, each with the ``old`` row it replaced, if any."""
         return self._written_after(after).select(*self.schema.names, "old")
 
-    def keys_ahead(self, rows: DataFrame, time: str) -> DataFrame:
-        """The keys for which ``rows`` hold something new or later, each with its ``row_count``.
+    def extent_of(self, rows: DataFrame) -> Extent:
+        """Where ``rows`` belong in the table. An incomplete key counts as a missing id."""
+        name, incomplete = self.keys[0], " OR ".join(f"{key} IS NULL" for key in self.keys)
+        ids = rows.selectExpr(f"IF({incomplete}, NULL, {name}) AS {name}")
+        return Extent.of(ids, name, id_block(name))
 
-        Only keys and times are read and shuffled, on either side.
+    def keys_ahead(self, rows: DataFrame, time: str, extent: Extent | None = None) -> DataFrame:
+        """Tell for each key of ``rows`` whether it ``is_ahead``: new, or later than the stored row.
+
+        Each has its ``row_count`` and says whether it ``is_stored``. Only keys and times are read
+        and shuffled, on either side.
         """
-        offered = rows.groupBy(*self.keys).agg(
-            F.max(time).alias(time), F.count("*").alias("row_count")
-        )
-        if self.version():
-            stored = self._near(rows).select(*self.keys, time)
-            offered, stored = self._aligned(offered, rows.count(), stored)
-            covered = [*(offered[k] == stored[k] for k in self.keys), offered[time] <= stored[time]]
-            offered = offered.join(stored, covered, "left_anti")
-        return offered.drop(time)
+
+        def per_key(offers: DataFrame) -> DataFrame:
+            figures = F.max(time).alias(time), F.sum("row_count").alias("row_count")
+            return offers.groupBy(*self.keys).agg(*figures)
+
+        offered = rows.select(*self.keys, time, F.lit(1).alias("row_count"))
+        if not self.version():
+            flags = "true AS is_ahead", "false AS is_stored"
+            return per_key(offered).selectExpr(*self.keys, "row_count", *flags)
+        extent = extent or self.extent_of(rows)
+        stored = self._near(rows, extent).selectExpr(*self.keys, f"{time} AS held", "written_in")
+        # A busy key has to be reduced before all its rows are dealt to one task.
+        offered = offered if extent.is_even else per_key(offered)
+        offered, stored = self._aligned(offered, extent.count, stored)
+        paired = per_key(offered).join(stored, self.keys, "left")
+        flags = f"({time} <= held) IS NOT TRUE AS is_ahead", "written_in IS NOT NULL AS is_stored"
+        return paired.selectExpr(*self.keys, "row_count", *flags)
 
     def upsert(
         self,
@@ -71,22 +89,32 @@ class KeyedTable:
         resolve: Resolve = lambda new, old: new,
         version: int | None = None,
         ranged: bool = False,
+        extent: Extent | None = None,
+        shared: DataFrame | None = None,
     ) -> int:
         """Apply ``rows``, one per key, whole or not at all, and return how many keys changed.
 
         Where a key is stored, ``resolve`` makes its next row from the new and the old one, as
         structs. If nothing changes, nothing is written. Rows that are ``ranged`` already lie in
         ranges of ids, and are not shuffled again unless many of their keys are stored.
+
+        A caller may hand in what it has found out already: an ``extent`` that covers the rows, and
+        all keys ``shared`` by them and the table. With both, the rows are read just once.
         """
-        rows = conform(rows, self.schema)
+        rows, small = conform(rows, self.schema), False
         if not self.version():
             return self._create(rows, version or 1, ranged)
-        with Snapshot(rows, "batch") as batch, self._beside_old(batch) as (paired, shuffled):
+        with ExitStack() as kept:
+            if extent is None or shared is None:
+                batch = kept.enter_context(Snapshot(rows, "batch"))
+                rows, small = batch.rows, batch.is_small
+                extent = replace(extent, count=batch.count) if extent else self.extent_of(rows)
+            paired, shuffled = kept.enter_context(self._beside_old(rows, small, extent, shared))
             new, old = F.struct(self.schema.names), F.col("old").dropFields("written_in")
             next_row = F.when(F.isnull("old"), new).otherwise(resolve(new, old)).alias("next")
             outcomes = paired.select(next_row, "old")
             changed = outcomes.where(~F.col("next").eqNullSafe(old)).select("next.*", "old")
-            scattered = batch.count if shuffled or not (ranged or batch.is_small) else 0
+            scattered = extent.count if shuffled or not (ranged or small) else 0
             count = self._publish(changed, version or self.version() + 1, scattered)
         if count and self._masked() > _MAX_MASKED_SHARE * self._counts(self.version())["rows"]:
             self.compact()
@@ -106,35 +134,41 @@ class KeyedTable:
         with Snapshot(rows, "batch") as batch:
             return self._publish(self._without_old(batch.rows), version, batch.count)
 
-    def _near(self, rows: DataFrame) -> DataFrame:
+    def _near(self, rows: DataFrame, extent: Extent) -> DataFrame:
         """The live rows that may share a key with ``rows``."""
-        extent = Extent.of(rows, self.keys[0], id_block(self.keys[0]))
         return extent.matching(self._live(), "block", rows, self.keys)
 
     def _aligned(self, rows: DataFrame, count: int, stored: DataFrame) -> list[DataFrame]:
         """Up to ``count`` rows and the stored ones, dealt by key to enough tasks for a join."""
-        tasks = task_count(self.folder.spark, count + stored.count())
+        if (held := self._counts(self.version())["rows"]) > _MAX_UNCOUNTED_BATCHES * count:
+            held = stored.count()
+        tasks = task_count(self.folder.spark, count + held)
         return [side.repartition(tasks, *self.keys) for side in (rows, stored)]
 
     @contextmanager
-    def _beside_old(self, batch: Snapshot) -> Iterator[tuple[DataFrame, bool]]:
+    def _beside_old(
+        self, rows: DataFrame, small: bool, extent: Extent, shared: DataFrame | None
+    ) -> Iterator[tuple[DataFrame, bool]]:
         """The batch with each key's stored row as ``old``, and whether that shuffles the batch."""
-        held = self._near(batch.rows).select(*self.keys, F.struct(self._stamped.names).alias("old"))
+        held = self._near(rows if shared is None else shared, extent)
+        held = held.select(*self.keys, F.struct(self._stamped.names).alias("old"))
         # A small batch has cut the stored rows down to its own keys.
-        few = batch.is_small
+        few = small
         with ExitStack() as snapshots:
             if not few:
-                new, old = self._aligned(batch.rows, batch.count, held)
-                shared = old.select(self.keys).join(new.select(self.keys), self.keys, "left_semi")
+                if shared is None:
+                    new, old = self._aligned(rows, extent.count, held)
+                    new, old = new.select(self.keys), old.select(self.keys)
+                    shared = old.join(new, self.keys, "left_semi")
                 shared = snapshots.enter_context(Snapshot(shared, "shared-keys"))
                 if shared.is_small:
                     found = held.join(shared.lookup(), self.keys, "left_semi")
                     found = snapshots.enter_context(Snapshot(found, "old-rows"))
                     held, few = found.rows, found.is_small
             if few:
-                rows, held = batch.rows, F.broadcast(held)
+                held = F.broadcast(held)
             else:
-                rows, held = self._aligned(batch.rows, batch.count, held)
+                rows, held = self._aligned(rows, extent.count, held)
             yield rows.join(held, self.keys, "left"), not few
 
     def _publish(self, rows: DataFrame, version: int, scattered: int) -> int:

@@ -12,6 +12,8 @@ from tests.workload import workload
 
 TASK_ROWS = 200
 TEXT_BYTES = 512
+# Gaps that make a histogram of the ids as fine, beside these small tasks, as it is at full size.
+SPACED = "id * 1000"
 
 
 @pytest.fixture(autouse=True)
@@ -20,6 +22,7 @@ def small_tasks(monkeypatch):
     for name in (
         "operators.spreading.TASK_ROWS",
         "plans.corrections.TASK_ROWS",
+        "plans.corrections.BROADCAST_ROWS",
         "operators.joins.BROADCAST_ROWS",
         "sources.files.BROADCAST_ROWS",
     ):
@@ -66,6 +69,51 @@ def test_large_batches_may_correct_many_lines_or_repeat_one(spark, folder):
     assert rows_of(lines.read().groupBy("menny").count()) == expected
 
 
+def test_a_merge_measures_and_compares_each_batch_once(spark, folder):
+    lines = CurrentLines(folder)
+    first, second = deliveries(spark, 0, 4000, 8, SPACED), deliveries(spark, 3950, 7950, 9, SPACED)
+    for batch, changes, passes in [(first, 4000, 2), (second, 4000, 3), (second, 0, 3)]:
+        with workload(spark) as work:
+            assert lines.merge(batch) == changes
+        assert work.read_rows < (passes + 0.5) * 4000
+        assert work.shuffled_bytes < 1.5 * 4000 * TEXT_BYTES
+    assert rows_of(lines.read().groupBy("menny").count()) == [(8, 3950), (9, 4000)]
+    assert largest_file(lines.table.changes(after=0)) <= TASK_ROWS
+
+
+@pytest.mark.parametrize("overlap", [50, 500])
+def test_older_rows_among_many_new_lines_change_nothing(spark, folder, overlap):
+    lines = CurrentLines(folder)
+    lines.merge(deliveries(spark, 0, 1000, 9, SPACED))
+    assert lines.merge(deliveries(spark, 1000 - overlap, 2000, 8, SPACED)) == 1000
+    assert rows_of(lines.read().groupBy("menny").count()) == [(8, 1000), (9, 1000)]
+
+
+@pytest.mark.parametrize("count", [50, 1000])
+def test_a_merge_takes_null_keys_null_times_copies_and_empty_batches(spark, folder, count):
+    def blanked(rows, column):
+        return rows.withColumn(column, F.lit(None).cast(RECEIPTS[column].dataType))
+
+    lines, line = CurrentLines(folder), deliveries(spark, 0, 1, 7, SPACED)
+    first, second = deliveries(spark, 0, count, 8, SPACED), deliveries(spark, 1, count, 9, SPACED)
+    assert lines.merge(first.limit(0)) == 0
+    assert lines.merge(first.union(first).union(blanked(line, "trx_id"))) == count + 1
+    odd = blanked(line, "site").union(blanked(line, "recorded_at"))
+    assert lines.merge(second.union(second).union(odd)) == count
+    assert lines.merge(first.limit(0)) == 0
+    assert rows_of(lines.read().groupBy("menny").count()) == [(7, 2), (8, 1), (9, count - 1)]
+
+
+def test_a_busy_line_is_reduced_before_any_shuffle(spark, folder):
+    lines = CurrentLines(folder)
+    for hour in (8, 9):
+        busy = deliveries(spark, 0, 20_000, hour, trx_id="0")
+        with workload(spark) as work:
+            assert lines.merge(deliveries(spark, 0, 1000, hour, SPACED).union(busy)) == 1000
+        assert work.shuffled_rows < 15_000
+    assert rows_of(lines.read().groupBy("menny").count()) == [(9, 1000)]
+
+
 def test_compaction_spreads_a_large_day_and_a_busy_line_in_one_shuffle(spark, folder):
     lines = deliveries(spark, 0, 3000, 8).drop("recorded_at")
     versions = lines.withColumn("trx_id", F.lit(5000))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
+    read_rows: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     collected_bytes: int = 0
@@ -32,6 +33,7 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     numbers = {number for job in jobs for number in job.stageIds}
     # In a long session Spark soon forgets the stages that it skipped.
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
+        totals.read_rows += stage.inputRecords()
         totals.shuffled_bytes += stage.shuffleWriteBytes()
         totals.shuffled_rows += stage.shuffleWriteRecords()
         totals.collected_bytes += stage.resultSize()
