@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storeferry.functions.ids import id_block
 from storeferry.operators.joins import Extent
-from storeferry.operators.spreading import in_ranges, task_count
+from storeferry.operators.spreading import RANGE_NO, Histogram, in_ranges, task_count
 from storeferry.schemas import FLAG, INT, LONG, conform, struct
 from storeferry.session import small_frame
 from storeferry.sources.files import BROADCAST_ROWS, Draft, Folder, Snapshot
@@ -115,7 +115,8 @@ class KeyedTable:
             outcomes = paired.select(next_row, "old")
             changed = outcomes.where(~F.col("next").eqNullSafe(old)).select("next.*", "old")
             scattered = extent.count if shuffled or not (ranged or small) else 0
-            count = self._publish(changed, version or self.version() + 1, scattered)
+            version = version or self.version() + 1
+            count = self._publish(changed, version, scattered, extent.histogram)
         if count and self._masked() > _MAX_MASKED_SHARE * self._counts(self.version())["rows"]:
             self.compact()
         return count
@@ -171,9 +172,11 @@ class KeyedTable:
                 rows, held = self._aligned(rows, extent.count, held)
             yield rows.join(held, self.keys, "left"), not few
 
-    def _publish(self, rows: DataFrame, version: int, scattered: int) -> int:
+    def _publish(
+        self, rows: DataFrame, version: int, scattered: int, ids: Histogram | None = None
+    ) -> int:
         draft, before = Draft(self.folder, "_staged"), self._counts(self.version())
-        rows = self._laid_out(rows.withColumn("written_in", F.lit(version)), scattered)
+        rows = self._laid_out(rows.withColumn("written_in", F.lit(version)), scattered, ids)
         written = draft.write_observed(rows, _LAYOUT, replaced=F.count("old"))
         if not written["rows"]:
             draft.discard()
@@ -183,14 +186,15 @@ class KeyedTable:
         draft.publish_as(self.folder / f"{_VERSION}={version}")
         return written["rows"]
 
-    def _laid_out(self, rows: DataFrame, scattered: int) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, scattered: int, ids: Histogram | None = None) -> DataFrame:
         """Sorted by id, so that Parquet's statistics let a lookup skip most of every file.
 
         Up to ``scattered`` rows are first cut into ranges; with 0 they are sorted where they lie.
+        A histogram of their ``ids`` saves computing them, joins and all, once more for a sample.
         """
         rows = rows.withColumns({"replaces": F.isnotnull("old"), "block": id_block(self.keys[0])})
         order = [*_LAYOUT, *self.keys]
-        rows = in_ranges(rows, scattered, order) if scattered else rows
+        rows = in_ranges(rows, scattered, order, ids).drop(RANGE_NO) if scattered else rows
         return rows.sortWithinPartitions(*order)
 
     def _without_old(self, rows: DataFrame) -> DataFrame:

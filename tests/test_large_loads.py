@@ -7,6 +7,8 @@ from storeferry.plans.corrections import CurrentLines
 from storeferry.plans.recovery import compact_receipts
 from storeferry.schemas import LONG, RECEIPTS, struct
 from storeferry.sources.keyed import KeyedTable
+from storeferry.streaming.arrivals import Landing
+from storeferry.streaming.receipts import track_line_states
 from tests.builders import day, rows_of
 from tests.workload import workload
 
@@ -43,6 +45,10 @@ def deliveries(spark, start, end, hour, trx_id="id"):
     return spark.range(start, end, numPartitions=2).select(*columns).toDF(*RECEIPTS.names)
 
 
+def blanked(rows, column):
+    return rows.withColumn(column, F.lit(None).cast(RECEIPTS[column].dataType))
+
+
 def largest_file(rows):
     return rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
 
@@ -91,9 +97,6 @@ def test_older_rows_among_many_new_lines_change_nothing(spark, folder, overlap):
 
 @pytest.mark.parametrize("count", [50, 1000])
 def test_a_merge_takes_null_keys_null_times_copies_and_empty_batches(spark, folder, count):
-    def blanked(rows, column):
-        return rows.withColumn(column, F.lit(None).cast(RECEIPTS[column].dataType))
-
     lines, line = CurrentLines(folder), deliveries(spark, 0, 1, 7, SPACED)
     first, second = deliveries(spark, 0, count, 8, SPACED), deliveries(spark, 1, count, 9, SPACED)
     assert lines.merge(first.limit(0)) == 0
@@ -132,3 +135,44 @@ def test_no_task_sorts_a_whole_block_of_a_keyed_table(spark, folder):
     assert rows_of(table.read().groupBy("value").count()) == [(0, 1000), (1, 3000)]
     for name in ("version=1", "version=2", "base=2"):
         assert largest_file(spark.read.parquet((folder / name).path)) < 2 * TASK_ROWS
+
+
+def test_an_upsert_lays_out_its_rows_without_sampling_them(spark, folder):
+    def rows(start, value):
+        return spark.range(start, start + 4000).selectExpr(f"{SPACED} AS id", f"{value} AS value")
+
+    table = KeyedTable(folder, struct(id=LONG, value=LONG), ["id"])
+    table.upsert(rows(0, 0))
+    with workload(spark) as work:
+        assert table.upsert(rows(3950, 1)) == 4000
+    # The batch is stored, measured, matched and written; little of the table lies near it.
+    assert work.read_rows < 4.5 * 4000
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 3950), (1, 4000)]
+    inserted = table.changes(after=1).where("old IS NULL")
+    assert largest_file(inserted) <= TASK_ROWS
+    files = inserted.groupBy(F.input_file_name()).agg(F.min("id"), F.max("id")).collect()
+    bounds = [end for file in sorted(file[1:] for file in files) for end in file]
+    assert bounds == sorted(bounds)
+
+
+def test_large_stream_batches_take_copies_late_rows_nulls_and_empty_files(spark, tmp_path, folder):
+    first, line = deliveries(spark, 0, 1000, 9, SPACED), deliveries(spark, 0, 1, 7, SPACED)
+    late = deliveries(spark, 500, 1500, 8, SPACED)
+    batches = [
+        first.union(blanked(line, "trx_id")),
+        late.union(late).union(blanked(line, "recorded_at")),
+        first.limit(0),
+        blanked(deliveries(spark, 900, 1200, 10, SPACED), "menny").union(blanked(line, "site")),
+    ]
+    landing = Landing(str(tmp_path / "landing"))
+    for batch in batches:
+        batch.write.parquet(landing.path, mode="append")
+        states = track_line_states(landing, folder)
+    hours = states.groupBy(F.hour("first_seen"), F.hour("last_seen"), "menny").count()
+    assert rows_of(hours) == [
+        (7, 7, 7, 2),
+        (8, 8, 8, 300),
+        (8, 9, 9, 400),
+        (8, 10, None, 300),
+        (9, 9, 9, 500),
+    ]
