@@ -16,6 +16,7 @@ from storeferry.sources.csv_files import CRLF, LF
 from storeferry.sources.staging import CsvStage, load_csv, load_through_stage
 from storeferry.sources.tables import AppendTable, TableSpec
 from tests.builders import AWKWARD_TEXTS, rows_of, values_of
+from tests.workload import workload
 
 SCHEMA = struct(text=TEXT, id=LONG, amount=MONEY, day=DAY, time=TIME, last=TEXT)
 EXTREMES = [
@@ -117,6 +118,45 @@ def test_files_of_either_line_ending_load_exactly(spark, folder, tmp_path_factor
     assert rows_of(target.read()) == expected
 
 
+@pytest.mark.parametrize(
+    ("ending", "name", "rows_read"),
+    [(LF, "plain", 1001), (LF, "ends\r", 1002), (CRLF, "plain", 2002)],
+)
+def test_a_load_reads_only_doubtful_files_twice(
+    spark, folder, tmp_path_factory, ending, name, rows_read
+):
+    files, target = tmp_path_factory.mktemp("csv"), AppendTable(folder, TableSpec("names", NAMED))
+    (files / "1 of 2%.csv").write_bytes(f"1,a{ending}".encode() * 1000)
+    (files / "2 of 2%.csv").write_bytes(f'2,"{name}"{ending}'.encode())
+    with workload(spark) as work:
+        assert load_csv(spark, str(files), target) == 1001
+    assert work.read_rows <= rows_read
+    assert rows_of(target.read()) == [(1, "a")] * 1000 + [(2, name)]
+
+
+# Deliberately odd files, made up for the test.
+@pytest.mark.parametrize(
+    ("contents", "expected"),
+    [
+        ([b""], []),
+        ([b"", b"\n"], []),
+        ([b'1,\n1,\n,""\n2, b '], [(None, None), (1, None), (1, None), (2, " b ")]),
+        ([b"1,a\n", b"2,b\n3,c\r\n4,\r\n"], [(1, "a"), (2, "b"), (3, "c"), (4, None)]),
+        ([b"1,a\n", b'2,"b\r"\r\n3,c\r\n'], [(1, "a"), (2, "b\r"), (3, "c")]),
+        ([b"1,a\n", b'2,"b\r\nc"\r\n3,""\r\n'], [(1, "a"), (2, "b\r\nc"), (3, None)]),
+    ],
+)
+def test_a_load_takes_mixed_endings_nulls_copies_and_empty_files(
+    spark, folder, tmp_path_factory, contents, expected
+):
+    files, target = tmp_path_factory.mktemp("csv"), AppendTable(folder, TableSpec("names", NAMED))
+    for number, content in enumerate(contents):
+        (files / f"{number}.csv").write_bytes(content)
+    assert load_csv(spark, str(files), target) == len(expected)
+    assert rows_of(target.read()) == expected
+    assert folder.names() == (["run_no=1"] if expected else [])
+
+
 def test_a_typed_last_column_is_as_strict_as_the_others(spark, tmp_path):
     schema = struct(name=TEXT, id=LONG)
     (tmp_path / "good.csv").write_bytes(b"a,1\r\nb,\r\nc,3\nd,4")
